@@ -1,0 +1,51 @@
+"""The ways in which the three main tables change, whether the input was pages or records.
+
+Each returns the number of rows it wrote.
+"""
+
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from bidtrail.operators import lots, sales
+from bidtrail.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+
+def upsert_sales(store: Store, listings: DataFrame) -> int:
+    """Write each listed sale's newest listing. Sales that are no longer listed stay."""
+    newest = sales.not_older_than_stored(sales.newest_listings(listings), store.sales.read())
+    written = store.sales.upsert(newest)
+    log.info("%d sales written to %s", written, store.sales.name)
+    return written
+
+
+def insert_lots(store: Store, links: DataFrame, details: DataFrame) -> int:
+    """Add the lots that the store lacks, and leave every stored lot as it is."""
+    stored = store.lots.read(store.lots.shards_of(links))
+    inserted = store.lots.append(lots.new_lots(links, details, stored))
+    log.info("%d lots inserted into %s", inserted, store.lots.name)
+    return inserted
+
+
+def replace_lots(store: Store, links: DataFrame, details: DataFrame) -> int:
+    """Overwrite every linked lot by its newest link, even where that erases stored details."""
+    written = store.lots.upsert(lots.newest_lots(links, details))
+    log.info("%d lots written to %s", written, store.lots.name)
+    return written
+
+
+def merge_lots(store: Store, links: DataFrame, details: DataFrame, shards: Collection[int]) -> int:
+    """Insert new lots and refresh incomplete ones. ``shards`` are those that the links fall in."""
+    written = store.lots.upsert(lots.lot_changes(links, details, store.lots.read(shards)))
+    log.info("%d lots inserted or refreshed in %s", written, store.lots.name)
+    return written
+
+
+def append_prices(store: Store, changes: DataFrame) -> int:
+    """Append the rows that ``price_changes`` found against this store's history."""
+    appended = store.prices.append(changes)
+    log.info("%d price rows appended to %s", appended, store.prices.name)
+    return appended
