@@ -4,12 +4,12 @@ Both models learn from the lots stored before a cut-off and score those stored f
 see the words of the title and a few facts about the sale, and never a price of a scored lot.
 """
 
+import json
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,9 @@ def predict_prices(
     sales: DataFrame, lots: DataFrame, prices: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """The ``predicted_bid`` of each later lot, by ridge regression on the logarithm of the bid."""
-    labelled = with_latest_bid(_listings(sales, lots, cutoff), prices)
-    examples = checkpoint(labelled.withColumn("label", F.log("latest_bid")))
-    learner = LinearRegression(solver="l-bfgs")
-    scored = _fit_and_score(examples, learner, PRICE_PENALTY, F.col("prediction"), fallback=0.0)
+    priced = with_latest_bid(_listings(sales, lots, cutoff), prices)
+    examples = priced.withColumn("label", F.log("latest_bid"))
+    scored = _fit_and_score(examples, LinearRegression(solver="l-bfgs"), PRICE_PENALTY)
     return scored.select(*LOT, "latest_bid", F.exp("score").alias("predicted_bid"))
 
 
@@ -42,13 +41,16 @@ def predict_no_bid_risk(
     sales: DataFrame, lots: DataFrame, prices: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """The ``risk`` that each later lot draws no bid at all, by logistic regression."""
-    bid_on = prices.dropna(subset="bid").select(*LOT_KEY, F.lit(0.0).alias("label")).distinct()
-    labelled = _listings(sales, lots, cutoff).join(bid_on, LOT_KEY, "left").fillna(1.0, "label")
-    risk = vector_to_array(F.col("probability"))[1]
-    scored = _fit_and_score(checkpoint(labelled), LogisticRegression(), RISK_PENALTY, risk, 0.5)
+    bid_on = prices.dropna(subset="bid").select(*LOT_KEY).distinct().withColumn("label", F.lit(0.0))
+    examples = _listings(sales, lots, cutoff).join(bid_on, LOT_KEY, "left").fillna(1.0, "label")
+    scored = _fit_and_score(examples, LogisticRegression(), RISK_PENALTY, _logistic)
     return scored.select(*LOT, (F.col("label") == 1).alias("no_bid"), F.col("score").alias("risk"))
 
 
+def _logistic(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
 def _listings(sales: DataFrame, lots: DataFrame, cutoff: datetime) -> DataFrame:
     """Each dated lot as a set of ``tokens``, and whether it is one to learn from."""
     facts = {
@@ -70,17 +72,26 @@ def _listings(sales: DataFrame, lots: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _fit_and_score(
-    examples: DataFrame, learner: Estimator, penalty: float, output: Column, fallback: float
+    examples: DataFrame,
+    learner: LinearRegression | LogisticRegression,
+    penalty: float,
+    response: Callable[[Column], Column] = lambda margin: margin,
 ) -> DataFrame:
     """Add a ``score`` to the later lots, kept within the range of the labels learnt from."""
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(
-        examples
-    )
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashed = hasher.transform(checkpoint(examples))
     training = hashed.where(F.col("is_training") & F.col("label").isNotNull())
     later = hashed.where(~F.col("is_training"))
+
     count, low, high = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
-        return later.withColumn("score", F.lit(fallback if low is None else low))
+        return later.withColumn("score", response(F.lit(0.0)) if count == 0 else F.lit(low))
     learner.setParams(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS)
-    scored = learner.fit(training).transform(later)
-    return scored.withColumn("score", F.least(F.greatest(output, F.lit(low)), F.lit(high)))
+    model = learner.fit(training)
+
+    # Only the weights go to the executors. A fitted logistic model also holds its training summary
+    # and through it the session, which Spark 4.1 can't serialise once a write has been observed.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    present = F.unwrap_udt("features")["indices"]
+    margin = F.aggregate(present, F.lit(model.intercept), lambda total, at: total + weights[at])
+    return later.withColumn("score", F.least(F.greatest(response(margin), F.lit(low)), F.lit(high)))

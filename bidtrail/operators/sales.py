@@ -68,13 +68,5 @@ def look_up_sellers(rows: DataFrame, listings: DataFrame, spread_by: str) -> Dat
 
 
 def newest_listings(listings: DataFrame) -> DataFrame:
-    """Each sale's last listing in its last run, as a row of the sale table."""
-    newest = last_per(listings, ["auction_id"], "run_id", "page_pos")
-    return newest.select(*schemas.SALES.names, "run_id")
-
-
-def not_older_than_stored(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop sale rows that would undo what a later run has already written."""
-    written_by = stored.select("auction_id", F.col("run_id").alias("stored_run_id"))
-    current = F.col("stored_run_id").isNull() | (F.col("stored_run_id") <= F.col("run_id"))
-    return sales.join(written_by, "auction_id", "left").where(current).drop("stored_run_id")
+    """Each sale's last listing in its last run. A row without a run gives way to any other."""
+    return last_per(listings, ["auction_id"], "run_id", "page_pos")

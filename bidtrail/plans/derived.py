@@ -5,7 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from bidtrail import schemas
-from bidtrail.operators import live, lots, prices, sightings
+from bidtrail.operators.live import live_lot_prices
+from bidtrail.operators.lots import detail_worklist
+from bidtrail.operators.prices import latest_bids
+from bidtrail.operators.sightings import keyed_links
 from bidtrail.schemas import DOUBLE, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
 from bidtrail.sources.store import BY_LOT, Store
 from bidtrail.sources.tables import Layout, Table
@@ -20,12 +23,12 @@ DETAIL_WORKLIST = Layout(
 def write_live_view(
     store: Store,
     sales: DataFrame,
-    stored_lots: DataFrame,
-    history: DataFrame,
+    lots: DataFrame,
+    prices: DataFrame,
     shards: Collection[int] | None = None,
 ) -> None:
     """Store the latest bid of every live lot as ``live_lot_prices``, in some or all shards."""
-    store.table(LIVE_VIEW).replace(live.live_lot_prices(sales, stored_lots, history), shards)
+    store.table(LIVE_VIEW).replace(live_lot_prices(sales, lots, prices), shards)
 
 
 def refresh_live_view(store: Store, shards: Collection[int] | None = None) -> None:
@@ -46,15 +49,15 @@ def served_live_view(store: Store) -> DataFrame:
     return live_view(store).published().orderBy(*schemas.LOT)
 
 
-def write_latest_bids(store: Store, history: DataFrame) -> Table:
-    """Store one row per lot of a price history as ``latest_bids``."""
+def write_latest_bids(store: Store, prices: DataFrame) -> DataFrame:
+    """Store one row per lot of a price history as ``latest_bids``, and return that table."""
     table = store.table(LATEST_BIDS)
-    table.replace(prices.latest_bids(history))
-    return table
+    table.replace(latest_bids(prices))
+    return table.published()
 
 
-def write_detail_worklist(store: Store, lot_sightings: DataFrame, stored_lots: DataFrame) -> Table:
-    """Store the lots whose detail page a crawler should fetch next as ``detail_worklist``."""
+def write_detail_worklist(store: Store, lot_sightings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Store the lots whose detail page is due as ``detail_worklist``, and return that table."""
     table = store.table(DETAIL_WORKLIST)
-    table.replace(lots.detail_worklist(sightings.keyed_links(lot_sightings), stored_lots))
-    return table
+    table.replace(detail_worklist(keyed_links(lot_sightings), lots))
+    return table.published()

@@ -1,4 +1,4 @@
-"""Taking in what earlier tools left behind: text exports and saved JSON listings."""
+"""Taking in what earlier tools left behind: exported tables, text exports and saved JSON listings."""
 
 import logging
 
@@ -19,13 +19,20 @@ log = logging.getLogger(__name__)
 LEGACY_PRICES = Layout("legacy_prices", schemas.LOT_PRICES)
 
 
-def import_legacy_prices(store: Store, export: DataFrame) -> DataFrame:
+def load_export(store: Store, sales: DataFrame, lots: DataFrame, prices: DataFrame) -> None:
+    """Start a store from the three tables of another one. A store with rows is left alone."""
+    if not all(table.read().isEmpty() for table in (store.sales, store.lots, store.prices)):
+        raise ValueError(f"{store.namespace} already holds rows")
+    store.load(sales, lots, prices)
+
+
+def import_legacy_prices(store: Store, legacy_export: DataFrame) -> DataFrame:
     """Convert a whole export into the table ``legacy_prices``, and return each row's verdict.
 
     Export rows have no key, so a second import replaces the first one's accepted and rejected
     rows instead of adding to them.
     """
-    rows = legacy.typed_prices(export)
+    rows = legacy.typed_prices(legacy_export)
     reason = F.col("reject_reason")
     refused = rows.where(reason.isNotNull()).select("original.*", reason.alias("reason"))
     accepted, rejected = concurrently(
@@ -37,8 +44,8 @@ def import_legacy_prices(store: Store, export: DataFrame) -> DataFrame:
     return rows.drop("original")
 
 
-def import_lot_dumps(store: Store, saved: DataFrame, sales: DataFrame) -> DataFrame:
+def import_lot_dumps(store: Store, lot_dumps: DataFrame, sales: DataFrame) -> DataFrame:
     """The lots of all valid dumps. Invalid dumps are set aside whole."""
-    checked = checkpoint(dumps.check_dumps(across_all_cores(saved, "dump_id")))
+    checked = checkpoint(dumps.check_dumps(across_all_cores(lot_dumps, "dump_id")))
     quarantine.set_aside(store, quarantine.LOT_DUMPS, checked.dropna(subset="reason"))
     return dumps.dumped_lots(checked, sales)

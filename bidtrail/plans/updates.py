@@ -8,6 +8,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from bidtrail import schemas
 from bidtrail.operators import lots, sales
 from bidtrail.sources.store import Store
 
@@ -15,10 +16,10 @@ log = logging.getLogger(__name__)
 
 
 def upsert_sales(store: Store, listings: DataFrame) -> int:
-    """Write each listed sale's newest listing. Sales that are no longer listed stay."""
-    newest = sales.not_older_than_stored(sales.newest_listings(listings), store.sales.read())
-    written = store.sales.upsert(newest)
-    log.info("%d sales written to %s", written, store.sales.name)
+    """Write listings over the stored sales; the newest wins. Unlisted sales stay."""
+    rows = listings.select(*schemas.SALES.names, *schemas.LISTING_KEY)
+    written = store.sales.merge(rows, sales.newest_listings)
+    log.info("%d listings written to %s", written, store.sales.name)
     return written
 
 

@@ -26,8 +26,7 @@ APPEND_CHANGED_PRICES_SQL = f"SELECT * FROM {price_changes()}"
 
 def latest_bid_per_lot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the table of each lot's last recorded bid."""
-    history = Dataset(spark, folder).prices
-    return derived.write_latest_bids(Store.scratch(spark), history).published()
+    return derived.write_latest_bids(Store.scratch(spark), Dataset(spark, folder).prices)
 
 
 LATEST_BID_PER_LOT_SQL = f"SELECT * FROM {LATEST_BIDS}"

@@ -84,7 +84,8 @@ def stream_sale_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's price activity over the last hour, every quarter of an hour."""
     data, store = Dataset(spark, folder), Store.scratch(spark)
     prices = Replay(data.prices, "scraped_at")
-    play(bids.start_sale_activity(store, prices.stream(), data.sales, prices.schedule()), prices)
+    query = bids.start_sale_activity(store, prices.stream(), lambda: data.sales, prices.schedule())
+    play(query, prices)
     return store.table(bids.SALE_ACTIVITY).published()
 
 

@@ -55,12 +55,11 @@ def relisted_items(lots: DataFrame, max_lots_per_photo: int = 20) -> DataFrame:
     )
 
 
-def seller_aliases(*tables: DataFrame) -> DataFrame:
-    """Seller names grouped by the sales they have shared, in any tables with both columns."""
+def seller_aliases(sales: DataFrame, sale_sightings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Seller names grouped by the sales they have shared, directly or through other names."""
     name = F.col("auctioneer")
-    mentions = tables[0].select("auction_id", name)
-    for table in tables[1:]:
-        mentions = mentions.union(table.select("auction_id", name))
+    stored, sighted, keyed = (t.select("auction_id", name) for t in (sales, sale_sightings, lots))
+    mentions = stored.union(sighted).union(keyed)
     pairs = checkpoint(mentions.distinct().where(~is_blank(name) & (F.col("auction_id") != "")))
 
     # Tying a sale's names to the least of them connects them without listing all their pairs.

@@ -29,7 +29,11 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _table(name: str, schema: StructType) -> property:
-    return property(lambda self: read_folder(self.spark, self.path(name), schema))
+    def read(data: "Dataset") -> DataFrame:
+        reader = stream_folder if data.streaming else read_folder
+        return reader(data.spark, data.path(name), schema)
+
+    return property(read)
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
 
     pages = _table("raw_pages", schemas.RAW_PAGES)
     sale_sightings = _table("sale_sightings", schemas.SALE_SIGHTINGS)

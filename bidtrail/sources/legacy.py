@@ -7,7 +7,7 @@ from bidtrail.functions.parsing import lenient_flag, strict_double, strict_times
 from bidtrail.schemas import LOT, LOT_KEY
 
 
-def detail_state(export: DataFrame) -> DataFrame:
+def detail_state(legacy_export: DataFrame) -> DataFrame:
     """Whether any snapshot of a lot had a description, and any had images.
 
     A flag that can't be read counts as false and is tallied in ``unreadable_flags``.
@@ -15,7 +15,7 @@ def detail_state(export: DataFrame) -> DataFrame:
     flags = {name: lenient_flag(F.col(name)) for name in ("has_description", "has_images")}
     unreadable = sum(F.col(name).isNull().cast("int") for name in flags)
     states = (
-        export.dropna(subset=LOT)
+        legacy_export.dropna(subset=LOT)
         .withColumns(flags)
         .groupBy(*LOT_KEY)
         .agg(
@@ -27,9 +27,9 @@ def detail_state(export: DataFrame) -> DataFrame:
     return states.select(*LOT, *flags, needs_detail.alias("needs_detail"), "unreadable_flags")
 
 
-def typed_prices(export: DataFrame) -> DataFrame:
+def typed_prices(legacy_export: DataFrame) -> DataFrame:
     """Every snapshot as a price row, with its ``original`` texts and a ``reject_reason`` if any."""
-    typed = export.select(
+    typed = legacy_export.select(
         *LOT,
         strict_double(F.col("bid")).alias("bid"),
         strict_timestamp(F.col("scraped_at")).alias("scraped_at"),

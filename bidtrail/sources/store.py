@@ -44,8 +44,7 @@ class Store:
         place = f"LOCATION {_string_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} {place}")
 
-        sharding = sharding or Sharding(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self.lots = Table(spark, self.namespace, LOTS, sharding)
+        self.lots = Table(spark, self.namespace, LOTS, sharding or Sharding.of_session(spark))
         self._tables = {LOTS.name: self.lots}
         self._opening = threading.Lock()
         self.sales = self.table(SALES)

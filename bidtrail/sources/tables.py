@@ -14,13 +14,13 @@ import re
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidtrail import schemas
-from bidtrail.functions.times import DAY, period
 from bidtrail.session import cached
 
 # How long a replaced version stays on disk for the queries that were already reading it.
@@ -53,6 +53,11 @@ class Sharding:
     shards: int
     block: int = 10_000
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Sharding":
+        """One shard per shuffle partition, a setting that already reflects the size of the data."""
+        return cls(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -76,7 +81,8 @@ class Table:
             self._attach()
 
     def published(self) -> DataFrame:
-        """The table as its readers see it."""
+        """The table as its readers see it now, with what other processes have written."""
+        self.spark.catalog.refreshTable(self._data)
         return self.spark.table(self.name)
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
@@ -86,12 +92,12 @@ class Table:
         """
         rows = self.spark.table(self._data).where(_showing(self._versions))
         if shards is not None:
-            rows = rows.where(F.col("shard").isin(list(shards)))
+            rows = rows.where(f"shard IN ({', '.join(map(str, shards))})" if shards else "false")
         return rows.drop("shard", "version")
 
     def shards_of(self, rows: DataFrame) -> dict[int, int]:
         """How many of the rows belong to each shard."""
-        return dict(rows.groupBy(self._shard()).count().collect())
+        return dict(rows.groupBy(F.expr(self._shard)).count().collect())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
@@ -128,14 +134,16 @@ class Table:
             self.swap(rows.select(*self.layout.key), rows, shards)
         return sum(shards.values())
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the rows' shards as ``combine`` of the stored rows and the new ones together."""
-        if self._untouched:
-            self.replace(combine(rows))
-            return
-        with cached(rows):
-            if shards := self.shards_of(rows):
-                self.replace(combine(self.read(shards).unionByName(rows)), shards)
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Rewrite the rows' shards as ``combine`` of the stored rows and the new ones together.
+
+        Returns the number of new rows. They are read twice, so costly ones should be cached.
+        """
+        shards = self.shards_of(rows)
+        if shards:
+            together = self.read(shards).unionByName(rows, allowMissingColumns=True)
+            self.replace(combine(together), shards)
+        return sum(shards.values())
 
     def swap(self, keys: DataFrame, rows: DataFrame, shards: Collection[int]) -> None:
         """In one step, drop the rows that match ``keys`` on all its columns and add ``rows``."""
@@ -170,31 +178,38 @@ class Table:
         shown = ", ".join(map(quoted, self.layout.schema.names))
         return f"SELECT {shown} FROM {self._data} WHERE {_showing(versions)}"
 
-    def _shard(self) -> Column:
+    @cached_property
+    def _shard(self) -> str:
+        """The SQL expression for a row's shard."""
         blocks = [
-            period(F.col(name), DAY)
+            f"CAST({quoted(name)} AS DATE)"
             if self.layout.schema[name].dataType == schemas.TIME
-            else F.expr(f"try_cast({quoted(name)} AS BIGINT) div {self.sharding.block}")
+            else f"try_cast({quoted(name)} AS BIGINT) div {self.sharding.block}"
             for name in self.layout.locality
         ]
-        shard = F.pmod(F.xxhash64(*blocks), F.lit(self.sharding.shards)) if blocks else F.lit(0)
-        return shard.cast("int").alias("shard")
+        hashed = f"CAST(pmod(xxhash64({', '.join(blocks)}), {self.sharding.shards}) AS INT)"
+        return f"{hashed if blocks else 0} AS shard"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """The stored columns in order. Bookkeeping columns that the rows lack are null."""
-        absent = [column for column in self.layout.bookkeeping if column.name not in rows.columns]
-        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
-        return rows.withColumns(nulls).select(*self._stored.names)
+        absent = set(self.layout.bookkeeping.names) - set(rows.columns)
+        stored = [
+            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+            if column.name in absent
+            else quoted(column.name)
+            for column in self._stored
+        ]
+        return rows.selectExpr(*stored, *further)
 
     def _insert(self, rows: DataFrame, versions: Sequence[int]) -> int:
         self._untouched = False
-        rows = self._conform(rows).select("*", self._shard())
+        rows = self._conform(rows, self._shard)
         if self.layout.locality:
             # Unlike repartition, this splits a large shard over many tasks and files.
             rows = rows.hint("rebalance", "shard")
         written = Observation()
         rows = rows.withColumn("version", F.expr(_version_of_shard(versions)))
-        rows.observe(written, F.count("*").alias("rows")).write.insertInto(self._data)
+        rows.observe(written, F.expr("count(*) AS rows")).write.insertInto(self._data)
         self.spark.catalog.refreshTable(self._data)
         return written.get["rows"]
 

@@ -1,5 +1,7 @@
 """Streams that follow the bidding: change events, a board, busy sales and bidding wars."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,11 +107,14 @@ def start_bid_board(store: Store, lot_sightings: DataFrame, schedule: Schedule)
 def start_sale_activity(
     store: Store,
     prices: DataFrame,
-    sales: DataFrame,
+    sales: Callable[[], DataFrame],
     schedule: Schedule,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep each sale's price activity per hour, every quarter of an hour, in ``sale_activity``."""
+    """Keep each sale's price activity per hour, every quarter of an hour, in ``sale_activity``.
+
+    ``sales`` is called for each batch, so that sales stored in the meantime get their titles.
+    """
     activity = store.table(SALE_ACTIVITY)
     timed = with_event_time(prices, "scraped_at", max_lateness).drop("scraped_at")
     hour = F.window("event_time", "60 minutes", "15 minutes")
@@ -131,7 +136,7 @@ def start_sale_activity(
     )
 
     def apply_batch(changed: DataFrame, _: int) -> None:
-        activity.upsert(sales.select("auction_id", "title").join(changed, "auction_id", "right"))
+        activity.upsert(sales().select("auction_id", "title").join(changed, "auction_id", "right"))
 
     return start(counts, apply_batch, schedule, "update")
 

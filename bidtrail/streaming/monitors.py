@@ -123,7 +123,8 @@ def start_detail_matches(
         return last_per(rows, LINK_KEY, "image_count")
 
     def apply_batch(rows: DataFrame, _: int) -> None:
-        matches.merge(rows, prefer_match)
+        with cached(rows):
+            matches.merge(rows, prefer_match)
 
     return start(entries.select(*DETAIL_MATCHES.schema.names), apply_batch, schedule)
 

@@ -41,12 +41,12 @@ def start_sync(
     return start(stream_folder(store.spark, landing_folder, schemas.RAW_PAGES), apply_batch, schedule)
 
 
-def start_view_refresh(store: Store, new_prices: DataFrame, schedule: Schedule) -> StreamingQuery:
+def start_view_refresh(store: Store, prices: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Fold a stream of price rows, in any order, into the stored live view."""
     view = live_view(store)
 
-    def apply_batch(prices: DataFrame, _: int) -> None:
-        if shards := view.shards_of(prices):
-            view.replace(live.repriced(view.read(shards), prices), shards)
+    def apply_batch(arrived: DataFrame, _: int) -> None:
+        if shards := view.shards_of(arrived):
+            view.replace(live.repriced(view.read(shards), arrived), shards)
 
-    return start(new_prices, apply_batch, schedule, default_interval_seconds=VIEW_INTERVAL_SECONDS)
+    return start(prices, apply_batch, schedule, default_interval_seconds=VIEW_INTERVAL_SECONDS)
