@@ -70,9 +70,13 @@ def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule)
     events, memory = store.table(BID_EVENTS), store.table(LAST_EVENTS)
 
     def apply_batch(links: DataFrame, _: int) -> None:
-        changes = price_changes(links, memory.read(memory.shards_of(links)))
+        remembered = memory.read(memory.shards_of(links))
+        # Runs up to a lot's last event are settled, however often they are delivered.
+        settled = remembered.select(*LOT_KEY, F.col("run_id").alias("settled_run_id"))
+        is_news = F.coalesce(F.col("run_id") > F.col("settled_run_id"), F.lit(True))
+        found = price_changes(links, remembered).join(settled, LOT_KEY, "left").where(is_news)
         kind = change_kind(F.col("bid"), F.col("previous_bid"))
-        with cached(changes):
+        with cached(found) as changes:
             # The memory moves on last, so a batch that broke off finds the same changes again.
             events.append_missing(changes.withColumn("kind", kind))
             memory.upsert(last_per(changes, LOT_KEY, "run_id"))

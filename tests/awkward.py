@@ -162,11 +162,12 @@ class _Draw(random.Random):
                     yield from self.attempts(made_up.detail_page(run_id, sale, lot_id, body))
 
     def attempts(self, page):
+        in_outage = page["run_id"] == 7
         for _ in range(self.choice([0, 1, 1, 1, 1, 1, 2, 2, 3])):
             yield page | self.times(page["run_id"], "fetched_at") | {
                 "fetch_id": self.getrandbits(62),
                 "crawler_id": 100 + page["run_id"] % 2,
-                "http_status": self.choice([200] * 12 + [399, 400, 503, None]),
+                "http_status": self.choice([200] * (0 if in_outage else 12) + [399, 400, 503, None]),
                 "html": self.choice([page["html"]] * 18 + ["", None]),
             }
 
