@@ -95,7 +95,7 @@ def _store_arguments(add: Callable) -> None:
     add("--schema", default=DEFAULT_SCHEMA, metavar="NAME", help="default: %(default)s")
     add("--location", metavar="FOLDER", help="where a new store keeps its files")
     add("--shards", type=_number(1), metavar="N", help="partitions of a new store's tables")
-    add("--block", type=_number(1), default=Sharding.block, metavar="N", help="ids kept together")
+    add("--block-digits", type=_number(0), default=Sharding.block_digits, metavar="N")
 
 
 def _page_arguments(add: Callable) -> None:

@@ -218,8 +218,8 @@ def publish_tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def _open_store(spark: SparkSession, args: Namespace) -> Store:
-    shards = args.shards or Sharding.of_session(spark).shards
-    return Store(spark, args.schema, args.catalog, args.location, Sharding(shards, args.block))
+    sharding = Sharding(args.shards or Sharding.of_session(spark).shards, args.block_digits)
+    return Store(spark, args.schema, args.catalog, args.location, sharding)
 
 
 def _sale_ids(spark: SparkSession, ids: list[str]) -> DataFrame:

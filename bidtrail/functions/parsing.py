@@ -1,7 +1,7 @@
 """Typed values from text. Text that doesn't fit gives null, never an error.
 
-Spark's casts forgive padding and suffixes such as ``'12.5d'``, so each cast here stands behind
-a pattern that says what is accepted.
+Spark's casts forgive padding and suffixes such as ``'12.5d'``, and a cast that fails is slow, so
+each one here stands behind a pattern that says what is accepted.
 """
 
 from pyspark.sql import Column
@@ -21,7 +21,7 @@ def _is_exactly(text: Column, pattern: str) -> Column:
 
 def bid_amount(text: Column) -> Column:
     """The first run of digits, commas and dots as a number: ``'$1,250 incl. tax'`` is 1250."""
-    return F.replace(F.regexp_extract(text, "[0-9,.]+", 0), F.lit(",")).try_cast("double")
+    return F.replace(F.regexp_substr(text, F.lit("[0-9,.]+")), F.lit(",")).try_cast("double")
 
 
 def strict_long(text: Column) -> Column:
@@ -62,4 +62,4 @@ def sale_day(text: Column) -> Column:
     day, month, year = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
     month_number = F.find_in_set(F.lower(month), F.lit(",".join(_MONTHS)))
     date = F.concat_ws("-", year, month_number.cast("string"), day).try_cast("date")
-    return F.when(F.year(date) >= EARLIEST_YEAR, date)
+    return F.when(year >= str(EARLIEST_YEAR), date)

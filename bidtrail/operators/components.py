@@ -6,6 +6,7 @@ passes grows with the logarithm of a chain's length, and no component is gathere
 
 import sys
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators.keyed import salted_join
-from bidtrail.sources.workspace import checkpoint
+from bidtrail.sources.workspace import checkpoint, staged
 
 # Tasks carry the combiner below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,10 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns of one type. Roots themselves get no row.
     """
-    links = checkpoint(_combined(edges.toDF("node", "root")))
-    while not _is_settled(links):
-        links = checkpoint(_combined(_small_star(_large_star(links))))
-    return links
+    links = edges.toDF("node", "root")
+    # Each pass is written as Parquet, which has a true size. A checkpoint would inherit the
+    # planner's estimate, and that grows with every pass until planning takes minutes.
+    with ExitStack() as passes:
+        while True:
+            links = passes.enter_context(staged(edges.sparkSession, _combined(links)))
+            if _is_settled(links):
+                return checkpoint(links)
+            links = _small_star(_large_star(links))
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

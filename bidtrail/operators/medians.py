@@ -16,13 +16,16 @@ from bidtrail.sources.workspace import checkpoint
 _RANKS_PER_BLOCK = 64
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, chunk: Column | None) -> DataFrame:
+def histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, chunk: Column | None, *further: Column
+) -> DataFrame:
     """One row per key and value: its ``count``, the values ``below`` it and the key's ``total``.
 
-    Nulls get a row but are not ranked. ``chunk`` bands the value, as for a sequence scan.
+    Nulls get a row but are not ranked. ``chunk`` bands the value, as for a sequence scan, and
+    ``further`` aggregates are computed for each row as well.
     """
     ranked = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
-    counts = rows.groupBy(*keys, value).count()
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("count"), *further)
     return scan(counts, keys, [value], chunk, below=sum_before(ranked), total=total(ranked))
 
 

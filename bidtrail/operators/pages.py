@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidtrail import site
 from bidtrail.functions import listings, parsing, urls
-from bidtrail.functions.text import clean_markup, clean_text
+from bidtrail.functions.text import clean_markup, clean_text, null_if_empty
 from bidtrail.functions.times import whole_seconds
 from bidtrail.operators.keyed import across_all_cores, last_per
 from bidtrail.schemas import LOT_DETAIL, LOT_LIST, REQUEST_KEY, SALE_LIST
@@ -154,7 +154,9 @@ def detail_rows(parsed: DataFrame) -> DataFrame:
 def lot_page_meta(parsed: DataFrame) -> DataFrame:
     """Title and paging of each lot list. ``has_more`` marks sales with pages never fetched."""
     paging = r"\APage ([0-9]{1,9}) of ([0-9]{1,9})\z"
-    number, count = (F.regexp_extract("page_info", paging, n).try_cast("int") for n in (1, 2))
+    number, count = (
+        null_if_empty(F.regexp_extract("page_info", paging, group)).cast("int") for group in (1, 2)
+    )
     return filled_pages(parsed, LOT_LIST).select(
         "fetch_id",
         "run_id",

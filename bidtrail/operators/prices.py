@@ -68,7 +68,8 @@ def price_changes(links: DataFrame, history: DataFrame) -> DataFrame:
     chunk = bands(links.select(run.alias("turn")), "turn")
     if can_drift:
         observed = _without_drift(observed, chunk)
-    compared = scan(observed, LOT_KEY, ["turn"], chunk, before=previous("bid"))
+    before = previous("run_id", "recorded", "bid", "scraped_at")
+    compared = scan(observed, LOT_KEY, ["turn"], chunk, before=before)
     changed = F.col("recorded").isNull() & bid_changed(F.col("bid"), F.col("before.bid"))
     return compared.where(changed).select(
         *LOT, "run_id", "bid", F.col("before.bid").alias("previous_bid"), "scraped_at"

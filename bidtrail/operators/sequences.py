@@ -90,6 +90,8 @@ def scan(
 
     Keys must not be null and ``order`` must tell a key's rows apart. ``chunk`` must not be null
     and must never fall as ``order`` rises. ``None`` says that no key has too many rows for a task.
+
+    The rows and their summaries share one shuffle if the steps use all columns of ``rows``.
     """
     if chunk is None:
         whole = Window.partitionBy(*keys).orderBy(*order)
@@ -136,7 +138,8 @@ def bands(rows: DataFrame, name: str) -> Column | None:
         return F.when(reached, band + stride).otherwise(band)
 
     strides = [2**bit for bit in reversed(range(len(shares).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    # The coalesce tells the planner that a band is never null, so it adds no filter to check.
+    return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
 
 
 def versions(
@@ -156,7 +159,8 @@ def versions(
         rows, keys, [order], chunk, before=previous(*tracked), at=position(), end=total(F.lit(1))
     )
     starts = placed.where(~F.col("before").eqNullSafe(F.struct(*tracked))).drop("before")
-    linked = scan(starts, keys, [order], chunk, version=position(), after=following("at", time))
+    whole_row = following(*starts.drop(*keys).columns)
+    linked = scan(starts, keys, [order], chunk, version=position(), after=whole_row)
     return linked.select(
         *rows.columns,
         (F.col("version") + 1).cast("int").alias("version"),

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 def sales_to_table(store: Store, pages_folder: str, base_url: str = site.BASE_URL) -> int:
     """Upsert the sales of all landed sale lists, and return the number of rows written."""
+    store.create_main_tables()
     pages = page_ops.of_kind(read_pages(store.spark, pages_folder), SALE_LIST)
     with staged(store.spark, page_ops.parse_pages(pages, base_url)) as parsed:
         rejected = page_ops.rejected_pages(pages, parsed)
@@ -42,6 +43,7 @@ def lots_to_table(
 
     A lot list whose sale is unlisted or has no seller is set aside whole before any lot changes.
     """
+    store.create_main_tables()
     pages = _of_sale(read_pages(store.spark, pages_folder), sale_id)
     with staged(store.spark, page_ops.parse_pages(pages, base_url)) as parsed:
         lot_lists = look_up_sellers(

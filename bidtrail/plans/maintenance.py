@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators import prices, sightings
+from bidtrail.plans import records
 from bidtrail.plans.derived import LIVE_VIEW
 from bidtrail.schemas import LOT_KEY
 from bidtrail.session import cached, concurrently
@@ -41,8 +42,10 @@ def compact_prices(store: Store, history: DataFrame | None = None) -> int:
 def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
     """Correct the price table for records that landed too late to be applied in their turn.
 
-    Only lots with a late record are looked at again. Returns the corrections that were made.
+    Records that came in time are applied first, if they haven't been yet. After that only lots with
+    a late record are looked at again. Returns the corrections that were made.
     """
+    records.append_prices(store, lot_sightings.where(~sightings.landed_late()))
     links = sightings.keyed_links(lot_sightings)
     late_lots = links.where(sightings.landed_late()).select(*LOT_KEY)
     with cached(links.join(late_lots, LOT_KEY, "left_semi")) as affected:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail import schemas
 from bidtrail.operators import prices
-from bidtrail.operators.sightings import landed_late
 from bidtrail.plans import derived, maintenance, records
 from bidtrail.queries.shared_sql import LATEST_BIDS, LINKS, LOT, POINTS, differ, price_changes
 from bidtrail.sources.folders import Dataset
@@ -63,11 +62,9 @@ WHERE {differ("bid", "earlier")}
 
 
 def repair_prices_for_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the records that came in time, then repair the prices for those that came late."""
+    """Correct the price table for records that landed late, and return the corrections."""
     data = Dataset(spark, folder)
-    store = Store.scratch(spark, prices=data.prices)
-    records.append_prices(store, data.lot_sightings.where(~landed_late()))
-    return maintenance.repair_prices(store, data.lot_sightings)
+    return maintenance.repair_prices(Store.scratch(spark, prices=data.prices), data.lot_sightings)
 
 
 _IN_TIME = f"(SELECT * FROM {LINKS} WHERE landed_at <= seen_at + INTERVAL 600 SECOND)"

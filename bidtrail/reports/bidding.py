@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.bids import change_kind
 from bidtrail.functions.times import DAY, HOUR, plus_seconds, seconds_between, time_literal
+from bidtrail.operators import medians
 from bidtrail.operators.keyed import last_per, salted_join, top_per
 from bidtrail.operators.prices import active_days, price_points, scan_points
 from bidtrail.operators.sequences import (
@@ -31,18 +32,31 @@ def bid_summary(prices: DataFrame) -> DataFrame:
     """Each lot's opening, peak and last bid, its raises and drops, and its typical raise."""
     points = scan_points(price_points(prices.dropna(subset="bid")), before=previous("bid"))
     step = F.col("bid") - F.col("before.bid")
-    summary = points.groupBy(*LOT_KEY).agg(
-        F.min("scraped_at").alias("first_at"),
-        F.min_by("bid", "scraped_at").alias("opening_bid"),
-        F.max("scraped_at").alias("last_at"),
-        F.max_by("bid", "scraped_at").alias("last_bid"),
-        F.max("bid").alias("peak_bid"),
-        F.count_if(step > 0).alias("raises"),
-        F.count_if(step < 0).alias("drops"),
-        # This keeps one counter per size of raise, and one lot's raises come in few sizes.
-        F.median(F.when(step > 0, step)).alias("median_raise"),
+    moves = {"raise": F.when(step > 0, step), "dropped": step < 0}
+    steps = checkpoint(points.withColumns(moves).drop("before"))
+
+    point = F.struct("scraped_at", "bid")
+    by_raise = medians.histogram(
+        steps,
+        LOT_KEY,
+        "raise",
+        bands(steps, "raise"),
+        F.min(point).alias("first"),
+        F.max(point).alias("last"),
+        F.max("bid").alias("peak"),
+        F.count_if("dropped").alias("drops"),
+    )
+    summary = by_raise.groupBy(*LOT_KEY).agg(
+        F.min("first")["scraped_at"].alias("first_at"),
+        F.min("first")["bid"].alias("opening_bid"),
+        F.max("last")["scraped_at"].alias("last_at"),
+        F.max("last")["bid"].alias("last_bid"),
+        F.max("peak").alias("peak_bid"),
+        F.max("total").alias("raises"),
+        F.sum("drops").alias("drops"),
+        medians.median("raise").alias("median_raise"),
     )
-    return summary.select(*LOT, *summary.columns[len(LOT) :])
+    return summary.select(*LOT, *summary.drop(*LOT).columns)
 
 
 def retractions(prices: DataFrame) -> DataFrame:

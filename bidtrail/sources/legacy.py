@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.parsing import lenient_flag, strict_double, strict_timestamp
-from bidtrail.schemas import LOT, LOT_KEY
+from bidtrail.schemas import LEGACY_EXPORT, LOT, LOT_KEY
+
+
+def _as_text(legacy_export: DataFrame) -> DataFrame:
+    """Stores differ in the types they return, so booleans and numbers are read as text too."""
+    return legacy_export.select(*(F.col(name).cast("string") for name in LEGACY_EXPORT.names))
 
 
 def detail_state(legacy_export: DataFrame) -> DataFrame:
@@ -15,7 +20,8 @@ def detail_state(legacy_export: DataFrame) -> DataFrame:
     flags = {name: lenient_flag(F.col(name)) for name in ("has_description", "has_images")}
     unreadable = sum(F.col(name).isNull().cast("int") for name in flags)
     states = (
-        legacy_export.dropna(subset=LOT)
+        _as_text(legacy_export)
+        .dropna(subset=LOT)
         .withColumns(flags)
         .groupBy(*LOT_KEY)
         .agg(
@@ -29,7 +35,7 @@ def detail_state(legacy_export: DataFrame) -> DataFrame:
 
 def typed_prices(legacy_export: DataFrame) -> DataFrame:
     """Every snapshot as a price row, with its ``original`` texts and a ``reject_reason`` if any."""
-    typed = legacy_export.select(
+    typed = _as_text(legacy_export).select(
         *LOT,
         strict_double(F.col("bid")).alias("bid"),
         strict_timestamp(F.col("scraped_at")).alias("scraped_at"),

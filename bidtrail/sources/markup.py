@@ -112,15 +112,19 @@ class Element:
 def parse(html: str) -> Element:
     """The ``html`` element of a page. Any text is accepted."""
     tree = _Tree()
+    # The items of a list repeat the same few attributes, which are read only once.
+    known: dict[str, dict[str, str]] = {"": {}}
     html = html.replace("\r\n", "\n").replace("\r", "\n")
     for text, end, start, opaque, attributes, content, comment in _TOKEN.findall(html):
         if text:
-            tree.add_text(unescape(text))
+            tree.add_text(unescape(text) if "&" in text else text)
         elif end:
             tree.end(end.lower())
         elif start:
             tag = start.lower()
-            tree.start(tag, _attributes(attributes) if attributes else {})
+            if attributes not in known:
+                known[attributes] = _attributes(attributes)
+            tree.start(tag, known[attributes])
             if opaque:
                 tree.open.children.append(content if tag in _VERBATIM else unescape(content))
                 tree.close(tree.open)
@@ -178,7 +182,8 @@ class _Tree:
         elif tag not in _HEAD:
             if tag == "a":
                 self.end("a")
-            self._resume()
+            if self.interrupted:
+                self._resume()
         in_head = tag in _HEAD and not self.body.children
         element = Element(tag, attributes, self.head if in_head else self.open)
         if tag not in _VOID:

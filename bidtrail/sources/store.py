@@ -22,10 +22,11 @@ BY_LOT = ["auction_id", "lot_id"]
 SALES = Layout("sales", schemas.SALES, ["auction_id"], ["auction_id"], columns(run_id=LONG))
 LOTS = Layout("lots", schemas.LOTS, LOT_KEY, BY_LOT, columns(run_id=LONG, first_run_id=LONG))
 PRICES = Layout("lot_prices", schemas.LOT_PRICES, [], BY_LOT, columns(run_id=LONG))
+MAIN_TABLES = (LOTS, PRICES, SALES)
 
 
 class Store:
-    """Opens a schema of the catalog, creating it and the three main tables if they are missing.
+    """Opens a schema of the catalog. The schema and its tables are created where they are missing.
 
     ``location`` is the folder of a new schema; by default the catalog picks one. ``sharding``
     applies to a new store only, and defaults to one shard per shuffle partition.
@@ -44,11 +45,11 @@ class Store:
         place = f"LOCATION {_string_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} {place}")
 
-        self.lots = Table(spark, self.namespace, LOTS, sharding or Sharding.of_session(spark))
-        self._tables = {LOTS.name: self.lots}
+        self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
-        self.sales = self.table(SALES)
-        self.prices = self.table(PRICES)
+        self._sharding = sharding or Sharding.of_session(spark)
+        if existing := next(filter(self.has, MAIN_TABLES), None):
+            self._sharding = self.table(existing).sharding
 
     @classmethod
     def scratch(cls, spark: SparkSession, **contents: DataFrame) -> "Store":
@@ -57,11 +58,28 @@ class Store:
         store.load(**contents)
         return store
 
+    @property
+    def sales(self) -> Table:
+        return self.table(SALES)
+
+    @property
+    def lots(self) -> Table:
+        return self.table(LOTS)
+
+    @property
+    def prices(self) -> Table:
+        return self.table(PRICES)
+
+    def create_main_tables(self) -> None:
+        """Make sure that readers find all three tables, even those that a job doesn't write."""
+        for layout in MAIN_TABLES:
+            self.table(layout)
+
     def table(self, layout: Layout) -> Table:
         """Open a table of this store, creating it if it is missing."""
         with self._opening:
             if layout.name not in self._tables:
-                table = Table(self.spark, self.namespace, layout, self.lots.sharding)
+                table = Table(self.spark, self.namespace, layout, self._sharding)
                 self._tables[layout.name] = table
             return self._tables[layout.name]
 

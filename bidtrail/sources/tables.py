@@ -12,6 +12,7 @@ A table takes one writer at a time.
 
 import re
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -25,6 +26,8 @@ from bidtrail.session import cached
 
 # How long a replaced version stays on disk for the queries that were already reading it.
 GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_600
+# A stream's appends each leave small files. After this many, a shard is rewritten as large ones.
+APPENDS_PER_REWRITE = 200
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,13 @@ class Layout:
 class Sharding:
     """How rows are dealt to ``shards`` partitions: by blocks of consecutive ids, or by day.
 
-    The site hands out ids in rising order, so the sales and lots that are open now fill a few
-    blocks and a sync leaves the other shards alone. A very large sale spans many blocks of lots.
+    A block holds the ids that differ only in their last ``block_digits`` places. The site hands
+    out ids in rising order, so the sales and lots that are open now fill a few blocks and a sync
+    leaves the other shards alone. A very large sale spans many blocks of lots.
     """
 
     shards: int
-    block: int = 10_000
+    block_digits: int = 4
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Sharding":
@@ -71,6 +75,7 @@ class Table:
         self.name = f"{namespace}.{quoted(layout.name)}"
         self._data = f"{namespace}.{quoted(layout.name + '_data')}"
         self._stored = schemas.columns(layout.schema, layout.bookkeeping)
+        self._appends: Counter[int] = Counter()
         self._own_versions: set[int] = set()
         self._replaced_at: dict[tuple[int, int], float] = {}
         # A table that was just created has nothing to compare incoming rows with.
@@ -101,7 +106,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        return self._insert(rows, self._versions)
+        written, shards = self._insert(rows, self._versions)
+        self._appends.update(shards)
+        if crowded := [shard for shard in shards if self._appends[shard] >= APPENDS_PER_REWRITE]:
+            self.replace(self.read(crowded), crowded)
+        return written
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, and return their number."""
@@ -118,10 +127,11 @@ class Table:
         version = max(time.time_ns() // 1_000_000, max(self._versions) + 1)
         before = self._versions
         after = [version if shard in shards else old for shard, old in enumerate(before)]
-        written = self._insert(rows, after)
+        written, _ = self._insert(rows, after)
         self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(after)}")
         self._versions = after
         self._own_versions.add(version)
+        self._appends = Counter({s: n for s, n in self._appends.items() if s not in shards})
         self._retire([(shard, before[shard]) for shard in shards])
         return written
 
@@ -169,7 +179,7 @@ class Table:
 
     def _attach(self) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._data}").collect())
-        self.sharding = Sharding(int(properties["shards"]), int(properties["block"]))
+        self.sharding = Sharding(int(properties["shards"]), int(properties["block_digits"]))
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
         shown = re.search(r"array\(([\d, ]+)\)\[shard]", definition).group(1)
         self._versions = [int(version) for version in shown.split(",")]
@@ -182,9 +192,9 @@ class Table:
     def _shard(self) -> str:
         """The SQL expression for a row's shard."""
         blocks = [
-            f"CAST({quoted(name)} AS DATE)"
+            f"CAST({name} AS DATE)"
             if self.layout.schema[name].dataType == schemas.TIME
-            else f"try_cast({quoted(name)} AS BIGINT) div {self.sharding.block}"
+            else f"substr({name}, 1, length({name}) - {self.sharding.block_digits})"
             for name in self.layout.locality
         ]
         hashed = f"CAST(pmod(xxhash64({', '.join(blocks)}), {self.sharding.shards}) AS INT)"
@@ -201,7 +211,8 @@ class Table:
         ]
         return rows.selectExpr(*stored, *further)
 
-    def _insert(self, rows: DataFrame, versions: Sequence[int]) -> int:
+    def _insert(self, rows: DataFrame, versions: Sequence[int]) -> tuple[int, list[int]]:
+        """Write rows into the given version of each shard; return their number and their shards."""
         self._untouched = False
         rows = self._conform(rows, self._shard)
         if self.layout.locality:
@@ -209,9 +220,10 @@ class Table:
             rows = rows.hint("rebalance", "shard")
         written = Observation()
         rows = rows.withColumn("version", F.expr(_version_of_shard(versions)))
-        rows.observe(written, F.expr("count(*) AS rows")).write.insertInto(self._data)
+        facts = F.expr("count(*) AS rows"), F.expr("collect_set(shard) AS shards")
+        rows.observe(written, *facts).write.insertInto(self._data)
         self.spark.catalog.refreshTable(self._data)
-        return written.get["rows"]
+        return written.get["rows"], written.get["shards"]
 
     def _retire(self, replaced: Sequence[tuple[int, int]]) -> None:
         """Drop the versions that this very object wrote, once they have been replaced for a while.

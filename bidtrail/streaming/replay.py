@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidtrail import schemas
-from bidtrail.functions.times import period
 from bidtrail.sources import workspace
 from bidtrail.sources.folders import stream_folder
 from bidtrail.streaming.runner import Schedule
@@ -26,11 +24,11 @@ class Replay:
         self._schema = rows.schema
 
         count = int(spark.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
-        is_time = rows.schema[order].dataType == schemas.TIME
-        rank = period(F.col(order), 1) if is_time else F.col(order)
         shares = [(number + 1) / count for number in range(count)]
-        ends = rows.agg(F.percentile_approx(rank, shares, 1000)).first()[0] or []
-        delivery = sum(((rank > end).cast("int") for end in ends[:-1]), F.lit(0))
+        kind = rows.schema[order].dataType
+        ends = rows.agg(F.percentile_approx(order, shares, 1000).cast("array<string>")).first()[0]
+        passed = [F.col(order) > F.lit(end).cast(kind) for end in (ends or [])[:-1]]
+        delivery = sum((border.cast("int") for border in passed), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._root)
         workspace.make_folder(spark, self.folder)
         self.waiting = list(range(count))

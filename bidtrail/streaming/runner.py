@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One state store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -22,6 +22,7 @@ def start_sync(
     Failed runs, sales and pages are recorded and the stream goes on. A fault of the store itself
     stops it without saving the batch's progress, so that a restart applies the batch again.
     """
+    store.create_main_tables()
     view_is_current = False
 
     def apply_batch(pages: DataFrame, batch_id: int) -> None:

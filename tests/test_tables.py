@@ -21,17 +21,18 @@ def titles(rows):
 
 
 def test_a_new_store_has_the_three_tables_with_their_declared_columns(spark, store):
+    store.create_main_tables()
     declared = {"sales": schemas.SALES, "lots": schemas.LOTS, "lot_prices": schemas.LOT_PRICES}
     for name, schema in declared.items():
         assert spark.sql(f"SELECT * FROM {store.namespace}.{name}").schema == schema
 
 
 def test_reopened_store_keeps_its_rows_and_sharding(spark, tmp_path):
-    first = Store(spark, "kept", "spark_catalog", str(tmp_path / "it's here"), Sharding(3, 100))
+    first = Store(spark, "kept", "spark_catalog", str(tmp_path / "it's here"), Sharding(3, 2))
     first.lots.upsert(lots(spark, "old"))
     again = Store(spark, "kept", sharding=Sharding(50))
     again.lots.upsert(lots(spark, "new", 2))
-    assert again.lots.sharding == Sharding(3, 100)
+    assert again.lots.sharding == Sharding(3, 2)
     assert titles(again.lots.published()) == ["new"] * 2 + ["old"] * 6
 
 
@@ -65,6 +66,16 @@ def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
     assert titles(store.lots.published()) == ["c"]
 
 
+def test_small_files_of_many_appends_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("bidtrail.sources.tables.APPENDS_PER_REWRITE", 3)
+    file_counts = []
+    for title in "abcd":
+        store.lots.append(lots(spark, title, 1))
+        file_counts.append(len(store.lots.read().select(F.input_file_name()).distinct().collect()))
+    assert file_counts == [1, 2, 1, 2]
+    assert titles(store.lots.published()) == [*"abcd"]
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with workspace.staged(spark, lots(spark, "x")) as rows:
         path = rows.inputFiles()[0]
