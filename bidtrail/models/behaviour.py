@@ -32,7 +32,9 @@ def timing_shares(prices: DataFrame, min_times: int = 5) -> DataFrame:
     """For each lot with enough price rows, their share in each quarter of its time span."""
     times = prices.select(*LOT_KEY, "scraped_at").distinct()
     spans = times.groupBy(*LOT_KEY).agg(
-        F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"), F.count("*").alias("n")
+        F.min("scraped_at").alias("first"),
+        F.max("scraped_at").alias("last"),
+        F.count("*").alias("n"),
     )
     elapsed, span = F.col("scraped_at") - F.col("first"), F.col("last") - F.col("first")
     quarter = sum((elapsed * 4 >= span * border).cast("int") for border in (1, 2, 3))

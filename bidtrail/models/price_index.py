@@ -6,18 +6,19 @@ each item's effect has a closed form. Substituting it leaves one equation per ca
 coefficients are sums over items. Spark computes the sums, and the small system is solved exactly.
 """
 
+import json
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bidtrail.operators.prices import latest_bids
 from bidtrail.schemas import LOT_KEY
-from bidtrail.session import cached
+from bidtrail.sources.workspace import checkpoint
 
 # Tasks carry the summing function with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,19 +26,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def weekly_price_index(lots: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per week with priced lots; an index of 100 is the overall level."""
-    with cached(_items(lots, prices)) as items:
-        weeks = sorted(_week_sums(items).collect())
-        overlaps = _week_overlaps(items).collect()
+    items = checkpoint(_items(lots, prices))
+    sums = checkpoint(_week_sums(items))
+    effects = _week_effects(sums.collect(), _week_overlaps(items).collect())
+    effect = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")[sums.week.cast("string")]
+    index = (100 * F.exp(effect)).alias("price_index")
+    return sums.select("week", F.col("lots").alias("lot_count"), index)
 
-    index = {row.week: number for number, row in enumerate(weeks)}
+
+def _week_effects(weeks: list[Row], overlaps: list[Row]) -> dict[str, float]:
+    """Solve the equations. Their number is that of the calendar's weeks, however many lots."""
+    number = {row.week: place for place, row in enumerate(weeks)}
     system = np.diag([row.lots + 1.0 for row in weeks])
     for week, other, overlap in overlaps:
-        system[index[week], index[other]] -= overlap
+        system[number[week], number[other]] -= overlap
     mean = sum(row.log_sum for row in weeks) / max(sum(row.lots for row in weeks), 1)
     effects = np.linalg.solve(system, [row.unexplained - mean * row.weight for row in weeks])
-
-    levels = [(row.week, row.lots, 100 * float(np.exp(b))) for row, b in zip(weeks, effects)]
-    return lots.sparkSession.createDataFrame(levels, "week date, lot_count long, price_index double")
+    return {row.week.isoformat(): float(effect) for row, effect in zip(weeks, effects)}
 
 
 def _items(lots: DataFrame, prices: DataFrame) -> DataFrame:

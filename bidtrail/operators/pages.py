@@ -4,6 +4,8 @@
 rows, so a job that needs several of them parses each page once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,31 +63,34 @@ def parse_pages(pages: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     retries for nothing, and in return no page body has to be shuffled.
     """
     usable = across_all_cores(pages.where(is_usable()), *REQUEST_KEY)
-    raw = F.col("raw")
-    described = usable.withColumn("raw", page_fields(F.col("page_kind"), F.col("html"))).withColumn(
-        "description", clean_markup(raw["description"])
+    read = usable.withColumn("raw", page_fields(F.col("page_kind"), F.col("html")))
+    cleaned = read.select("fetch_id", *REQUEST_KEY, "fetched_at", *_content(base_url))
+    row_count = F.coalesce(F.array_size("sales"), F.array_size("lots"), has_detail().cast("int"))
+    return last_per(cleaned, REQUEST_KEY, "fetched_at", "fetch_id").withColumns(
+        {"row_count": row_count, "scraped_at": whole_seconds(F.col("fetched_at"))}
     )
+
+
+@cache
+def _content(base_url: str) -> tuple[Column, ...]:
+    """The typed columns made from the ``raw`` fields. They are built once, not per micro-batch."""
+    raw = F.col("raw")
     items = F.filter(raw["items"], lambda item: item["href"].contains("aid="))
     links = F.filter(raw["links"], lambda link: link["href"].contains("lid="))
-    cleaned = described.select(
-        "fetch_id",
-        *REQUEST_KEY,
-        "fetched_at",
+    description = clean_markup(raw["description"])
+    location = F.coalesce(
+        listings.location_from_lines(raw["location_lines"]),
+        listings.location_from_description(description),
+    )
+    return (
         F.transform(items, lambda item: _sale(item, base_url)).alias("sales"),
         F.transform(links, lambda link: _lot(link, base_url)).alias("lots"),
         clean_text(raw["page_title"]).alias("page_title"),
         clean_text(raw["page_info"]).alias("page_info"),
-        "description",
-        F.coalesce(
-            listings.location_from_lines(raw["location_lines"]),
-            listings.location_from_description(F.col("description")),
-        ).alias("location"),
+        description.alias("description"),
+        location.alias("location"),
         listings.image_list(raw["image_sources"], base_url).alias("lot_images"),
     )
-    row_count = F.coalesce(F.array_size("sales"), F.array_size("lots"), has_detail().cast("int"))
-    return last_per(cleaned, REQUEST_KEY, "fetched_at", "fetch_id").withColumns(
-        {"row_count": row_count, "scraped_at": whole_seconds(F.col("fetched_at"))}
-    )
 
 
 def _sale(item: Column, base_url: str) -> Column:

@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 MAX_CRAWLERS = 1_000_000
 
 
-def single_crawler(spark: SparkSession, crawler_id: int, base_url: str = site.BASE_URL) -> DataFrame:
+def single_crawler(
+    spark: SparkSession, crawler_id: int, base_url: str = site.BASE_URL
+) -> DataFrame:
     """One crawler that starts from the site's main sale list."""
     if not 0 <= crawler_id < MAX_CRAWLERS:
         raise ValueError(f"a crawler id lies between 0 and {MAX_CRAWLERS - 1}")
@@ -76,7 +78,8 @@ def crawl(
 
 def _wave(fetch: Fetcher, page_kind: str, requests: DataFrame) -> DataFrame:
     """Fetch requests once: the answers are kept in shared storage, not computed again."""
-    absent = {n: F.lit(None).cast("string") for n in schemas.DETAIL_KEY if n not in requests.columns}
+    no_id = F.lit(None).cast("string")
+    absent = {name: no_id for name in ("auction_id", "lot_id") if name not in requests.columns}
     identity = {
         "fetch_id": F.xxhash64("run_id", "url"),
         "crawler_id": F.col("run_id") % MAX_CRAWLERS,

@@ -1,4 +1,4 @@
-"""Taking in what earlier tools left behind: exported tables, text exports and saved JSON listings."""
+"""Taking in what earlier tools left behind: tables, text exports and saved JSON listings."""
 
 import logging
 

@@ -1,4 +1,4 @@
-"""Occasional rewrites of the store: purging sales, and compacting or repairing the price history."""
+"""Occasional rewrites of the store: purging sales, and compacting or repairing prices."""
 
 import logging
 from functools import partial
@@ -34,7 +34,8 @@ def compact_prices(store: Store, history: DataFrame | None = None) -> int:
 
     This also merges the small files that appends leave. Returns the number of rows kept.
     """
-    kept = store.prices.replace(prices.compacted(store.prices.read() if history is None else history))
+    history = store.prices.read() if history is None else history
+    kept = store.prices.replace(prices.compacted(history))
     log.info("%d rows kept in %s", kept, store.prices.name)
     return kept
 

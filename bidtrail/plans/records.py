@@ -53,10 +53,10 @@ def append_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
 def resolve_sellers(store: Store, lot_sightings: DataFrame, sale_sightings: DataFrame) -> DataFrame:
     """Look up the seller of each record that lacks one, and set aside those that stay without.
 
-    Returns all these records with their ``outcome``. The resolved ones can be fed to the jobs above.
+    Returns all these records with their ``outcome``. Resolved ones can go to the jobs above.
     """
     records = checkpoint(look_up_sellers(_sellerless(lot_sightings), sale_sightings, "page_pos"))
-    unresolved = records.where(F.col("outcome") != "resolved").withColumnRenamed("outcome", "reason")
+    unresolved = records.withColumnRenamed("outcome", "reason").where(F.col("reason") != "resolved")
     quarantine.set_aside(store, quarantine.LOT_RECORDS, unresolved)
     return records
 

@@ -40,9 +40,10 @@ WITH listings AS (
 series AS (
     SELECT auction_id, title, date, state, auctioneer, is_live, island, count(*) AS runs,
            min(run_id) AS first_run_id, arg_min(seen_at, run_id) AS valid_from
-    FROM (SELECT *, row_number() OVER (PARTITION BY auction_id ORDER BY run_id) - row_number() OVER (
-              PARTITION BY auction_id, title, date, state, auctioneer, is_live ORDER BY run_id
-          ) AS island FROM listings)
+    FROM (SELECT *, row_number() OVER sale - row_number() OVER alike AS island FROM listings
+          WINDOW sale AS (PARTITION BY auction_id ORDER BY run_id),
+                 alike AS (PARTITION BY auction_id, title, date, state, auctioneer, is_live
+                           ORDER BY run_id))
     GROUP BY ALL)
 SELECT auction_id, (row_number() OVER w)::INT AS version, * EXCLUDE (auction_id, island),
        lead(valid_from) OVER w AS valid_to

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.operators import pages as page_ops
-from bidtrail.operators.sales import stamped_links
+from bidtrail.operators.sales import stamped_links, with_sync_outcome
 from bidtrail.plans import quarantine
 from bidtrail.reports import crawl
-from bidtrail.schemas import LINK_KEY, LOT_DETAIL, LOT_LIST, SALE_LIST
+from bidtrail.schemas import LINK_KEY, LISTING_KEY, LOT_DETAIL, LOT_LIST, SALE_LIST
 from bidtrail.sources.folders import Dataset
 from bidtrail.sources.store import Store
 
@@ -60,6 +60,14 @@ def stamp_lot_sellers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def skipped_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings whose lots a sync would skip, each with the reason."""
+    listings = page_ops.sale_rows(_parsed(spark, folder, SALE_LIST))
+    outcomes = with_sync_outcome(listings, _parsed(spark, folder, LOT_LIST))
+    skipped = outcomes.dropna(subset="skip_reason")
+    return skipped.select(*LISTING_KEY, "auction_id", "auctioneer", "skip_reason")
+
+
 def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside every landed page that yields no row, and list them with their reasons."""
     pages, store = Dataset(spark, folder).pages, Store.scratch(spark)

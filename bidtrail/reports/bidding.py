@@ -148,9 +148,8 @@ def late_uplift(prices: DataFrame, closing_seconds: int = HOUR) -> DataFrame:
 
 def bids_at_go_live(sale_sightings: DataFrame, lot_sightings: DataFrame) -> DataFrame:
     """Each lot's bid when its sale was first seen live, against its last sighted bid."""
-    went_live = (
-        sale_sightings.where("is_live").groupBy("auction_id").agg(F.min("run_id").alias("live_run_id"))
-    )
+    live = sale_sightings.where("is_live")
+    went_live = live.groupBy("auction_id").agg(F.min("run_id").alias("live_run_id"))
     seen = salted_join(last_link_per_run(lot_sightings), went_live, ["auction_id"], ["run_id"])
     before_live = F.col("run_id") <= F.col("live_run_id")
     return seen.groupBy(*LOT, "live_run_id").agg(
@@ -160,7 +159,9 @@ def bids_at_go_live(sale_sightings: DataFrame, lot_sightings: DataFrame) -> Data
     )
 
 
-def closing_soon(lot_sightings: DataFrame, moment: datetime, within_seconds: int = DAY) -> DataFrame:
+def closing_soon(
+    lot_sightings: DataFrame, moment: datetime, within_seconds: int = DAY
+) -> DataFrame:
     """The lots that, as last seen before the moment, were to close within a day of it."""
     now = time_literal(moment)
     known = last_link_per_run(lot_sightings).where(F.col("seen_at") <= now)

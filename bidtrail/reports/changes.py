@@ -14,7 +14,8 @@ def sale_history(sale_sightings: DataFrame) -> DataFrame:
     listings = last_per(sale_sightings, ["run_id", "auction_id"], "page_pos")
     listings = listings.select("auction_id", "run_id", "seen_at", *TRACKED_SALE_FIELDS)
     chunk = bands(sale_sightings, "run_id")
-    return versions(listings, ["auction_id"], "run_id", chunk, TRACKED_SALE_FIELDS, "seen_at").select(
+    history = versions(listings, ["auction_id"], "run_id", chunk, TRACKED_SALE_FIELDS, "seen_at")
+    return history.select(
         "auction_id",
         "version",
         *TRACKED_SALE_FIELDS,

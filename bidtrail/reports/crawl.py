@@ -81,7 +81,8 @@ def cycle_timing(pages: DataFrame, interval_seconds: int = 60) -> DataFrame:
     )
     before = previous("started_at", "ended_at")
     paced = scan(runs, ["crawler_id"], ["run_id"], bands(pages, "run_id"), before=before)
-    due_at = F.greatest(plus_seconds(F.col("before.started_at"), interval_seconds), "before.ended_at")
+    on_schedule = plus_seconds(F.col("before.started_at"), interval_seconds)
+    due_at = F.greatest(on_schedule, "before.ended_at")
     delay = micros_between(due_at, F.col("started_at"))
     return paced.select(*runs.columns, due_at.alias("due_at"), delay.alias("delay_micros"))
 

@@ -75,7 +75,8 @@ def comparable_prices(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> D
     priced = checkpoint(with_latest_bid(titled.dropna(subset="form"), prices).drop("last_updated"))
     live = live_lots(sales, priced)
     sold = priced.where(F.col("latest_bid") > 0).withColumnRenamed("latest_bid", "bid")
-    rest = medians.medians_of_the_rest(sold, live, "form", "auction_id", "bid", bands(prices, "bid"))
+    chunk = bands(prices, "bid")
+    rest = medians.medians_of_the_rest(sold, live, "form", "auction_id", "bid", chunk)
     return salted_join(live, rest, ["form", "auction_id"], ["lot_id"], salts=2).select(
         *LOT,
         "latest_bid",

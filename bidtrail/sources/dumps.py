@@ -86,4 +86,5 @@ def _is_valid_lot(lot: Column) -> Column:
 
 
 def _typed_lot(lot: Column) -> Column:
-    return F.struct(*(lot[name].try_cast(kind).alias(name) for name, (kind, _) in _LOT_FIELDS.items()))
+    fields = [lot[name].try_cast(kind).alias(name) for name, (kind, _) in _LOT_FIELDS.items()]
+    return F.struct(*fields)

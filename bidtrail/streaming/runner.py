@@ -3,17 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidtrail.functions.times import to_instant
-from bidtrail.session import settings
+from bidtrail.session import is_local, settings
 
 DEFAULT_INTERVAL_SECONDS = 60
 
-# Used unless the session names a state store: RocksDB keeps large state off the heap.
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Used unless the session names a state store: RocksDB keeps large state off the heap.
 _STATE_SETTINGS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -46,13 +47,23 @@ def start(
     """Hand each micro-batch to ``apply_batch``, which must be safe to repeat after a failure."""
     interval = schedule.interval_seconds
     millis = round(1000 * (default_interval_seconds if interval is None else interval))
-    timing = {"availableNow": True} if schedule.once else {"processingTime": f"{millis} milliseconds"}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**timing)
-    spark = rows.sparkSession
-    with settings(spark, {} if spark.conf.get(_PROVIDER, None) else _STATE_SETTINGS):
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
+    if schedule.once:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{millis} milliseconds")
+    with settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_SETTINGS)
+    # Partitions of state are never coalesced, and Spark's default of 200 swamps one machine.
+    if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 def with_event_time(
     rows: DataFrame, time: str, max_lateness: str | None, name: str = "event_time"
 ) -> DataFrame:

@@ -39,7 +39,8 @@ def start_sync(
         if shards := shards | set(store.lots.shards_of(their_lots)):
             refresh_live_view(store, shards)
 
-    return start(stream_folder(store.spark, landing_folder, schemas.RAW_PAGES), apply_batch, schedule)
+    landing = stream_folder(store.spark, landing_folder, schemas.RAW_PAGES)
+    return start(landing, apply_batch, schedule)
 
 
 def start_view_refresh(store: Store, prices: DataFrame, schedule: Schedule) -> StreamingQuery:

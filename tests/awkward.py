@@ -24,7 +24,8 @@ BIDS = [None, None, 0.0, 2e-16, 4e-16, 6e-16, 1.0, 1.0 + 2**-52, 5.0, 5.0, 12.5,
 TITLES = [None, "", "Oven", " oven　", "OVEN", "Two ovens", "Lathe, lathe & oven2", "Hingé"]
 DESCRIPTIONS = [None, "", "<p>An <b class='lathe'>oven</b>hinge &amp; \U0001d504oven 'x' </p>"]
 LOCATIONS = [None, "", "Örby, NV", "ÖRBY ,\xa0nv, Far", ", NV", "Örby"]
-DATES = [None, "soon", "Fri 04-APR-2025 18:00", "31-Feb-2025", "01-Jan-1899", "1-Xyz-2025 29-feb-2024"]
+DATES = [None, "soon", "Fri 04-APR-2025 18:00", "31-Feb-2025", "01-Jan-1899"]
+DATES += ["1-Xyz-2025 29-feb-2024"]
 COUNTDOWNS = [None, -5, 0, 1, 3600, 3661, 86_400, 90_000, 31_536_000, 31_536_001, 2**63 - 1]
 
 
@@ -163,11 +164,12 @@ class _Draw(random.Random):
 
     def attempts(self, page):
         in_outage = page["run_id"] == 7
+        statuses = [200] * (0 if in_outage else 12) + [399, 400, 503, None]
         for _ in range(self.choice([0, 1, 1, 1, 1, 1, 2, 2, 3])):
             yield page | self.times(page["run_id"], "fetched_at") | {
                 "fetch_id": self.getrandbits(62),
                 "crawler_id": 100 + page["run_id"] % 2,
-                "http_status": self.choice([200] * (0 if in_outage else 12) + [399, 400, 503, None]),
+                "http_status": self.choice(statuses),
                 "html": self.choice([page["html"]] * 18 + ["", None]),
             }
 
@@ -175,7 +177,7 @@ class _Draw(random.Random):
         odd_values = [None, 5, 1.5, "5", True, [], ["a"], ["a", None], [None], [1], {"a": "b"}]
         fields = ["lot_id", "url", "title", "location", "current_bid", "lot_images", "unknown"]
         for dump_id in range(10**6, 10**6 + 200):
-            lots = [{"lot_id": "1", "auction_id": self.choice(PRINTED_IDS), "url": "u"} for _ in "ab"]
+            lots = [made_up.lot(auction_id=self.choice(PRINTED_IDS), url="u") for _ in range(2)]
             lots[1][self.choice(fields)] = self.choice(odd_values)
             document = {
                 "total_lots": self.choice([2] * 12 + [2.0, 3, "2", None, True]),
@@ -189,10 +191,12 @@ class _Draw(random.Random):
 
     def legacy_rows(self):
         flags = [None, "", "T", "　true\n", "1", "0", "False", "yes", "t rue", "1.0"]
-        bids = [None, "", "5", "-.5", "+5.", ".", "1e3", "1E+999", "5 ", "5\n", "5d", "1,5", "５", "inf"]
+        bids = [None, "", "5", "-.5", "+5.", ".", "1e3", "1E+999"]
+        bids += ["5 ", "5\n", "5d", "1,5", "５", "inf"]
         times = [None, "2024-02-29 23:59:59", "2025-03-30 02:30:00", "2023-02-29 00:00:00"]
         times += ["1899-12-31 23:59:59", "9999-12-31 23:59:59", "2024-01-01 24:00:00"]
         times += ["2024-01-01 10:00:60", "2024-1-01 10:00:00", "2024-01-01 10:00:00\n"]
-        choices = [SELLERS + MISSING_SELLERS, [None, "", "7"], [None, "1"], flags, flags, bids, times]
+        keys = [SELLERS + MISSING_SELLERS, [None, "", "7"], [None, "1"]]
+        choices = [*keys, flags, flags, bids, times]
         for _ in range(200):
             yield dict(zip(schemas.LEGACY_EXPORT.names, map(self.choice, choices)))

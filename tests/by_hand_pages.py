@@ -77,7 +77,8 @@ def markup(node):
         return f"<!--{node.data}-->"
     if node.nodeType == Node.TEXT_NODE:
         return escape(node.data).replace("<", "&lt;").replace(">", "&gt;")
-    pairs = "".join(f' {k}="{escape(v).replace(chr(34), "&quot;")}"' for k, v in node.values.items())
+    values = {name: escape(v).replace('"', "&quot;") for name, v in node.values.items()}
+    pairs = "".join(f' {name}="{v}"' for name, v in values.items())
     end = "" if node.tagName in VOID else f"</{node.tagName}>"
     return f"<{node.tagName}{pairs}>{''.join(map(markup, node.childNodes))}{end}"
 

@@ -24,6 +24,7 @@ SQL = {
     records.insert_new_lots: records.INSERT_NEW_LOTS_SQL,
     records.replace_lots: records.REPLACE_LOTS_SQL,
     records.purge_sales: records.PURGE_SALES_SQL,
+    records.store_inventory: records.STORE_INVENTORY_SQL,
     records.publish_to_database: records.STORE_INVENTORY_SQL,
     records.legacy_detail_state: records.LEGACY_DETAIL_STATE_SQL,
     records.legacy_price_import: records.LEGACY_PRICE_IMPORT_SQL,

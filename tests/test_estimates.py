@@ -98,10 +98,10 @@ def test_risk_model_ranks_later_lots_without_a_bid_higher(spark, folder):
 @pytest.mark.parametrize("earlier_lots", [0, 1, 2])
 def test_models_score_odd_lots_with_little_to_learn_from(spark, earlier_lots):
     earlier = [lot(str(n), title=f"Anvil {n}", scraped_at=at(-1)) for n in range(earlier_lots)]
-    later = [lot("a", scraped_at=at(0)), lot("b", title="Unheard", scraped_at=at(0)), lot("undated")]
+    later = [lot("a", scraped_at=at(0)), lot("b", title="Unheard", scraped_at=at(0))]
     tables = (
         frame(spark, schemas.SALES, []),
-        frame(spark, schemas.LOTS, earlier + later),
+        frame(spark, schemas.LOTS, [*earlier, *later, lot("undated")]),
         frame(spark, schemas.LOT_PRICES, [price(0, 40.0, lot_id="0"), price(0, 1e9, lot_id="a")]),
     )
     predicted = [row.predicted_bid for row in listing.predict_prices(*tables, at(0)).collect()]

@@ -83,6 +83,14 @@ def test_links_get_the_seller_of_the_last_eligible_listing(spark, folder, chosen
     assert_same_rows(result, expected)
 
 
+def test_skipped_sales_are_those_that_the_sync_counts(spark, awkward_folder):
+    runs = HandStore().apply_pages(read_rows(awkward_folder, "raw_pages")).runs
+    skipped = pages.skipped_sales(spark, awkward_folder).collect()
+    expected = Counter({run["run_id"]: run["sales_skipped"] for run in runs})
+    assert Counter(row.run_id for row in skipped) == expected
+    assert {row.skip_reason for row in skipped} == {"no_seller", "id_not_numeric", "no_lots"}
+
+
 def test_every_fetch_yields_rows_or_is_quarantined(spark, folder, chosen):
     found = {page["fetch_id"]: page["rows"] for page in chosen.values()}
     empty = {"sale_list": "no_sales", "lot_list": "no_lots", "lot_detail": "no_details"}

@@ -26,7 +26,10 @@ def body(html):
         ("<a href=1>a<a href=2>b", '<a href="1">a</a><a href="2">b</a>'),
         ("<div/>a</span>b</br>", "<div>ab<br></div>"),
         ("<span><div>a</span>b</div>", "<span><div>ab</div></span>"),
-        ("<table><td>a<td>b</table>", "<table><tbody><tr><td>a</td><td>b</td></tr></tbody></table>"),
+        (
+            "<table><td>a<td>b</table>",
+            "<table><tbody><tr><td>a</td><td>b</td></tr></tbody></table>",
+        ),
         ("<td>a</td>", "a"),
         ("a &lt; b < c&nbsp;&#x65;&copy &quot;", 'a &lt; b &lt; c&nbsp;e© "'),
         ('<a href="?a&copy=1&amp;b&#38;c>">', '<a href="?a&amp;copy=1&amp;b&amp;c>"></a>'),
@@ -50,7 +53,7 @@ def test_deep_nesting_needs_no_recursion():
     assert body("<span>" * 5_000 + "x").inner_html().count("</span>") == 5_000
 
 
-TAGS = ["a", "b", "p", "div", "li", "ul", "table", "tr", "td", "h1", "title", "script", "br", "body"]
+TAGS = "a b p div li ul table tr td h1 title script br body".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [*"x <>&\"'=", "<!--", "<a "]
 
 
@@ -69,7 +72,8 @@ def test_links_in_scripts_and_comments_are_not_lots():
 
 
 def test_first_match_counts_even_without_the_wanted_attribute():
-    html = '<a href="LotDetails.aspx"><div class="lot_img_frame"><img class="lot_img" src="x"></div>'
+    framed = '<div class="lot_img_frame"><img class="lot_img" src="x"></div>'
+    html = f'<a href="LotDetails.aspx">{framed}'
     assert read_page("lot_list", html)["links"][0]["image"] is None
 
 
