@@ -1,6 +1,6 @@
-"""Picking and joining rows by key when one key may hold a large share of them."""
+"""Picking, joining and totalling rows by key when one key may hold a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,20 @@ def salted_join(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def with_subtotals(rows: DataFrame, labels: Mapping[str, str], *totals: Column) -> DataFrame:
+    """Aggregate by two columns, by each alone and by neither, naming each row's ``level``.
+
+    ``labels`` maps the two columns to their names in a level. The level 'all' always has its row.
+    """
+    first, second = labels.values()
+    level = F.lit([f"{first}_{second}", first, second, "all"])[F.grouping_id().cast("int")]
+    found = rows.cube(*labels).agg(level.alias("level"), *totals, F.lit(True).alias("found"))
+    of_nothing = rows.limit(0).agg(F.lit("all").alias("level"), *totals)
+    either = found.unionByName(of_nothing, allowMissingColumns=True)
+    chosen = last_per(either, ["level", *labels], "found")
+    return chosen.select("level", *labels, *of_nothing.drop("level").columns)
+
+
 def across_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer partitions than there are cores, ahead of costly row work.
 

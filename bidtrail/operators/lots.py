@@ -30,11 +30,17 @@ def detail_state(stored: DataFrame, *extra: Column) -> DataFrame:
 
 
 def enrich(links: DataFrame, details: DataFrame) -> DataFrame:
-    """Attach each run's detail to its links. Without one, ``detail_ok`` is false."""
-    content = details.select(
-        *DETAIL_KEY, "description", "location", "lot_images", F.lit(True).alias("detail_ok")
+    """Attach each run's detail to its links. Without one, ``detail_ok`` is false.
+
+    As in telling requests apart, a null id equals a null id.
+    """
+    theirs = {name: f"detail_{name}" for name in DETAIL_KEY}
+    content = details.withColumnsRenamed(theirs).select(
+        *theirs.values(), "description", "location", "lot_images", F.lit(True).alias("detail_ok")
     )
-    return links.join(content, DETAIL_KEY, "left").withColumns(
+    same_request = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
+    joined = links.join(content, same_request, "left").drop(*theirs.values())
+    return joined.withColumns(
         {
             "image_url": cover_image(F.col("image_url"), F.col("lot_images")),
             "lot_images": F.coalesce("lot_images", F.array().cast(schemas.TEXTS)),

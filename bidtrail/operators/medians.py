@@ -13,7 +13,7 @@ from bidtrail.operators.keyed import salted_join
 from bidtrail.operators.sequences import scan, sum_before, total
 from bidtrail.sources.workspace import checkpoint
 
-_RANKS_PER_BLOCK = 64
+_MIN_RANKS_PER_BLOCK, _MAX_BLOCKS_PER_GROUP = 64, 1_000_000
 
 
 def histogram(
@@ -72,7 +72,7 @@ def medians_of_the_rest(
         return rank + F.sum(F.when(F.col("rest_below") <= rank, F.col("own_count")).otherwise(0))
 
     ranks = F.array(*map(in_whole_group, _middle_ranks(F.col("size"))))
-    wanted = sized.groupBy(group, part, "size").agg(ranks.alias("ranks"))
+    wanted = sized.groupBy(group, part, "size", "total").agg(ranks.alias("ranks"))
     found = _values_at(wanted.withColumn("rank", F.explode("ranks")), whole, group, part)
     return found.groupBy(group, part, "size").agg(F.avg(value).alias("median"))
 
@@ -81,10 +81,11 @@ def _values_at(wanted: DataFrame, whole: DataFrame, group: str, spread_by: str)
     """Join each ``rank`` to the histogram row that holds it, as an equi-join on blocks of ranks."""
 
     def block(rank: Column) -> Column:
-        return F.call_function("div", rank, F.lit(_RANKS_PER_BLOCK))
+        width = F.ceil(F.col("total") / _MAX_BLOCKS_PER_GROUP)
+        return F.call_function("div", rank, F.greatest(width, F.lit(_MIN_RANKS_PER_BLOCK)))
 
     spanned = F.sequence(block(F.col("below")), block(F.col("below") + F.col("count") - 1))
-    blocks = whole.withColumn("block", F.explode(spanned))
+    blocks = whole.withColumn("block", F.explode(spanned)).drop("total")
     asked = wanted.withColumn("block", block(F.col("rank")))
     joined = salted_join(asked, blocks, [group, "block"], [spread_by], salts=2)
     return joined.where(_holds(F.col("rank")))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from bidtrail.functions.bids import TOLERANCE, bid_changed
 from bidtrail.functions.times import WEEK, period, time_literal
-from bidtrail.operators.keyed import last_per
+from bidtrail.operators.keyed import last_per, salted_join
 from bidtrail.operators.sequences import Step, bands, max_before, previous, scan, versions
 from bidtrail.schemas import LOT, LOT_KEY
 
+# What the price history needs to know of a lot link.
+LINK_COLUMNS = [*LOT_KEY, "run_id", "page_pos", "current_bid", "scraped_at"]
+
 
 def latest_bids(prices: DataFrame) -> DataFrame:
     """Each lot's last recorded bid. A bid that vanished stays null."""
@@ -110,7 +113,7 @@ def price_corrections(links: DataFrame, history: DataFrame) -> DataFrame:
     visit = [*LOT_KEY, "run_id"]
     row = [*LOT, "run_id", "bid", "scraped_at"]
     visited = links.select(*visit, F.lit(True).alias("visited")).distinct()
-    marked = history.join(visited, visit, "left")
+    marked = salted_join(history, visited, visit, ["scraped_at"], "left", salts=2)
     due = price_changes(links, marked.where(F.col("visited").isNull()))
     balance = (
         due.select(*row, F.lit(1).alias("balance"))

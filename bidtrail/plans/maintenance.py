@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators import prices, sightings
+from bidtrail.operators.keyed import salted_join
 from bidtrail.plans import records
 from bidtrail.plans.derived import LIVE_VIEW
 from bidtrail.schemas import LOT_KEY
-from bidtrail.session import cached, concurrently
+from bidtrail.session import concurrently
 from bidtrail.sources.store import Store
 from bidtrail.sources.workspace import checkpoint
 
@@ -48,11 +49,14 @@ def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
     """
     records.append_prices(store, lot_sightings.where(~sightings.landed_late()))
     links = sightings.keyed_links(lot_sightings)
-    late_lots = links.where(sightings.landed_late()).select(*LOT_KEY)
-    with cached(links.join(late_lots, LOT_KEY, "left_semi")) as affected:
-        history = store.prices.read(store.prices.shards_of(affected))
-        history = history.join(late_lots, LOT_KEY, "left_semi")
-        corrections = checkpoint(prices.price_corrections(affected, history))
+    late_lots = links.where(sightings.landed_late()).select(*LOT_KEY).distinct()
+
+    def of_late_lots(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, late_lots, LOT_KEY, ["scraped_at"], "left_semi", salts=2)
+
+    affected = checkpoint(of_late_lots(links.select(*prices.LINK_COLUMNS)))
+    history = checkpoint(of_late_lots(store.prices.read(store.prices.shards_of(affected))))
+    corrections = checkpoint(prices.price_corrections(affected, history))
     withdrawn = corrections.where(F.col("action") == "withdraw").select(*LOT_KEY, "run_id")
     added = corrections.where(F.col("action") == "add")
     store.prices.swap(withdrawn, added, store.prices.shards_of(corrections))

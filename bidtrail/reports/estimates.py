@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.operators.keyed import with_subtotals
 from bidtrail.operators.prices import latest_bids
 from bidtrail.operators.sightings import has_seller
 from bidtrail.schemas import LOT_KEY
@@ -22,11 +23,8 @@ def distinct_lots(lot_sightings: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .groupBy("auctioneer", F.col("seen_at").cast("date").alias("day"))
         .agg(F.hll_sketch_agg(F.xxhash64(*LOT_KEY), sketch_bits).alias("sketch"))
     )
-    level = F.lit(["seller_day", "seller", "day", "all"])[F.grouping_id().cast("int")]
-    totals = sketches.cube("auctioneer", "day").agg(
-        level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lot_estimate")
-    )
-    return totals.select("level", "auctioneer", "day", "lot_estimate")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lot_estimate")
+    return with_subtotals(sketches, {"auctioneer": "seller", "day": "day"}, estimate)
 
 
 def bid_quantiles(prices: DataFrame, sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidtrail.functions.parsing import sale_day
 from bidtrail.functions.text import comparable_form, matching_words, strip_tags
 from bidtrail.operators import medians
-from bidtrail.operators.keyed import salted_join, top_per
+from bidtrail.operators.keyed import salted_join, top_per, with_subtotals
 from bidtrail.operators.live import live_lots
 from bidtrail.operators.prices import with_latest_bid
 from bidtrail.operators.sequences import bands
@@ -44,15 +44,14 @@ def seller_state_totals(sales: DataFrame, lots: DataFrame, prices: DataFrame) ->
         )
         .join(sales.select("auction_id", "state"), "auction_id", "left")
     )
-    level = F.lit(["seller_state", "seller", "state", "all"])[F.grouping_id().cast("int")]
-    totals = per_sale.cube("auctioneer", "state").agg(
-        level.alias("level"),
+    return with_subtotals(
+        per_sale,
+        {"auctioneer": "seller", "state": "state"},
         F.count_distinct("auction_id").alias("sale_count"),
-        F.sum("lots").alias("lot_count"),
-        F.sum("with_bid").alias("lots_with_bid"),
+        F.zeroifnull(F.sum("lots")).alias("lot_count"),
+        F.zeroifnull(F.sum("with_bid")).alias("lots_with_bid"),
         F.sum("amount").alias("total_bid"),
     )
-    return totals.select("level", *totals.drop("level").columns)
 
 
 def top_live_lots(

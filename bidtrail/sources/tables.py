@@ -6,8 +6,8 @@ Parquet has no UPDATE or DELETE, so each table is a pair of catalog objects:
 * ``<name>`` is the view that readers query. It shows one version of each shard.
 
 A change inserts a new version of just the shards it touches and then redefines the view. Readers
-see all of a change or none of it, and a job that dies half-way leaves the table as it was.
-A table takes one writer at a time.
+see all of a change or none of it, and a job that dies half-way leaves the table as it was. An
+append simply adds files to the versions shown. A table takes one writer at a time.
 """
 
 import re
@@ -106,6 +106,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
+        self._check_for_other_writer()
         written, shards = self._insert(rows, self._versions)
         self._appends.update(shards)
         if crowded := [shard for shard in shards if self._appends[shard] >= APPENDS_PER_REWRITE]:
@@ -128,6 +129,7 @@ class Table:
         before = self._versions
         after = [version if shard in shards else old for shard, old in enumerate(before)]
         written, _ = self._insert(rows, after)
+        self._check_for_other_writer()
         self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(after)}")
         self._versions = after
         self._own_versions.add(version)
@@ -180,9 +182,16 @@ class Table:
     def _attach(self) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._data}").collect())
         self.sharding = Sharding(int(properties["shards"]), int(properties["block_digits"]))
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
+        self._versions = self._shown_versions()
+
+    def _shown_versions(self) -> list[int]:
+        [[definition]] = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
         shown = re.search(r"array\(([\d, ]+)\)\[shard]", definition).group(1)
-        self._versions = [int(version) for version in shown.split(",")]
+        return [int(version) for version in shown.split(",")]
+
+    def _check_for_other_writer(self) -> None:
+        if self._shown_versions() != self._versions:
+            raise RuntimeError(f"another job has rewritten {self.name}; start this one again")
 
     def _view_query(self, versions: Sequence[int]) -> str:
         shown = ", ".join(map(quoted, self.layout.schema.names))

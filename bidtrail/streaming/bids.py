@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidtrail.functions.bids import change_kind
 from bidtrail.functions.times import from_instant, plus_seconds
 from bidtrail.operators.keyed import last_per
-from bidtrail.operators.prices import price_changes
+from bidtrail.operators.prices import LINK_COLUMNS, price_changes
 from bidtrail.operators.sightings import has_seller, keyed_links
 from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, LOT_PRICES, TEXT, TIME, columns
 from bidtrail.session import cached
@@ -81,8 +81,7 @@ def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule)
             events.append_missing(changes.withColumn("kind", kind))
             memory.upsert(last_per(changes, LOT_KEY, "run_id"))
 
-    needed = [*LOT_KEY, "run_id", "page_pos", "current_bid", "scraped_at"]
-    return start(keyed_links(lot_sightings).select(*needed), apply_batch, schedule)
+    return start(keyed_links(lot_sightings).select(*LINK_COLUMNS), apply_batch, schedule)
 
 
 def start_bid_board(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:

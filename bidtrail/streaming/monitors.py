@@ -146,7 +146,8 @@ def start_silent_sales(
         overdue = plus_seconds(F.col("seen_at"), silence_seconds)
         remembered = memory.read()
         falling_silent = F.col("is_live") & ~F.col("reported") & (overdue < time_literal(newest))
-        in_batch = remembered.join(sightings, "auction_id", "left_semi")
+        sighted = sightings.select("auction_id").distinct()
+        in_batch = remembered.join(sighted, "auction_id", "left_semi")
         known_until = in_batch.select("auction_id", F.col("seen_at").alias("known_until"))
         fresh = sightings.join(known_until, "auction_id", "left").where(
             F.col("known_until").isNull() | (F.col("seen_at") >= F.col("known_until"))

@@ -137,5 +137,5 @@ def links_of(chosen, run_id, auction_id, seller):
     for row in page["rows"]:
         link = row | {"auction_id": auction_id, "auctioneer": seller} | only(page, ["scraped_at"])
         details = chosen.get((run_id, "lot_detail", auction_id, row["lot_id"]), {}).get("rows")
-        pairs.append((link, details[0] if details and auction_id is not None else None))
+        pairs.append((link, details[0] if details else None))
     return pairs

@@ -8,6 +8,10 @@ from bidtrail.sources.store import Store
 from tests import awkward
 
 
+def pytest_addoption(parser):
+    parser.addoption("--awkward-seed", type=int, default=1, help="draws other made-up rows")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -52,8 +56,9 @@ def sample_folder(data_root):
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(data_root, tmp_path_factory):
+def awkward_folder(data_root, tmp_path_factory, pytestconfig):
     """The smallest sample tables, mixed with made-up rows full of ties, nulls and repeats."""
     folder = tmp_path_factory.mktemp("awkward")
-    awkward.write_tables(folder, seed=1, mixed_with=data_root / "sf0.001")
+    seed = pytestconfig.getoption("--awkward-seed")
+    awkward.write_tables(folder, seed, mixed_with=data_root / "sf0.001")
     return str(folder)

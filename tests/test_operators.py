@@ -10,6 +10,7 @@ from bidtrail import schemas
 from bidtrail.operators import medians, sequences
 from bidtrail.operators.components import connected_components
 from bidtrail.reports.bidding import retractions
+from bidtrail.reports.estimates import distinct_lots
 from bidtrail.schemas import DOUBLE, LONG, TEXT, columns
 from bidtrail.session import settings
 from tests.helpers import assert_same_rows, at, frame
@@ -83,6 +84,11 @@ def test_medians_of_the_rest(spark):
     assert_same_rows(found, expected)
 
 
+def test_grand_total_of_no_rows_is_still_a_row(spark):
+    nothing = frame(spark, schemas.LOT_SIGHTINGS, [])
+    assert distinct_lots(nothing).collect() == [("all", None, None, 0)]
+
+
 def test_components_join_long_chains_across_tasks(spark):
     draw = random.Random(5)
     nodes = draw.sample(range(10_000), 130)

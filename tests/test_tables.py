@@ -53,6 +53,14 @@ def test_failed_write_leaves_the_table_as_it_was(spark, store):
     assert titles(store.lots.published()) == ["old"] * 8
 
 
+def test_a_writer_that_was_overtaken_stops_instead_of_undoing_the_other(spark, tmp_path):
+    slow, quick = (Store(spark, "contested", location=str(tmp_path)).lots for _ in range(2))
+    quick.upsert(lots(spark, "quick", 1))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.upsert(lots(spark, "slow", 1))
+    assert titles(slow.published()) == ["quick"]
+
+
 def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
     def written_by(writer, title):
         writer.lots.upsert(lots(spark, title, 1))
