@@ -47,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--crawler-id", type=_number(0), default=0)
     add("--page-size", type=_number(1, site.MAX_PAGE_SIZE), default=site.DEFAULT_PAGE_SIZE)
     add("--connections", type=_number(1), default=8, help="requests at a time")
+    add("--all-details", action="store_true", help="also fetch the details of complete lots")
 
     add = command("sync", commands.sync, *cycle)
     add("--checkpoint", metavar="FOLDER", help="where progress is kept; needed without --once")

@@ -106,7 +106,8 @@ def crawl_site(spark: SparkSession, args: Namespace) -> None:
     while True:
         next_start = time.monotonic() + args.interval_seconds
         try:
-            crawl.crawl(crawler, fetch, store.lots.published(), args.pages, options, args.page_size)
+            known = store.lots.read(shards=[]) if args.all_details else store.lots.published()
+            crawl.crawl(crawler, fetch, known, args.pages, options, args.page_size)
         except Exception:
             if args.once:
                 raise

@@ -20,7 +20,7 @@ def _is_exactly(text: Column, pattern: str) -> Column:
 
 
 def bid_amount(text: Column) -> Column:
-    """The first run of digits, commas and dots as a number: ``'$1,250 incl. tax'`` is 1250."""
+    """The first run of digits, commas and dots as a number: ``'$30,400 + fees'`` is 30400."""
     return F.replace(F.regexp_substr(text, F.lit("[0-9,.]+")), F.lit(",")).try_cast("double")
 
 

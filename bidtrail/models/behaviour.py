@@ -19,6 +19,8 @@ SHARES = ["share_1", "share_2", "share_3", "share_4"]
 
 # A step of this factor or more, up or down, looks like a digit too many or too few.
 SLIP_FACTOR = 6.0
+# However calm the market, a raise isn't outsized unless it multiplies the bid by more than this.
+OUTSIZED_FACTOR = 2.0
 # What one occurrence of each sign adds to a lot's score. Repeats add less and less.
 SIGN_WEIGHTS = {
     "mistyped_amount": 3.0,
@@ -86,9 +88,9 @@ def suspicion_scores(lots: DataFrame, prices: DataFrame) -> DataFrame:
     fence = steps.where(rise > 0).agg(quartiles[1] + 3 * (quartiles[1] - quartiles[0])).scalar()
     sign = (
         F.when(F.greatest(rise, "fall") >= slip, "mistyped_amount")
-        .when(F.col("falls_next") & (rise > 0), "pushed_and_withdrawn")
+        .when((rise > 0) & (F.col("fall") > 0), "pushed_and_withdrawn")
         .when(F.col("falls_next"), "withdrawn")
-        .when(rise > fence, "outsized_raise")
+        .when((rise > fence) & (rise > math.log(OUTSIZED_FACTOR)), "outsized_raise")
     )
     counted = (
         steps.withColumn("sign", sign)

@@ -1,4 +1,4 @@
-"""A weekly price level that isn't distorted by which items happened to be on offer.
+"""A weekly price index that compares like with like, so a week of tractors isn't a boom.
 
 The logarithm of a lot's latest bid is modelled as mean + item effect + week effect, with a unit
 ridge penalty on all effects. Items are too many to hold in one place, but given the week effects

@@ -30,7 +30,7 @@ def _document(*fields: Column | str) -> Column:
 
 
 def sale_documents(parsed: DataFrame) -> DataFrame:
-    """One document per sale list, with its total and its sales in page order."""
+    """Each sale list as an object with ``total`` and ``sales``. Null fields are written out."""
     total = F.col("row_count").cast("bigint").alias("total")
     return filled_pages(parsed, SALE_LIST).select(
         "run_id", total, F.col("sales.auction_id").alias("auction_ids"), _document(total, "sales")
@@ -38,7 +38,7 @@ def sale_documents(parsed: DataFrame) -> DataFrame:
 
 
 def lot_documents(parsed: DataFrame) -> DataFrame:
-    """One document per lot list, with its page facts and its lots and their details."""
+    """Each lot list as an object with the page's facts and ``lots``, details included."""
     page = ["auction_id", "page_title", "page_info"]
     links = enrich(lot_rows(parsed, "page_title", "page_info"), detail_rows(parsed))
     # A lot list doesn't name its seller.

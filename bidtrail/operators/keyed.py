@@ -59,12 +59,3 @@ def with_subtotals(rows: DataFrame, labels: Mapping[str, str], *totals: Column)
     either = found.unionByName(of_nothing, allowMissingColumns=True)
     chosen = last_per(either, ["level", *labels], "found")
     return chosen.select("level", *labels, *of_nothing.drop("level").columns)
-
-
-def across_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores, ahead of costly row work.
-
-    A large input is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)

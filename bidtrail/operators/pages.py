@@ -13,8 +13,9 @@ from bidtrail import site
 from bidtrail.functions import listings, parsing, urls
 from bidtrail.functions.text import clean_markup, clean_text, null_if_empty
 from bidtrail.functions.times import whole_seconds
-from bidtrail.operators.keyed import across_all_cores, last_per
+from bidtrail.operators.keyed import last_per
 from bidtrail.schemas import LOT_DETAIL, LOT_LIST, REQUEST_KEY, SALE_LIST
+from bidtrail.session import across_all_cores
 from bidtrail.sources.page_fields import page_fields
 
 FIRST_ERROR_STATUS = 400
@@ -62,7 +63,7 @@ def parse_pages(pages: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     Pages are parsed where they are read and chosen afterwards. That parses the few superseded
     retries for nothing, and in return no page body has to be shuffled.
     """
-    usable = across_all_cores(pages.where(is_usable()), *REQUEST_KEY)
+    usable = across_all_cores(pages.where(is_usable()))
     read = usable.withColumn("raw", page_fields(F.col("page_kind"), F.col("html")))
     cleaned = read.select("fetch_id", *REQUEST_KEY, "fetched_at", *_content(base_url))
     row_count = F.coalesce(F.array_size("sales"), F.array_size("lots"), has_detail().cast("int"))

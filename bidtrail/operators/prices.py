@@ -135,7 +135,7 @@ def compacted(history: DataFrame) -> DataFrame:
 
 
 def latest_conflicts(prices: DataFrame) -> DataFrame:
-    """Lots whose newest second holds different bids, null being one of them."""
+    """Lots with more than one bid value in their last second. Null counts as a value."""
     values = prices.groupBy(*LOT_KEY, "scraped_at", "bid").count()
     seconds = values.groupBy(*LOT_KEY, "scraped_at").agg(
         F.sum("count").alias("tied_rows"),
@@ -153,7 +153,7 @@ def latest_conflicts(prices: DataFrame) -> DataFrame:
 
 
 def validity_intervals(prices: DataFrame) -> DataFrame:
-    """The periods during which each bid stood. A lot's last period has no end."""
+    """From when to when each bid held. A lot's last interval has no end."""
     periods = versions(price_points(prices), LOT_KEY, "scraped_at", _week(), ["bid"], "scraped_at")
     return periods.select(
         *LOT, "version", "bid", "valid_from", "valid_to", F.col("length").alias("points")

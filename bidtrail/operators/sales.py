@@ -23,6 +23,14 @@ def narrow(
     return listings
 
 
+def pages_of_sales(pages: DataFrame, sale_ids: DataFrame) -> DataFrame:
+    """The sale lists, and the other pages of just the sales with the given printed ids."""
+    asked_as = sale_ids.select(plain_id(F.col("auction_id")).alias("auction_id"))
+    is_sale_list = F.col("page_kind") == schemas.SALE_LIST
+    theirs = pages.where(~is_sale_list).join(asked_as, "auction_id", "left_semi")
+    return pages.where(is_sale_list).unionByName(theirs)
+
+
 def with_eligibility(listings: DataFrame) -> DataFrame:
     """Add the ``plain_id`` that a sale's lots are asked for by, and a ``skip_reason`` if any."""
     reason = F.when(is_blank(F.col("auctioneer")), "no_seller").when(

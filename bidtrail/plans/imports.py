@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail import schemas
-from bidtrail.operators.keyed import across_all_cores
 from bidtrail.plans import quarantine
-from bidtrail.session import concurrently
+from bidtrail.session import across_all_cores, concurrently
 from bidtrail.sources import dumps, legacy
 from bidtrail.sources.store import Store
 from bidtrail.sources.tables import Layout
@@ -46,6 +45,6 @@ def import_legacy_prices(store: Store, legacy_export: DataFrame) -> DataFrame:
 
 def import_lot_dumps(store: Store, lot_dumps: DataFrame, sales: DataFrame) -> DataFrame:
     """The lots of all valid dumps. Invalid dumps are set aside whole."""
-    checked = checkpoint(dumps.check_dumps(across_all_cores(lot_dumps, "dump_id")))
+    checked = checkpoint(dumps.check_dumps(across_all_cores(lot_dumps)))
     quarantine.set_aside(store, quarantine.LOT_DUMPS, checked.dropna(subset="reason"))
     return dumps.dumped_lots(checked, sales)

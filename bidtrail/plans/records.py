@@ -21,7 +21,7 @@ def upsert_sales(store: Store, sale_sightings: DataFrame) -> int:
 
 
 def insert_new_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFrame) -> int:
-    """Add the lots that the store has never seen."""
+    """Store unknown lots from their first record, and return how many there were."""
     links = _checked_links(store, lot_sightings)
     return updates.insert_lots(store, links, sightings.successful_details(detail_sightings))
 
@@ -33,7 +33,7 @@ def replace_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataF
 
 
 def merge_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFrame) -> int:
-    """Insert new lots, and refresh incomplete ones where no stored detail is lost."""
+    """Add unknown lots and fill the gaps in known ones; return the number of rows written."""
     links = _checked_links(store, lot_sightings)
     details = sightings.successful_details(detail_sightings)
     return updates.merge_lots(store, links, details, store.lots.shards_of(links))

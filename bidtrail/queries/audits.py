@@ -8,7 +8,10 @@ from bidtrail.sources.folders import Dataset
 
 
 def stale_live_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales that left the site but still count as live."""
+    """Find what clutters the live view: sales flagged live but unseen for over a day.
+
+    Ended sales simply drop off the site, so nothing ever clears their flag.
+    """
     data = Dataset(spark, folder)
     return audits.stale_live_sales(data.sales, data.sale_sightings, data.lots)
 
@@ -29,7 +32,7 @@ FROM taken WHERE is_live AND coalesce(idle > 86400000000, true)
 
 
 def sale_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each sale's title, date, state, seller and live flag."""
+    """The sale table as a slowly changing dimension, rebuilt from the landed listings."""
     return changes.sale_history(Dataset(spark, folder).sale_sightings)
 
 
@@ -52,7 +55,7 @@ FROM series WINDOW w AS (PARTITION BY auction_id ORDER BY first_run_id)
 
 
 def lot_list_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Lots added, removed or brought back between a sale's successive lot lists."""
+    """Track the catalogue of each sale: in which run a lot came, went or came back."""
     return changes.lot_list_changes(Dataset(spark, folder).lot_sightings)
 
 
@@ -70,7 +73,7 @@ WHERE list_contains(runs, run_id) <> list_contains(runs, previous_run_id)
 
 
 def stale_lot_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Title, number and cover changes that the store missed because the lot was complete."""
+    """Where the site now shows something other than what a complete, frozen lot row says."""
     data = Dataset(spark, folder)
     return audits.stale_lot_fields(data.lots, data.lot_sightings)
 
@@ -89,7 +92,7 @@ QUALIFY row_number() OVER (PARTITION BY {LOT}, field ORDER BY run_id DESC, page_
 
 
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Damage left in the three tables by half-finished runs and changed seller names."""
+    """List orphaned lots and prices, doubled price rows, and lots under the wrong seller."""
     return audits.integrity_findings(*Dataset(spark, folder).stored)
 
 
@@ -113,7 +116,7 @@ FROM findings LEFT JOIN lot_prices USING ({LOT}) GROUP BY ALL
 
 
 def image_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored lot image once, for mirroring and for spotting stock photos."""
+    """An index of all picture addresses with usage counts, to plan a download of them."""
     return audits.image_manifest(Dataset(spark, folder).lots)
 
 
@@ -129,7 +132,7 @@ GROUP BY ALL
 
 
 def relisted_item_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Items offered again and again, traced through the photos that their lots share."""
+    """Recognise an unsold item in later sales by its photos, and number its appearances."""
     return groups.relisted_items(Dataset(spark, folder).lots)
 
 
@@ -154,7 +157,7 @@ FROM placed JOIN numbered l USING (n) JOIN numbered f ON f.n = first_n
 
 
 def seller_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The spellings of one seller, grouped by the sales they have shared."""
+    """Map each seller name to a main one. Names used on the same sale are one seller."""
     data = Dataset(spark, folder)
     return groups.seller_aliases(data.sales, data.sale_sightings, data.lots)
 

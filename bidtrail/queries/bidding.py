@@ -12,7 +12,7 @@ CLOSING_FROM = datetime(2025, 4, 3)
 
 
 def lot_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lot's opening, peak and last bid, number of raises and typical step."""
+    """The story of each lot's price in one row, from the first bid to the last."""
     return bidding.bid_summary(Dataset(spark, folder).prices)
 
 
@@ -28,7 +28,10 @@ GROUP BY ALL
 
 
 def bid_retractions(spark: SparkSession, folder: str) -> DataFrame:
-    """Bids that fell or vanished, and when the lot got back to its earlier price."""
+    """Every time a price went backwards, which suggests a withdrawn or mistyped bid.
+
+    ``recovered_at`` is when the bidding next reached the lost amount, if it ever did.
+    """
     return bidding.retractions(Dataset(spark, folder).prices)
 
 
@@ -44,7 +47,7 @@ WHERE coalesce(bid, -1) < previous_bid
 
 
 def top_daily_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten lots whose bid rose most on each day."""
+    """A daily top ten of gainers, by closing bid against the lot's previous close."""
     data = Dataset(spark, folder)
     return bidding.daily_movers(data.prices, data.lots)
 
@@ -63,7 +66,7 @@ FROM days LEFT JOIN lots USING ({LOT}) WHERE close_bid > previous_bid QUALIFY pl
 
 
 def last_hour_uplift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sale, how much of the final prices was bid in each lot's last hour."""
+    """How much each sale owes to late bidding: final totals against those an hour earlier."""
     return bidding.late_uplift(Dataset(spark, folder).prices)
 
 
@@ -83,7 +86,7 @@ FROM per_lot GROUP BY ALL
 
 
 def bids_at_go_live(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lot's bid when its sale went live, against its last sighted bid."""
+    """Separate advance bidding from live bidding, lot by lot."""
     data = Dataset(spark, folder)
     return bidding.bids_at_go_live(data.sale_sightings, data.lot_sightings)
 
@@ -103,7 +106,7 @@ GROUP BY {LOT}, live_run_id
 def closing_soon_lots(
     spark: SparkSession, folder: str, moment: datetime = CLOSING_FROM
 ) -> DataFrame:
-    """The lots due to close within a day of a moment, with their bid as last seen."""
+    """A reminder list: lots whose countdown ends in the 24 hours after a moment."""
     return bidding.closing_soon(Dataset(spark, folder).lot_sightings, moment)
 
 
@@ -116,7 +119,7 @@ QUALIFY run_id = max(run_id) OVER (PARTITION BY {LOT})
 
 
 def closing_time_extensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Lots whose closing time was pushed back, and how often a new bid came with it."""
+    """Detect soft closes: lots whose deadline moved out by over a minute between two runs."""
     return bidding.closing_extensions(Dataset(spark, folder).lot_sightings)
 
 

@@ -12,12 +12,12 @@ TRAINING_CUTOFF = datetime(2025, 3, 10)
 
 
 def approx_distinct_lots(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl coverage: estimated distinct lots per seller and day, with totals."""
+    """Roughly how many different lots the crawl reaches, by seller, by day and in all."""
     return estimates.distinct_lots(Dataset(spark, folder).lot_sightings)
 
 
 def approx_bid_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated price bands per state and sale type."""
+    """What counts as a normal, high or extreme price in each state and type of sale."""
     data = Dataset(spark, folder)
     return estimates.bid_quantiles(data.prices, data.sales)
 
@@ -28,7 +28,7 @@ def approx_busiest_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_price_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A weekly price level, corrected for the mix of items on offer."""
+    """Whether prices are rising, week by week, comparing like items with like."""
     data = Dataset(spark, folder)
     return price_index.weekly_price_index(data.lots, data.prices)
 
@@ -36,23 +36,23 @@ def weekly_price_index(spark: SparkSession, folder: str) -> DataFrame:
 def lot_price_model(
     spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from earlier lots what a lot will fetch, and estimate the price of later ones."""
+    """Put a price estimate on recent lots, from a model fitted to those before the cut-off."""
     return listing.predict_prices(*Dataset(spark, folder).stored, cutoff)
 
 
 def no_bid_risk_model(
     spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn which lots draw no bid at all, and score later lots for that risk."""
+    """Flag recent lots that may go unsold, from a model fitted to those before the cut-off."""
     return listing.predict_no_bid_risk(*Dataset(spark, folder).stored, cutoff)
 
 
 def bidding_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Four groups of lots by when their bidding happens."""
+    """Sort lots into four types by how their bids are spread over their time on offer."""
     return behaviour.timing_clusters(Dataset(spark, folder).prices)
 
 
 def suspicious_bid_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score lots for odd bidding, for a person to look into."""
+    """Rank lots by signs of slips or price-pushing in their bids. Start at the top score."""
     data = Dataset(spark, folder)
     return behaviour.suspicion_scores(data.lots, data.prices)

@@ -12,7 +12,7 @@ SEARCH_TERMS = ("forklift", "generator", "lathe", "trailer", "oven", "hinge")
 
 
 def sale_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sale's outcome: lots offered, share with a bid, and total, median and top bid."""
+    """How well each stored sale did, judged by the latest bids on its lots."""
     return market.sale_results(*Dataset(spark, folder).stored)
 
 
@@ -26,7 +26,7 @@ FROM stored_sales s LEFT JOIN {PRICED_LOTS} USING (auction_id) GROUP BY ALL
 
 
 def seller_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The market by seller and state, with subtotals and a grand total."""
+    """Market share at four levels: seller within state, seller, state and overall."""
     return market.seller_state_totals(*Dataset(spark, folder).stored)
 
 
@@ -40,7 +40,7 @@ GROUP BY CUBE (auctioneer, state)
 
 
 def top_live_lots(spark: SparkSession, folder: str) -> DataFrame:
-    """The three highest-bid lots of each live sale and their share of its total."""
+    """The three lots that lead each running sale, and how much of its money they account for."""
     return market.top_live_lots(*Dataset(spark, folder).stored)
 
 
@@ -55,7 +55,10 @@ WINDOW sale AS (PARTITION BY auction_id) QUALIFY place <= 3
 
 
 def comparable_lot_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each live lot's bid against what lots of the same title reached in other sales."""
+    """Value live lots by the median for identically titled lots elsewhere.
+
+    A ``price_ratio`` well below 1 marks a possible bargain. The lot's own sale is left out.
+    """
     return market.comparable_prices(*Dataset(spark, folder).stored)
 
 
@@ -70,7 +73,7 @@ GROUP BY 1, 2, 3, 4
 
 
 def lots_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Lots and their latest bids by town and region."""
+    """Where the goods are: counts and bid totals per place, with spellings evened out."""
     data = Dataset(spark, folder)
     return market.lots_by_location(data.lots, data.prices)
 
@@ -85,7 +88,7 @@ FROM {PRICED_LOTS} GROUP BY ALL
 
 
 def sale_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """A calendar of sales and lots per day and state."""
+    """How much is on offer when and where. Sales without a readable date have a null day."""
     data = Dataset(spark, folder)
     return market.sale_calendar(data.sales, data.lots)
 
@@ -105,7 +108,7 @@ FROM dated GROUP BY ALL
 def search_live_lots(
     spark: SparkSession, folder: str, terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:
-    """Search the titles and descriptions of all live lots for a buyer's words."""
+    """Whole-word search over what is on offer now, with hit counts and the current bid."""
     return market.search_live_lots(*Dataset(spark, folder).stored, terms)
 
 

@@ -16,7 +16,10 @@ def _parsed(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
 
 
 def select_run_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The one usable page of each request, leaving out failures, retries and second deliveries."""
+    """Which fetch extraction will use for each request, and how many tries there were.
+
+    The most recent fetch with a body and a status below 400 wins, so a failed retry does no harm.
+    """
     return page_ops.chosen_fetches(Dataset(spark, folder).pages)
 
 
@@ -31,12 +34,12 @@ QUALIFY row_number() OVER (PARTITION BY run_id, page_kind, auction_id, lot_id
 
 
 def extract_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings on the landed sale lists, as typed rows."""
+    """One row for each sale shown on a sale list, numbered in page order."""
     return page_ops.sale_rows(_parsed(spark, folder, SALE_LIST)).drop("scraped_at")
 
 
 def extract_lots(spark: SparkSession, folder: str) -> DataFrame:
-    """The links on the landed lot lists, with bid and countdown as numbers."""
+    """One row for each lot shown on a lot list, with its bid and countdown as numbers."""
     return page_ops.lot_rows(_parsed(spark, folder, LOT_LIST)).drop("scraped_at")
 
 
@@ -46,12 +49,19 @@ def extract_lot_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lot_page_meta(spark: SparkSession, folder: str) -> DataFrame:
-    """Title and paging of each lot list, flagging sales with pages that were never fetched."""
+    """Per lot list: its title, its size and its 'Page N of M' line.
+
+    Crawlers read only the first page, so ``has_more`` marks the sales that are partly unknown.
+    """
     return page_ops.lot_page_meta(_parsed(spark, folder, LOT_LIST))
 
 
 def stamp_lot_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """The lot links of sales that can be synced, each with its sale's seller."""
+    """Complete the key of every extracted lot, as the sync does before storing it.
+
+    A lot list doesn't name the seller, so it is taken from the run's sale list. Lots for which that
+    gives no usable seller and numeric id are left out.
+    """
     listings = page_ops.sale_rows(_parsed(spark, folder, SALE_LIST))
     return stamped_links(listings, _parsed(spark, folder, LOT_LIST)).select(
         *LINK_KEY,
@@ -69,7 +79,7 @@ def skipped_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside every landed page that yields no row, and list them with their reasons."""
+    """Copy failed, superseded and empty pages to ``quarantined_pages``, and list them."""
     pages, store = Dataset(spark, folder).pages, Store.scratch(spark)
     rejected = page_ops.rejected_pages(pages, page_ops.parse_pages(pages))
     quarantine.set_aside(store, quarantine.PAGES, rejected)
@@ -78,7 +88,7 @@ def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages that landed after their crawler had delivered a later run."""
+    """Measure out-of-order delivery: the fetches overtaken by a newer run of their crawler."""
     return crawl.late_pages(Dataset(spark, folder).pages)
 
 
@@ -93,12 +103,15 @@ GROUP BY ALL
 
 
 def field_fill_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily share of parsed rows with each field, which shows changes in the site's layout."""
+    """How often extraction found each optional field, day by day.
+
+    A sudden drop against ``previous_rate`` usually means that the site has changed its markup.
+    """
     return crawl.field_fill(page_ops.parse_pages(Dataset(spark, folder).pages))
 
 
 def crawl_cycle_timing(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each run took, and how late it began against a 60-second schedule."""
+    """Whether the crawlers keep their one-minute pace: start, end and lateness of every run."""
     return crawl.cycle_timing(Dataset(spark, folder).pages)
 
 
@@ -114,7 +127,7 @@ FROM (
 
 
 def fetch_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Series of three or more failed fetches by one crawler, and when it recovered."""
+    """When a crawler was cut off, meaning three or more failures in a row, and until when."""
     return crawl.outages(Dataset(spark, folder).pages)
 
 
@@ -138,7 +151,10 @@ FROM numbered WHERE failed GROUP BY crawler_id, series HAVING count(*) >= 3
 
 
 def detail_retry_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sale, the detail fetches that failed, were needless, or completed a lot."""
+    """The cost of detail pages per sale: failures, tries per completed lot, and waste.
+
+    A fetch is ``needless`` if an earlier one had already brought a description and pictures.
+    """
     return crawl.detail_retries(Dataset(spark, folder).detail_sightings)
 
 

@@ -15,7 +15,10 @@ AS_OF = datetime(2025, 3, 1)
 
 
 def append_changed_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Append a price row wherever a lot's bid changed, and return the appended rows."""
+    """Extend the history from lot records, and return the new rows.
+
+    Most sightings repeat the last known bid and add nothing, which keeps the history small.
+    """
     data = Dataset(spark, folder)
     return records.append_prices(Store.scratch(spark, prices=data.prices), data.lot_sightings)
 
@@ -24,7 +27,7 @@ APPEND_CHANGED_PRICES_SQL = f"SELECT * FROM {price_changes()}"
 
 
 def latest_bid_per_lot(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the table of each lot's last recorded bid."""
+    """Condense the history into ``latest_bids``, for readers who need only current prices."""
     return derived.write_latest_bids(Store.scratch(spark), Dataset(spark, folder).prices)
 
 
@@ -32,7 +35,7 @@ LATEST_BID_PER_LOT_SQL = f"SELECT * FROM {LATEST_BIDS}"
 
 
 def latest_bid_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lots whose latest price depends on the tie rule, because one second holds several bids."""
+    """Show where the current price is uncertain: several bids share the lot's last second."""
     return prices.latest_conflicts(Dataset(spark, folder).prices)
 
 
@@ -48,7 +51,7 @@ GROUP BY ALL HAVING bid_values > 1
 
 
 def compact_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the price history with only its real changes, and return the new table."""
+    """Shrink the history to one row per actual change, and return the table that results."""
     store = Store.scratch(spark)
     maintenance.compact_prices(store, Dataset(spark, folder).prices)
     return store.prices.published().select(*schemas.LOT, "scraped_at", "bid")
@@ -62,7 +65,10 @@ WHERE {differ("bid", "earlier")}
 
 
 def repair_prices_for_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Correct the price table for records that landed late, and return the corrections."""
+    """Fix the history where a record came over ten minutes late; returns the corrections.
+
+    Such a record can reveal a change that was missed, or show that one happened a run earlier.
+    """
     data = Dataset(spark, folder)
     return maintenance.repair_prices(Store.scratch(spark, prices=data.prices), data.lot_sightings)
 
@@ -79,7 +85,7 @@ SELECT {LOT}, run_id, 'withdraw', bid, scraped_at FROM (FROM written EXCEPT FROM
 
 
 def price_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods during which each bid stood, for point-in-time joins."""
+    """The history as from-to ranges, so that any event can be joined to the bid of its time."""
     return prices.validity_intervals(Dataset(spark, folder).prices)
 
 
@@ -97,7 +103,7 @@ FROM series WINDOW w AS (PARTITION BY {LOT} ORDER BY valid_from)
 
 
 def bids_as_of(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
-    """Every lot's bid as it stood at a past moment, and the next price after it."""
+    """Wind the prices back to a moment. Each lot also shows the price that came next."""
     return prices.bids_as_of(Dataset(spark, folder).prices, moment)
 
 
@@ -110,7 +116,7 @@ QUALIFY recorded_at <= '{AS_OF}' AND coalesce(next_at > '{AS_OF}', true)
 
 
 def daily_bid_series(spark: SparkSession, folder: str) -> DataFrame:
-    """A gap-free daily price series for each lot."""
+    """Open, close, low and high per lot and day, quiet days included, ready for charting."""
     return prices.daily_series(Dataset(spark, folder).prices)
 
 

@@ -10,7 +10,7 @@ from bidtrail.streaming.replay import Replay, play
 
 
 def stream_bid_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """An event for every change of a lot's bid."""
+    """A feed for alerts: a row each time a bid opens, rises, falls or vanishes."""
     store, records = Store.scratch(spark), Replay(Dataset(spark, folder).lot_sightings, "run_id")
     play(bids.start_bid_events(store, records.stream(), records.schedule()), records)
     return store.table(bids.BID_EVENTS).published()
@@ -26,7 +26,7 @@ FROM {price_changes(stored=f"(FROM {LATEST_BIDS} WHERE false)")}
 
 
 def stream_bid_board(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per lot, from records that arrive late, twice and out of order."""
+    """A dashboard table with each lot's newest record, its peak bid and its first sighting."""
     store, records = Store.scratch(spark), Replay(Dataset(spark, folder).lot_sightings, "landed_at")
     play(bids.start_bid_board(store, records.stream(), records.schedule()), records)
     return store.table(bids.BID_BOARD).published()
@@ -41,7 +41,7 @@ QUALIFY row_number() OVER (lot ORDER BY run_id DESC, page_pos DESC) = 1
 
 
 def stream_lot_detail_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair lot records with their detail records, showing those whose detail didn't follow."""
+    """Check that a lot's detail page followed within two minutes: 'ok', 'failed' or 'none'."""
     data, store = Dataset(spark, folder), Store.scratch(spark)
     lots = Replay(data.lot_sightings, "landed_at")
     details = Replay(data.detail_sightings, "landed_at")
@@ -64,7 +64,7 @@ LEFT JOIN detail_sightings d
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly fetches, errors, timeouts and volume, without counting second deliveries."""
+    """The crawl's vital signs per hour and kind of page. A page delivered twice counts once."""
     store, pages = Store.scratch(spark), Replay(Dataset(spark, folder).pages, "landed_at")
     play(monitors.start_fetch_health(store, pages.stream(), pages.schedule()), pages)
     return store.table(monitors.FETCH_HEALTH).published()
@@ -81,7 +81,7 @@ FROM (SELECT DISTINCT * FROM raw_pages) GROUP BY ALL
 
 
 def stream_sale_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sale's price activity over the last hour, every quarter of an hour."""
+    """Where the action is: sliding one-hour counts of price rows and lots for each sale."""
     data, store = Dataset(spark, folder), Store.scratch(spark)
     prices = Replay(data.prices, "scraped_at")
     query = bids.start_sale_activity(store, prices.stream(), lambda: data.sales, prices.schedule())
@@ -101,7 +101,7 @@ GROUP BY ALL
 
 
 def stream_bidding_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bidding wars: bursts of price changes on one lot with only short pauses."""
+    """Contested lots: three or more bid times, none over ten minutes after the one before."""
     store, prices = Store.scratch(spark), Replay(Dataset(spark, folder).prices, "scraped_at")
     play(bids.start_bidding_bursts(store, prices.stream(), prices.schedule()), prices)
     return store.table(bids.BIDDING_BURSTS).published()
@@ -121,7 +121,7 @@ GROUP BY {LOT}, burst HAVING points >= 3
 
 
 def stream_silent_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert for each live sale unseen for twelve hours, and when it came back."""
+    """Warn of live sales that no crawler has reported for half a day, and record any return."""
     store, records = Store.scratch(spark), Replay(Dataset(spark, folder).sale_sightings, "seen_at")
     play(monitors.start_silent_sales(store, records.stream(), records.schedule()), records)
     return store.table(monitors.SILENT_SALES).published()

@@ -17,13 +17,21 @@ def _copy_of_store(data: Dataset) -> Store:
 
 
 def sync_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all landed runs to the store, and report each run's counters."""
+    """Bring sales, lots and prices up to date from every landed run, in a single job.
+
+    Returns a row of counters per run. A run without a usable sale list is marked ``failed``, writes
+    nothing and doesn't hold up the others.
+    """
     data = Dataset(spark, folder)
     return sync_folder(_copy_of_store(data), data.pages_path).drop("sales_listed", "failure")
 
 
 def sync_backfill_lots(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply a backlog of runs, and return the lot table that results."""
+    """Catch the lot table up on old runs, and return it.
+
+    Unknown lots are added even if their detail page failed. Known ones change only while they lack
+    a description or pictures, and never for the worse.
+    """
     data = Dataset(spark, folder)
     store = Store.scratch(spark, lots=data.lots)
     backfill_lots(store, data.pages)
@@ -31,14 +39,18 @@ def sync_backfill_lots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_watched_sales(spark: SparkSession, folder: str, max_sales: int = 5) -> DataFrame:
-    """Sync only the first few watched sales of each run, and report each run's counters."""
+    """A sync for users who follow a few sales; returns each run's counters.
+
+    Only listings on the 'watch' list count, and of those the first ``max_sales`` on each run's
+    page.
+    """
     data = Dataset(spark, folder)
     options = SyncOptions(data.sale_ids("watch"), max_sales)
     return sync_folder(_copy_of_store(data), data.pages_path, options).drop("failure")
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Sync the runs as they land, and return the live view that is served at the end."""
+    """Feed the runs to the streaming sync, and return ``live_lot_prices`` as it then stands."""
     data = Dataset(spark, folder)
     store, landing = _copy_of_store(data), Replay(data.pages, "run_id")
     play(start_sync(store, landing.folder, landing.schedule()), landing)
@@ -46,7 +58,10 @@ def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop and restart the sync after each delivery of runs, and return the price table."""
+    """Show that downtime is harmless: start the sync afresh for each delivery of runs.
+
+    Returns the whole price table. ``run_id`` is set on the rows that the sync added.
+    """
     data = Dataset(spark, folder)
     store, landing = _copy_of_store(data), Replay(data.pages, "run_id")
     while landing.waiting:
@@ -56,7 +71,7 @@ def sync_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_sales_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the landed sale lists, and return the sale table."""
+    """Update the sale table alone from the sale lists, and return it."""
     data = Dataset(spark, folder)
     store = Store.scratch(spark, sales=data.sales)
     listings.sales_to_table(store, data.pages_path)
@@ -64,13 +79,17 @@ def list_sales_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_sales_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one JSON document per landed sale list."""
+    """Export each run's sale list as a JSON document, for tools that can't read the store."""
     pages = Dataset(spark, folder).pages_path
     return listings.sales_to_json(spark, pages, new_folder(spark, "sale-documents"))
 
 
 def list_lots_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite stored lots from the landed lot lists and details, and return the lot table."""
+    """Force the stored lots to match their newest pages, and return the lot table.
+
+    This is how a complete lot gets corrected, which the sync never does. A lot whose detail page
+    failed loses its stored details.
+    """
     data = Dataset(spark, folder)
     store = Store.scratch(spark, lots=data.lots)
     listings.lots_to_table(store, data.pages_path)
@@ -78,20 +97,26 @@ def list_lots_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_lots_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one JSON document per landed lot list, with the details of its lots."""
+    """Export each lot list as a JSON document in which every lot carries its run's details."""
     pages = Dataset(spark, folder).pages_path
     return listings.lots_to_json(spark, pages, new_folder(spark, "lot-documents"))
 
 
 def live_lot_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and serve the latest bid for each lot of each live sale."""
+    """What buyers can bid on now and at what price, stored as ``live_lot_prices``.
+
+    Rows come in key order. A lot that nobody has bid on is there with a null bid.
+    """
     data, store = Dataset(spark, folder), Store.scratch(spark)
     derived.write_live_view(store, data.sales, data.lots, data.prices)
     return derived.served_live_view(store)
 
 
 def live_lot_prices_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the stored live view fresh while the price rows arrive as a stream."""
+    """Build the live view without prices, then stream the whole history into it.
+
+    Each micro-batch publishes a complete new state. The last one equals :func:`live_lot_prices`.
+    """
     data, store = Dataset(spark, folder), Store.scratch(spark)
     derived.write_live_view(store, data.sales, data.lots, store.prices.read())
     prices = Replay(data.prices, "scraped_at")

@@ -60,7 +60,7 @@ def bid_summary(prices: DataFrame) -> DataFrame:
 
 
 def retractions(prices: DataFrame) -> DataFrame:
-    """Bids that fell or vanished, and when the lot first got back to its earlier price."""
+    """Each point at which a bid dropped or disappeared, with the time of its recovery."""
     points = scan_points(
         price_points(prices),
         before=previous("bid"),
@@ -114,7 +114,7 @@ def _with_recovery(turns: DataFrame) -> DataFrame:
 
 
 def daily_movers(prices: DataFrame, lots: DataFrame, places: int = 10) -> DataFrame:
-    """The lots whose bid rose most on each day."""
+    """Each day's biggest gainers. Equal rises are placed in key order."""
     rises = active_days(prices).withColumn("rise", F.col("close_bid") - F.col("open_bid"))
     movers = top_per(rises.where(F.col("rise") > 0), ["day"], [F.desc("rise"), *LOT], places)
     return movers.join(lots.select(*LOT_KEY, "title"), LOT_KEY, "left").select(
@@ -147,7 +147,7 @@ def late_uplift(prices: DataFrame, closing_seconds: int = HOUR) -> DataFrame:
 
 
 def bids_at_go_live(sale_sightings: DataFrame, lot_sightings: DataFrame) -> DataFrame:
-    """Each lot's bid when its sale was first seen live, against its last sighted bid."""
+    """Per lot, the bid known by the sale's first live run, and the newest bid."""
     live = sale_sightings.where("is_live")
     went_live = live.groupBy("auction_id").agg(F.min("run_id").alias("live_run_id"))
     seen = salted_join(last_link_per_run(lot_sightings), went_live, ["auction_id"], ["run_id"])
@@ -162,7 +162,7 @@ def bids_at_go_live(sale_sightings: DataFrame, lot_sightings: DataFrame) -> Data
 def closing_soon(
     lot_sightings: DataFrame, moment: datetime, within_seconds: int = DAY
 ) -> DataFrame:
-    """The lots that, as last seen before the moment, were to close within a day of it."""
+    """Lots about to close, going by the countdown of their last sighting up to the moment."""
     now = time_literal(moment)
     known = last_link_per_run(lot_sightings).where(F.col("seen_at") <= now)
     # Compared in seconds, because an absurd countdown would overflow a timestamp.
@@ -174,7 +174,7 @@ def closing_soon(
 
 
 def closing_extensions(lot_sightings: DataFrame) -> DataFrame:
-    """Lots whose closing time was pushed back, and how often a new bid came with it."""
+    """Per lot with a postponed close: how often, by how much, and how often with a higher bid."""
     counting_down = F.col("seconds_remaining").between(1, LONGEST_COUNTDOWN_SECONDS)
     close = plus_seconds(F.col("scraped_at"), F.col("seconds_remaining")).alias("close")
     closes = last_link_per_run(lot_sightings).where(counting_down)

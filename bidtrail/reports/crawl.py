@@ -26,7 +26,7 @@ WATCHED_FIELDS = {
 
 
 def late_pages(pages: DataFrame) -> DataFrame:
-    """Fetches that landed after their crawler had already delivered a later run."""
+    """Fetches that arrived when a newer run of the same crawler had begun to land."""
     identity = ["fetch_id", "crawler_id", "run_id", "page_kind"]
     # Rows of one instant are taken in run order, so they can't make each other late.
     arrivals = scan(
@@ -42,7 +42,7 @@ def late_pages(pages: DataFrame) -> DataFrame:
 
 
 def field_fill(parsed: DataFrame) -> DataFrame:
-    """The daily share of parsed rows in which each optional field was found."""
+    """Per day and watched field, the fraction of extracted rows that have it."""
     images = null_if_no_items(F.col("lot_images")).alias("lot_images")
     rows_of = {
         SALE_LIST: F.col("sales"),
@@ -88,7 +88,7 @@ def cycle_timing(pages: DataFrame, interval_seconds: int = 60) -> DataFrame:
 
 
 def outages(pages: DataFrame, min_failures: int = 3) -> DataFrame:
-    """Unbroken series of failed fetches by one crawler, and when it recovered."""
+    """Stretches in which a crawler only failed, each with the time of its next success."""
     failed = fetch_failure().isNotNull().alias("failed")
     # Failures with the same number of successes before them belong to one series.
     fetches = scan(

@@ -11,6 +11,7 @@ from bidtrail.operators.sightings import has_seller
 from bidtrail.schemas import LOT_KEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_SKETCH_MERGERS = 256
 
 
 def distinct_lots(lot_sightings: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -28,7 +29,7 @@ def distinct_lots(lot_sightings: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 
 def bid_quantiles(prices: DataFrame, sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Price bands per state and sale type, from the latest bid of every priced lot."""
+    """Approximate quantiles of the lots' latest bids, for each state and type of sale."""
     bids = latest_bids(prices).dropna(subset="latest_bid")
     estimates = F.percentile_approx("latest_bid", list(QUANTILES.values()), round(1 / rank_error))
     return (
@@ -48,9 +49,20 @@ def busiest_sales(lot_sightings: DataFrame, share: float = 0.01) -> DataFrame:
     keep that under a tenth of the share, and the cut is made midway between the two bounds.
     """
     candidates, counters = math.ceil(2 / share), math.ceil(35 / share)
-    sketch = lot_sightings.agg(
-        F.expr(f"approx_top_k(auction_id, {candidates}, {counters})").alias("top"),
-        F.count("*").alias("total_rows"),
+    # The tasks' sketches are merged in two steps, so that no one task has to take them all.
+    parts = (
+        lot_sightings.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(auction_id, {counters})").alias("part"),
+            F.count("*").alias("rows"),
+        )
+    )
+    merged = f"approx_top_k_combine(part, {counters})"
+    # Ungrouped, every empty partition would yield a blank sketch, which Spark can't serialise.
+    sketch = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     estimates = sketch.select(F.inline("top").alias("auction_id", "row_estimate"), "total_rows")
     return estimates.where(F.col("row_estimate") >= 0.75 * share * F.col("total_rows"))

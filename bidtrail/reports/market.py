@@ -33,7 +33,7 @@ def sale_results(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFr
 
 
 def seller_state_totals(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
-    """Totals by seller and state, with subtotals for each and a grand total."""
+    """A cube of sales, lots and bids over the lot's seller and its sale's state."""
     per_sale = (
         with_latest_bid(lots, prices)
         .groupBy("auction_id", "auctioneer")
@@ -69,7 +69,7 @@ def top_live_lots(
 
 
 def comparable_prices(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each live lot's bid against the median that lots of the same title reached in other sales."""
+    """Each live lot's bid against the median for its title outside its own sale."""
     titled = lots.select(*LOT_KEY, comparable_form(F.col("title")).alias("form"))
     priced = checkpoint(with_latest_bid(titled.dropna(subset="form"), prices).drop("last_updated"))
     live = live_lots(sales, priced)

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs run in, and running several actions in it at once."""
+"""The Spark session that the jobs run in, and ways of keeping its cores busy."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a very large sale even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings compress very well, so a small shuffle can still be a lot of work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A sync batch compiles more classes than the default cache holds. These let every batch
@@ -23,6 +25,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task reads whole Parquet row groups, so a scan of less than this per core leaves cores idle.
+SMALL_BYTES_PER_CORE = 32 * 2**20
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and resources are left to ``spark-submit``."""
@@ -35,6 +40,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def across_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out evenly ahead of costly row work. A large one is left where it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * SMALL_BYTES_PER_CORE else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that each fills the others' idle cores.
 
