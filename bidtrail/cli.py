@@ -42,6 +42,10 @@ def build_parser() -> argparse.ArgumentParser:
             add_group(subparser.add_argument)
         return subparser.add_argument
 
+    add = command("adopt", commands.adopt)
+    add("--input", required=True, metavar="FOLDER", help="holds stored_sales, lots and lot_prices")
+    add("--copy", action="store_true", help="shard all rows now, so the export isn't needed again")
+
     cycle = _page_arguments, _selection_arguments, _schedule_arguments
     add = command("crawl", commands.crawl_site, *cycle)
     add("--crawler-id", type=_number(0), default=0)

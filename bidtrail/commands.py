@@ -18,7 +18,7 @@ from bidtrail.reports import crawl as crawl_reports
 from bidtrail.sources import legacy, web
 from bidtrail.sources.database import Database, DatabaseSettings
 from bidtrail.sources.folders import Dataset
-from bidtrail.sources.store import Store
+from bidtrail.sources.store import MAIN_TABLES, Store
 from bidtrail.sources.tables import Sharding
 from bidtrail.streaming import bids, monitors
 from bidtrail.streaming.runner import Schedule
@@ -27,7 +27,6 @@ from bidtrail.streaming.sync import start_sync, start_view_refresh
 log = logging.getLogger(__name__)
 
 INPUT_JOBS = {
-    "load": imports.load_export,
     "upsert-sales": records.upsert_sales,
     "insert-lots": records.insert_new_lots,
     "replace-lots": records.replace_lots,
@@ -98,6 +97,16 @@ REPORTS = {
 }
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a new store from exported Parquet tables, which stay where they are."""
+    store = _open_store(spark, args, Dataset(spark, args.input))
+    if any(map(store.has, MAIN_TABLES)):
+        raise SystemExit(f"{store.namespace} already has its tables")
+    store.create_main_tables()
+    if args.copy:
+        store.load(store.sales.read(), store.lots.read(), store.prices.read())
+
+
 def crawl_site(spark: SparkSession, args: Namespace) -> None:
     """Fetch the site's pages and land them for the sync, once or at an interval."""
     store, options = _open_store(spark, args), _sync_options(spark, args)
@@ -153,7 +162,7 @@ def list_lots(spark: SparkSession, args: Namespace) -> None:
 
 
 def apply_input(spark: SparkSession, args: Namespace) -> None:
-    """Change the store by parsed records or an export."""
+    """Change the store by parsed records or a text export."""
     _call(INPUT_JOBS[args.job], {"store": _open_store(spark, args)}, Dataset(spark, args.input))
 
 
@@ -218,9 +227,9 @@ def publish_tables(spark: SparkSession, args: Namespace) -> None:
     publish.publish(Database(spark, settings), *tables)
 
 
-def _open_store(spark: SparkSession, args: Namespace) -> Store:
+def _open_store(spark: SparkSession, args: Namespace, export: Dataset | None = None) -> Store:
     sharding = Sharding(args.shards or Sharding.of_session(spark).shards, args.block_digits)
-    return Store(spark, args.schema, args.catalog, args.location, sharding)
+    return Store(spark, args.schema, args.catalog, args.location, sharding, export)
 
 
 def _sale_ids(spark: SparkSession, ids: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ def append_changed_prices(spark: SparkSession, folder: str) -> DataFrame:
     Most sightings repeat the last known bid and add nothing, which keeps the history small.
     """
     data = Dataset(spark, folder)
-    return records.append_prices(Store.scratch(spark, prices=data.prices), data.lot_sightings)
+    return records.append_prices(Store.scratch(spark, data), data.lot_sightings)
 
 
 APPEND_CHANGED_PRICES_SQL = f"SELECT * FROM {price_changes()}"
@@ -70,7 +70,7 @@ def repair_prices_for_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     Such a record can reveal a change that was missed, or show that one happened a run earlier.
     """
     data = Dataset(spark, folder)
-    return maintenance.repair_prices(Store.scratch(spark, prices=data.prices), data.lot_sightings)
+    return maintenance.repair_prices(Store.scratch(spark, data), data.lot_sightings)
 
 
 _IN_TIME = f"(SELECT * FROM {LINKS} WHERE landed_at <= seen_at + INTERVAL 600 SECOND)"

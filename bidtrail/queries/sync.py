@@ -12,10 +12,6 @@ from bidtrail.streaming.replay import Replay, play
 from bidtrail.streaming.sync import start_sync, start_view_refresh
 
 
-def _copy_of_store(data: Dataset) -> Store:
-    return Store.scratch(data.spark, sales=data.sales, lots=data.lots, prices=data.prices)
-
-
 def sync_once(spark: SparkSession, folder: str) -> DataFrame:
     """Bring sales, lots and prices up to date from every landed run, in a single job.
 
@@ -23,7 +19,7 @@ def sync_once(spark: SparkSession, folder: str) -> DataFrame:
     nothing and doesn't hold up the others.
     """
     data = Dataset(spark, folder)
-    return sync_folder(_copy_of_store(data), data.pages_path).drop("sales_listed", "failure")
+    return sync_folder(Store.scratch(spark, data), data.pages_path).drop("sales_listed", "failure")
 
 
 def sync_backfill_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +29,7 @@ def sync_backfill_lots(spark: SparkSession, folder: str) -> DataFrame:
     a description or pictures, and never for the worse.
     """
     data = Dataset(spark, folder)
-    store = Store.scratch(spark, lots=data.lots)
+    store = Store.scratch(spark, data)
     backfill_lots(store, data.pages)
     return store.lots.published()
 
@@ -46,13 +42,13 @@ def sync_watched_sales(spark: SparkSession, folder: str, max_sales: int = 5) ->
     """
     data = Dataset(spark, folder)
     options = SyncOptions(data.sale_ids("watch"), max_sales)
-    return sync_folder(_copy_of_store(data), data.pages_path, options).drop("failure")
+    return sync_folder(Store.scratch(spark, data), data.pages_path, options).drop("failure")
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the runs to the streaming sync, and return ``live_lot_prices`` as it then stands."""
     data = Dataset(spark, folder)
-    store, landing = _copy_of_store(data), Replay(data.pages, "run_id")
+    store, landing = Store.scratch(spark, data), Replay(data.pages, "run_id")
     play(start_sync(store, landing.folder, landing.schedule()), landing)
     return derived.served_live_view(store)
 
@@ -63,7 +59,7 @@ def sync_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     Returns the whole price table. ``run_id`` is set on the rows that the sync added.
     """
     data = Dataset(spark, folder)
-    store, landing = _copy_of_store(data), Replay(data.pages, "run_id")
+    store, landing = Store.scratch(spark, data), Replay(data.pages, "run_id")
     while landing.waiting:
         landing.deliver()
         start_sync(store, landing.folder, landing.schedule(once=True)).awaitTermination()
@@ -73,7 +69,7 @@ def sync_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 def list_sales_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Update the sale table alone from the sale lists, and return it."""
     data = Dataset(spark, folder)
-    store = Store.scratch(spark, sales=data.sales)
+    store = Store.scratch(spark, data)
     listings.sales_to_table(store, data.pages_path)
     return store.sales.published()
 
@@ -91,7 +87,7 @@ def list_lots_to_table(spark: SparkSession, folder: str) -> DataFrame:
     failed loses its stored details.
     """
     data = Dataset(spark, folder)
-    store = Store.scratch(spark, lots=data.lots)
+    store = Store.scratch(spark, data)
     listings.lots_to_table(store, data.pages_path)
     return store.lots.published()
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bidtrail import schemas
 from bidtrail.schemas import LONG, LOT_KEY, columns
 from bidtrail.session import concurrently
-from bidtrail.sources.tables import Layout, Sharding, Table, quoted
-from bidtrail.sources.workspace import new_folder
+from bidtrail.sources.folders import Dataset
+from bidtrail.sources.tables import Layout, Sharding, Table, location_clause, quoted
+from bidtrail.sources.workspace import new_folder, qualified
 
 DEFAULT_SCHEMA = "public"
 
@@ -23,13 +24,16 @@ SALES = Layout("sales", schemas.SALES, ["auction_id"], ["auction_id"], columns(r
 LOTS = Layout("lots", schemas.LOTS, LOT_KEY, BY_LOT, columns(run_id=LONG, first_run_id=LONG))
 PRICES = Layout("lot_prices", schemas.LOT_PRICES, [], BY_LOT, columns(run_id=LONG))
 MAIN_TABLES = (LOTS, PRICES, SALES)
+# What the main tables are called in an export.
+_EXPORTED_AS = {SALES.name: "stored_sales", LOTS.name: "lots", PRICES.name: "lot_prices"}
 
 
 class Store:
     """Opens a schema of the catalog. The schema and its tables are created where they are missing.
 
     ``location`` is the folder of a new schema; by default the catalog picks one. ``sharding``
-    applies to a new store only, and defaults to one shard per shuffle partition.
+    defaults to one shard per shuffle partition, and ``export`` holds the rows that the three main
+    tables start with. Both apply to a new store only.
     """
 
     def __init__(
@@ -39,24 +43,25 @@ class Store:
         catalog: str | None = None,
         location: str | None = None,
         sharding: Sharding | None = None,
+        export: Dataset | None = None,
     ):
         self.spark = spark
         self.namespace = ".".join(quoted(part) for part in (catalog, schema) if part)
-        place = f"LOCATION {_string_literal(location)}" if location else ""
+        place = location_clause(qualified(spark, location)) if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} {place}")
 
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
+        self._export = export
         self._sharding = sharding or Sharding.of_session(spark)
         if existing := next(filter(self.has, MAIN_TABLES), None):
             self._sharding = self.table(existing).sharding
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **contents: DataFrame) -> "Store":
-        """A new store in the shared working folder, filled as by :meth:`load`."""
-        store = cls(spark, f"bidtrail_{uuid.uuid4().hex}", location=new_folder(spark, "store"))
-        store.load(**contents)
-        return store
+    def scratch(cls, spark: SparkSession, export: Dataset | None = None) -> "Store":
+        """A new store in the shared working folder."""
+        schema = f"bidtrail_{uuid.uuid4().hex}"
+        return cls(spark, schema, location=new_folder(spark, "store"), export=export)
 
     @property
     def sales(self) -> Table:
@@ -79,8 +84,9 @@ class Store:
         """Open a table of this store, creating it if it is missing."""
         with self._opening:
             if layout.name not in self._tables:
-                table = Table(self.spark, self.namespace, layout, self._sharding)
-                self._tables[layout.name] = table
+                self._tables[layout.name] = Table(
+                    self.spark, self.namespace, layout, self._sharding, self._export_of(layout)
+                )
             return self._tables[layout.name]
 
     def has(self, layout: Layout) -> bool:
@@ -92,11 +98,12 @@ class Store:
         lots: DataFrame | None = None,
         prices: DataFrame | None = None,
     ) -> None:
-        """Replace the content of the given main tables, for example by another store's export."""
+        """Replace the content of the given main tables by a copy of the rows."""
         given = [(self.sales, sales), (self.lots, lots), (self.prices, prices)]
         loads = [partial(table.replace, rows) for table, rows in given if rows is not None]
         concurrently(self.spark, *loads)
 
-
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _export_of(self, layout: Layout) -> str | None:
+        if self._export is None or layout.name not in _EXPORTED_AS:
+            return None
+        return qualified(self.spark, self._export.path(_EXPORTED_AS[layout.name]))

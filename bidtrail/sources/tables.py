@@ -67,21 +67,38 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def location_clause(path: str) -> str:
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Table:
-    """A table of the store. Opening it creates it if it is missing."""
+    """A table of the store. Opening it creates it if it is missing.
+
+    A new table can start from the Parquet files at ``export`` without copying them. They are only
+    ever read, and stand in for each shard until that shard is first rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, namespace: str, layout: Layout, sharding: Sharding):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        layout: Layout,
+        sharding: Sharding,
+        export: str | None = None,
+    ):
         self.spark, self.layout = spark, layout
-        self.name = f"{namespace}.{quoted(layout.name)}"
-        self._data = f"{namespace}.{quoted(layout.name + '_data')}"
+        self.name, self._data, self._export = (
+            f"{namespace}.{quoted(layout.name + suffix)}" for suffix in ("", "_data", "_export")
+        )
         self._stored = schemas.columns(layout.schema, layout.bookkeeping)
         self._appends: Counter[int] = Counter()
         self._own_versions: set[int] = set()
         self._replaced_at: dict[tuple[int, int], float] = {}
-        # A table that was just created has nothing to compare incoming rows with.
-        self._untouched = not spark.catalog.tableExists(self.name)
-        if self._untouched:
-            self._create(sharding if layout.locality else Sharding(1))
+        is_new = not spark.catalog.tableExists(self.name)
+        # While this holds, incoming rows have nothing to be compared with.
+        self._known_empty = is_new and export is None
+        if is_new:
+            self._create(sharding if layout.locality else Sharding(1), export)
         else:
             self._attach()
 
@@ -95,10 +112,7 @@ class Table:
 
         The result is not affected by later replacements, upserts or deletions.
         """
-        rows = self.spark.table(self._data).where(_showing(self._versions))
-        if shards is not None:
-            rows = rows.where(f"shard IN ({', '.join(map(str, shards))})" if shards else "false")
-        return rows.drop("shard", "version")
+        return self.spark.sql(self._query(self._stored, self._versions, shards))
 
     def shards_of(self, rows: DataFrame) -> dict[int, int]:
         """How many of the rows belong to each shard."""
@@ -115,7 +129,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, and return their number."""
-        if self._untouched:
+        if self._known_empty:
             return self.append(rows)
         key = list(self.layout.key)
         with cached(rows):
@@ -130,8 +144,7 @@ class Table:
         after = [version if shard in shards else old for shard, old in enumerate(before)]
         written, _ = self._insert(rows, after)
         self._check_for_other_writer()
-        self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(after)}")
-        self._versions = after
+        self._show("ALTER", after)
         self._own_versions.add(version)
         self._appends = Counter({s: n for s, n in self._appends.items() if s not in shards})
         self._retire([(shard, before[shard]) for shard in shards])
@@ -139,7 +152,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Write rows, one per key, in place of stored rows of the same key; return their number."""
-        if self._untouched:
+        if self._known_empty:
             return self.replace(rows)
         with cached(rows):
             shards = self.shards_of(rows)
@@ -170,20 +183,32 @@ class Table:
             self.replace(self.read(shards).join(keys, keys.columns, "left_anti"), shards)
         return sum(shards.values())
 
-    def _create(self, sharding: Sharding) -> None:
-        self.sharding, self._versions = sharding, [0] * sharding.shards
+    def _create(self, sharding: Sharding, export: str | None) -> None:
+        self.sharding, self._has_export = sharding, export is not None
+        self._versions = [0] * sharding.shards
+        definition = f"({self._stored.toDDL()}) USING parquet"
         properties = ", ".join(f"'{name}' = '{value}'" for name, value in asdict(sharding).items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._data} ({self._stored.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self._data} {definition} "
             f"PARTITIONED BY (shard INT, version BIGINT) TBLPROPERTIES ({properties})"
         )
-        self.spark.sql(f"CREATE VIEW {self.name} AS {self._view_query(self._versions)}")
+        if export is not None:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._export} {definition} "
+                f"OPTIONS (recursiveFileLookup true) {location_clause(export)}"
+            )
+        self._show("CREATE", self._versions)
 
     def _attach(self) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._data}").collect())
         self.sharding = Sharding(int(properties["shards"]), int(properties["block_digits"]))
+        self._has_export = self.spark.catalog.tableExists(self._export)
         self._versions = self._shown_versions()
 
+    def _show(self, verb: str, versions: list[int]) -> None:
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self._query(self.layout.schema, versions)}")
+        self._versions = versions
+
     def _shown_versions(self) -> list[int]:
         [[definition]] = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
         shown = re.search(r"array\(([\d, ]+)\)\[shard]", definition).group(1)
@@ -193,9 +218,21 @@ class Table:
         if self._shown_versions() != self._versions:
             raise RuntimeError(f"another job has rewritten {self.name}; start this one again")
 
-    def _view_query(self, versions: Sequence[int]) -> str:
-        shown = ", ".join(map(quoted, self.layout.schema.names))
-        return f"SELECT {shown} FROM {self._data} WHERE {_showing(versions)}"
+    def _query(
+        self, schema: StructType, versions: Sequence[int], shards: Collection[int] | None = None
+    ) -> str:
+        def among(shard: str, some: Collection[int]) -> str:
+            if len(some) == len(versions):
+                return "true"
+            return f"{shard} IN ({', '.join(map(str, some))})" if some else "false"
+
+        shards = range(len(versions)) if shards is None else shards
+        select = f"SELECT {', '.join(map(quoted, schema.names))} FROM"
+        is_shown = f"version = {_version_of_shard(versions)}"
+        query = f"{select} {self._data} WHERE {is_shown} AND {among('shard', shards)}"
+        if self._has_export and (original := [shard for shard in shards if versions[shard] == 0]):
+            query += f" UNION ALL {select} {self._export} WHERE {among(self._shard, original)}"
+        return query
 
     @cached_property
     def _shard(self) -> str:
@@ -207,7 +244,7 @@ class Table:
             for name in self.layout.locality
         ]
         hashed = f"CAST(pmod(xxhash64({', '.join(blocks)}), {self.sharding.shards}) AS INT)"
-        return f"{hashed if blocks else 0} AS shard"
+        return hashed if blocks else "CAST(0 AS INT)"
 
     def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """The stored columns in order. Bookkeeping columns that the rows lack are null."""
@@ -222,8 +259,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, versions: Sequence[int]) -> tuple[int, list[int]]:
         """Write rows into the given version of each shard; return their number and their shards."""
-        self._untouched = False
-        rows = self._conform(rows, self._shard)
+        self._known_empty = False
+        rows = self._conform(rows, f"{self._shard} AS shard")
         if self.layout.locality:
             # Unlike repartition, this splits a large shard over many tasks and files.
             rows = rows.hint("rebalance", "shard")
@@ -253,7 +290,3 @@ class Table:
 
 def _version_of_shard(versions: Sequence[int]) -> str:
     return f"array({', '.join(map(str, versions))})[shard]"
-
-
-def _showing(versions: Sequence[int]) -> str:
-    return f"version = {_version_of_shard(versions)}"

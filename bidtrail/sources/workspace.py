@@ -62,6 +62,12 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return files.exists(path)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder. The catalog would look for a relative one in its warehouse."""
+    files, path = _locate(spark, folder)
+    return files.makeQualified(path).toString()
+
+
 def reveal(spark: SparkSession, draft: str, folder: str) -> None:
     """Give a finished folder its public name, so that all of its files appear at once."""
     files, target = _locate(spark, folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from bidtrail import schemas
 from bidtrail.session import settings
 from bidtrail.sources import workspace
+from bidtrail.sources.folders import Dataset
 from bidtrail.sources.store import Store
 from bidtrail.sources.tables import GRACE_SETTING, Sharding
 from tests.helpers import frame
@@ -45,6 +46,19 @@ def test_upsert_rewrites_only_the_shards_it_touches(spark, store):
     assert titles(before) == ["old"] * 8
 
 
+def test_export_is_read_in_place_and_never_changed(spark, tmp_path):
+    lots(spark, "old").write.parquet(str(tmp_path / "lots.parquet"))
+    export = Dataset(spark, str(tmp_path))
+    store = Store(spark, "adopted", export=export)
+    store.lots.upsert(lots(spark, "new", 1))
+    store.lots.append(frame(spark, schemas.LOTS, [lot("70001", title="added")]))
+
+    reopened = Store(spark, "adopted").lots
+    assert titles(reopened.read()) == titles(reopened.published()) == ["added", "new", *["old"] * 7]
+    assert spark.table("adopted.lots_data").count() < 8
+    assert titles(export.lots) == ["old"] * 8
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, store):
     store.load(lots=lots(spark, "old"))
     fault = F.when(F.col("lot_id") == "70000", F.raise_error("made up for the test"))
