@@ -99,12 +99,15 @@ REPORTS = {
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a new store from exported Parquet tables, which stay where they are."""
-    store = _open_store(spark, args, Dataset(spark, args.input))
+    export = Dataset(spark, args.input)
+    # Opening the files first turns a mistyped folder into an error instead of an empty store.
+    tables = export.stored
+    store = _open_store(spark, args, export)
     if any(map(store.has, MAIN_TABLES)):
         raise SystemExit(f"{store.namespace} already has its tables")
     store.create_main_tables()
     if args.copy:
-        store.load(store.sales.read(), store.lots.read(), store.prices.read())
+        store.load(*tables)
 
 
 def crawl_site(spark: SparkSession, args: Namespace) -> None:

@@ -7,21 +7,17 @@ from bidtrail import site
 from bidtrail.functions.text import null_if_empty, squeeze
 from bidtrail.functions.urls import absolute_url
 
-# What the address of an icon contains if the icon stands for the state, or for the seller.
-_STATE_ICON, _SELLER_ICON = "s_", "a_"
-
 
 def state_from_icons(icons: Column) -> Column:
     """The title of the last state icon in an array of (src, title)."""
-    states = F.filter(icons, lambda icon: icon["src"].contains(_STATE_ICON))
+    states = F.filter(icons, lambda icon: icon["src"].contains(site.STATE_ICON))
     return F.try_element_at(states, F.lit(-1))["title"]
 
 
 def seller_from_icons(icons: Column) -> Column:
     """The title of the last seller icon. An icon that could be either stands for the state."""
-    sellers = F.filter(
-        icons, lambda icon: icon["src"].contains(_SELLER_ICON) & ~icon["src"].contains(_STATE_ICON)
-    )
+    others = F.filter(icons, lambda icon: ~icon["src"].contains(site.STATE_ICON))
+    sellers = F.filter(others, lambda icon: icon["src"].contains(site.SELLER_ICON))
     return F.try_element_at(sellers, F.lit(-1))["title"]
 
 

@@ -55,7 +55,7 @@ def with_subtotals(rows: DataFrame, labels: Mapping[str, str], *totals: Column)
     first, second = labels.values()
     level = F.lit([f"{first}_{second}", first, second, "all"])[F.grouping_id().cast("int")]
     found = rows.cube(*labels).agg(level.alias("level"), *totals, F.lit(True).alias("found"))
-    of_nothing = rows.limit(0).agg(F.lit("all").alias("level"), *totals)
+    of_nothing = rows.where("false").agg(F.lit("all").alias("level"), *totals)
     either = found.unionByName(of_nothing, allowMissingColumns=True)
     chosen = last_per(either, ["level", *labels], "found")
     return chosen.select("level", *labels, *of_nothing.drop("level").columns)

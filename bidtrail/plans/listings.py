@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from bidtrail import site
 from bidtrail.operators import documents
 from bidtrail.operators import pages as page_ops
-from bidtrail.operators.sales import look_up_sellers
-from bidtrail.plans import quarantine, updates
-from bidtrail.schemas import LOT_DETAIL, LOT_LIST, SALE_LIST
+from bidtrail.operators.lots import newest_lots
+from bidtrail.operators.sales import look_up_sellers, newest_listings
+from bidtrail.plans import quarantine
+from bidtrail.schemas import LISTING_KEY, LOT_DETAIL, LOT_LIST, SALE_LIST, SALES
 from bidtrail.session import concurrently
 from bidtrail.sources.folders import read_pages
 from bidtrail.sources.store import Store
@@ -22,6 +23,11 @@ from bidtrail.sources.workspace import checkpoint, staged
 log = logging.getLogger(__name__)
 
 
+def upsert_listings(store: Store, listings: DataFrame) -> int:
+    """Let each sale's newest listing replace its stored row, and return the number of listings."""
+    return store.sales.merge(listings.select(*SALES.names, *LISTING_KEY), newest_listings)
+
+
 def sales_to_table(store: Store, pages_folder: str, base_url: str = site.BASE_URL) -> int:
     """Upsert the sales of all landed sale lists, and return the number of rows written."""
     store.create_main_tables()
@@ -30,7 +36,7 @@ def sales_to_table(store: Store, pages_folder: str, base_url: str = site.BASE_UR
         rejected = page_ops.rejected_pages(pages, parsed)
         written, _ = concurrently(
             store.spark,
-            lambda: updates.upsert_sales(store, page_ops.sale_rows(parsed)),
+            lambda: upsert_listings(store, page_ops.sale_rows(parsed)),
             lambda: quarantine.set_aside(store, quarantine.PAGES, rejected),
         )
     return written
@@ -54,7 +60,7 @@ def lots_to_table(
         rejected = page_ops.rejected_pages(pages, parsed, refusals)
         quarantine.set_aside(store, quarantine.PAGES, rejected)
         links = page_ops.lot_rows(lot_lists.where(resolved), "auctioneer")
-        return updates.replace_lots(store, links, page_ops.detail_rows(parsed))
+        return store.lots.upsert(newest_lots(links, page_ops.detail_rows(parsed)))
 
 
 def sales_to_json(

@@ -1,42 +1,53 @@
 """Jobs for crawlers that land parsed records instead of pages.
 
-Parquet can't enforce a required column, so each lot job first sets aside the records that lack
-the seller needed for their key. Every job can be repeated without further effect.
+Every job can be repeated without further effect.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.operators import sightings
+from bidtrail.operators import lots, sightings
 from bidtrail.operators.prices import price_changes
 from bidtrail.operators.sales import look_up_sellers
-from bidtrail.plans import quarantine, updates
+from bidtrail.plans import quarantine
+from bidtrail.plans.listings import upsert_listings
+from bidtrail.session import concurrently
 from bidtrail.sources.store import Store
 from bidtrail.sources.workspace import checkpoint
 
 
 def upsert_sales(store: Store, sale_sightings: DataFrame) -> int:
-    """Merge sale records into the sale table by id."""
-    return updates.upsert_sales(store, sightings.stamped(sale_sightings))
+    """Write sale records over the stored sales, and return how many there were."""
+    return upsert_listings(store, sightings.stamped(sale_sightings))
 
 
 def insert_new_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFrame) -> int:
     """Store unknown lots from their first record, and return how many there were."""
-    links = _checked_links(store, lot_sightings)
-    return updates.insert_lots(store, links, sightings.successful_details(detail_sightings))
+    details = sightings.successful_details(detail_sightings)
+
+    def unknown(links: DataFrame) -> DataFrame:
+        return lots.new_lots(links, details, store.lots.around(links))
+
+    return store.lots.append(_after_key_check(store, lot_sightings, unknown))
 
 
 def replace_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFrame) -> int:
-    """Overwrite stored lots with their newest records."""
-    links = _checked_links(store, lot_sightings)
-    return updates.replace_lots(store, links, sightings.successful_details(detail_sightings))
+    """Overwrite stored lots with their newest records; return the number of rows written."""
+    details = sightings.successful_details(detail_sightings)
+    newest = _after_key_check(store, lot_sightings, lambda links: lots.newest_lots(links, details))
+    return store.lots.upsert(newest)
 
 
 def merge_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFrame) -> int:
     """Add unknown lots and fill the gaps in known ones; return the number of rows written."""
-    links = _checked_links(store, lot_sightings)
     details = sightings.successful_details(detail_sightings)
-    return updates.merge_lots(store, links, details, store.lots.shards_of(links))
+
+    def changes(links: DataFrame) -> DataFrame:
+        return lots.lot_changes(links, details, store.lots.around(links))
+
+    return store.lots.upsert(_after_key_check(store, lot_sightings, changes))
 
 
 def append_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
@@ -44,9 +55,10 @@ def append_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
 
     Returns the appended rows, each with the ``previous_bid`` that it follows.
     """
-    links = _checked_links(store, lot_sightings)
-    changes = checkpoint(price_changes(links, store.prices.read(store.prices.shards_of(links))))
-    updates.append_prices(store, changes)
+    changes = _after_key_check(
+        store, lot_sightings, lambda links: price_changes(links, store.prices.around(links))
+    )
+    store.prices.append(changes)
     return changes
 
 
@@ -65,7 +77,18 @@ def _sellerless(lot_sightings: DataFrame) -> DataFrame:
     return lot_sightings.where(~sightings.has_seller()).distinct()
 
 
-def _checked_links(store: Store, lot_sightings: DataFrame) -> DataFrame:
+def _after_key_check(
+    store: Store, lot_sightings: DataFrame, work_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows to write, worked out from the records that have a whole key.
+
+    Parquet can't enforce a required column, so the records without a seller are set aside here,
+    before any main table changes.
+    """
     rejected = _sellerless(lot_sightings).withColumn("reason", F.lit("no_seller"))
-    quarantine.set_aside(store, quarantine.LOT_RECORDS, rejected)
-    return sightings.keyed_links(lot_sightings)
+    rows, _ = concurrently(
+        store.spark,
+        lambda: checkpoint(work_out(sightings.keyed_links(lot_sightings))),
+        lambda: quarantine.set_aside(store, quarantine.LOT_RECORDS, rejected),
+    )
+    return rows

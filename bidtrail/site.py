@@ -8,6 +8,10 @@ SALE_PAGE = "AuctionDetails.aspx"
 LOT_LIST_PAGE = "AuctionLots.aspx"
 LOT_PAGE = "LotDetails.aspx"
 
+# What the address of an icon on a sale list contains if it stands for the state, or the seller.
+STATE_ICON = "s_"
+SELLER_ICON = "a_"
+
 # Wording on a lot's page: the label before its location, and the advert that may follow it.
 LOCATION_LABEL = "Location of item:"
 FINANCE_ADVERT = " Thinking of financing?"

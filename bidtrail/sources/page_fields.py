@@ -6,6 +6,7 @@ page has them; all cleaning and typing is done afterwards by column expressions.
 
 import sys
 from collections.abc import Iterable
+from functools import cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -24,6 +25,28 @@ from bidtrail.sources.markup import Element, parse
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The class names that the site gives to the parts of a sale list.
+SALE_ITEM = "auction_list_item"
+SALE_COVER = "auct_img"
+SALE_IS_LIVE = "auctionList_onLive"
+SALE_DATE = "auct_date"
+SALE_TITLE = "auct_title"
+SALE_ICONS = "auct_location"
+SALE_TYPE = "auct_type_image"
+
+# What the class names on a lot list contain. The site adds a lot's id or a layout to them.
+PAGING = "next_prev_page"
+LOT_NUMBER = "lot_num"
+LOT_COVER = "lot_img"
+LOT_TITLE = "lot_desc"
+LOT_BID = "current_bid_amount_"
+LOT_COUNTDOWN = "time_rem_val_"
+
+# The class names on a lot's own page.
+GALLERY = "carousel-inner"
+DETAIL_LABEL = "label"
+DETAIL_VALUE = "value"
+
 _ITEM = columns(
     href=TEXT,
     title=TEXT,
@@ -51,7 +74,8 @@ def page_fields(page_kind: Column, html: Column) -> Column:
 
 
 def _read_batch(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
-    pages = [read_page(kind.as_py(), body.as_py()) for kind, body in zip(kinds, bodies)]
+    read_once = cache(read_page)
+    pages = [read_once(kind.as_py(), body.as_py()) for kind, body in zip(kinds, bodies)]
     return pa.array(pages, to_arrow_type(PAGE_FIELDS))
 
 
@@ -62,19 +86,19 @@ def read_page(page_kind: str, html: str | None) -> dict:
 
 
 def _sale_list(page: list[Element]) -> dict:
-    return {"items": [_sale(item.elements()) for item in _of_class(page, "auction_list_item")]}
+    return {"items": [_sale(item.elements()) for item in _of_class(page, SALE_ITEM)]}
 
 
 def _sale(item: list[Element]) -> dict:
     images = _tagged(item, "img")
-    icons = [image for image in images if _of_class(image.ancestors(), "auct_location")]
+    icons = [image for image in images if _of_class(image.ancestors(), SALE_ICONS)]
     return {
         "href": _attribute(_links_to(item, SALE_PAGE), "href"),
-        "title": _text([h for h in _tagged(item, "h1") if _of_class(h.ancestors(), "auct_title")]),
-        "date": _text(_of_class(item, "auct_date")),
-        "auction_type": _attribute(_of_class(images, "auct_type_image"), "title"),
-        "image": _attribute(_of_class(images, "auct_img"), "src"),
-        "is_live": bool(_of_class(item, "auctionList_onLive")),
+        "title": _text([h for h in _tagged(item, "h1") if _of_class(h.ancestors(), SALE_TITLE)]),
+        "date": _text(_of_class(item, SALE_DATE)),
+        "auction_type": _attribute(_of_class(images, SALE_TYPE), "title"),
+        "image": _attribute(_of_class(images, SALE_COVER), "src"),
+        "is_live": bool(_of_class(item, SALE_IS_LIVE)),
         "icons": [icon.attributes for icon in icons],
     }
 
@@ -83,36 +107,36 @@ def _lot_list(page: list[Element]) -> dict:
     return {
         "links": [_lot(link) for link in _links_to(page, LOT_PAGE)],
         "page_title": _text(_tagged(page, "title")),
-        "page_info": _text(_class_contains(page, "next_prev_page")),
+        "page_info": _text(_class_contains(page, PAGING)),
     }
 
 
 def _lot(link: Element) -> dict:
     card = link.elements()
-    headings = [h for h in _tagged(card, "h1") if _class_contains(h.ancestors(), "lot_desc")]
-    countdown = _class_contains(card, "time_rem_val_")
+    headings = [h for h in _tagged(card, "h1") if _class_contains(h.ancestors(), LOT_TITLE)]
+    countdown = _class_contains(card, LOT_COUNTDOWN)
     return {
         "href": link.attributes["href"],
-        "number": _text(_class_contains(card, "lot_num")),
+        "number": _text(_class_contains(card, LOT_NUMBER)),
         "title": _text(headings),
-        "bid": _text(_class_contains(card, "current_bid_amount_")),
+        "bid": _text(_class_contains(card, LOT_BID)),
         "time": _text(countdown),
         "seconds": _attribute(countdown, "data-seconds_rem"),
-        "image": _attribute(_class_contains(card, "lot_img"), "src"),
+        "image": _attribute(_class_contains(card, LOT_COVER), "src"),
     }
 
 
 def _lot_detail(page: list[Element]) -> dict:
     blocks = _tagged(page, "div")
-    labels = set(_of_class(blocks, "label"))
+    labels = set(_of_class(blocks, DETAIL_LABEL))
     labelled = {
         element
         for parent in {label.parent for label in labels}
         for before, element in pairwise(c for c in parent.children if type(c) is Element)
         if before in labels
     }
-    values = [block for block in _of_class(blocks, "value") if block in labelled]
-    gallery = [i for i in _tagged(page, "img") if _of_class(i.ancestors(), "carousel-inner")]
+    values = [block for block in _of_class(blocks, DETAIL_VALUE) if block in labelled]
+    gallery = [i for i in _tagged(page, "img") if _of_class(i.ancestors(), GALLERY)]
     return {
         "description": values[0].inner_html() if values else None,
         "location_lines": [

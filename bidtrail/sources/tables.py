@@ -10,6 +10,7 @@ see all of a change or none of it, and a job that dies half-way leaves the table
 append simply adds files to the versions shown. A table takes one writer at a time.
 """
 
+import logging
 import re
 import time
 from collections import Counter
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from bidtrail import schemas
 from bidtrail.session import cached
 
+log = logging.getLogger(__name__)
+
 # How long a replaced version stays on disk for the queries that were already reading it.
 GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_600
 # A stream's appends each leave small files. After this many, a shard is rewritten as large ones.
@@ -118,10 +121,15 @@ class Table:
         """How many of the rows belong to each shard."""
         return dict(rows.groupBy(F.expr(self._shard)).count().collect())
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The shards that the rows belong to, which hold every stored row of the same ids."""
+        return self.read(self.shards_of(rows))
+
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
         self._check_for_other_writer()
         written, shards = self._insert(rows, self._versions)
+        log.info("%d rows appended to %s", written, self.name)
         self._appends.update(shards)
         if crowded := [shard for shard in shards if self._appends[shard] >= APPENDS_PER_REWRITE]:
             self.replace(self.read(crowded), crowded)
@@ -153,11 +161,14 @@ class Table:
     def upsert(self, rows: DataFrame) -> int:
         """Write rows, one per key, in place of stored rows of the same key; return their number."""
         if self._known_empty:
-            return self.replace(rows)
-        with cached(rows):
-            shards = self.shards_of(rows)
-            self.swap(rows.select(*self.layout.key), rows, shards)
-        return sum(shards.values())
+            written = self.replace(rows)
+        else:
+            with cached(rows):
+                shards = self.shards_of(rows)
+                self.swap(rows.select(*self.layout.key), rows, shards)
+            written = sum(shards.values())
+        log.info("%d rows inserted or replaced in %s", written, self.name)
+        return written
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Rewrite the rows' shards as ``combine`` of the stored rows and the new ones together.
@@ -168,6 +179,7 @@ class Table:
         if shards:
             together = self.read(shards).unionByName(rows, allowMissingColumns=True)
             self.replace(combine(together), shards)
+        log.info("%d rows merged into %s", sum(shards.values()), self.name)
         return sum(shards.values())
 
     def swap(self, keys: DataFrame, rows: DataFrame, shards: Collection[int]) -> None:

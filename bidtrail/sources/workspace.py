@@ -57,11 +57,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    files, path = _locate(spark, folder)
-    return files.exists(path)
-
-
 def qualified(spark: SparkSession, folder: str) -> str:
     """The full address of a folder. The catalog would look for a relative one in its warehouse."""
     files, path = _locate(spark, folder)

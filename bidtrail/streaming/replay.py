@@ -1,9 +1,13 @@
 """Playing a table at rest through a stream, to catch up on a backlog or to try a job out."""
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidtrail.session import concurrently
 from bidtrail.sources import workspace
 from bidtrail.sources.folders import stream_folder
 from bidtrail.streaming.runner import Schedule
@@ -24,14 +28,13 @@ class Replay:
         self._schema = rows.schema
 
         count = int(spark.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
-        shares = [(number + 1) / count for number in range(count)]
-        kind = rows.schema[order].dataType
-        ends = rows.agg(F.percentile_approx(order, shares, 1000).cast("array<string>")).first()[0]
-        passed = [F.col(order) > F.lit(end).cast(kind) for end in (ends or [])[:-1]]
-        delivery = sum((border.cast("int") for border in passed), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._root)
+        self.waiting = [f"delivery-{number}" for number in range(count)]
+        writes = [
+            partial(part.write.parquet, f"{self._root}/{name}")
+            for name, part in zip(self.waiting, _slices(rows, order, count))
+        ]
+        concurrently(spark, *writes)
         workspace.make_folder(spark, self.folder)
-        self.waiting = list(range(count))
 
     def stream(self) -> DataFrame:
         return stream_folder(self._spark, self.folder, self._schema)
@@ -42,10 +45,18 @@ class Replay:
 
     def deliver(self) -> None:
         """Land the next delivery."""
-        number = self.waiting.pop(0)
-        held = f"{self._root}/delivery={number}"
-        if workspace.exists(self._spark, held):
-            workspace.reveal(self._spark, held, f"{self.folder}/delivery-{number}")
+        name = self.waiting.pop(0)
+        workspace.reveal(self._spark, f"{self._root}/{name}", f"{self.folder}/{name}")
+
+
+def _slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """The rows cut at quantiles of a column that is never null."""
+    shares = [(number + 1) / count for number in range(count)]
+    # Borders travel as text, which keeps a zone-less time free of the session's zone.
+    ends = rows.agg(F.percentile_approx(order, shares, 1000).cast("array<string>")).first()[0]
+    borders = [F.lit(end).cast(rows.schema[order].dataType) for end in ends or [None] * count]
+    past = [F.lit(True), *(F.col(order) > border for border in borders[:-1]), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(past)]
 
 
 def play(query: StreamingQuery, *replays: Replay) -> None:

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -17,6 +20,10 @@ def lots(spark, title, count=8):
     return frame(spark, schemas.LOTS, [lot(str(n * 10_000), title=title) for n in range(count)])
 
 
+def exists(address):
+    return Path(urlparse(address).path).exists()
+
+
 def titles(rows):
     return sorted(row.title for row in rows.collect())
 
@@ -84,7 +91,7 @@ def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
     store = Store(spark, "retiring")
     with settings(spark, {GRACE_SETTING: "0"}):
         own = [written_by(store, title) for title in "abc"]
-    assert [workspace.exists(spark, path) for path in (foreign, *own)] == [True, False, True, True]
+    assert [exists(path) for path in (foreign, *own)] == [True, False, True, True]
     assert titles(store.lots.published()) == ["c"]
 
 
@@ -102,4 +109,4 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with workspace.staged(spark, lots(spark, "x")) as rows:
         path = rows.inputFiles()[0]
         assert workspace.shared_folder(spark) in path and rows.count() == 8
-    assert not workspace.exists(spark, path)
+    assert not exists(path)
