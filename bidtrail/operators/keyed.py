@@ -32,7 +32,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     salts: int = 8,
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from bidtrail import site
 from bidtrail.functions import listings, parsing, urls
 from bidtrail.functions.text import clean_markup, clean_text, null_if_empty
 from bidtrail.functions.times import whole_seconds
-from bidtrail.operators.keyed import last_per
+from bidtrail.operators.keyed import last_per, salted_join
 from bidtrail.schemas import LOT_DETAIL, LOT_LIST, REQUEST_KEY, SALE_LIST
 from bidtrail.session import across_all_cores
 from bidtrail.sources.page_fields import page_fields
@@ -194,5 +194,7 @@ def rejected_pages(
         overruled = F.coalesce("reason", "verdict").alias("verdict")
         verdicts = verdicts.join(refusals, "fetch_id", "left").select("fetch_id", overruled)
     reason = F.coalesce(fetch_failure(), "verdict", F.lit("superseded")).alias("reason")
-    judged = pages.join(verdicts, "fetch_id", "left").select(*pages.columns, reason)
-    return judged.where(F.col("reason") != "accepted").dropDuplicates(["fetch_id"])
+    # Copies of a fetch differ only in where they were read, so that is what spreads them.
+    judged = salted_join(pages, verdicts, ["fetch_id"], [F.spark_partition_id()], "left", salts=2)
+    rejected = judged.select(*pages.columns, reason).where(F.col("reason") != "accepted")
+    return rejected.dropDuplicates(["fetch_id"])

@@ -52,7 +52,7 @@ def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
     late_lots = links.where(sightings.landed_late()).select(*LOT_KEY).distinct()
 
     def of_late_lots(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, late_lots, LOT_KEY, ["scraped_at"], "left_semi", salts=2)
+        return salted_join(rows.distinct(), late_lots, LOT_KEY, ["scraped_at"], "left_semi")
 
     affected = checkpoint(of_late_lots(links.select(*prices.LINK_COLUMNS)))
     history = checkpoint(of_late_lots(store.prices.read(store.prices.shards_of(affected))))

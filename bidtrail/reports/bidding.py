@@ -130,7 +130,7 @@ def late_uplift(prices: DataFrame, closing_seconds: int = HOUR) -> DataFrame:
     )
     point, early = F.struct("scraped_at", "bid"), F.col("scraped_at") <= F.col("cutoff")
     lots = (
-        salted_join(bids, cutoffs, LOT_KEY, ["scraped_at"], salts=4)
+        salted_join(price_points(bids), cutoffs, LOT_KEY, ["scraped_at"], salts=4)
         .groupBy(*LOT_KEY)
         .agg(
             F.max(point)["bid"].alias("final"),

@@ -70,9 +70,10 @@ def top_live_lots(
 
 def comparable_prices(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
     """Each live lot's bid against the median for its title outside its own sale."""
-    titled = lots.select(*LOT_KEY, comparable_form(F.col("title")).alias("form"))
+    flagged = lots.join(sales.select("auction_id", "is_live"), "auction_id", "left")
+    titled = flagged.select(*LOT_KEY, "is_live", comparable_form(F.col("title")).alias("form"))
     priced = checkpoint(with_latest_bid(titled.dropna(subset="form"), prices).drop("last_updated"))
-    live = live_lots(sales, priced)
+    live = priced.where("is_live")
     sold = priced.where(F.col("latest_bid") > 0).withColumnRenamed("latest_bid", "bid")
     chunk = bands(prices, "bid")
     rest = medians.medians_of_the_rest(sold, live, "form", "auction_id", "bid", chunk)

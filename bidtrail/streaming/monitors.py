@@ -143,22 +143,15 @@ def start_silent_sales(
         newest = sightings.agg(F.max("seen_at")).first()[0]
         if newest is None:
             return
-        overdue = plus_seconds(F.col("seen_at"), silence_seconds)
+        now, overdue = time_literal(newest), plus_seconds(F.col("seen_at"), silence_seconds)
         remembered = memory.read()
-        falling_silent = F.col("is_live") & ~F.col("reported") & (overdue < time_literal(newest))
-        sighted = sightings.select("auction_id").distinct()
-        in_batch = remembered.join(sighted, "auction_id", "left_semi")
-        known_until = in_batch.select("auction_id", F.col("seen_at").alias("known_until"))
-        fresh = sightings.join(known_until, "auction_id", "left").where(
-            F.col("known_until").isNull() | (F.col("seen_at") >= F.col("known_until"))
-        )
-        times = (
-            remembered.where(falling_silent)
-            .unionByName(in_batch)
-            .unionByName(fresh, allowMissingColumns=True)
-        )
-        silent = F.col("is_live") & (overdue < F.coalesce("resumed_at", time_literal(newest)))
-        with cached(_pauses(times, silence_seconds).withColumn("reported", silent)) as pauses:
+        arrived = _periods(sightings.withColumn("since", F.col("seen_at")), silence_seconds)
+        falling_silent = remembered.where(F.col("is_live") & ~F.col("reported") & (overdue < now))
+        known = remembered.join(arrived, "auction_id", "left_semi").unionByName(falling_silent)
+
+        silent = F.col("is_live") & (overdue < F.coalesce("resumed_at", now))
+        judged = _pauses(known, arrived, silence_seconds).withColumn("reported", silent)
+        with cached(judged) as pauses:
             # The memory moves on last, so a batch that broke off finds the same alerts again.
             alerts.upsert(pauses.where("reported").withColumnRenamed("seen_at", "last_seen_at"))
             memory.upsert(pauses.where(F.col("resumed_at").isNull()))
@@ -166,14 +159,26 @@ def start_silent_sales(
     return start(sale_sightings.select("auction_id", "seen_at", "is_live"), apply_batch, schedule)
 
 
-def _pauses(times: DataFrame, silence_seconds: int) -> DataFrame:
-    """The times after which a sale may have been silent, each with the sale's next time.
+def _periods(spans: DataFrame, silence_seconds: int) -> DataFrame:
+    """One row per sale and period: ``since`` when it was seen, until when, and if then as live.
 
-    No silence fits inside a period as long as the threshold, so only the first and the last time
-    of each period matter. That leaves even the busiest sale a handful of rows.
+    No silence fits inside a period as long as the threshold, so nothing else about it matters.
+    That leaves even the busiest sale a handful of rows.
     """
-    periods = times.groupBy("auction_id", period(F.col("seen_at"), silence_seconds)).agg(
-        F.min("seen_at").alias("first"), F.max(F.struct("seen_at", "is_live")).alias("last")
+    merged = spans.groupBy("auction_id", period(F.col("seen_at"), silence_seconds)).agg(
+        F.min("since").alias("since"), F.max(F.struct("seen_at", "is_live")).alias("last")
+    )
+    return merged.select("auction_id", "since", "last.*")
+
+
+def _pauses(known: DataFrame, arrived: DataFrame, silence_seconds: int) -> DataFrame:
+    """Each sale's periods from its last known time on, with the start of the period after."""
+    last_known = known.withColumn("since", F.col("seen_at")).select(*arrived.columns)
+    limits = known.select("auction_id", F.col("seen_at").alias("known_until")).distinct()
+    resumed_at = F.lead("since").over(Window.partitionBy("auction_id").orderBy("since"))
+    return (
+        _periods(arrived.unionByName(last_known), silence_seconds)
+        .join(limits, "auction_id", "left")
+        .where(F.coalesce(F.col("seen_at") >= F.col("known_until"), F.lit(True)))
+        .select("auction_id", "seen_at", "is_live", resumed_at.alias("resumed_at"))
     )
-    resumed_at = F.lead("first").over(Window.partitionBy("auction_id").orderBy("first"))
-    return periods.select("auction_id", "last.*", resumed_at.alias("resumed_at"))
