@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from bidtrail import __version__, commands, site
 from bidtrail.functions.parsing import LARGEST_SALE_ID
 from bidtrail.session import build_session
+from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import DEFAULT_SCHEMA
-from bidtrail.sources.tables import Sharding
 from bidtrail.streaming.runner import DEFAULT_INTERVAL_SECONDS
 
 

@@ -18,8 +18,8 @@ from bidtrail.reports import crawl as crawl_reports
 from bidtrail.sources import legacy, web
 from bidtrail.sources.database import Database, DatabaseSettings
 from bidtrail.sources.folders import Dataset
+from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import MAIN_TABLES, Store
-from bidtrail.sources.tables import Sharding
 from bidtrail.streaming import bids, monitors
 from bidtrail.streaming.runner import Schedule
 from bidtrail.streaming.sync import start_sync, start_view_refresh

@@ -7,6 +7,7 @@ passes grows with the logarithm of a chain's length, and no component is gathere
 import sys
 from collections.abc import Iterator
 from contextlib import ExitStack
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from bidtrail.sources.workspace import checkpoint, staged
 # Tasks carry the combiner below with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# At Spark's default batch size this is half a million links.
+_BATCHES_PER_COMBINE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every linked ``node`` to the least node of its component, its ``root``.
@@ -64,19 +68,21 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _combined(links: DataFrame) -> DataFrame:
-    """A map-side combine: replace each Arrow batch of links by the stars that it amounts to."""
+    """A map-side combine: replace a bounded stretch of links by the stars that it amounts to."""
     return links.mapInArrow(_stars, links.schema)
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        both_ends = pa.concat_arrays(batch.columns)
+    while stretch := list(islice(batches, _BATCHES_PER_COMBINE)):
+        links = pa.Table.from_batches(stretch)
+        both_ends = pa.concat_arrays(links["node"].chunks + links["root"].chunks)
         names = both_ends.unique().sort()
-        ends = pc.index_in(both_ends, names).to_numpy().reshape(2, len(batch))
+        ends = pc.index_in(both_ends, names).to_numpy().reshape(2, len(links))
+        # Hook the greater root of every link under the lesser, then flatten, until none differ.
         root = np.arange(len(names))
         while ((tops := root[ends])[0] != tops[1]).any():
             np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
         nodes = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch([names.take(nodes), names.take(root[nodes])], batch.schema)
+        yield pa.record_batch([names.take(nodes), names.take(root[nodes])], links.schema)

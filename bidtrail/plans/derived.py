@@ -10,8 +10,9 @@ from bidtrail.operators.lots import detail_worklist
 from bidtrail.operators.prices import latest_bids
 from bidtrail.operators.sightings import keyed_links
 from bidtrail.schemas import DOUBLE, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import BY_LOT, Store
-from bidtrail.sources.tables import Layout, Table
+from bidtrail.sources.tables import Table
 
 LIVE_VIEW = Layout("live_lot_prices", schemas.LIVE_LOT_PRICES, LOT_KEY, BY_LOT)
 LATEST_BIDS = Layout("latest_bids", columns(LOT_IDS, latest_bid=DOUBLE, last_updated=TIME), LOT_KEY)

@@ -9,8 +9,8 @@ from bidtrail import schemas
 from bidtrail.plans import quarantine
 from bidtrail.session import across_all_cores, concurrently
 from bidtrail.sources import dumps, legacy
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
-from bidtrail.sources.tables import Layout
 from bidtrail.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from bidtrail import schemas
 from bidtrail.schemas import LONG, TEXT, columns
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
-from bidtrail.sources.tables import Layout
 
 log = logging.getLogger(__name__)
 

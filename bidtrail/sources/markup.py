@@ -54,6 +54,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
+# Python refuses to convert thousands of digits. Eight already lie beyond the last character.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 _TEXT_ESCAPES = str.maketrans({"&": "&amp;", "\xa0": "&nbsp;", "<": "&lt;", ">": "&gt;"})
 _VALUE_ESCAPES = str.maketrans({"&": "&amp;", "\xa0": "&nbsp;", '"': "&quot;"})
 
@@ -114,7 +116,7 @@ def parse(html: str) -> Element:
     tree = _Tree()
     # The items of a list repeat the same few attributes, which are read only once.
     known: dict[str, dict[str, str]] = {"": {}}
-    html = html.replace("\r\n", "\n").replace("\r", "\n")
+    html = _ENDLESS_NUMBER.sub(r"&#\1", html.replace("\r\n", "\n").replace("\r", "\n"))
     for text, end, start, opaque, attributes, content, comment in _TOKEN.findall(html):
         if text:
             tree.add_text(unescape(text) if "&" in text else text)

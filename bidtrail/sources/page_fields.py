@@ -70,7 +70,7 @@ PAGE_FIELDS = columns(
 
 def page_fields(page_kind: Column, html: Column) -> Column:
     """The raw fields of a page. Fields of other kinds of page, and of a null body, are null."""
-    return F.arrow_udf(_read_batch, PAGE_FIELDS)(page_kind, html)
+    return F.arrow_udf(_read_batch, PAGE_FIELDS)(page_kind, F.make_valid_utf8(html))
 
 
 def _read_batch(kinds: pa.Array, bodies: pa.Array) -> pa.Array:

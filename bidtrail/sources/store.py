@@ -10,7 +10,8 @@ from bidtrail import schemas
 from bidtrail.schemas import LONG, LOT_KEY, columns
 from bidtrail.session import concurrently
 from bidtrail.sources.folders import Dataset
-from bidtrail.sources.tables import Layout, Sharding, Table, location_clause, quoted
+from bidtrail.sources.layout import Layout, Sharding
+from bidtrail.sources.tables import Table, location_clause, quoted
 from bidtrail.sources.workspace import new_folder, qualified
 
 DEFAULT_SCHEMA = "public"

@@ -15,8 +15,7 @@ import re
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from bidtrail import schemas
 from bidtrail.session import cached
+from bidtrail.sources.layout import Layout, Sharding
 
 log = logging.getLogger(__name__)
 
@@ -33,39 +33,6 @@ GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_6
 APPENDS_PER_REWRITE = 200
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What a table holds.
-
-    Rows with nearby values in the ``locality`` columns share a shard; without such columns the
-    table is one shard. ``bookkeeping`` columns are stored for the jobs and hidden from readers.
-    """
-
-    name: str
-    schema: StructType
-    key: Sequence[str] = ()
-    locality: Sequence[str] = ()
-    bookkeeping: StructType = field(default_factory=StructType)
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """How rows are dealt to ``shards`` partitions: by blocks of consecutive ids, or by day.
-
-    A block holds the ids that differ only in their last ``block_digits`` places. The site hands
-    out ids in rising order, so the sales and lots that are open now fill a few blocks and a sync
-    leaves the other shards alone. A very large sale spans many blocks of lots.
-    """
-
-    shards: int
-    block_digits: int = 4
-
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> "Sharding":
-        """One shard per shuffle partition, a setting that already reflects the size of the data."""
-        return cls(int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -119,7 +86,7 @@ class Table:
 
     def shards_of(self, rows: DataFrame) -> dict[int, int]:
         """How many of the rows belong to each shard."""
-        return dict(rows.groupBy(F.expr(self._shard)).count().collect())
+        return dict(rows.groupBy(F.expr(self._shard).alias("shard")).count().collect())
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The shards that the rows belong to, which hold every stored row of the same ids."""
@@ -246,17 +213,9 @@ class Table:
             query += f" UNION ALL {select} {self._export} WHERE {among(self._shard, original)}"
         return query
 
-    @cached_property
+    @property
     def _shard(self) -> str:
-        """The SQL expression for a row's shard."""
-        blocks = [
-            f"CAST({name} AS DATE)"
-            if self.layout.schema[name].dataType == schemas.TIME
-            else f"substr({name}, 1, length({name}) - {self.sharding.block_digits})"
-            for name in self.layout.locality
-        ]
-        hashed = f"CAST(pmod(xxhash64({', '.join(blocks)}), {self.sharding.shards}) AS INT)"
-        return hashed if blocks else "CAST(0 AS INT)"
+        return self.sharding.expression(self.layout)
 
     def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
         """The stored columns in order. Bookkeeping columns that the rows lack are null."""

@@ -13,8 +13,8 @@ from bidtrail.operators.prices import LINK_COLUMNS, price_changes
 from bidtrail.operators.sightings import has_seller, keyed_links
 from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, LOT_PRICES, TEXT, TIME, columns
 from bidtrail.session import cached
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import BY_LOT, Store
-from bidtrail.sources.tables import Layout
 from bidtrail.streaming.runner import Schedule, start, with_event_time
 
 BID_EVENTS = Layout(

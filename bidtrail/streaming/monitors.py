@@ -10,8 +10,8 @@ from bidtrail.operators.pages import fetch_failure, has_detail
 from bidtrail.operators.sightings import landed_late
 from bidtrail.schemas import DETAIL_KEY, FLAG, INT, LINK_KEY, LONG, TEXT, TIME, columns
 from bidtrail.session import cached
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
-from bidtrail.sources.tables import Layout
 from bidtrail.streaming.runner import Schedule, start, with_event_time
 
 FETCH_HEALTH = Layout(

@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidtrail import schemas
 from bidtrail.operators import pages as page_ops
@@ -190,6 +191,15 @@ def test_last_icon_wins_even_without_a_title(spark):
     ]
 
 
+@pytest.mark.parametrize("damage", [b"&#" + b"9" * 5_000 + b";", b"\xff"], ids=["number", "byte"])
+def test_unreadable_character_fails_no_task(spark, damage):
+    # The damage is made up for the test.
+    html = made_up.lot_card("1", title="a?b").encode().replace(b"a?b", b"a" + damage + b"b")
+    landed = frame(spark, schemas.RAW_PAGES, [made_up.lot_list(1, "7")])
+    parsed = page_ops.parse_pages(landed.withColumn("html", F.lit(html).cast("string")))
+    assert page_ops.lot_rows(parsed).first().title == "a\ufffdb"
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     items = made_up.sale_item("7"), made_up.sale_item("8"), made_up.sale_item("9", seller=" ")

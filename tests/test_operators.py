@@ -89,7 +89,8 @@ def test_grand_total_of_no_rows_is_still_a_row(spark):
     assert distinct_lots(nothing).collect() == [("all", None, None, 0)]
 
 
-def test_components_join_long_chains_across_tasks(spark):
+def test_components_join_long_chains_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("bidtrail.operators.components._BATCHES_PER_COMBINE", 1)
     draw = random.Random(5)
     nodes = draw.sample(range(10_000), 130)
     chain, star, pair = nodes[:80], nodes[80:128], nodes[128:]

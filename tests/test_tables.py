@@ -9,8 +9,9 @@ from bidtrail import schemas
 from bidtrail.session import settings
 from bidtrail.sources import workspace
 from bidtrail.sources.folders import Dataset
+from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import Store
-from bidtrail.sources.tables import GRACE_SETTING, Sharding
+from bidtrail.sources.tables import GRACE_SETTING
 from tests.helpers import frame
 from tests.made_up import lot
 
