@@ -55,7 +55,7 @@ def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
         return salted_join(rows.distinct(), late_lots, LOT_KEY, ["scraped_at"], "left_semi")
 
     affected = checkpoint(of_late_lots(links.select(*prices.LINK_COLUMNS)))
-    history = checkpoint(of_late_lots(store.prices.read(store.prices.shards_of(affected))))
+    history = checkpoint(of_late_lots(store.prices.around(affected)))
     corrections = checkpoint(prices.price_corrections(affected, history))
     withdrawn = corrections.where(F.col("action") == "withdraw").select(*LOT_KEY, "run_id")
     added = corrections.where(F.col("action") == "add")

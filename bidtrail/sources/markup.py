@@ -29,6 +29,8 @@ _BLOCKS = _HEADINGS | _tags(
 )
 _SCOPE = _CELLS | _tags("marquee object table template")
 _SPECIAL = _BLOCKS | _TABLE_PARTS | _SCOPE | _tags("button select")
+_FRAME = _tags("html head body")
+_STRUCTURAL = _FRAME | _BLOCKS | _TABLE_PARTS | {"option"}
 
 # Start tag -> (the open elements that it ends, the elements that shield those from it).
 _ITEM_SHIELD = _SPECIAL - _tags("address div p")
@@ -106,7 +108,7 @@ class Element:
             node = pending.pop()
             if type(node) is kind:
                 found.append(node)
-            if type(node) is Element:
+            if type(node) is Element and node.children:
                 pending += node.children[::-1]
         return found
 
@@ -168,21 +170,12 @@ class _Tree:
             siblings.append(text)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._find({"table"})):
-            return
-        if tag in _ENDS:
-            self.close(self._find(*_ENDS[tag]))
-        if tag in _BLOCKS:
-            self.close(self._find({"p"}, _SCOPE))
-            if tag in _HEADINGS and self.open.tag in _HEADINGS:
-                self.close(self.open)
-        elif tag in ("tr", "td", "th"):
-            if self.open.tag == "table":
-                self.open = Element("tbody", {}, self.open)
-            if tag != "tr" and self.open.tag in _SECTIONS:
-                self.open = Element("tr", {}, self.open)
+        if tag in _STRUCTURAL:
+            if tag in _FRAME or (tag in _TABLE_PARTS and not self._find({"table"})):
+                return
+            self._make_room_for(tag)
         elif tag not in _HEAD:
-            if tag == "a":
+            if tag == "a" and (self.interrupted or self._find({"a"}, _SCOPE)):
                 self.end("a")
             if self.interrupted:
                 self._resume()
@@ -191,6 +184,20 @@ class _Tree:
         if tag not in _VOID:
             self.open = element
 
+    def _make_room_for(self, tag: str) -> None:
+        """End the elements that can't hold the tag, and open those that it has to stand in."""
+        if tag in _ENDS:
+            self.close(self._find(*_ENDS[tag]))
+        if tag in _BLOCKS and (paragraph := self._find({"p"}, _SPECIAL)):
+            self.close(paragraph)
+        if tag in _HEADINGS and self.open.tag in _HEADINGS:
+            self.close(self.open)
+        elif tag in ("tr", "td", "th"):
+            if self.open.tag == "table":
+                self.open = Element("tbody", {}, self.open)
+            if tag != "tr" and self.open.tag in _SECTIONS:
+                self.open = Element("tr", {}, self.open)
+
     def end(self, tag: str) -> None:
         if self.interrupted and (waiting := [e for e in self.interrupted if e.tag == tag]):
             self.interrupted.remove(waiting[-1])

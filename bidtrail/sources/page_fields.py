@@ -82,7 +82,14 @@ def _read_batch(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
 def read_page(page_kind: str, html: str | None) -> dict:
     """The entries of ``PAGE_FIELDS`` that one page has."""
     reader = {SALE_LIST: _sale_list, LOT_LIST: _lot_list, LOT_DETAIL: _lot_detail}.get(page_kind)
-    return reader(parse(html).elements()) if reader and html is not None else {}
+    if reader is None or html is None:
+        return {}
+    page = parse(html).elements()
+    fields = reader(page)
+    # Without its cycles the tree is freed at once, which is cheaper than collecting it later.
+    for element in page:
+        element.parent = None
+    return fields
 
 
 def _sale_list(page: list[Element]) -> dict:

@@ -70,7 +70,7 @@ def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule)
     events, memory = store.table(BID_EVENTS), store.table(LAST_EVENTS)
 
     def apply_batch(links: DataFrame, _: int) -> None:
-        remembered = memory.read(memory.shards_of(links))
+        remembered = memory.around(links)
         # Runs up to a lot's last event are settled, however often they are delivered.
         settled = remembered.select(*LOT_KEY, F.col("run_id").alias("settled_run_id"))
         is_news = F.coalesce(F.col("run_id") > F.col("settled_run_id"), F.lit(True))
