@@ -12,7 +12,7 @@ from bidtrail.operators.keyed import salted_join
 from bidtrail.operators.prices import price_points, scan_points
 from bidtrail.operators.sequences import following, previous
 from bidtrail.schemas import LOT, LOT_KEY
-from bidtrail.session import cached, concurrently
+from bidtrail.session import concurrently
 from bidtrail.sources.workspace import checkpoint
 
 SHARES = ["share_1", "share_2", "share_3", "share_4"]
@@ -50,18 +50,16 @@ def timing_shares(prices: DataFrame, min_times: int = 5) -> DataFrame:
 def timing_clusters(prices: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Group lots by k-means on their timing shares: early, steady or in a final rush."""
     shares = checkpoint(timing_shares(prices))
-    lots = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
+    features = array_to_vector(F.array(*SHARES)).alias("features")
     # Shares are ratios of small numbers, so few patterns stand for very many lots.
-    counted = shares.groupBy(*SHARES).count()
-    with cached(counted.withColumn("features", array_to_vector(F.array(*SHARES)))) as patterns:
-        if patterns.count() < 2:
-            return shares.withColumn("cluster", F.lit(0))
-        learners = [KMeans(k=clusters, weightCol="count", seed=seed) for seed in range(restarts)]
-        fits = concurrently(
-            prices.sparkSession, *(partial(learner.fit, patterns) for learner in learners)
-        )
+    patterns = checkpoint(shares.groupBy(*SHARES).count().select(features, "count"))
+    if patterns.count() < 2:
+        return shares.withColumn("cluster", F.lit(0))
+    learners = [KMeans(k=clusters, weightCol="count", seed=seed) for seed in range(restarts)]
+    fits = concurrently(prices.sparkSession, *(partial(each.fit, patterns) for each in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(lots).select(*shares.columns, F.col("prediction").alias("cluster"))
+    labelled = best.transform(shares.select("*", features))
+    return labelled.select(*shares.columns, F.col("prediction").alias("cluster"))
 
 
 def suspicion_scores(lots: DataFrame, prices: DataFrame) -> DataFrame:
