@@ -5,7 +5,7 @@ Unlike the sync, a lot listing overwrites stored lots without looking at them an
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidtrail import site
@@ -94,15 +94,17 @@ def _of_sale(pages: DataFrame, sale_id: str | None) -> DataFrame:
 
 def _export(listed: DataFrame, pages: DataFrame, parsed: DataFrame, folder: str) -> DataFrame:
     """Write ``documents/`` with one document per line, and ``rejected/`` with the failed pages."""
-    rejected = page_ops.rejected_pages(pages, parsed).drop("html")
 
     def write_documents() -> DataFrame:
         written = checkpoint(listed)
         written.select("document").write.text(f"{folder}/documents")
+        log.info("documents written to %s/documents", folder)
         return written
 
-    written, _ = concurrently(
-        listed.sparkSession, write_documents, lambda: rejected.write.json(f"{folder}/rejected")
-    )
-    log.info("documents are in %s/documents, unusable pages in %s/rejected", folder, folder)
-    return written
+    def write_rejections() -> None:
+        rejected, counted = page_ops.rejected_pages(pages, parsed).drop("html"), Observation()
+        rejected.observe(counted, F.count("*").alias("pages")).write.json(f"{folder}/rejected")
+        if count := counted.get["pages"]:
+            log.warning("%d pages were unusable; %s/rejected has their reasons", count, folder)
+
+    return concurrently(listed.sparkSession, write_documents, write_rejections)[0]
