@@ -55,7 +55,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
+_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 # Python refuses to convert thousands of digits. Eight already lie beyond the last character.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 _TEXT_ESCAPES = str.maketrans({"&": "&amp;", "\xa0": "&nbsp;", "<": "&lt;", ">": "&gt;"})
@@ -141,13 +141,13 @@ def _attributes(source: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         value = double_quoted or single_quoted or bare
-        found.setdefault(name.lower(), _REFERENCE.sub(_decode, value) if "&" in value else value)
+        found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
     return found
 
 
-def _decode(reference: re.Match) -> str:
+def _decode(entity: re.Match) -> str:
     """In an attribute only whole entity names count, so ``?a=1&copy=2`` keeps its parameter."""
-    return ENTITIES.get(reference[1], reference[0]) if reference[1] else unescape(reference[0])
+    return ENTITIES.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
 
 
 class _Tree:

@@ -117,7 +117,8 @@ class Table:
         version = max(time.time_ns() // 1_000_000, max(self._versions) + 1)
         before = self._versions
         after = [version if shard in shards else old for shard, old in enumerate(before)]
-        written, _ = self._insert(rows, after)
+        fresh = [new if new == version else None for new in after]
+        written, _ = self._insert(rows, fresh)
         self._check_for_other_writer()
         self._show("ALTER", after)
         self._own_versions.add(version)
@@ -228,7 +229,7 @@ class Table:
         ]
         return rows.selectExpr(*stored, *further)
 
-    def _insert(self, rows: DataFrame, versions: Sequence[int]) -> tuple[int, list[int]]:
+    def _insert(self, rows: DataFrame, versions: Sequence[int | None]) -> tuple[int, list[int]]:
         """Write rows into the given version of each shard; return their number and their shards."""
         self._known_empty = False
         rows = self._conform(rows, f"{self._shard} AS shard")
@@ -236,7 +237,9 @@ class Table:
             # Unlike repartition, this splits a large shard over many tasks and files.
             rows = rows.hint("rebalance", "shard")
         written = Observation()
-        rows = rows.withColumn("version", F.expr(_version_of_shard(versions)))
+        stray = "raise_error('a row lies outside the shards being replaced')"
+        version = F.expr(f"coalesce({_version_of_shard(versions)}, {stray})")
+        rows = rows.withColumn("version", version)
         facts = F.expr("count(*) AS rows"), F.expr("collect_set(shard) AS shards")
         rows.observe(written, *facts).write.insertInto(self._data)
         self.spark.catalog.refreshTable(self._data)
@@ -259,5 +262,6 @@ class Table:
                 del self._replaced_at[shard, version]
 
 
-def _version_of_shard(versions: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, versions))})[shard]"
+def _version_of_shard(versions: Sequence[int | None]) -> str:
+    listed = ", ".join("NULL" if version is None else str(version) for version in versions)
+    return f"array({listed})[shard]"

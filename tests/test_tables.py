@@ -75,6 +75,12 @@ def test_failed_write_leaves_the_table_as_it_was(spark, store):
     assert titles(store.lots.published()) == ["old"] * 8
 
 
+def test_rows_outside_the_replaced_shards_are_refused(spark, store):
+    with pytest.raises(SparkRuntimeException, match="outside the shards"):
+        store.lots.replace(lots(spark, "new"), store.lots.shards_of(lots(spark, "new", 1)))
+    assert store.lots.published().isEmpty()
+
+
 def test_a_writer_that_was_overtaken_stops_instead_of_undoing_the_other(spark, tmp_path):
     slow, quick = (Store(spark, "contested", location=str(tmp_path)).lots for _ in range(2))
     quick.upsert(lots(spark, "quick", 1))
