@@ -55,7 +55,9 @@ def timing_clusters(prices: DataFrame, clusters: int = 4, restarts: int = 3) ->
     patterns = checkpoint(shares.groupBy(*SHARES).count().select(features, "count"))
     if patterns.count() < 2:
         return shares.withColumn("cluster", F.lit(0))
-    learners = [KMeans(k=clusters, weightCol="count", seed=seed) for seed in range(restarts)]
+    # Among very few patterns, each step of the seeding is only sure to find one more centre.
+    settings = {"k": clusters, "initSteps": clusters - 1, "weightCol": "count"}
+    learners = [KMeans(seed=seed, **settings) for seed in range(restarts)]
     fits = concurrently(prices.sparkSession, *(partial(each.fit, patterns) for each in learners))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     labelled = best.transform(shares.select("*", features))

@@ -138,6 +138,14 @@ def test_clusters_are_as_tight_as_many_restarts_make_them(spark, folder):
         assert distances[np.arange(len(points)), labels].sum() <= 1.4 * rival_cost
 
 
+def test_four_patterns_get_four_clusters_however_unequal(spark):
+    early, steady = [0, 1, 2, 3, 400], list(range(0, 401, 10))
+    patterns = [early] * 50 + [steady, [*steady, 1], [*steady, 1, 2]]
+    prices = [price(s, None, lot_id=str(n)) for n, seconds in enumerate(patterns) for s in seconds]
+    clustered = behaviour.timing_clusters(frame(spark, schemas.LOT_PRICES, prices))
+    assert sorted(Counter(row.cluster for row in clustered.collect()).values()) == [1, 1, 1, 50]
+
+
 def test_odd_bidding_outscores_ordinary_bidding(spark):
     histories = {
         None: [100, 110, 120, 135, 150, 165, 180, 200, 220, 240, 265, 290, 320],
