@@ -5,7 +5,9 @@ Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
 """
 
 import math
+import os
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +31,7 @@ from bidtrail.llm.frames import spread_texts
 
 TOKEN = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 32 * 2**20
 
 
 def cut_into_pieces(
@@ -48,7 +50,7 @@ def cut_into_pieces(
         encoder = None
         for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
-            ids, bounds = encoder.encode(batch["text"].fill_null(""))
+            ids, bounds = encoder.encode(batch["text"].cast(pa.string()).fill_null(""))
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)
             doc, piece = owners(counts), ranges(0, counts)
@@ -152,41 +154,58 @@ class OpenBins:
 class _Encoder:
     """Tokenises texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
-    _PROBE = " It's  two\twords,\n\nor 3.5\r\nlines\x0bof\x0cté \u0301xt. "
-    _MEMO_BYTES, _BYTES_PER_ENTRY, _WORDS_PER_CALL = 128 * 2**20, 160, 512
+    # Word by word is used only if it gives this text the same ids as encoding it whole.
+    _PROBE = " It's  two\twords,\n\nor 3.5\r\nlines\x0bof\x0cté \u0301xt. (etc.) NO!? a; b#$%&*+-/:\" "
+    _DIVIDER, _WORDS_PER_CALL = "~", 512
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, and further threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._by_word = self._ids(self._PROBE) == b"".join(map(self._ids, self._PROBE.split()))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._divider = self._ids(self._DIVIDER)
+        probe = pa.array([self._PROBE])
+        self._is_wordwise = len(self._divider) == 1 and self._wordwise(probe) == self._whole(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins among them."""
-        if self._by_word:
-            split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            encoded = as_bytes(self._of_words(words.dictionary.to_pylist()).take(words.indices))
-            bounds = encoded.bounds[split.offsets.to_numpy()]
-        else:
-            encoded = as_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
-            bounds = encoded.bounds
-        return encoded.data.view(TOKEN), bounds // TOKEN.itemsize
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _of_words(self, words: list[str]) -> pa.Array:
-        if self._memo_bytes > self._MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = [word for word in words if word not in self._memo]
-        for start in range(0, len(unknown), self._WORDS_PER_CALL):
-            some = unknown[start : start + self._WORDS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            ids = binary_array(np.array(found.ids, TOKEN), bounds_of(counts) * TOKEN.itemsize)
-            self._memo.update(zip(some, ids.to_pylist()))
-            self._memo_bytes += ids.nbytes + sum(map(len, some)) + self._BYTES_PER_ENTRY * len(some)
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+        encoded = as_bytes(self._wordwise(texts) if self._is_wordwise else self._whole(texts))
+        return encoded.data.view(TOKEN), encoded.bounds // TOKEN.itemsize
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _wordwise(self, texts: pa.Array) -> pa.Array:
+        def of_words(words: pa.Array) -> pa.Array:
+            # Without their closing punctuation, far fewer words are distinct.
+            detached = pc.replace_substring_regex(words, r"([A-Za-z])([!-&(-/:;?]+)$", r"\1 \2")
+            return _by_distinct_words(detached, self._in_bulk)
+
+        return _by_distinct_words(texts, of_words)
+
+    def _in_bulk(self, words: pa.Array) -> pa.Array:
+        """Encode many words in each call, and part their ids again at a divider between them."""
+        parts = [pa.array([], pa.binary())]
+        divided = as_bytes(pc.binary_join_element_wise(words, "", f" {self._DIVIDER} "))
+        for start in range(0, len(words), self._WORDS_PER_CALL):
+            some = words.slice(start, self._WORDS_PER_CALL)
+            first, last = divided.bounds[[start, start + len(some)]]
+            ids = self._ids(divided.data[first:last].tobytes().decode())
+            divides = ids == self._divider[0]
+            ends = np.flatnonzero(divides) - np.arange(divides.sum())
+            bulk = binary_array(ids[~divides], np.append(0, ends) * TOKEN.itemsize)
+            parts.append(bulk if len(bulk) == len(some) else self._whole(some))
+        return pa.concat_arrays(parts)
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text as the encodings of its words in a row."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    encoded = as_bytes(encode(words.dictionary).take(words.indices))
+    return binary_array(encoded.data, encoded.bounds[split.offsets.to_numpy()])
