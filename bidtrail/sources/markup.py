@@ -1,8 +1,8 @@
 """The element tree of one page.
 
 Follows the HTML5 rules for the slips that listings contain: omitted and stray end tags, misnested
-inline tags, markup inside scripts and comments, and bodies that are cut off. Two rules are left
-out: stray content in a table stays in the table, and SVG and MathML are read as plain HTML.
+inline tags, markup inside scripts and comments, stray content in tables, self-closing tags in SVG
+and MathML, and bodies that are cut off. SVG names are lower-cased like all others.
 """
 
 import re
@@ -31,6 +31,9 @@ _SCOPE = _CELLS | _tags("marquee object table template")
 _SPECIAL = _BLOCKS | _TABLE_PARTS | _SCOPE | _tags("button select")
 _FRAME = _tags("html head body")
 _STRUCTURAL = _FRAME | _BLOCKS | _TABLE_PARTS | {"option"}
+_GRID = _tags("table tbody tfoot thead tr")
+_AT_HOME_IN_GRID = _TABLE_PARTS | _tags("col form script style table template")
+_FOREIGN, _HTML_AGAIN = _tags("math svg"), _SPECIAL | _tags("desc foreignobject mi mo mn ms mtext")
 
 # Start tag -> (the open elements that it ends, the elements that shield those from it).
 _ITEM_SHIELD = _SPECIAL - _tags("address div p")
@@ -43,7 +46,8 @@ _ENDS = {
     **dict.fromkeys(_SECTIONS, (_SECTIONS, {"table"})),
 }
 
-_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_IN_TAG = rf"(?:[^>=]++|{_VALUE})*+"
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++|<(?![a-z/!?]))
     | </(?P<end>[a-z][^\s/>]*+){_IN_TAG}>
@@ -55,6 +59,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# A slash that ends an unquoted value belongs to the value.
+_SELF_CLOSING = re.compile(rf"(?:[^=/]++|/(?!\Z)|{_VALUE})*+/", re.ASCII)
 _ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 # Python refuses to convert thousands of digits. Eight already lie beyond the last character.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
@@ -119,7 +125,9 @@ def parse(html: str) -> Element:
     # The items of a list repeat the same few attributes, which are read only once.
     known: dict[str, dict[str, str]] = {"": {}}
     html = _ENDLESS_NUMBER.sub(r"&#\1", html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, end, start, opaque, attributes, content, comment in _TOKEN.findall(html):
+    tokens = _TOKEN.finditer(html)
+    while token := next(tokens, None):
+        text, end, start, opaque, attributes, content, comment = token.groups()
         if text:
             tree.add_text(unescape(text) if "&" in text else text)
         elif end:
@@ -129,14 +137,50 @@ def parse(html: str) -> Element:
             if attributes not in known:
                 known[attributes] = _attributes(attributes)
             tree.start(tag, known[attributes])
-            if opaque:
+            if attributes.endswith("/") and tree.is_foreign(tag):
+                if _SELF_CLOSING.fullmatch(attributes):
+                    tree.close(tree.open)
+                if opaque:
+                    tokens = _TOKEN.finditer(html, token.start("content"))
+            elif opaque:
                 tree.open.children.append(content if tag in _VERBATIM else unescape(content))
                 tree.close(tree.open)
         elif comment and tree.body.children:
             tree.open.children.append(Markup(f"{comment}-->"))
+    for table in tree.tables:
+        _move_strays_before(table)
     return tree.root
 
 
+def _move_strays_before(table: Element) -> None:
+    """What stands in a table but in none of its cells belongs in front of the table."""
+
+    def taken_out(part: Element) -> Iterator[Element | str]:
+        children, part.children = part.children, []
+        for node in children:
+            if type(node) is Element:
+                is_hidden = node.tag == "input" and node.attributes.get("type") == "hidden"
+                is_stray = node.tag not in _AT_HOME_IN_GRID and not is_hidden
+            else:
+                is_stray = type(node) is str and node.strip(" \t\n\f")
+            if is_stray:
+                yield node
+                continue
+            part.children.append(node)
+            if type(node) is Element and node.tag in _GRID - {"table"}:
+                yield from taken_out(node)
+
+    siblings = table.parent.children
+    for node in taken_out(table):
+        place = siblings.index(table)
+        if type(node) is Element:
+            node.parent = table.parent
+        if place and type(node) is type(siblings[place - 1]) is str:
+            siblings[place - 1] += node
+        else:
+            siblings.insert(place, node)
+
+
 def _attributes(source: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
@@ -159,6 +203,12 @@ class _Tree:
         self.open = self.body
         # Inline elements that a block's end cut short. They go on in the next text.
         self.interrupted: list[Element] = []
+        self.tables: list[Element] = []
+
+    def is_foreign(self, tag: str) -> bool:
+        """Whether the element just opened for a tag is one of SVG or MathML."""
+        in_body = tag == self.open.tag and self.open.parent is not self.head
+        return in_body and self._find(_FOREIGN, _HTML_AGAIN) is not None
 
     def add_text(self, text: str) -> None:
         if self.interrupted:
@@ -183,11 +233,15 @@ class _Tree:
         element = Element(tag, attributes, self.head if in_head else self.open)
         if tag not in _VOID:
             self.open = element
+        if tag == "table":
+            self.tables.append(element)
 
     def _make_room_for(self, tag: str) -> None:
         """End the elements that can't hold the tag, and open those that it has to stand in."""
         if tag in _ENDS:
             self.close(self._find(*_ENDS[tag]))
+        if tag in _TABLE_PARTS:
+            self.open = self._find(_GRID)
         if tag in _BLOCKS and (paragraph := self._find({"p"}, _SPECIAL)):
             self.close(paragraph)
         if tag in _HEADINGS and self.open.tag in _HEADINGS:

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from bidtrail.sources.markup import parse
 from bidtrail.sources.page_fields import read_page
 
+ONE_CELL = "<table><tbody><tr><td>x</td></tr></tbody></table>"
+
 
 def body(html):
     return parse(html).children[1]
@@ -31,6 +33,12 @@ def body(html):
             "<table><tbody><tr><td>a</td><td>b</td></tr></tbody></table>",
         ),
         ("<td>a</td>", "a"),
+        ("a<table>Note<tr><td>x</table>", f"aNote{ONE_CELL}"),
+        ("<table><div>a<tr>b<td>x</td><br></table>", f"<div>a</div>b<br>{ONE_CELL}"),
+        ("<svg><title/></svg><p>a", "<svg><title></title></svg><p>a</p>"),
+        ("<svg><style /></svg><p/>a", "<svg><style></style></svg><p>a</p>"),
+        ("<svg><path/><path d='1'/></svg>", '<svg><path></path><path d="1"></path></svg>'),
+        ("<math/><svg><g id=a/>b</svg>", '<math></math><svg><g id="a/">b</g></svg>'),
         ("a &lt; b < c&nbsp;&#x65;&copy &quot;", 'a &lt; b &lt; c&nbsp;e© "'),
         ('<a href="?a&copy=1&amp;b&#38;c>">', '<a href="?a&amp;copy=1&amp;b&amp;c>"></a>'),
         ("a<!-- <p> --><!-->b", "a<!-- <p> --><!---->b"),
