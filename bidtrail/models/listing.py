@@ -22,7 +22,8 @@ from bidtrail.sources.workspace import checkpoint
 
 # Tokens are hashed, so the model's size doesn't grow with the vocabulary.
 FEATURES = 2**15
-MAX_ITERATIONS = 20
+# A fit ends when the loss improves by less than this share, after however many iterations.
+TOLERANCE, UNLIMITED = 1e-6, 2**31 - 1
 # Ridge penalties on the summed loss. They hold back rare tokens and fade as data grows.
 PRICE_PENALTY, RISK_PENALTY = 1.0, 8.0
 
@@ -86,8 +87,8 @@ def _fit_and_score(
     count, low, high = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
         return later.withColumn("score", response(F.lit(0.0)) if count == 0 else F.lit(low))
-    learner.setParams(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS)
-    model = learner.fit(training)
+    learner.setParams(regParam=penalty / count, standardization=False)
+    model = learner.setTol(TOLERANCE).setMaxIter(UNLIMITED).fit(training)
 
     # Only the weights go to the executors. A fitted logistic model also holds its training summary
     # and through it the session, which Spark 4.1 can't serialise once a write has been observed.

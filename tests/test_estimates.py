@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 
 from bidtrail import schemas
 from bidtrail.models import behaviour, listing
@@ -110,6 +111,16 @@ def test_models_score_odd_lots_with_little_to_learn_from(spark, earlier_lots):
     assert len(risks) == 2 and all(0 <= risk <= 1 for risk in risks)
 
 
+@pytest.mark.parametrize("query", [estimates.lot_price_model, estimates.no_bid_risk_model])
+def test_a_fit_ends_by_converging(spark, sample_folder, monkeypatch, query):
+    fit, models = Estimator.fit, []
+    monkeypatch.setattr(Estimator, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    query(spark, sample_folder)
+    *_, before, last = models[0].summary.objectiveHistory
+    assert models[0].summary.totalIterations < models[0].getMaxIter()
+    assert before - last <= 1e-5 * last
+
+
 def distances_to_means(points, labels):
     means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return ((points[:, None] - means) ** 2).sum(axis=2)
