@@ -17,7 +17,7 @@ _MIN_RANKS_PER_BLOCK, _MAX_BLOCKS_PER_GROUP = 64, 1_000_000
 
 
 def histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, chunk: Column | None, *further: Column
+    rows: DataFrame, keys: Sequence[str], value: str, chunk: Column, *further: Column
 ) -> DataFrame:
     """One row per key and value: its ``count``, the values ``below`` it and the key's ``total``.
 
@@ -45,7 +45,7 @@ def median(value: str) -> Column:
 
 
 def medians_of_the_rest(
-    rows: DataFrame, askers: DataFrame, group: str, part: str, value: str, chunk: Column | None
+    rows: DataFrame, askers: DataFrame, group: str, part: str, value: str, chunk: Column
 ) -> DataFrame:
     """For each (group, part) in ``askers``: ``size`` and ``median`` of the group's other parts.
 

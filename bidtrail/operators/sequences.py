@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # How many distinct values of an ordering column one band may hold.
 BAND_SETTING, DEFAULT_VALUES_PER_BAND = "spark.bidtrail.valuesPerBand", 20_000
-_BAND_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -84,19 +84,15 @@ def _over_earlier(aggregate: Callable[[Column], Column]) -> Callable[[Column, Wi
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | None, **steps: Step
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **steps: Step
 ) -> DataFrame:
     """Add one column per step, computed over each key's rows in ascending ``order``.
 
     Keys must not be null and ``order`` must tell a key's rows apart. ``chunk`` must not be null
-    and must never fall as ``order`` rises. ``None`` says that no key has too many rows for a task.
+    and must never fall as ``order`` rises.
 
     The rows and their summaries share one shuffle if the steps use all columns of ``rows``.
     """
-    if chunk is None:
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: s.over(s.value, whole) for name, s in steps.items()})
-
     chunk_key = [*keys, "chunk"]
     chunked = rows.withColumn("chunk", chunk).repartition(*chunk_key)
     inside = Window.partitionBy(*chunk_key).orderBy(*order)
@@ -119,25 +115,25 @@ def scan(
     )
 
 
-def bands(rows: DataFrame, name: str) -> Column | None:
-    """Chunks for a numeric column of unknown spread, or ``None`` if it has few distinct values.
+def bands(rows: DataFrame, name: str) -> Column:
+    """Chunks for a numeric column of unknown spread.
 
     Every band holds about equally many distinct values. A key that has one row per value, such
     as one sighting per run, therefore has only that many rows in a band. This reads the column.
     """
     per_band = int(rows.sparkSession.conf.get(BAND_SETTING, str(DEFAULT_VALUES_PER_BAND)))
     distinct = rows.agg(F.approx_count_distinct(name)).first()[0]
-    count = min(math.ceil(distinct / per_band), 2**_BAND_BITS)
-    if count <= 1:
-        return None
+    count = max(math.ceil(distinct / per_band), 1)
     shares = [band / count for band in range(1, count)]
-    borders = F.lit(rows.select(name).distinct().agg(F.percentile_approx(name, shares)).first()[0])
+    quantiles = F.percentile_approx(name, shares, 10_000 + 10 * count)
+    inner = rows.select(name).distinct().agg(quantiles).first()[0] if shares else []
+    borders = F.lit(inner).cast(ArrayType(rows.schema[name].dataType))
 
     def advance(band: Column, stride: Column) -> Column:
         reached = F.try_element_at(borders, band + stride) < F.col(name)
         return F.when(reached, band + stride).otherwise(band)
 
-    strides = [2**bit for bit in reversed(range(len(shares).bit_length()))]
+    strides = [2**bit for bit in reversed(range(count.bit_length()))]
     # The coalesce tells the planner that a band is never null, so it adds no filter to check.
     return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
 
@@ -146,7 +142,7 @@ def versions(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    chunk: Column | None,
+    chunk: Column,
     tracked: Sequence[str],
     time: str,
 ) -> DataFrame:

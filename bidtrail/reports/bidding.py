@@ -102,14 +102,18 @@ def _with_recovery(turns: DataFrame) -> DataFrame:
         .where(in_first_half == F.col("falls"))
         .withColumns({"block": F.expr("shiftright(at, level + 1)"), "depth": -height})
     )
+    # Each height counts once in a block, so a lot that swings between two amounts stays small.
+    block = [*LOT_KEY, "level", "block"]
+    heights = halves.groupBy(*block, "depth", "falls").agg(F.min("scraped_at").alias("first_at"))
     reached = scan(
-        halves,
-        [*LOT_KEY, "level", "block"],
-        ["depth", "falls", "at"],
+        heights,
+        block,
+        ["depth", "falls"],
         F.floor(8 * F.asinh("depth")),
-        recovered_at=min_before(F.when(~F.col("falls"), F.col("scraped_at"))),
-    )
-    falls = reached.where("falls").groupBy(*LOT_KEY, "scraped_at", "previous_bid", "bid")
+        recovered_at=min_before(F.when(~F.col("falls"), F.col("first_at"))),
+    ).where("falls")
+    answered = salted_join(halves, reached, [*block, "depth", "falls"], ["at"], salts=2)
+    falls = answered.groupBy(*LOT_KEY, "scraped_at", "previous_bid", "bid")
     return falls.agg(F.min("recovered_at").alias("recovered_at"))
 
 

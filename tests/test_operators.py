@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows, at, frame
 from tests.made_up import price
 
 
-@pytest.mark.parametrize("chunk_length", [None, 1, 7])
+@pytest.mark.parametrize("chunk_length", [100, 1, 7])
 def test_scan_equals_a_walk_along_each_key(spark, chunk_length):
     draw = random.Random(3)
     rows = [
@@ -30,7 +30,7 @@ def test_scan_equals_a_walk_along_each_key(spark, chunk_length):
         frame(spark, columns(key=LONG, turn=LONG, value=LONG), rows),
         ["key"],
         ["turn"],
-        chunk_length and F.floor(F.col("turn") / chunk_length),
+        F.floor(F.col("turn") / chunk_length),
         before=sequences.previous("value"),
         after=sequences.following("value"),
         highest=sequences.max_before(value),
@@ -57,7 +57,7 @@ def test_scan_equals_a_walk_along_each_key(spark, chunk_length):
 
 def test_bands_rise_with_the_value_and_share_out_distinct_values(spark):
     values = spark.range(3_000).select(F.greatest(F.col("id") ** 3, F.lit(8e9)).alias("value"))
-    assert sequences.bands(values, "value") is None
+    assert values.select(sequences.bands(values, "value")).distinct().collect() == [(0,)]
     with settings(spark, {sequences.BAND_SETTING: "100"}):
         band = sequences.bands(values, "value")
     found = [row[1] for row in values.distinct().select("value", band).orderBy("value").collect()]
@@ -73,7 +73,7 @@ def test_medians_of_the_rest(spark):
     askers = [{"kind": k, "part": p} for k in ("a", "b", "lone", "unknown") for p in "pqrsz"]
     schema = columns(kind=TEXT, part=TEXT, bid=DOUBLE)
     found = medians.medians_of_the_rest(
-        frame(spark, schema, rows), frame(spark, schema, askers), "kind", "part", "bid", None
+        frame(spark, schema, rows), frame(spark, schema, askers), "kind", "part", "bid", F.lit(0)
     )
 
     expected = []
