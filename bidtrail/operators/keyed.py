@@ -1,10 +1,14 @@
 """Picking, joining and totalling rows by key when one key may hold a large share of them."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The largest bitmap of :func:`maybe_among`, in 64-bit words. That is one megabyte.
+_FILTER_WORDS = 2**17
+
 
 def top_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
@@ -47,6 +51,21 @@ def salted_join(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def maybe_among(name: str, rows: DataFrame) -> Column:
+    """A filter that passes every value of the rows' column, and few others, without a join.
+
+    It is a bitmap of bounded size. Beyond a million or so values it passes ever more of the others.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(name), 6)
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({name}) & 63))")
+    found = rows.groupBy(word % _FILTER_WORDS).agg(F.bit_or(bit)).collect()
+    words = [0] * min(2 ** len(found).bit_length(), _FILTER_WORDS)
+    for place, bits in found:
+        words[place % len(words)] |= bits
+    bitmap = F.from_json(F.lit(json.dumps(words)), "array<long>")
+    return bitmap[word % len(words)].bitwiseAND(bit) != 0
+
+
 def with_subtotals(rows: DataFrame, labels: Mapping[str, str], *totals: Column) -> DataFrame:
     """Aggregate by two columns, by each alone and by neither, naming each row's ``level``.
 

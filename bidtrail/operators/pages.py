@@ -13,10 +13,11 @@ from bidtrail import site
 from bidtrail.functions import listings, parsing, urls
 from bidtrail.functions.text import clean_markup, clean_text, null_if_empty
 from bidtrail.functions.times import whole_seconds
-from bidtrail.operators.keyed import last_per, salted_join
+from bidtrail.operators.keyed import last_per, maybe_among
 from bidtrail.schemas import LOT_DETAIL, LOT_LIST, REQUEST_KEY, SALE_LIST
 from bidtrail.session import across_all_cores
 from bidtrail.sources.page_fields import page_fields
+from bidtrail.sources.workspace import checkpoint
 
 FIRST_ERROR_STATUS = 400
 
@@ -193,8 +194,11 @@ def rejected_pages(
     if refusals is not None:
         overruled = F.coalesce("reason", "verdict").alias("verdict")
         verdicts = verdicts.join(refusals, "fetch_id", "left").select("fetch_id", overruled)
-    reason = F.coalesce(fetch_failure(), "verdict", F.lit("superseded")).alias("reason")
-    # Copies of a fetch differ only in where they were read, so that is what spreads them.
-    judged = salted_join(pages, verdicts, ["fetch_id"], [F.spark_partition_id()], "left", salts=2)
-    rejected = judged.select(*pages.columns, reason).where(F.col("reason") != "accepted")
-    return rejected.dropDuplicates(["fetch_id"])
+    usable = pages.where(is_usable())
+    judged = usable.select("fetch_id").distinct().join(verdicts, "fetch_id", "left")
+    reasons = judged.select("fetch_id", F.coalesce("verdict", F.lit("superseded")).alias("reason"))
+    reasons = checkpoint(reasons.where(F.col("reason") != "accepted"))
+    # Accepted bodies are filtered out where they are read, so the join moves next to none of them.
+    suspects = usable.where(maybe_among("fetch_id", reasons)).dropDuplicates(["fetch_id"])
+    failed = pages.withColumn("reason", fetch_failure()).dropna(subset="reason")
+    return failed.dropDuplicates(["fetch_id"]).unionByName(suspects.join(reasons, "fetch_id"))
