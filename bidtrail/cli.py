@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from bidtrail import __version__, commands, site
 from bidtrail.functions.parsing import LARGEST_SALE_ID
 from bidtrail.session import build_session
-from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import DEFAULT_SCHEMA
 from bidtrail.streaming.runner import DEFAULT_INTERVAL_SECONDS
 
@@ -44,17 +43,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("adopt", commands.adopt)
     add("--input", required=True, metavar="FOLDER", help="holds stored_sales, lots and lot_prices")
-    add("--copy", action="store_true", help="shard all rows now, so the export isn't needed again")
+    add("--copy", action="store_true", help="copy all rows now, so the export isn't needed again")
 
     cycle = _page_arguments, _selection_arguments, _schedule_arguments
-    add = command("crawl", commands.crawl_site, *cycle)
-    add("--crawler-id", type=_number(0), default=0)
-    add("--page-size", type=_number(1, site.MAX_PAGE_SIZE), default=site.DEFAULT_PAGE_SIZE)
-    add("--connections", type=_number(1), default=8, help="requests at a time")
+    add = command("crawl", commands.crawl_site, *cycle, _fetch_arguments)
     add("--all-details", action="store_true", help="also fetch the details of complete lots")
 
     add = command("sync", commands.sync, *cycle)
     add("--checkpoint", metavar="FOLDER", help="where progress is kept; needed without --once")
+    add("--feed", action="store_true", help="record each run's rows for publish --changes")
+
+    command("serve", commands.serve, *cycle, _fetch_arguments, _copies_argument)
+    add = command("fetch-sales", commands.fetch_sales, _fetch_arguments, _copies_argument)
+    add("--aid", type=_sale_id, action="append", required=True, metavar="ID")
+    add("--json", required=True, metavar="FOLDER", help="a new folder for the documents")
+    add("--base-url", default=site.BASE_URL, metavar="URL")
 
     command("sales", commands.list_sales, _page_arguments, _json_argument)
     add = command("lots", commands.list_lots, _page_arguments, _json_argument)
@@ -82,6 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("refresh-view", commands.refresh_view)
     command("compact", commands.compact)
+    command("merge-split-lots", commands.merge_split_lots)
+    add = command("vacuum", commands.vacuum)
+    add("--grace-seconds", type=_number(0), metavar="N", help="default: one hour")
     add = command("purge", commands.purge)
     add("--aid", type=_sale_id, action="append", required=True, metavar="ID")
 
@@ -92,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--target-catalog", metavar="NAME")
     add("--target-schema", default=DEFAULT_SCHEMA, metavar="NAME")
     add("--connections", type=_number(1), default=8, help="per table")
+    add("--changes", action="store_true", help="send only the unsent part of the change feed")
     return parser
 
 
@@ -99,8 +106,6 @@ def _store_arguments(add: Callable) -> None:
     add("--catalog", metavar="NAME", help="Spark catalog of the store")
     add("--schema", default=DEFAULT_SCHEMA, metavar="NAME", help="default: %(default)s")
     add("--location", metavar="FOLDER", help="where a new store keeps its files")
-    add("--shards", type=_number(1), metavar="N", help="partitions of a new store's tables")
-    add("--block-digits", type=_number(0), default=Sharding.block_digits, metavar="N")
 
 
 def _page_arguments(add: Callable) -> None:
@@ -118,6 +123,16 @@ def _schedule_arguments(add: Callable) -> None:
     add("--interval-seconds", type=_number(1), default=DEFAULT_INTERVAL_SECONDS, metavar="N")
 
 
+def _fetch_arguments(add: Callable) -> None:
+    add("--crawler-id", type=_number(0), default=0)
+    add("--page-size", type=_number(1, site.MAX_PAGE_SIZE), default=site.DEFAULT_PAGE_SIZE)
+    add("--connections", type=_number(1), default=8, help="requests at a time")
+
+
+def _copies_argument(add: Callable) -> None:
+    add("--copies", metavar="FOLDER", help="read its site_pages.parquet instead of the site")
+
+
 def _json_argument(add: Callable) -> None:
     add("--json", metavar="FOLDER", help="write JSON documents to this new folder, and no table")
 

@@ -7,22 +7,24 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidtrail.models import behaviour, listing, price_index
 from bidtrail.operators import prices
 from bidtrail.operators.pages import parse_pages
 from bidtrail.plans import crawl, derived, imports, listings, maintenance, publish, records
+from bidtrail.plans.service import Service
 from bidtrail.plans.sync import RUN_LOG, SyncOptions, sync_folder
 from bidtrail.reports import audits, bidding, changes, estimates, groups, market
 from bidtrail.reports import crawl as crawl_reports
 from bidtrail.sources import legacy, web
 from bidtrail.sources.database import Database, DatabaseSettings
 from bidtrail.sources.folders import Dataset
-from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import MAIN_TABLES, Store
+from bidtrail.sources.workspace import checkpoint
 from bidtrail.streaming import bids, monitors
 from bidtrail.streaming.runner import Schedule
-from bidtrail.streaming.sync import start_sync, start_view_refresh
+from bidtrail.streaming.sync import keep_syncing, start_view_refresh
 
 log = logging.getLogger(__name__)
 
@@ -113,36 +115,77 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def crawl_site(spark: SparkSession, args: Namespace) -> None:
     """Fetch the site's pages and land them for the sync, once or at an interval."""
     store, options = _open_store(spark, args), _sync_options(spark, args)
-    crawler = crawl.single_crawler(spark, args.crawler_id, args.base_url)
     fetch = web.http_fetcher(args.connections)
+
+    def cycle(run: DataFrame) -> None:
+        known = store.lots.read().limit(0) if args.all_details else store.lots.published()
+        crawl.crawl(run, fetch, known, args.pages, options, args.page_size)
+
+    _at_intervals(spark, args, cycle)
+
+
+def serve(spark: SparkSession, args: Namespace) -> int:
+    """Crawl and sync in one process, once or at an interval."""
+    store, options = _open_store(spark, args), _sync_options(spark, args)
+    service = Service(store, args.pages, options, args.page_size, attempts=3 if args.once else None)
+
+    def served(failed_runs: int) -> int:
+        derived.refresh_live_view(store)
+        return 1 if failed_runs else 0
+
+    if args.copies:
+        return served(service.play(Dataset(spark, args.copies).site_pages))
+    fetch = web.http_fetcher(args.connections)
+    return _at_intervals(spark, args, lambda run: served(service.cycle(run, fetch)))
+
+
+def _at_intervals(spark: SparkSession, args: Namespace, cycle: Callable) -> int | None:
+    """Start a new run at every interval. With --once, make one and return what that gives."""
     while True:
         next_start = time.monotonic() + args.interval_seconds
+        run = crawl.single_crawler(spark, args.crawler_id, args.base_url)
+        if args.once:
+            return cycle(run)
         try:
-            known = store.lots.read(shards=[]) if args.all_details else store.lots.published()
-            crawl.crawl(crawler, fetch, known, args.pages, options, args.page_size)
+            cycle(run)
         except Exception:
-            if args.once:
-                raise
             log.exception("the cycle failed; the next one fetches everything again")
-        if args.once:
-            return
         time.sleep(max(next_start - time.monotonic(), 0))
 
 
+def fetch_sales(spark: SparkSession, args: Namespace) -> int:
+    """Fetch sales by id with all their lots' details, as JSON, even if they aren't listed."""
+    sale_ids = _sale_ids(spark, args.aid).distinct()
+    if args.copies:
+        copies = Dataset(spark, args.copies).site_pages
+        runs = crawl.runs_of_copies(copies, args.base_url)
+        wanted = crawl.in_newest_copies(sale_ids, copies, runs, args.base_url, args.page_size)
+        fetch = web.copy_fetcher(copies, runs)
+    else:
+        run = crawl.single_crawler(spark, args.crawler_id).first()
+        wanted = sale_ids.withColumns({name: F.lit(run[name]) for name in ("run_id", "crawler_id")})
+        fetch = web.http_fetcher(args.connections)
+    fetched = crawl.fetch_sales(wanted, fetch, args.json, args.base_url, args.page_size)
+    failures = fetched.where("outcome != 'ok'").select("auction_id", "outcome").collect()
+    for sale_id, outcome in failures:
+        log.error("sale %s: %s", sale_id, outcome)
+    return 1 if failures else 0
+
+
 def sync(spark: SparkSession, args: Namespace) -> int:
     """Apply landed pages to the store, once or continuously."""
     if not (args.once or args.checkpoint):
         raise SystemExit("a continuous sync needs --checkpoint")
     store, options = _open_store(spark, args), _sync_options(spark, args)
     run_log = store.table(RUN_LOG)
-    failed_before = run_log.read().where("failed").count()
+    failed_before = checkpoint(run_log.read().where("failed").select("run_id"))
     if args.checkpoint:
         schedule = Schedule(args.checkpoint, args.interval_seconds, args.once)
-        start_sync(store, args.pages, schedule, options).awaitTermination()
+        keep_syncing(store, args.pages, schedule, options)
     else:
         sync_folder(store, args.pages, options)
         derived.refresh_live_view(store)
-    failed = run_log.read().where("failed").count() - failed_before
+    failed = run_log.read().where("failed").join(failed_before, "run_id", "left_anti").count()
     if failed:
         log.error("%d runs failed; %s has the reasons", failed, run_log.name)
     return 1 if failed else 0
@@ -202,7 +245,7 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_view(spark: SparkSession, args: Namespace) -> None:
     """Recompute the whole live view."""
-    derived.refresh_live_view(_open_store(spark, args))
+    derived.refresh_live_view(_open_store(spark, args), whole=True)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -210,6 +253,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_prices(_open_store(spark, args))
 
 
+def merge_split_lots(spark: SparkSession, args: Namespace) -> None:
+    """Make one lot, with one price history, of each that is stored under several sellers."""
+    store = _open_store(spark, args)
+    maintenance.merge_split_lots(store)
+    derived.refresh_live_view(store)
+
+
+def vacuum(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables without hidden rows, and print the SQL that drops unused partitions."""
+    for statement in maintenance.vacuum(_open_store(spark, args), args.grace_seconds):
+        print(f"{statement};")
+
+
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete sales together with their lots and prices."""
     maintenance.purge_sales(_open_store(spark, args), _sale_ids(spark, args.aid))
@@ -226,13 +282,15 @@ def publish_tables(spark: SparkSession, args: Namespace) -> None:
         args.target_schema,
         args.connections,
     )
-    tables = store.sales.published(), store.lots.published(), store.prices.published()
-    publish.publish(Database(spark, settings), *tables)
+    if args.changes:
+        publish.publish_changes(store, Database(spark, settings))
+    else:
+        tables = store.sales.published(), store.lots.published(), store.prices.published()
+        publish.publish(Database(spark, settings), *tables)
 
 
 def _open_store(spark: SparkSession, args: Namespace, export: Dataset | None = None) -> Store:
-    sharding = Sharding(args.shards or Sharding.of_session(spark).shards, args.block_digits)
-    return Store(spark, args.schema, args.catalog, args.location, sharding, export)
+    return Store(spark, args.schema, args.catalog, args.location, export)
 
 
 def _sale_ids(spark: SparkSession, ids: list[str]) -> DataFrame:

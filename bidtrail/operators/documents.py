@@ -37,8 +37,11 @@ def sale_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def lot_documents(parsed: DataFrame) -> DataFrame:
-    """Each lot list as an object with the page's facts and ``lots``, details included."""
+def lot_documents(parsed: DataFrame, *totals: Column) -> DataFrame:
+    """Each lot list as an object with the page's facts and ``lots``, details included.
+
+    ``totals`` are further aggregates over a page's lots, which follow as columns.
+    """
     page = ["auction_id", "page_title", "page_info"]
     links = enrich(lot_rows(parsed, "page_title", "page_info"), detail_rows(parsed))
     # A lot list doesn't name its seller.
@@ -48,6 +51,7 @@ def lot_documents(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("total_lots"),
         F.count_if("detail_ok").alias("detailed_lots"),
         F.sort_array(F.collect_list(placed))["lot"].alias("lots"),
+        *totals,
     )
     return lists.select(
         "run_id",
@@ -56,4 +60,5 @@ def lot_documents(parsed: DataFrame) -> DataFrame:
         "detailed_lots",
         F.col("lots.lot_id").alias("lot_ids"),
         _document(*page, "total_lots", "lots"),
+        *lists.columns[len(lists.columns) - len(totals) :],
     )

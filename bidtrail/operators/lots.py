@@ -4,6 +4,8 @@ A *link* is one appearance of a lot on a run's lot list; a *detail* is what that
 said about it. A stored lot is *complete* when it has both a description and pictures.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ NOTHING, DESCRIPTION, IMAGES = 0, 1, 2
 COMPLETE = DESCRIPTION | IMAGES
 
 
-def details_held() -> Column:
+def details_held(column: Callable[[str], Column] = F.col) -> Column:
     """Which details a row of the lot table holds. Only null counts as missing."""
-    description, images = (F.col(n).isNotNull().cast("int") for n in ("description", "lot_images"))
+    description, images = (column(n).isNotNull().cast("int") for n in ("description", "lot_images"))
     return description * DESCRIPTION + images * IMAGES
 
 
@@ -100,10 +102,12 @@ def lot_changes(links: DataFrame, details: DataFrame, stored: DataFrame) -> Data
     is_new = F.col("stored").isNull()
     settles_on = F.coalesce(F.nullif("stored", F.lit(NOTHING)), "first_gain", F.lit(NOTHING))
     refresh = F.coalesce("first_complete", F.get("last_offer", settles_on))
-    # A run never refreshes a row that it or a later run wrote, which makes replays harmless.
+    # A row that the same or a later run wrote gives way only to a detail that it lacks. That makes
+    # replays harmless, and still takes in a detail page that landed late.
     written_by = F.when(is_new, F.col("first.run_id")).otherwise(F.col("stored_run_id"))
     is_later = written_by.isNull() | (refresh["run_id"] > written_by)
-    row = F.when(is_later, refresh).when(is_new, F.col("first"))
+    adds_detail = details_held(refresh.getField) != F.col("stored")
+    row = F.when(is_later | adds_detail, refresh).when(is_new, F.col("first"))
     first_run_id = F.when(is_new, F.col("first.run_id")).otherwise(F.col("first_run_id"))
     return (
         candidates.join(state, LOT_KEY, "left")
@@ -114,8 +118,8 @@ def lot_changes(links: DataFrame, details: DataFrame, stored: DataFrame) -> Data
     )
 
 
-def run_summary(links: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per run and sale, how its links fare under the rule of :func:`lot_changes`."""
+def _visits(links: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per lot and run: its ``links``, and what the rule of :func:`lot_changes` finds there."""
     offered = F.col("offered")
     offers = details.withColumn("lot_images", null_if_no_items(F.col("lot_images"))).select(
         *DETAIL_KEY, details_held().alias("offered")
@@ -139,7 +143,49 @@ def run_summary(links: DataFrame, details: DataFrame, stored: DataFrame) -> Data
         F.coalesce(F.nullif("stored", F.lit(NOTHING)), "first_gain.offered", F.lit(NOTHING))
     )
     is_new = F.col("stored").isNull() & (F.col("earlier_runs") == 0)
-    due, loses_nothing = held != COMPLETE, offered.bitwiseAND(held) == held
+    return judged.withColumns(
+        {"is_new": is_new, "due": held != COMPLETE, "keeps_all": offered.bitwiseAND(held) == held}
+    )
+
+
+def lot_writes(links: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every row that a run inserts (``is_new``) or refreshes, even if a later run replaces it."""
+    visit = [*LOT_KEY, "run_id"]
+    writes = _visits(links, details, stored).where("is_new OR (due AND keeps_all)")
+    their_links = links.join(writes.select(*visit, "is_new"), visit)
+    turn = F.when(F.col("is_new"), F.col("page_pos")).otherwise(-F.col("page_pos"))
+    return _storable(first_per(their_links.withColumn("turn", turn), visit, "turn"), details)
+
+
+def merged_lots(lots: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row for each lot that is stored under several sellers.
+
+    The row of the sale's own seller stays, or else the newest. The others fill its gaps, in that
+    same order.
+    """
+    lot, gaps = ["lot_id", "auction_id"], ["description", "location", "lot_images"]
+    split = lots.groupBy(*lot).count().where(F.col("count") > 1)
+    sellers = sales.select("auction_id", F.col("auctioneer").alias("seller"))
+    rank = F.expr(
+        "struct(NOT auctioneer <=> seller, scraped_at IS NULL,"
+        " TIMESTAMP_NTZ '1970-01-01 00:00:00' - scraped_at, auctioneer)"
+    )
+    best = (
+        lots.join(split, lot, "left_semi")
+        .join(sellers, "auction_id", "left")
+        .groupBy(*lot)
+        .agg(
+            F.min_by(F.struct(*lots.drop(*lot, *gaps).columns), rank).alias("row"),
+            *(F.min_by(gap, F.when(F.col(gap).isNotNull(), rank)).alias(gap) for gap in gaps),
+        )
+    )
+    return best.select(*lot, "row.*", *gaps)
+
+
+def run_summary(links: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per run and sale, how its links fare under the rule of :func:`lot_changes`."""
+    is_new, due, loses_nothing = F.col("is_new"), F.col("due"), F.col("keeps_all")
+    judged = _visits(links, details, stored)
 
     def links_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("links")).otherwise(0))

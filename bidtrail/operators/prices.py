@@ -5,6 +5,7 @@ in the library the highest of them counts, null being the lowest.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 from bidtrail.functions.bids import TOLERANCE, bid_changed
 from bidtrail.functions.times import WEEK, period, time_literal
 from bidtrail.operators.keyed import last_per, salted_join
-from bidtrail.operators.sequences import Step, bands, max_before, previous, scan, versions
+from bidtrail.operators.sequences import Step, bands, max_before, position, previous, scan, versions
 from bidtrail.schemas import LOT, LOT_KEY
+from bidtrail.session import concurrently
+from bidtrail.sources.workspace import checkpoint
 
 # What the price history needs to know of a lot link.
 LINK_COLUMNS = [*LOT_KEY, "run_id", "page_pos", "current_bid", "scraped_at"]
+# So many of a lot's tiny steps are gone through in one row.
+_STEPS_AT_ONCE = 1_000
 
 
 def latest_bids(prices: DataFrame) -> DataFrame:
@@ -34,6 +39,18 @@ def with_latest_bid(lots: DataFrame, prices: DataFrame) -> DataFrame:
     return lots.join(latest_bids(prices), LOT_KEY, "left")
 
 
+def with_price_facts(lots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``price_rows``, repeats included, and the columns of :func:`with_latest_bid`."""
+    latest = F.max(F.struct("scraped_at", "bid"))
+    facts = prices.groupBy(*LOT_KEY).agg(
+        F.count("*").alias("price_rows"),
+        latest["bid"].alias("latest_bid"),
+        latest["scraped_at"].alias("last_updated"),
+    )
+    joined = lots.join(facts, LOT_KEY, "left").fillna(0, "price_rows")
+    return joined.select(*lots.columns, "price_rows", "latest_bid", "last_updated")
+
+
 def price_points(prices: DataFrame) -> DataFrame:
     """One bid per lot and second."""
     return prices.groupBy(*LOT_KEY, "scraped_at").agg(F.max("bid").alias("bid"))
@@ -54,65 +71,81 @@ def price_changes(links: DataFrame, history: DataFrame) -> DataFrame:
     Each lot's last link in a run gives its bid in that run. Rows of ``history`` take part in run
     order, those without a run first, so rows that are already there never come out again.
     """
-    bid, run = F.col("current_bid"), F.col("run_id")
+    bid = F.col("current_bid")
+    seen = links.select(*LOT_KEY, "run_id", "page_pos", bid.alias("bid"), "scraped_at")
+    recorded = history.selectExpr(*LOT_KEY, "run_id", "true AS recorded", "bid", "scraped_at")
+    turns = seen.unionByName(recorded, allowMissingColumns=True)
+    observed = last_per(turns, [*LOT_KEY, "run_id"], "recorded", "page_pos", "scraped_at", "bid")
+    observed = observed.drop("page_pos")
+
     # From 4 upwards neighbouring doubles are well over the tolerance apart.
-    finer_than_money = (F.abs(bid) < 4) & (bid != F.round(bid, 12))
-    first_run, can_drift = links.agg(F.min(run), F.bool_or(finer_than_money)).first()
-
-    seen = links.select(*LOT_KEY, run, "page_pos", bid.alias("bid"), "scraped_at")
-    recorded = history.select(*LOT_KEY, run, F.lit(True).alias("recorded"), "bid", "scraped_at")
-    # Of a lot's history before the first incoming run, only the last row matters.
-    turns = seen.unionByName(recorded, allowMissingColumns=True).withColumn(
-        "turn", F.when(run >= F.lit(first_run), run)
-    )
-    observed = last_per(
-        turns, [*LOT_KEY, "turn"], "run_id", "recorded", "page_pos", "scraped_at", "bid"
+    drifting = links.where((F.abs(bid) < 4) & (bid != F.round(bid, 12))).select(*LOT_KEY)
+    chunk, any_drifting = concurrently(
+        links.sparkSession, lambda: bands(links, "run_id"), drifting.count
     )
-    chunk = bands(links.select(run.alias("turn")), "turn")
-    if can_drift:
-        observed = _without_drift(observed, chunk)
+    if any_drifting:
+        steady = _without_drift(observed.join(drifting, LOT_KEY, "left_semi"), chunk)
+        observed = observed.join(drifting, LOT_KEY, "left_anti").unionByName(steady)
     before = previous("run_id", "recorded", "bid", "scraped_at")
-    compared = scan(observed, LOT_KEY, ["turn"], chunk, before=before)
+    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=before)
     changed = F.col("recorded").isNull() & bid_changed(F.col("bid"), F.col("before.bid"))
     return compared.where(changed).select(
         *LOT, "run_id", "bid", F.col("before.bid").alias("previous_bid"), "scraped_at"
     )
 
 
-def _without_drift(observed: DataFrame, chunk: Column | None) -> DataFrame:
+def _without_drift(observed: DataFrame, chunk: Column) -> DataFrame:
     """Keep only the observations that get recorded, where steps below the tolerance can add up.
 
     A bid is compared with the last *recorded* one, which such steps leave behind. A step of more
     than twice the tolerance is recorded whatever came before, so only the stretch of tiny steps
-    after it has to be gone through in order.
+    after it has to be gone through in order. A long stretch goes block by block, each starting from
+    what the block before it recorded last.
     """
     bid, before = F.col("bid"), F.col("before.bid")
-    compared = scan(observed, LOT_KEY, ["turn"], chunk, before=previous("bid"))
+    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=previous("bid"))
     moves = compared.where(F.col("recorded") | ~bid.eqNullSafe(before))
+    numbered = checkpoint(scan(moves, LOT_KEY, ["run_id"], chunk, at=position()))
     certain = F.coalesce("recorded", F.abs(bid - before) > 2 * TOLERANCE, F.lit(True))
-    opens = F.when(certain, F.struct("turn"))
-    placed = scan(moves, LOT_KEY, ["turn"], chunk, opened=max_before(opens))
-    step = F.struct("turn", "run_id", "recorded", "bid", "scraped_at")
-    stretches = placed.groupBy(*LOT_KEY, F.coalesce(opens, "opened")).agg(
-        F.sort_array(F.collect_list(step)).alias("steps")
+    opens = F.when(certain, F.col("at"))
+    placed = scan(numbered, LOT_KEY, ["run_id"], chunk, opened=max_before(opens))
+    stretch = F.coalesce(opens, "opened")
+    steps = checkpoint(
+        placed.select(
+            *LOT_KEY,
+            stretch.alias("stretch"),
+            F.struct("run_id", "recorded", "bid", "scraped_at").alias("step"),
+            F.floor((F.col("at") - stretch) / _STEPS_AT_ONCE).alias("block"),
+        )
     )
 
     def record(kept: Column, step: Column) -> Column:
         changed = bid_changed(step["bid"], F.element_at(kept, -1)["bid"])
         return F.when(changed, F.concat(kept, F.array(step))).otherwise(kept)
 
-    kept = F.aggregate("steps", F.slice("steps", 1, 1), record)
-    return stretches.select(*LOT_KEY, F.inline(kept))
+    key, found, carried = [*LOT_KEY, "stretch"], [], steps.drop("block").limit(0)
+    for block in range((steps.agg(F.max("block")).first()[0] or 0) + 1):
+        some = steps.where(F.col("block") == block).drop("block").unionByName(carried)
+        lists = some.groupBy(*key).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        kept = F.aggregate("steps", F.slice("steps", 1, 1), record).alias("kept")
+        done = checkpoint(lists.select(*key, kept))
+        carried = done.select(*key, F.element_at("kept", -1).alias("step"))
+        found.append(done.select(*LOT_KEY, F.inline("kept")))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
-def price_corrections(links: DataFrame, history: DataFrame) -> DataFrame:
+def price_corrections(
+    links: DataFrame, history: DataFrame, visits: DataFrame | None = None
+) -> DataFrame:
     """The rows to 'add' to or 'withdraw' from ``history`` for it to agree with the links.
 
-    ``links`` must hold all records of its lots from some run onwards.
+    ``links`` must hold all records of its lots from some run onwards. ``visits`` names the lots and
+    runs whose rows are in question, by default those of the links.
     """
     visit = [*LOT_KEY, "run_id"]
     row = [*LOT, "run_id", "bid", "scraped_at"]
-    visited = links.select(*visit, F.lit(True).alias("visited")).distinct()
+    visits = links if visits is None else visits
+    visited = visits.select(*visit, F.lit(True).alias("visited")).distinct()
     marked = salted_join(history, visited, visit, ["scraped_at"], "left", salts=2)
     due = price_changes(links, marked.where(F.col("visited").isNull()))
     balance = (

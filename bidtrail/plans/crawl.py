@@ -1,26 +1,29 @@
-"""One crawl cycle: fetch the site's pages and land them for the sync.
+"""Fetching from the site: a whole cycle for the sync, or single sales by their ids.
 
-The cycle has three waves, each spread over the executors: sale lists, the lot lists of eligible
+A cycle has three waves, each spread over the executors: sale lists, the lot lists of eligible
 sales, and the detail pages of only those lots that are new or incomplete.
 """
 
 import logging
 import time
 import uuid
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidtrail import schemas, site
 from bidtrail.functions import urls
-from bidtrail.functions.times import utc_now
-from bidtrail.operators import sales
+from bidtrail.functions.times import seconds_between, time_literal, utc_now
+from bidtrail.operators import documents, sales
+from bidtrail.operators.keyed import last_per
 from bidtrail.operators.lots import COMPLETE, detail_state
-from bidtrail.operators.pages import parse_pages, sale_rows
+from bidtrail.operators.pages import fetch_failure, lot_rows, parse_pages, sale_rows
+from bidtrail.plans.listings import export_documents
 from bidtrail.plans.sync import SyncOptions
 from bidtrail.schemas import LOT_DETAIL, LOT_KEY, LOT_LIST, SALE_LIST
 from bidtrail.sources.folders import read_pages
-from bidtrail.sources.web import Fetcher
+from bidtrail.sources.web import COPY_KEY, Fetcher
 from bidtrail.sources.workspace import checkpoint, reveal
 
 log = logging.getLogger(__name__)
@@ -32,60 +35,125 @@ MAX_CRAWLERS = 1_000_000
 def single_crawler(
     spark: SparkSession, crawler_id: int, base_url: str = site.BASE_URL
 ) -> DataFrame:
-    """One crawler that starts from the site's main sale list."""
+    """A run of one crawler that starts now, from the site's main sale list."""
     if not 0 <= crawler_id < MAX_CRAWLERS:
         raise ValueError(f"a crawler id lies between 0 and {MAX_CRAWLERS - 1}")
     crawler = spark.range(crawler_id, crawler_id + 1).toDF("crawler_id")
-    return crawler.withColumn("url", urls.sale_list_url(base_url))
+    run_id = F.col("crawler_id") + int(time.time()) * MAX_CRAWLERS
+    return crawler.withColumns({"run_id": run_id, "url": urls.sale_list_url(base_url)})
+
+
+def runs_of_copies(site_pages: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
+    """One run for each saved copy of the site, numbered by moment and then by crawler."""
+    second = seconds_between(time_literal(datetime(1970, 1, 1)), F.col("copied_at"))
+    turn = F.row_number().over(Window.partitionBy("copied_at").orderBy("crawler_id"))
+    numbered = {"run_id": second * MAX_CRAWLERS + turn - 1, "url": urls.sale_list_url(base_url)}
+    return checkpoint(site_pages.select(*COPY_KEY).distinct().withColumns(numbered))
 
 
 def crawl(
-    crawlers: DataFrame,
+    runs: DataFrame,
     fetch: Fetcher,
     stored_lots: DataFrame,
     landing_folder: str,
     options: SyncOptions = SyncOptions(),
     page_size: int = site.DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Make one run per crawler, land all pages together, and return them as landed.
+    """Make the runs, land all their pages together, and return them as landed.
 
-    ``crawlers`` has a ``crawler_id`` and the ``url`` of the sale list that the crawler starts from.
+    ``runs`` has run_id, crawler_id and the ``url`` of the sale list that the run starts from.
     """
-    if not 1 <= page_size <= site.MAX_PAGE_SIZE:
-        raise ValueError(f"a page holds between 1 and {site.MAX_PAGE_SIZE} lots")
+    _check_page_size(page_size)
     base_url = options.base_url
-    sale_id, lot_id = F.col("auction_id"), F.col("lot_id")
-
-    run_id = F.col("crawler_id") + int(time.time()) * MAX_CRAWLERS
-    sale_lists = _wave(fetch, SALE_LIST, crawlers.select(run_id.alias("run_id"), "url"))
+    sale_lists = _wave(fetch, SALE_LIST, runs.select("run_id", "url"), runs)
     listings = checkpoint(options.select(sale_rows(parse_pages(sale_lists, base_url))))
 
     eligible = sales.with_eligibility(listings).where(F.col("skip_reason").isNull())
-    wanted_sales = eligible.select("run_id", F.col("plain_id").alias("auction_id")).distinct()
-    list_url = urls.lot_list_url(sale_id, base_url, page_size)
-    lot_lists = _wave(fetch, LOT_LIST, wanted_sales.withColumn("url", list_url))
-
-    wanted_lots = (
-        sales.stamped_links(listings, parse_pages(lot_lists, base_url))
-        .join(detail_state(stored_lots).where(F.col("stored") == COMPLETE), LOT_KEY, "left_anti")
-        .select(*schemas.DETAIL_KEY)
-        .distinct()
-    )
-    detail_url = urls.lot_url(sale_id, lot_id, base_url)
-    details = _wave(fetch, LOT_DETAIL, wanted_lots.withColumn("url", detail_url))
+    wanted_sales = eligible.select("run_id", F.col("plain_id").alias("auction_id"))
+    lot_lists = _lot_lists(fetch, wanted_sales, runs, base_url, page_size)
+
+    complete = detail_state(stored_lots).where(F.col("stored") == COMPLETE)
+    links = sales.stamped_links(listings, parse_pages(lot_lists, base_url))
+    details = _details(fetch, links.join(complete, LOT_KEY, "left_anti"), runs, base_url)
     return _land(sale_lists.unionByName(lot_lists).unionByName(details), landing_folder)
 
 
-def _wave(fetch: Fetcher, page_kind: str, requests: DataFrame) -> DataFrame:
-    """Fetch requests once: the answers are kept in shared storage, not computed again."""
+def in_newest_copies(
+    sale_ids: DataFrame, site_pages: DataFrame, runs: DataFrame, base_url: str, page_size: int
+) -> DataFrame:
+    """Each sale with the run of the newest copy that has its lot list; null if none has."""
+    address = urls.lot_list_url(F.col("auction_id"), base_url, page_size)
+    wanted = sale_ids.select("auction_id", address.alias("url")).distinct()
+    held = site_pages.select(*COPY_KEY, "url").join(runs.drop("url"), COPY_KEY)
+    return wanted.join(last_per(held, ["url"], "run_id"), "url", "left").drop("url")
+
+
+def fetch_sales(
+    wanted: DataFrame,
+    fetch: Fetcher,
+    output_folder: str,
+    base_url: str = site.BASE_URL,
+    page_size: int = site.DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """Write a JSON document for each sale with all its lots' details, whether it is listed or not.
+
+    ``wanted`` has one row per auction_id, with the run_id and crawler_id to fetch it under. Returns
+    these rows with the ``outcome`` and the document. No sale list is fetched and no table is read.
+    """
+    _check_page_size(page_size)
+    wanted = checkpoint(wanted)
+    asked = wanted.dropna(subset="run_id")
+    lot_lists = _lot_lists(fetch, asked, asked, base_url, page_size)
+    listed = checkpoint(parse_pages(lot_lists, base_url))
+    details = _details(fetch, lot_rows(listed), asked, base_url)
+    parsed = listed.unionByName(checkpoint(parse_pages(details, base_url)))
+    pictures = F.sum(F.size("lot_images")).alias("image_count")
+    found = export_documents(
+        documents.lot_documents(parsed, pictures),
+        lot_lists.unionByName(details),
+        parsed,
+        output_folder,
+    )
+
+    answers = lot_lists.select("auction_id", F.coalesce(fetch_failure(), F.lit("no_lots")))
+    outcome = F.when(F.col("document").isNotNull(), "ok").otherwise(F.col("failure"))
+    return (
+        wanted.join(answers.toDF("auction_id", "failure"), "auction_id", "left")
+        .join(found.drop("run_id"), "auction_id", "left")
+        .select(
+            *wanted.columns,
+            F.coalesce(outcome, F.lit("no_response")).alias("outcome"),
+            F.coalesce("lot_ids", F.array()).alias("lot_ids"),
+            *["detailed_lots", "image_count", "document"],
+        )
+        .fillna(0, ["detailed_lots", "image_count"])
+    )
+
+
+def _check_page_size(page_size: int) -> None:
+    if not 1 <= page_size <= site.MAX_PAGE_SIZE:
+        raise ValueError(f"a page holds between 1 and {site.MAX_PAGE_SIZE} lots")
+
+
+def _lot_lists(
+    fetch: Fetcher, wanted: DataFrame, runs: DataFrame, base_url: str, page_size: int
+) -> DataFrame:
+    url = urls.lot_list_url(F.col("auction_id"), base_url, page_size).alias("url")
+    return _wave(fetch, LOT_LIST, wanted.select(*sales.SALE_IN_RUN, url), runs)
+
+
+def _details(fetch: Fetcher, links: DataFrame, runs: DataFrame, base_url: str) -> DataFrame:
+    url = urls.lot_url(F.col("auction_id"), F.col("lot_id"), base_url).alias("url")
+    return _wave(fetch, LOT_DETAIL, links.select(*schemas.DETAIL_KEY, url), runs)
+
+
+def _wave(fetch: Fetcher, page_kind: str, requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Fetch each request once: the answers are kept in shared storage, not computed again."""
     no_id = F.lit(None).cast("string")
     absent = {name: no_id for name in ("auction_id", "lot_id") if name not in requests.columns}
-    identity = {
-        "fetch_id": F.xxhash64("run_id", "url"),
-        "crawler_id": F.col("run_id") % MAX_CRAWLERS,
-        "page_kind": F.lit(page_kind),
-    }
-    return checkpoint(fetch(requests).withColumns(absent | identity))
+    identity = {"fetch_id": F.xxhash64("run_id", "url"), "page_kind": F.lit(page_kind)}
+    signed = requests.distinct().join(runs.select("run_id", "crawler_id").distinct(), "run_id")
+    return checkpoint(fetch(checkpoint(signed)).withColumns(absent | identity))
 
 
 def _land(pages: DataFrame, landing_folder: str) -> DataFrame:

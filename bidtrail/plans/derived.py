@@ -1,41 +1,121 @@
-"""Tables that are computed from the main ones for readers and crawlers."""
+"""Tables that are computed from the main ones, for readers, for crawlers and for the next sync.
 
-from collections.abc import Collection
+The latest bids and the live view each note which changes of the main tables they reflect. Whoever
+needs one first takes in the changes since then, so no crash between two writes can leave it wrong.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidtrail import schemas
-from bidtrail.operators.live import live_lot_prices
+from bidtrail.operators import live
 from bidtrail.operators.lots import detail_worklist
 from bidtrail.operators.prices import latest_bids
 from bidtrail.operators.sightings import keyed_links
 from bidtrail.schemas import DOUBLE, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
 from bidtrail.sources.layout import Layout
-from bidtrail.sources.store import BY_LOT, Store
+from bidtrail.sources.store import Store
 from bidtrail.sources.tables import Table
+from bidtrail.sources.workspace import checkpoint, staged
 
-LIVE_VIEW = Layout("live_lot_prices", schemas.LIVE_LOT_PRICES, LOT_KEY, BY_LOT)
+LIVE_VIEW = Layout("live_lot_prices", schemas.LIVE_LOT_PRICES, LOT_KEY)
 LATEST_BIDS = Layout("latest_bids", columns(LOT_IDS, latest_bid=DOUBLE, last_updated=TIME), LOT_KEY)
+# Clocks slip, so the row of a lot's last run, which the next bid is compared with, is kept too.
+LOT_LATEST = Layout(
+    "lot_latest",
+    LATEST_BIDS.schema,
+    LOT_KEY,
+    columns(last_run=columns(run_id=LONG, scraped_at=TIME, bid=DOUBLE)),
+)
 DETAIL_WORKLIST = Layout(
     "detail_worklist", columns(LOT_IDS, reason=TEXT, first_run_id=LONG, last_run_id=LONG), LOT_KEY
 )
 
 
-def write_live_view(
-    store: Store,
-    sales: DataFrame,
-    lots: DataFrame,
-    prices: DataFrame,
-    shards: Collection[int] | None = None,
-) -> None:
-    """Store the latest bid of every live lot as ``live_lot_prices``, in some or all shards."""
-    store.table(LIVE_VIEW).replace(live_lot_prices(sales, lots, prices), shards)
-
-
-def refresh_live_view(store: Store, shards: Collection[int] | None = None) -> None:
-    """Recompute some or all shards of the live view from the store's own tables."""
-    contents = store.sales.read(), store.lots.read(shards), store.prices.read(shards)
-    write_live_view(store, *contents, shards)
+def lot_latest(store: Store) -> Table:
+    """The table of each lot's latest bid, brought up to date. Appends cost only their own rows."""
+    prices, latest = store.prices, store.table(LOT_LATEST)
+    seen = latest.marks.get("prices")
+    if seen == prices.change:
+        return latest
+    written = prices.written_since(seen, LOT_KEY)
+    if written is None:
+        latest.replace(_newest(_as_latest(prices.read())))
+    elif prices.only_grew_since(seen):
+        latest.merge(_as_latest(written), _newest)
+    else:
+        lots = written.select(*LOT_KEY)
+        latest.swap(lots, _newest(_as_latest(prices.read().join(lots, LOT_KEY, "left_semi"))))
+    latest.mark(prices=prices.change)
+    return latest
+
+
+def _as_latest(prices: DataFrame) -> DataFrame:
+    last_run = "struct(run_id, scraped_at, bid) AS last_run"
+    return prices.selectExpr(*LOT_KEY, "bid AS latest_bid", "scraped_at AS last_updated", last_run)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy(*LOT_KEY).agg(
+        F.max(F.struct("last_updated", "latest_bid")).alias("latest"),
+        F.max("last_run").alias("last_run"),
+    )
+    return newest.select(*LOT_KEY, "latest.*", "last_run")
+
+
+def prices_to_compare(store: Store, links: DataFrame) -> DataFrame:
+    """The price rows that the links' bids have to be compared with.
+
+    That is one row per lot from ``lot_latest``. The history itself is read only for lots that have
+    a row from one of the links' runs or a later one, as they do when runs are delivered again.
+    """
+    first_runs = links.groupBy(*LOT_KEY).agg(F.min("run_id").alias("first_run_id"))
+    known = lot_latest(store).read().select(*LOT_KEY, "last_run.*").join(first_runs, LOT_KEY)
+    overlaps = F.coalesce(F.col("run_id") >= F.col("first_run_id"), F.lit(False))
+    known = checkpoint(known.withColumn("met", overlaps))
+    last_rows = known.where("NOT met").drop("met", "first_run_id")
+    if not known.where("met").count():
+        return last_rows
+    histories = store.prices.read().join(known.where("met"), LOT_KEY, "left_semi")
+    return last_rows.unionByName(histories)
+
+
+def write_live_view(store: Store, sales: DataFrame, lots: DataFrame, prices: DataFrame) -> None:
+    """Store the latest bid of every live lot among the given rows as ``live_lot_prices``."""
+    store.table(LIVE_VIEW).replace(live.live_lot_prices(sales, lots, prices))
+
+
+def refresh_live_view(store: Store, whole: bool = False) -> None:
+    """Rewrite the view's rows of the lots whose sale, listing or price changed, or all of them."""
+    view, sales, lots = store.table(LIVE_VIEW), store.sales.read(), store.lots.read()
+    sources = {"sales": store.sales, "lots": store.lots, "prices": store.prices}
+    changes = {name: table.change for name, table in sources.items()}
+    if view.marks == changes and not whole:
+        return
+    latest = lot_latest(store).read()
+    new_sales, new_lots, new_prices = written = [
+        table.written_since(view.marks.get(name), table.layout.key or LOT_KEY)
+        for name, table in sources.items()
+    ]
+    if whole or any(rows is None for rows in written):
+        view.replace(live.with_bids(sales, lots, latest))
+    else:
+        relisted = store.sales.around(new_sales)
+        shown = view.read().join(new_sales, "auction_id", "left_semi")
+        restated = lots.join(live.restated_sales(shown, relisted), "auction_id", "left_semi")
+        ended = shown.join(relisted.where("is_live"), "auction_id", "left_anti")
+        leaving = _lot_keys(ended, new_lots.where("is_removal"))
+        # Written out, the keys have a known size, so Spark broadcasts them if they are few.
+        with staged(store.spark, _lot_keys(restated, new_lots, new_prices)) as touched:
+            theirs = (rows.join(touched, LOT_KEY, "left_semi") for rows in (lots, latest))
+            view.swap(leaving, live.with_bids(store.sales.around(touched), *theirs))
+    view.mark(**changes)
+
+
+def _lot_keys(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(*LOT_KEY) for rows in tables)).distinct()
 
 
 def live_view(store: Store) -> Table:
@@ -51,7 +131,7 @@ def served_live_view(store: Store) -> DataFrame:
 
 
 def write_latest_bids(store: Store, prices: DataFrame) -> DataFrame:
-    """Store one row per lot of a price history as ``latest_bids``, and return that table."""
+    """Store one row per lot of any price history as ``latest_bids``, and return that table."""
     table = store.table(LATEST_BIDS)
     table.replace(latest_bids(prices))
     return table.published()

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def upsert_listings(store: Store, listings: DataFrame) -> int:
-    """Let each sale's newest listing replace its stored row, and return the number of listings."""
+    """Let each sale's newest listing replace its stored row, and return the number of sales."""
     return store.sales.merge(listings.select(*SALES.names, *LISTING_KEY), newest_listings)
 
 
@@ -69,7 +69,7 @@ def sales_to_json(
     """Write one document per sale list to a new folder, and return the documents."""
     pages = page_ops.of_kind(read_pages(spark, pages_folder), SALE_LIST)
     with staged(spark, page_ops.parse_pages(pages, base_url)) as parsed:
-        return _export(documents.sale_documents(parsed), pages, parsed, output_folder)
+        return export_documents(documents.sale_documents(parsed), pages, parsed, output_folder)
 
 
 def lots_to_json(
@@ -83,7 +83,7 @@ def lots_to_json(
     landed = read_pages(spark, pages_folder)
     pages = _of_sale(page_ops.of_kind(landed, LOT_LIST, LOT_DETAIL), sale_id)
     with staged(spark, page_ops.parse_pages(pages, base_url)) as parsed:
-        return _export(documents.lot_documents(parsed), pages, parsed, output_folder)
+        return export_documents(documents.lot_documents(parsed), pages, parsed, output_folder)
 
 
 def _of_sale(pages: DataFrame, sale_id: str | None) -> DataFrame:
@@ -92,7 +92,9 @@ def _of_sale(pages: DataFrame, sale_id: str | None) -> DataFrame:
     return pages.where((F.col("auction_id") == sale_id) | (F.col("page_kind") == SALE_LIST))
 
 
-def _export(listed: DataFrame, pages: DataFrame, parsed: DataFrame, folder: str) -> DataFrame:
+def export_documents(
+    listed: DataFrame, pages: DataFrame, parsed: DataFrame, folder: str
+) -> DataFrame:
     """Write ``documents/`` with one document per line, and ``rejected/`` with the failed pages."""
 
     def write_documents() -> DataFrame:

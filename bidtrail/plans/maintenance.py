@@ -1,4 +1,4 @@
-"""Occasional rewrites of the store: purging sales, and compacting or repairing prices."""
+"""Occasional rewrites of the store: purging, repairing, compacting and vacuuming."""
 
 import logging
 from functools import partial
@@ -6,23 +6,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.operators import prices, sightings
+from bidtrail.operators import lots, prices, sightings
 from bidtrail.operators.keyed import salted_join
 from bidtrail.plans import records
-from bidtrail.plans.derived import LIVE_VIEW
+from bidtrail.plans.derived import LIVE_VIEW, LOT_LATEST
+from bidtrail.plans.feed import FEED
 from bidtrail.schemas import LOT_KEY
 from bidtrail.session import concurrently
 from bidtrail.sources.store import Store
+from bidtrail.sources.tables import Table
 from bidtrail.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
+def _tables_with_sales(store: Store) -> list[Table]:
+    derived = filter(store.has, (LIVE_VIEW, LOT_LATEST, FEED))
+    return [store.sales, store.lots, store.prices, *map(store.table, derived)]
+
+
 def purge_sales(store: Store, sale_ids: DataFrame) -> dict[str, int]:
-    """Delete sales with their lots and prices, and return the rows deleted from each table."""
-    tables = [store.sales, store.lots, store.prices]
-    if store.has(LIVE_VIEW):
-        tables.append(store.table(LIVE_VIEW))
+    """Delete sales with their lots and prices, and return the rows deleted from each table.
+
+    Readers no longer see them, but they stay in the tables' files until :func:`vacuum`.
+    """
+    tables = _tables_with_sales(store)
     doomed = sale_ids.select("auction_id")
     counts = concurrently(store.spark, *(partial(table.delete, doomed) for table in tables))
     deleted = {table.layout.name: count for table, count in zip(tables, counts)}
@@ -30,6 +38,32 @@ def purge_sales(store: Store, sale_ids: DataFrame) -> dict[str, int]:
     return deleted
 
 
+def vacuum(store: Store, grace_seconds: float | None = None) -> list[str]:
+    """Rewrite the tables without replaced and purged rows, and free files after the grace period.
+
+    Readers see no change. This process drops only partitions that it wrote itself. It returns the
+    statements that drop the others, for the store's owner to run. A rewrite starts the grace period
+    of the files that it replaces, so those are freed by a later call.
+    """
+    work = [partial(table.vacuum, grace_seconds) for table in _tables_with_sales(store)]
+    return [statement for found in concurrently(store.spark, *work) for statement in found]
+
+
+def merge_split_lots(store: Store) -> None:
+    """Keep one row of each lot that is stored under several sellers, and join up its prices.
+
+    The lots come first and the prices follow their lot, so a broken-off repair is just run again.
+    """
+    lot = ["lot_id", "auction_id"]
+    merged = lots.merged_lots(store.lots.read(), store.sales.read())
+    store.lots.swap(merged.select(*lot).limit(0), merged)
+
+    history = store.prices.read()
+    strays = history.select(*LOT_KEY).distinct().join(store.lots.read(), LOT_KEY, "left_anti")
+    kept = checkpoint(store.lots.read().select(*LOT_KEY).join(strays, lot, "left_semi"))
+    store.prices.swap(kept.select(*lot), history.drop("auctioneer").join(kept, lot))
+
+
 def compact_prices(store: Store, history: DataFrame | None = None) -> int:
     """Rewrite the price table as the real changes of a history, by default its own.
 
@@ -55,9 +89,13 @@ def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
         return salted_join(rows.distinct(), late_lots, LOT_KEY, ["scraped_at"], "left_semi")
 
     affected = checkpoint(of_late_lots(links.select(*prices.LINK_COLUMNS)))
-    history = checkpoint(of_late_lots(store.prices.around(affected)))
-    corrections = checkpoint(prices.price_corrections(affected, history))
+    history = checkpoint(of_late_lots(store.prices.read()))
+    return correct_prices(store, prices.price_corrections(affected, history))
+
+
+def correct_prices(store: Store, corrections: DataFrame) -> DataFrame:
+    """Withdraw and add price rows in one step, and return the corrections as they were made."""
+    corrections = checkpoint(corrections)
     withdrawn = corrections.where(F.col("action") == "withdraw").select(*LOT_KEY, "run_id")
-    added = corrections.where(F.col("action") == "add")
-    store.prices.swap(withdrawn, added, store.prices.shards_of(corrections))
+    store.prices.swap(withdrawn, corrections.where(F.col("action") == "add"))
     return corrections

@@ -11,24 +11,18 @@ from bidtrail.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-PAGES = Layout(
-    "quarantined_pages", columns(schemas.RAW_PAGES, reason=TEXT), ["fetch_id"], ["fetched_at"]
-)
+PAGES = Layout("quarantined_pages", columns(schemas.RAW_PAGES, reason=TEXT), ["fetch_id"])
 LOT_RECORDS = Layout(
     "quarantined_lot_records",
     columns(schemas.LOT_SIGHTINGS, reason=TEXT),
     schemas.LINK_KEY,
-    ["seen_at"],
-)
-LOT_DUMPS = Layout(
-    "quarantined_lot_dumps", columns(schemas.LOT_DUMPS, reason=TEXT), ["dump_id"], ["dump_id"]
 )
+LOT_DUMPS = Layout("quarantined_lot_dumps", columns(schemas.LOT_DUMPS, reason=TEXT), ["dump_id"])
 LEGACY_ROWS = Layout("quarantined_legacy_rows", columns(schemas.LEGACY_EXPORT, reason=TEXT))
 SKIPPED_SALES = Layout(
     "skipped_sales",
     columns(columns(run_id=LONG, page_pos=schemas.INT), schemas.SALES, reason=TEXT),
     schemas.LISTING_KEY,
-    ["scraped_at"],
 )
 
 

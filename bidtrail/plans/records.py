@@ -12,6 +12,7 @@ from bidtrail.operators import lots, sightings
 from bidtrail.operators.prices import price_changes
 from bidtrail.operators.sales import look_up_sellers
 from bidtrail.plans import quarantine
+from bidtrail.plans.derived import prices_to_compare
 from bidtrail.plans.listings import upsert_listings
 from bidtrail.session import concurrently
 from bidtrail.sources.store import Store
@@ -19,7 +20,7 @@ from bidtrail.sources.workspace import checkpoint
 
 
 def upsert_sales(store: Store, sale_sightings: DataFrame) -> int:
-    """Write sale records over the stored sales, and return how many there were."""
+    """Write sale records over the stored sales, and return the number of sales written."""
     return upsert_listings(store, sightings.stamped(sale_sightings))
 
 
@@ -28,7 +29,7 @@ def insert_new_lots(store: Store, lot_sightings: DataFrame, detail_sightings: Da
     details = sightings.successful_details(detail_sightings)
 
     def unknown(links: DataFrame) -> DataFrame:
-        return lots.new_lots(links, details, store.lots.around(links))
+        return lots.new_lots(links, details, store.lots.read())
 
     return store.lots.append(_after_key_check(store, lot_sightings, unknown))
 
@@ -45,7 +46,7 @@ def merge_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFra
     details = sightings.successful_details(detail_sightings)
 
     def changes(links: DataFrame) -> DataFrame:
-        return lots.lot_changes(links, details, store.lots.around(links))
+        return lots.lot_changes(links, details, store.lots.read())
 
     return store.lots.upsert(_after_key_check(store, lot_sightings, changes))
 
@@ -56,7 +57,7 @@ def append_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
     Returns the appended rows, each with the ``previous_bid`` that it follows.
     """
     changes = _after_key_check(
-        store, lot_sightings, lambda links: price_changes(links, store.prices.around(links))
+        store, lot_sightings, lambda links: price_changes(links, prices_to_compare(store, links))
     )
     store.prices.append(changes)
     return changes

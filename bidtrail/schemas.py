@@ -126,6 +126,8 @@ DETAIL_SIGHTINGS = columns(
     landed_at=TIME,
 )
 
+SITE_PAGES = columns(crawler_id=LONG, copied_at=TIME, url=TEXT, http_status=INT, html=TEXT)
+
 CHOSEN_SALES = columns(auction_id=TEXT, list_name=TEXT)
 
 LOT_DUMPS = columns(dump_id=LONG, dumped_at=TIME, body=TEXT)

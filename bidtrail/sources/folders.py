@@ -51,6 +51,7 @@ class Dataset:
     sales = _table("stored_sales", schemas.SALES)
     lots = _table("lots", schemas.LOTS)
     prices = _table("lot_prices", schemas.LOT_PRICES)
+    site_pages = _table("site_pages", schemas.SITE_PAGES)
     chosen_sales = _table("chosen_sales", schemas.CHOSEN_SALES)
     lot_dumps = _table("lot_dumps", schemas.LOT_DUMPS)
     legacy_export = _table("legacy_export", schemas.LEGACY_EXPORT)

@@ -1,52 +1,21 @@
-"""What a table holds, and how its rows are dealt to partitions."""
+"""What a table holds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from bidtrail.schemas import TIME
-
 
 @dataclass(frozen=True)
 class Layout:
     """The name, columns and key of a table.
 
-    Rows with nearby values in the ``locality`` columns share a shard; without such columns the
-    table is one shard. ``bookkeeping`` columns are stored for the jobs and hidden from readers.
+    ``bookkeeping`` columns are stored for the jobs and hidden from readers. Files are sorted by the
+    key, or by ``order`` in a table that has none.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
-    locality: Sequence[str] = ()
     bookkeeping: StructType = field(default_factory=StructType)
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """How rows are dealt to ``shards`` partitions: by blocks of consecutive ids, or by day.
-
-    A block holds the ids that differ only in their last ``block_digits`` places. The site hands
-    out ids in rising order, so the sales and lots that are open now fill a few blocks and a sync
-    leaves the other shards alone. A very large sale spans many blocks of lots.
-    """
-
-    shards: int
-    block_digits: int = 4
-
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> "Sharding":
-        """One shard per shuffle partition, a setting that already reflects the size of the data."""
-        return cls(int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def expression(self, layout: Layout) -> str:
-        """The shard of a row, as SQL."""
-        blocks = [
-            f"CAST({name} AS DATE)"
-            if layout.schema[name].dataType == TIME
-            else f"substr({name}, 1, length({name}) - {self.block_digits})"
-            for name in layout.locality
-        ]
-        return f"CAST(pmod(xxhash64({', '.join(blocks)}), {self.shards}) AS INT)" if blocks else "0"
+    order: Sequence[str] = ()

@@ -10,20 +10,17 @@ from bidtrail import schemas
 from bidtrail.schemas import LONG, LOT_KEY, columns
 from bidtrail.session import concurrently
 from bidtrail.sources.folders import Dataset
-from bidtrail.sources.layout import Layout, Sharding
+from bidtrail.sources.layout import Layout
 from bidtrail.sources.tables import Table, location_clause, quoted
 from bidtrail.sources.workspace import new_folder, qualified
 
 DEFAULT_SCHEMA = "public"
 
-# Tables with this locality keep any one lot in the same shard, so they join shard by shard.
-BY_LOT = ["auction_id", "lot_id"]
-
 # run_id names the run that wrote a row and first_run_id the run that inserted a lot. They let
 # a run be applied again without effect. Both are null in rows that came from elsewhere.
-SALES = Layout("sales", schemas.SALES, ["auction_id"], ["auction_id"], columns(run_id=LONG))
-LOTS = Layout("lots", schemas.LOTS, LOT_KEY, BY_LOT, columns(run_id=LONG, first_run_id=LONG))
-PRICES = Layout("lot_prices", schemas.LOT_PRICES, [], BY_LOT, columns(run_id=LONG))
+SALES = Layout("sales", schemas.SALES, ["auction_id"], columns(run_id=LONG))
+LOTS = Layout("lots", schemas.LOTS, LOT_KEY, columns(run_id=LONG, first_run_id=LONG))
+PRICES = Layout("lot_prices", schemas.LOT_PRICES, [], columns(run_id=LONG), order=LOT_KEY)
 MAIN_TABLES = (LOTS, PRICES, SALES)
 # What the main tables are called in an export.
 _EXPORTED_AS = {SALES.name: "stored_sales", LOTS.name: "lots", PRICES.name: "lot_prices"}
@@ -32,9 +29,8 @@ _EXPORTED_AS = {SALES.name: "stored_sales", LOTS.name: "lots", PRICES.name: "lot
 class Store:
     """Opens a schema of the catalog. The schema and its tables are created where they are missing.
 
-    ``location`` is the folder of a new schema; by default the catalog picks one. ``sharding``
-    defaults to one shard per shuffle partition, and ``export`` holds the rows that the three main
-    tables start with. Both apply to a new store only.
+    ``location`` is the folder of a new schema; by default the catalog picks one. ``export`` holds
+    the rows that the three main tables start with. Both apply to a new store only.
     """
 
     def __init__(
@@ -43,7 +39,6 @@ class Store:
         schema: str = DEFAULT_SCHEMA,
         catalog: str | None = None,
         location: str | None = None,
-        sharding: Sharding | None = None,
         export: Dataset | None = None,
     ):
         self.spark = spark
@@ -54,9 +49,6 @@ class Store:
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
         self._export = export
-        self._sharding = sharding or Sharding.of_session(spark)
-        if existing := next(filter(self.has, MAIN_TABLES), None):
-            self._sharding = self.table(existing).sharding
 
     @classmethod
     def scratch(cls, spark: SparkSession, export: Dataset | None = None) -> "Store":
@@ -86,10 +78,15 @@ class Store:
         with self._opening:
             if layout.name not in self._tables:
                 self._tables[layout.name] = Table(
-                    self.spark, self.namespace, layout, self._sharding, self._export_of(layout)
+                    self.spark, self.namespace, layout, self._export_of(layout)
                 )
             return self._tables[layout.name]
 
+    def reopen(self) -> None:
+        """Read the tables' state afresh, as is needed after a fault or another writer."""
+        with self._opening:
+            self._tables.clear()
+
     def has(self, layout: Layout) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{quoted(layout.name)}")
 

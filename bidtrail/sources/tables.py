@@ -1,36 +1,39 @@
-"""Parquet tables in the Spark catalog that can be changed by key.
+"""Parquet tables in the Spark catalog that can be changed by key, at the cost of the change.
 
 Parquet has no UPDATE or DELETE, so each table is a pair of catalog objects:
 
-* ``<name>_data`` holds the rows, partitioned by ``shard`` and ``version``;
-* ``<name>`` is the view that readers query. It shows one version of each shard.
+* ``<name>_data`` gets one partition, a *delta*, for each write. It holds only what was written.
+* ``<name>`` is the view that readers query: all rows, less those that a later delta replaces. That
+  is an anti-join with the deltas' keys, which are few, so the older rows are not shuffled.
 
-A change inserts a new version of just the shards it touches and then redefines the view. Readers
-see all of a change or none of it, and a job that dies half-way leaves the table as it was. An
-append simply adds files to the versions shown. A table takes one writer at a time.
+A delta is written first and shown afterwards, so readers see all of a change or none of it, and a
+job that dies half-way leaves the table as it was. A table takes one writer at a time.
 """
 
+import json
 import logging
-import re
 import time
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidtrail import schemas
-from bidtrail.session import cached
-from bidtrail.sources.layout import Layout, Sharding
+from bidtrail.sources.layout import Layout
 
 log = logging.getLogger(__name__)
 
-# How long a replaced version stays on disk for the queries that were already reading it.
+# How long a replaced delta stays on disk for the queries that were already reading it.
 GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_600
-# A stream's appends each leave small files. After this many, a shard is rewritten as large ones.
-APPENDS_PER_REWRITE = 200
+# With this many deltas, the newer ones are merged before the next is written.
+MAX_DELTAS = 16
+_STATE = "bidtrail.state"
+_EXPORT = 0
+# Per data table, the versions that this process wrote. It never removes any others.
+_written_here: defaultdict[str, set[int]] = defaultdict(set)
 
 
 def quoted(name: str) -> str:
@@ -41,227 +44,266 @@ def location_clause(path: str) -> str:
     return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class _Delta(NamedTuple):
+    """One partition. It hides the older rows that agree with one of its own on ``replaces``."""
+
+    version: int
+    change: int
+    rows: int
+    replaces: Sequence[str]
+    written_at: float
+
+
 class Table:
     """A table of the store. Opening it creates it if it is missing.
 
     A new table can start from the Parquet files at ``export`` without copying them. They are only
-    ever read, and stand in for each shard until that shard is first rewritten.
+    ever read.
+
+    ``change`` counts the table's changes. A table that is derived from others keeps in ``marks``
+    which of their changes it has taken in.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        namespace: str,
-        layout: Layout,
-        sharding: Sharding,
-        export: str | None = None,
+        self, spark: SparkSession, namespace: str, layout: Layout, export: str | None = None
     ):
         self.spark, self.layout = spark, layout
         self.name, self._data, self._export = (
             f"{namespace}.{quoted(layout.name + suffix)}" for suffix in ("", "_data", "_export")
         )
         self._stored = schemas.columns(layout.schema, layout.bookkeeping)
-        self._appends: Counter[int] = Counter()
-        self._own_versions: set[int] = set()
-        self._replaced_at: dict[tuple[int, int], float] = {}
-        is_new = not spark.catalog.tableExists(self.name)
-        # While this holds, incoming rows have nothing to be compared with.
-        self._known_empty = is_new and export is None
-        if is_new:
-            self._create(sharding if layout.locality else Sharding(1), export)
+        if spark.catalog.tableExists(self.name):
+            self._deltas, self.marks = self._saved_state()
         else:
-            self._attach()
+            self._create(export)
+
+    @property
+    def change(self) -> int:
+        return self._deltas[-1].change if self._deltas else 0
 
     def published(self) -> DataFrame:
         """The table as its readers see it now, with what other processes have written."""
         self.spark.catalog.refreshTable(self._data)
         return self.spark.table(self.name)
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The rows of some or all shards, with their bookkeeping columns.
+    def read(self) -> DataFrame:
+        """The rows with their bookkeeping columns. Later changes don't affect the result."""
+        return self.spark.sql(self._query(self._stored, self._deltas))
+
+    def on_disk(self) -> DataFrame:
+        """Every row in the table's own files, replaced and removed ones too."""
+        return self.spark.table(self._data)
 
-        The result is not affected by later replacements, upserts or deletions.
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of the given rows."""
+        key = list(self.layout.key)
+        return self.read().join(rows.select(*key).distinct(), key, "left_semi")
+
+    def written_since(self, change: int | None, key: Sequence[str]) -> DataFrame | None:
+        """At least the rows written after a change, and with ``is_removal`` the keys removed.
+
+        Only those deltas are read. The answer is None if they can't tell: the table was rewritten,
+        or rows were removed by less than the ``key``.
         """
-        return self.spark.sql(self._query(self._stored, self._versions, shards))
+        newer = [delta for delta in self._deltas if delta.change > (change or 0)]
+        by_less = any(d.replaces and not set(key) <= set(d.replaces) for d in newer)
+        if change is None or by_less or (newer and newer == self._deltas):
+            return None
+        return self._raw(newer)
 
-    def shards_of(self, rows: DataFrame) -> dict[int, int]:
-        """How many of the rows belong to each shard."""
-        return dict(rows.groupBy(F.expr(self._shard).alias("shard")).count().collect())
+    def only_grew_since(self, change: int) -> bool:
+        return not any(delta.replaces for delta in self._deltas if delta.change > change)
 
-    def around(self, rows: DataFrame) -> DataFrame:
-        """The shards that the rows belong to, which hold every stored row of the same ids."""
-        return self.read(self.shards_of(rows))
+    def mark(self, **changes: int) -> None:
+        """Record that this table reflects the named tables up to these changes."""
+        if self.marks | changes != self.marks:
+            self._commit(self._deltas, self.marks | changes)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return their number."""
-        self._check_for_other_writer()
-        written, shards = self._insert(rows, self._versions)
-        log.info("%d rows appended to %s", written, self.name)
-        self._appends.update(shards)
-        if crowded := [shard for shard in shards if self._appends[shard] >= APPENDS_PER_REWRITE]:
-            self.replace(self.read(crowded), crowded)
-        return written
+        return self._add(self._conform(rows), ())
 
     def append_missing(self, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, and return their number."""
-        if self._known_empty:
-            return self.append(rows)
-        key = list(self.layout.key)
-        with cached(rows):
-            shards = self.shards_of(rows)
-            return self.append(rows.join(self.read(shards), key, "left_anti")) if shards else 0
-
-    def replace(self, rows: DataFrame, shards: Collection[int] | None = None) -> int:
-        """Make the rows the whole content of some or all shards, and return their number."""
-        shards = range(self.sharding.shards) if shards is None else shards
-        version = max(time.time_ns() // 1_000_000, max(self._versions) + 1)
-        before = self._versions
-        after = [version if shard in shards else old for shard, old in enumerate(before)]
-        fresh = [new if new == version else None for new in after]
-        written, _ = self._insert(rows, fresh)
-        self._check_for_other_writer()
-        self._show("ALTER", after)
-        self._own_versions.add(version)
-        self._appends = Counter({s: n for s, n in self._appends.items() if s not in shards})
-        self._retire([(shard, before[shard]) for shard in shards])
-        return written
+        if self._deltas:
+            same_key = " AND ".join(f"given.{name} <=> stored.{name}" for name in self.layout.key)
+            rows = rows.alias("given").join(self.read().alias("stored"), F.expr(same_key), "anti")
+        return self.append(rows)
 
     def upsert(self, rows: DataFrame) -> int:
         """Write rows, one per key, in place of stored rows of the same key; return their number."""
-        if self._known_empty:
-            written = self.replace(rows)
-        else:
-            with cached(rows):
-                shards = self.shards_of(rows)
-                self.swap(rows.select(*self.layout.key), rows, shards)
-            written = sum(shards.values())
-        log.info("%d rows inserted or replaced in %s", written, self.name)
-        return written
+        return self._add(self._conform(rows), self.layout.key)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
-        """Rewrite the rows' shards as ``combine`` of the stored rows and the new ones together.
+        """Upsert ``combine`` of the rows and the stored ones of their keys; return how many."""
+        return self.upsert(combine(self.around(rows).unionByName(rows, allowMissingColumns=True)))
 
-        Returns the number of new rows. They are read twice, so costly ones should be cached.
-        """
-        shards = self.shards_of(rows)
-        if shards:
-            together = self.read(shards).unionByName(rows, allowMissingColumns=True)
-            self.replace(combine(together), shards)
-        log.info("%d rows merged into %s", sum(shards.values()), self.name)
-        return sum(shards.values())
-
-    def swap(self, keys: DataFrame, rows: DataFrame, shards: Collection[int]) -> None:
-        """In one step, drop the rows that match ``keys`` on all its columns and add ``rows``."""
-        if shards:
-            kept = self.read(shards).join(keys, keys.columns, "left_anti")
-            self.replace(kept.unionByName(self._conform(rows)), shards)
+    def swap(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In one step, add ``rows`` in place of all that match them or ``keys`` on its columns."""
+        self._add(self._removals(keys).unionByName(self._conform(rows)), keys.columns)
 
     def delete(self, keys: DataFrame) -> int:
-        """Drop the rows that match ``keys`` on all its columns, and return their number."""
-        shards = self.shards_of(self.read().join(keys, keys.columns, "left_semi"))
-        if shards:
-            self.replace(self.read(shards).join(keys, keys.columns, "left_anti"), shards)
-        return sum(shards.values())
-
-    def _create(self, sharding: Sharding, export: str | None) -> None:
-        self.sharding, self._has_export = sharding, export is not None
-        self._versions = [0] * sharding.shards
-        definition = f"({self._stored.toDDL()}) USING parquet"
-        properties = ", ".join(f"'{name}' = '{value}'" for name, value in asdict(sharding).items())
+        """Hide the rows that match ``keys`` on all its columns, and return their number."""
+        doomed = self.read().join(keys, keys.columns, "left_semi").count()
+        if doomed:
+            self._add(self._removals(keys), keys.columns)
+        return doomed
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make the rows the whole content of the table, and return their number."""
+        delta = self._insert(self._conform(rows), (), self.change + 1)
+        self._commit([delta], self.marks)
+        return delta.rows
+
+    def vacuum(self, grace_seconds: float | None = None) -> list[str]:
+        """Rewrite the table without its hidden rows, and free what has been unused for so long.
+
+        Only partitions that this process wrote are dropped. For the others, the statements that
+        drop them are returned. An adopted export is never touched.
+        """
+        self._drop_unused(grace_seconds)
+        if any(delta.replaces for delta in self._deltas[1:]):
+            self._merge_deltas(0)
+        return self._drop_unused(grace_seconds)
+
+    def _add(self, rows: DataFrame, replaces: Sequence[str]) -> int:
+        if len(self._deltas) >= MAX_DELTAS:
+            self._merge_deltas(self._first_small_delta())
+            self._drop_unused(None)
+        delta = self._insert(rows, replaces, self.change + 1)
+        if delta.rows:
+            self._commit([*self._deltas, delta], self.marks)
+        log.info("%d rows written to %s", delta.rows, self.name)
+        return delta.rows
+
+    def _first_small_delta(self) -> int:
+        """A delta is rewritten only once half as many rows have followed it, so seldom."""
+        first = len(self._deltas) // 2
+        for delta in reversed(self._deltas[:first]):
+            following = sum(later.rows for later in self._deltas[first:])
+            if delta.version == _EXPORT or delta.rows > 2 * following:
+                break
+            first -= 1
+        return first
+
+    def _merge_deltas(self, first: int) -> None:
+        """Replace the newest deltas by the keys that they hide and the rows that they show."""
+        older, newer = self._deltas[:first], self._deltas[first:]
+        hidden = [
+            self._insert(self._removals(self._raw(some).select(*names)), names, self.change)
+            for names, some in _by_replaced_columns(newer if older else []).items()
+        ]
+        shown = self._conform(self.spark.sql(self._query(self._stored, newer)))
+        self._commit([*older, *hidden, self._insert(shown, (), self.change)], self.marks)
+
+    def _drop_unused(self, grace_seconds: float | None) -> list[str]:
+        if grace_seconds is None:
+            grace_seconds = float(self.spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS)))
+        # A partition went out of use no later than when the next delta in use was written.
+        aged = [d.version for d in self._deltas if d.written_at + grace_seconds <= time.time()]
+        in_use, foreign = {delta.version for delta in self._deltas}, []
+        for [partition] in self.spark.sql(f"SHOW PARTITIONS {self._data}").collect():
+            version = int(partition.removeprefix("version="))
+            if version not in in_use and version < max(aged, default=0):
+                statement = f"ALTER TABLE {self._data} DROP PARTITION (version = {version})"
+                if version in _written_here[self._data]:
+                    self.spark.sql(statement)
+                else:
+                    foreign.append(statement)
+        return foreign
+
+    def _create(self, export: str | None) -> None:
+        self._deltas, self.marks = [_Delta(_EXPORT, 1, 0, [], 0)] if export else [], {}
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._data} {definition} "
-            f"PARTITIONED BY (shard INT, version BIGINT) TBLPROPERTIES ({properties})"
+            f"CREATE TABLE IF NOT EXISTS {self._data} ({self._stored.toDDL()}, is_removal BOOLEAN) "
+            f"USING parquet PARTITIONED BY (version BIGINT) {_state_clause(self._deltas, {})}"
         )
-        if export is not None:
+        if export:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._export} {definition} "
-                f"OPTIONS (recursiveFileLookup true) {location_clause(export)}"
+                f"CREATE TABLE IF NOT EXISTS {self._export} ({self.layout.schema.toDDL()}) "
+                f"USING parquet OPTIONS (recursiveFileLookup true) {location_clause(export)}"
             )
-        self._show("CREATE", self._versions)
+        self._show("CREATE", self._deltas)
 
-    def _attach(self) -> None:
+    def _saved_state(self) -> tuple[list[_Delta], dict[str, int]]:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._data}").collect())
-        self.sharding = Sharding(int(properties["shards"]), int(properties["block_digits"]))
-        self._has_export = self.spark.catalog.tableExists(self._export)
-        self._versions = self._shown_versions()
-
-    def _show(self, verb: str, versions: list[int]) -> None:
-        self.spark.sql(f"{verb} VIEW {self.name} AS {self._query(self.layout.schema, versions)}")
-        self._versions = versions
-
-    def _shown_versions(self) -> list[int]:
-        [[definition]] = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
-        shown = re.search(r"array\(([\d, ]+)\)\[shard]", definition).group(1)
-        return [int(version) for version in shown.split(",")]
-
-    def _check_for_other_writer(self) -> None:
-        if self._shown_versions() != self._versions:
-            raise RuntimeError(f"another job has rewritten {self.name}; start this one again")
-
-    def _query(
-        self, schema: StructType, versions: Sequence[int], shards: Collection[int] | None = None
-    ) -> str:
-        def among(shard: str, some: Collection[int]) -> str:
-            if len(some) == len(versions):
-                return "true"
-            return f"{shard} IN ({', '.join(map(str, some))})" if some else "false"
-
-        shards = range(len(versions)) if shards is None else shards
-        select = f"SELECT {', '.join(map(quoted, schema.names))} FROM"
-        is_shown = f"version = {_version_of_shard(versions)}"
-        query = f"{select} {self._data} WHERE {is_shown} AND {among('shard', shards)}"
-        if self._has_export and (original := [shard for shard in shards if versions[shard] == 0]):
-            query += f" UNION ALL {select} {self._export} WHERE {among(self._shard, original)}"
+        deltas, marks = json.loads(properties[_STATE])
+        return [_Delta(*delta) for delta in deltas], marks
+
+    def _commit(self, deltas: list[_Delta], marks: dict[str, int]) -> None:
+        if self._saved_state()[0] != self._deltas:
+            raise RuntimeError(f"another job has written to {self.name}; start this one again")
+        # The state comes last: a job that dies in between finds its change still to be made.
+        if deltas != self._deltas:
+            self._show("ALTER", deltas)
+        self.spark.sql(f"ALTER TABLE {self._data} SET {_state_clause(deltas, marks)}")
+        self._deltas, self.marks = deltas, marks
+
+    def _show(self, verb: str, deltas: list[_Delta]) -> None:
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self._query(self.layout.schema, deltas)}")
+
+    def _raw(self, deltas: Sequence[_Delta]) -> DataFrame:
+        return self.on_disk().where(_among(deltas))
+
+    def _query(self, schema: StructType, deltas: Sequence[_Delta]) -> str:
+        names, wanted = (", ".join(map(quoted, some.names)) for some in (self._stored, schema))
+        shown = f"{_among(deltas)} AND NOT is_removal"
+        rows = f"SELECT {names}, version FROM {self._data} WHERE {shown}"
+        if deltas and deltas[0].version == _EXPORT:
+            exported = ", ".join(_or_null(self._stored, self.layout.schema.names))
+            rows += f" UNION ALL SELECT {exported}, {_EXPORT} FROM {self._export}"
+        query = f"SELECT {wanted} FROM ({rows}) AS stored"
+        for columns, some in _by_replaced_columns(deltas[1:]).items():
+            same = " AND ".join(f"later.{name} = stored.{name}" for name in map(quoted, columns))
+            query += (
+                f" ANTI JOIN (SELECT * FROM {self._data} WHERE {_among(some)}) AS later"
+                f" ON {same} AND later.version > stored.version"
+            )
         return query
 
-    @property
-    def _shard(self) -> str:
-        return self.sharding.expression(self.layout)
-
-    def _conform(self, rows: DataFrame, *further: str) -> DataFrame:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         """The stored columns in order. Bookkeeping columns that the rows lack are null."""
-        absent = set(self.layout.bookkeeping.names) - set(rows.columns)
-        stored = [
-            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            if column.name in absent
-            else quoted(column.name)
-            for column in self._stored
-        ]
-        return rows.selectExpr(*stored, *further)
-
-    def _insert(self, rows: DataFrame, versions: Sequence[int | None]) -> tuple[int, list[int]]:
-        """Write rows into the given version of each shard; return their number and their shards."""
-        self._known_empty = False
-        rows = self._conform(rows, f"{self._shard} AS shard")
-        if self.layout.locality:
-            # Unlike repartition, this splits a large shard over many tasks and files.
-            rows = rows.hint("rebalance", "shard")
+        given = [*self.layout.schema.names, *rows.columns]
+        return rows.selectExpr(*_or_null(self._stored, given), "false AS is_removal")
+
+    def _removals(self, keys: DataFrame) -> DataFrame:
+        columns = _or_null(self._stored, keys.columns)
+        return keys.distinct().selectExpr(*columns, "true AS is_removal")
+
+    def _insert(self, rows: DataFrame, replaces: Sequence[str], change: int) -> _Delta:
+        """Write a new partition, in files of even size that are sorted for skipping by key."""
+        taken = [0, *_written_here[self._data], *(delta.version for delta in self._deltas)]
+        version = max(time.time_ns() // 1_000, max(taken) + 1)
+        _written_here[self._data].add(version)
+        if order := self.layout.key or self.layout.order:
+            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
         written = Observation()
-        stray = "raise_error('a row lies outside the shards being replaced')"
-        version = F.expr(f"coalesce({_version_of_shard(versions)}, {stray})")
-        rows = rows.withColumn("version", version)
-        facts = F.expr("count(*) AS rows"), F.expr("collect_set(shard) AS shards")
-        rows.observe(written, *facts).write.insertInto(self._data)
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        counted.selectExpr("*", f"{version} AS version").write.insertInto(self._data)
         self.spark.catalog.refreshTable(self._data)
-        return written.get["rows"], written.get["shards"]
+        return _Delta(version, change, written.get["rows"], list(replaces), time.time())
 
-    def _retire(self, replaced: Sequence[tuple[int, int]]) -> None:
-        """Drop the versions that this very object wrote, once they have been replaced for a while.
 
-        That keeps a stream from filling the disk. Versions left by other runs are never touched.
-        """
-        now = time.monotonic()
-        self._replaced_at |= {part: now for part in replaced if part[1] in self._own_versions}
-        grace = float(self.spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS)))
-        for (shard, version), since in list(self._replaced_at.items()):
-            if now - since > grace:
-                self.spark.sql(
-                    f"ALTER TABLE {self._data} "
-                    f"DROP IF EXISTS PARTITION (shard = {shard}, version = {version})"
-                )
-                del self._replaced_at[shard, version]
-
-
-def _version_of_shard(versions: Sequence[int | None]) -> str:
-    listed = ", ".join("NULL" if version is None else str(version) for version in versions)
-    return f"array({listed})[shard]"
+def _by_replaced_columns(deltas: Sequence[_Delta]) -> dict[tuple[str, ...], list[_Delta]]:
+    groups = defaultdict(list)
+    for delta in deltas:
+        if delta.replaces:
+            groups[tuple(sorted(delta.replaces))].append(delta)
+    return groups
+
+
+def _among(deltas: Sequence[_Delta]) -> str:
+    return f"version IN ({', '.join(str(d.version) for d in deltas)})" if deltas else "false"
+
+
+def _or_null(schema: StructType, given: Sequence[str]) -> list[str]:
+    return [
+        quoted(column.name)
+        if column.name in given
+        else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+        for column in schema
+    ]
+
+
+def _state_clause(deltas: list[_Delta], marks: dict[str, int]) -> str:
+    return f"TBLPROPERTIES ('{_STATE}' = '{json.dumps([deltas, marks])}')"

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from bidtrail import __version__
-from bidtrail.functions.times import utc_now
 from bidtrail.schemas import INT, TEXT, TIME, columns
 
 # Tasks carry this module with them, so executors need no copy of the package.
@@ -28,7 +27,8 @@ Fetcher = Callable[[DataFrame], DataFrame]
 
 USER_AGENT = f"bidtrail/{__version__}"
 TIMEOUT_SECONDS = 30
-OK, NOT_FOUND = 200, 404
+# What names one saved copy of the site.
+COPY_KEY = ["crawler_id", "copied_at"]
 
 _RESPONSE = columns(html=TEXT, http_status=INT, fetched_at=TIME)
 
@@ -76,12 +76,16 @@ def _decode(body: bytes, charset: str) -> str:
         return body.decode("utf-8", errors="replace")
 
 
-def mirror_fetcher(mirror: DataFrame) -> Fetcher:
-    """Answer from a copy of the site, one ``html`` per ``url``, to rehearse a crawl offline."""
+def copy_fetcher(site_pages: DataFrame, runs: DataFrame) -> Fetcher:
+    """Answer each run's requests from its saved copy of the site, as of when that was made.
+
+    ``runs`` gives each run_id its copy. An address that the copy lacks gets no answer.
+    """
+    copies, address = runs.select("run_id", *COPY_KEY), [*COPY_KEY, "url"]
 
     def fetch(requests: DataFrame) -> DataFrame:
-        status = F.when(F.col("html").isNull(), NOT_FOUND).otherwise(OK)
-        answered = requests.join(mirror.select("url", "html"), "url", "left")
-        return answered.withColumns({"http_status": status, "fetched_at": utc_now()})
+        asked = requests.drop("crawler_id").join(copies, "run_id")
+        answers = site_pages.join(asked, address, "left_semi").dropDuplicates(address)
+        return asked.join(answers, address, "left").withColumnRenamed("copied_at", "fetched_at")
 
     return fetch

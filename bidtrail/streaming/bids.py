@@ -14,16 +14,15 @@ from bidtrail.operators.sightings import has_seller, keyed_links
 from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, LOT_PRICES, TEXT, TIME, columns
 from bidtrail.session import cached
 from bidtrail.sources.layout import Layout
-from bidtrail.sources.store import BY_LOT, Store
+from bidtrail.sources.store import Store
 from bidtrail.streaming.runner import Schedule, start, with_event_time
 
 BID_EVENTS = Layout(
     "bid_events",
     columns(LOT_IDS, run_id=LONG, kind=TEXT, bid=DOUBLE, previous_bid=DOUBLE, scraped_at=TIME),
     [*LOT_KEY, "run_id"],
-    BY_LOT,
 )
-LAST_EVENTS = Layout("last_bid_events", columns(LOT_PRICES, run_id=LONG), LOT_KEY, BY_LOT)
+LAST_EVENTS = Layout("last_bid_events", columns(LOT_PRICES, run_id=LONG), LOT_KEY)
 
 BID_BOARD = Layout(
     "bid_board",
@@ -37,7 +36,6 @@ BID_BOARD = Layout(
         first_seen_at=TIME,
     ),
     LOT_KEY,
-    BY_LOT,
     bookkeeping=columns(page_pos=INT),
 )
 
@@ -52,14 +50,13 @@ SALE_ACTIVITY = Layout(
         top_bid=DOUBLE,
     ),
     ["auction_id", "window_start"],
-    ["window_start"],
 )
 
 _SPAN = columns(
     LOT_IDS, started_at=TIME, ended_at=TIME, points=LONG, low_bid=DOUBLE, high_bid=DOUBLE
 )
-BID_SLOTS = Layout("bid_slots", columns(_SPAN, slot=TIME), [*LOT_KEY, "slot"], BY_LOT)
-BIDDING_BURSTS = Layout("bidding_bursts", _SPAN, [*LOT_KEY, "started_at"], BY_LOT)
+BID_SLOTS = Layout("bid_slots", columns(_SPAN, slot=TIME), [*LOT_KEY, "slot"])
+BIDDING_BURSTS = Layout("bidding_bursts", _SPAN, [*LOT_KEY, "started_at"])
 
 
 def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -175,12 +172,11 @@ def start_bidding_bursts(
 
     def apply_batch(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            shards = slots.shards_of(changed)
-            slots.swap(changed.select(*BID_SLOTS.key), changed, shards)
+            slots.upsert(changed)
             lots = changed.select(*LOT_KEY)
-            theirs = slots.read(shards).join(lots, LOT_KEY, "left_semi")
+            theirs = slots.read().join(lots, LOT_KEY, "left_semi")
             joined = _join_up(theirs, max_pause_seconds)
-            bursts.swap(lots, joined.where(F.col("points") >= min_points), shards)
+            bursts.swap(lots, joined.where(F.col("points") >= min_points))
 
     return start(summaries, apply_batch, schedule, "update")
 

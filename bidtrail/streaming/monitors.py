@@ -41,20 +41,17 @@ DETAIL_MATCHES = Layout(
         seen_at=TIME,
     ),
     LINK_KEY,
-    ["seen_at"],
 )
 
 SILENT_SALES = Layout(
     "silent_sales",
     columns(auction_id=TEXT, last_seen_at=TIME, resumed_at=TIME),
     ["auction_id", "last_seen_at"],
-    ["auction_id"],
 )
 LAST_SEEN = Layout(
     "sales_last_seen",
     columns(auction_id=TEXT, seen_at=TIME, is_live=FLAG, reported=FLAG),
     ["auction_id"],
-    ["auction_id"],
 )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from bidtrail import schemas
 from bidtrail.operators import live
 from bidtrail.plans.derived import live_view, refresh_live_view
+from bidtrail.plans.service import until_done
 from bidtrail.plans.sync import SyncOptions, sync_pages
 from bidtrail.sources.folders import stream_folder
 from bidtrail.sources.store import Store
-from bidtrail.streaming.runner import Schedule, start
+from bidtrail.streaming.runner import DEFAULT_INTERVAL_SECONDS, Schedule, start
 
 VIEW_INTERVAL_SECONDS = 15
 
@@ -23,32 +24,36 @@ def start_sync(
     stops it without saving the batch's progress, so that a restart applies the batch again.
     """
     store.create_main_tables()
-    view_is_current = False
 
     def apply_batch(pages: DataFrame, batch_id: int) -> None:
-        nonlocal view_is_current
-        sales_before = store.sales.read()
-        shards = sync_pages(store, pages, options, batch=f"{schedule.checkpoint}#{batch_id}")
-        if not view_is_current:
-            # Anything may have happened to the store while the stream was down.
-            refresh_live_view(store)
-            view_is_current = True
-            return
-        restated = live.restated_sales(sales_before, store.sales.read())
-        their_lots = store.lots.read().join(restated, "auction_id", "left_semi")
-        if shards := shards | set(store.lots.shards_of(their_lots)):
-            refresh_live_view(store, shards)
+        sync_pages(store, pages, options, batch=f"{schedule.checkpoint}#{batch_id}")
+        refresh_live_view(store)
 
     landing = stream_folder(store.spark, landing_folder, schemas.RAW_PAGES)
     return start(landing, apply_batch, schedule)
 
 
+def keep_syncing(
+    store: Store, landing_folder: str, schedule: Schedule, options: SyncOptions = SyncOptions()
+) -> None:
+    """Run the sync, and after any fault resume it from its saved progress one interval later.
+
+    With ``schedule.once`` a fault is raised instead.
+    """
+
+    def run(store: Store) -> None:
+        start_sync(store, landing_folder, schedule, options).awaitTermination()
+
+    interval = schedule.interval_seconds
+    pause = DEFAULT_INTERVAL_SECONDS if interval is None else interval
+    until_done(run, store, pause, attempts=1 if schedule.once else None)
+
+
 def start_view_refresh(store: Store, prices: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Fold a stream of price rows, in any order, into the stored live view."""
     view = live_view(store)
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        if shards := view.shards_of(arrived):
-            view.replace(live.repriced(view.read(shards), arrived), shards)
+        view.upsert(live.repriced(view.around(arrived), arrived))
 
     return start(prices, apply_batch, schedule, default_interval_seconds=VIEW_INTERVAL_SECONDS)

@@ -3,7 +3,7 @@
 import pytest
 
 from bidtrail.operators.sequences import BAND_SETTING
-from bidtrail.queries import audits, bidding, market, pages, prices, records, streams, sync
+from bidtrail.queries import audits, bidding, market, pages, prices, records, service, streams, sync
 from bidtrail.session import settings
 from bidtrail.streaming.replay import DELIVERIES_SETTING
 from tests.helpers import assert_same_rows, run_sql
@@ -11,6 +11,8 @@ from tests.helpers import assert_same_rows, run_sql
 SQL = {
     sync.live_lot_prices: sync.LIVE_LOT_PRICES_SQL,
     sync.live_lot_prices_refresh: sync.LIVE_LOT_PRICES_SQL,
+    service.merge_split_lots: service.MERGE_SPLIT_LOTS_SQL,
+    service.vacuum_store: records.PURGE_SALES_SQL,
     pages.select_run_pages: pages.SELECT_RUN_PAGES_SQL,
     pages.late_pages: pages.LATE_PAGES_SQL,
     pages.crawl_cycle_timing: pages.CRAWL_CYCLE_TIMING_SQL,
@@ -72,6 +74,7 @@ BANDED = [
     pages.detail_retry_report,
     prices.append_changed_prices,
     bidding.closing_time_extensions,
+    bidding.lot_bid_summary,
     market.sale_results,
     market.comparable_lot_prices,
     audits.sale_change_history,
@@ -89,6 +92,6 @@ def test_query_agrees_with_its_sql(spark, awkward_folder, query):
 
 
 @pytest.mark.parametrize("query", BANDED)
-def test_plan_for_large_data_gives_the_same_rows(spark, awkward_folder, query):
+def test_many_bands_give_the_same_rows(spark, awkward_folder, query):
     with settings(spark, {BAND_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, SQL[query]))

@@ -8,17 +8,35 @@ from email import message_from_string
 import pytest
 
 from bidtrail import schemas
-from bidtrail.plans.crawl import crawl, single_crawler
+from bidtrail.plans.crawl import crawl, runs_of_copies, single_crawler
 from bidtrail.plans.sync import sync_folder
 from bidtrail.schemas import TEXT, columns
 from bidtrail.site import BASE_URL
 from bidtrail.sources import web
-from tests.helpers import frame
+from tests.helpers import at, frame
 from tests.made_up import detail_body, lot, lot_card, sale_item
 
 PAGES = columns(url=TEXT, html=TEXT)
 
 
+def copy_of(spark, site):
+    """The run and the fetcher for one copy of a site."""
+    common = {"crawler_id": 3, "copied_at": at(0), "http_status": 200}
+    rows = [common | {"url": f"{BASE_URL}/{path}", "html": html} for path, html in site.items()]
+    pages = frame(spark, schemas.SITE_PAGES, rows)
+    runs = runs_of_copies(pages)
+    return runs, web.copy_fetcher(pages, runs)
+
+
+def test_every_incomplete_lot_of_a_long_list_is_asked_for(spark, store, tmp_path):
+    site = {
+        "AuctionList.aspx": sale_item("7"),
+        "AuctionLots.aspx?smode=0&aid=7&pgs=100": "".join(map(lot_card, range(150))),
+    }
+    landed = crawl(*copy_of(spark, site), store.lots.read(), str(tmp_path))
+    assert landed.where("page_kind = 'lot_detail'").count() == 150
+
+
 def test_crawl_asks_only_for_what_the_sync_needs(spark, store, tmp_path):
     items = sale_item("+007"), sale_item("7"), sale_item("8"), sale_item("9", None), sale_item("x")
     site = {
@@ -26,15 +44,14 @@ def test_crawl_asks_only_for_what_the_sync_needs(spark, store, tmp_path):
         "AuctionLots.aspx?smode=0&aid=7&pgs=50": "".join(lot_card(n, "$5") for n in "1233"),
         "LotDetails.aspx?smode=0&aid=7&lid=2": detail_body("Found", ["a"]),
     }
-    mirror = frame(spark, PAGES, [{"url": f"{BASE_URL}/{p}", "html": h} for p, h in site.items()])
     stored = [lot("1", description="Known", lot_images=["a"]), lot("2", description="Partial")]
     store.load(lots=frame(spark, schemas.LOTS, stored))
 
-    fetch, landing = web.mirror_fetcher(mirror), str(tmp_path)
-    landed = crawl(single_crawler(spark, 3), fetch, store.lots.read(), landing, page_size=50)
+    landing = str(tmp_path)
+    landed = crawl(*copy_of(spark, site), store.lots.read(), landing, page_size=50)
 
     missing = ["AuctionLots.aspx?smode=0&aid=8&pgs=50", "LotDetails.aspx?smode=0&aid=7&lid=3"]
-    expected = [(f"{BASE_URL}/{p}", 200 if p in site else 404, 3) for p in [*site, *missing]]
+    expected = [(f"{BASE_URL}/{p}", 200 if p in site else None, 3) for p in [*site, *missing]]
     assert sorted(landed.select("url", "http_status", "crawler_id").collect()) == sorted(expected)
     sync_folder(store, landing)
     descriptions = dict(store.lots.read().select("lot_id", "description").collect())

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -6,10 +7,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bidtrail import schemas
+from bidtrail.plans import maintenance
 from bidtrail.session import settings
 from bidtrail.sources import workspace
 from bidtrail.sources.folders import Dataset
-from bidtrail.sources.layout import Sharding
 from bidtrail.sources.store import Store
 from bidtrail.sources.tables import GRACE_SETTING
 from tests.helpers import frame
@@ -17,7 +18,7 @@ from tests.made_up import lot
 
 
 def lots(spark, title, count=8):
-    """Lots of one sale, each in a block of ids of its own."""
+    """Lots of one sale."""
     return frame(spark, schemas.LOTS, [lot(str(n * 10_000), title=title) for n in range(count)])
 
 
@@ -36,21 +37,20 @@ def test_a_new_store_has_the_three_tables_with_their_declared_columns(spark, sto
         assert spark.sql(f"SELECT * FROM {store.namespace}.{name}").schema == schema
 
 
-def test_reopened_store_keeps_its_rows_and_sharding(spark, tmp_path):
-    first = Store(spark, "kept", "spark_catalog", str(tmp_path / "it's here"), Sharding(3, 2))
+def test_reopened_store_keeps_its_rows(spark, tmp_path):
+    first = Store(spark, "kept", "spark_catalog", str(tmp_path / "it's here"))
     first.lots.upsert(lots(spark, "old"))
-    again = Store(spark, "kept", sharding=Sharding(50))
+    again = Store(spark, "kept")
     again.lots.upsert(lots(spark, "new", 2))
-    assert again.lots.sharding == Sharding(3, 2)
     assert titles(again.lots.published()) == ["new"] * 2 + ["old"] * 6
 
 
-def test_upsert_rewrites_only_the_shards_it_touches(spark, store):
+def test_upsert_writes_only_its_own_rows(spark, store):
     store.load(lots=lots(spark, "old"))
     before = store.lots.read()
     assert store.lots.upsert(lots(spark, "new", 1)) == 1
-    old_files, new_files = set(before.inputFiles()), set(store.lots.read().inputFiles())
-    assert len(old_files) > 1 and len(old_files - new_files) == 1
+    assert titles(store.lots.on_disk()) == ["new", *["old"] * 8]
+    assert titles(store.lots.written_since(1, schemas.LOT_KEY)) == ["new"]
     assert titles(before) == ["old"] * 8
 
 
@@ -75,12 +75,6 @@ def test_failed_write_leaves_the_table_as_it_was(spark, store):
     assert titles(store.lots.published()) == ["old"] * 8
 
 
-def test_rows_outside_the_replaced_shards_are_refused(spark, store):
-    with pytest.raises(SparkRuntimeException, match="outside the shards"):
-        store.lots.replace(lots(spark, "new"), store.lots.shards_of(lots(spark, "new", 1)))
-    assert store.lots.published().isEmpty()
-
-
 def test_a_writer_that_was_overtaken_stops_instead_of_undoing_the_other(spark, tmp_path):
     slow, quick = (Store(spark, "contested", location=str(tmp_path)).lots for _ in range(2))
     quick.upsert(lots(spark, "quick", 1))
@@ -89,27 +83,44 @@ def test_a_writer_that_was_overtaken_stops_instead_of_undoing_the_other(spark, t
     assert titles(slow.published()) == ["quick"]
 
 
-def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
-    def written_by(writer, title):
-        writer.lots.upsert(lots(spark, title, 1))
-        return writer.lots.read().inputFiles()[0]
-
-    foreign = written_by(Store(spark, "retiring", location=str(tmp_path)), "foreign")
-    store = Store(spark, "retiring")
+def test_vacuum_frees_purged_rows_after_the_grace_period_and_spares_the_export(spark, tmp_path):
+    export = Dataset(spark, str(tmp_path))
+    lots(spark, "exported").write.parquet(export.path("lots"))
+    frame(spark, schemas.SALES, []).write.parquet(export.path("stored_sales"))
+    frame(spark, schemas.LOT_PRICES, []).write.parquet(export.path("lot_prices"))
+    added = [lot(title="purged"), lot(auction_id="8", title="kept")]
+    Store(spark, "vacuumed", export=export).lots.upsert(frame(spark, schemas.LOTS, added))
+
+    store = Store(spark, "vacuumed")
+    maintenance.purge_sales(store, frame(spark, schemas.SALES, [lot()]))
+    assert maintenance.vacuum(store) == []
+    assert not store.lots.on_disk().where("title = 'purged'").isEmpty()
+    files = store.lots.on_disk().where("title = 'purged'").select(F.input_file_name()).collect()
+    assert maintenance.vacuum(store, grace_seconds=0) == []
+    assert titles(store.lots.on_disk()) == titles(store.lots.published()) == ["kept"]
+    assert not exists(files[0][0]) and titles(export.lots) == ["exported"] * 8
+
+
+def test_partitions_of_another_process_are_only_named(spark, store, monkeypatch):
+    store.load(lots=lots(spark, "foreign", 1))
+    monkeypatch.setattr("bidtrail.sources.tables._written_here", defaultdict(set))
+    store.lots.upsert(lots(spark, "own", 1))
+    [statement] = store.lots.vacuum(grace_seconds=0)
+    assert titles(store.lots.on_disk()) == ["foreign", "own"]
+    spark.sql(statement)
+    assert titles(store.lots.on_disk()) == titles(store.lots.published()) == ["own"]
+
+
+def test_small_deltas_are_merged_without_rewriting_the_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr("bidtrail.sources.tables.MAX_DELTAS", 4)
+    store.load(lots=lots(spark, "old", 100))
+    [base] = store.lots.read().select(F.input_file_name()).distinct().collect()
     with settings(spark, {GRACE_SETTING: "0"}):
-        own = [written_by(store, title) for title in "abc"]
-    assert [exists(path) for path in (foreign, *own)] == [True, False, True, True]
-    assert titles(store.lots.published()) == ["c"]
-
-
-def test_small_files_of_many_appends_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr("bidtrail.sources.tables.APPENDS_PER_REWRITE", 3)
-    file_counts = []
-    for title in "abcd":
-        store.lots.append(lots(spark, title, 1))
-        file_counts.append(len(store.lots.read().select(F.input_file_name()).distinct().collect()))
-    assert file_counts == [1, 2, 1, 2]
-    assert titles(store.lots.published()) == [*"abcd"]
+        store.lots.delete(lots(spark, "", 9).select(*schemas.LOT_KEY))
+        for count, title in zip(range(6, 0, -1), "abcdef"):
+            store.lots.upsert(lots(spark, title, count))
+    assert titles(store.lots.published()) == [*"abcdef", *["old"] * 91]
+    assert exists(base[0]) and store.lots.on_disk().select("version").distinct().count() <= 5
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
