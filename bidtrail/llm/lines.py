@@ -61,12 +61,11 @@ def _cleaned(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document, the numbers of its lines that are the first of their groups."""
-    found = docs.select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
-    found = found.where(has_word(F.col("line")))
     with working_tables(docs.sparkSession) as stage:
-        signed = minhash.signatures(found, similarity, stage)
+        signed = minhash.signatures(docs, similarity, stage)
         members = stage(_bucket_members(signed, stage))
-        texts = found.join(members.select("place.*"), PLACE, "left_semi").select(place(), "line")
+        wanted = minhash.per_document(members.select("place.*").distinct())
+        texts = minhash.lines_at(docs, wanted).select(place(), "line")
         links = _links(members, stage(texts), similarity, stage)
         losers = union_find(links, stage).select("node.*")
         kept = signed.join(losers, PLACE, "left_anti").repartition("doc_id")
@@ -78,12 +77,16 @@ def _bucket_members(signed: DataFrame, stage: Stage) -> DataFrame:
     banded = signed.withColumn("bucket", F.explode("buckets"))
     shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     standing = F.struct((-F.col("copies")).alias("rarity"), place()).alias("standing")
-    return banded.join(shared, "bucket", "left_semi").select("bucket", place(), standing)
+    # Shared buckets are few and distinct, so hashing them is safe and spares sorting all bands.
+    members = banded.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+    return members.select("bucket", place(), standing)
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Verified links (one, other) that connect every two alike lines of a bucket."""
-    pivots = members.groupBy("bucket").agg(F.min("standing").alias("centre"))
+    pivots = members.groupBy("bucket").agg(
+        F.min("standing").alias("centre"), F.count("*").alias("members")
+    )
     spokes = salted_join(members, pivots, ["bucket"], ["place"], salts=2)
     spokes = stage(spokes.where("standing != centre"))
     to_centres = spokes.selectExpr("place AS one", "centre.place AS other", "centre").distinct()
@@ -91,8 +94,10 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, stage:
 
     # Lines that are linked to the same centre are connected already.
     hubs = first.groupBy(F.col("one").alias("place")).agg(F.min("centre")["place"].alias("hub"))
-    labelled = spokes.join(hubs, "place", "left").select(
-        "bucket", "place", F.coalesce("hub", "place").alias("hub")
+    labelled = (
+        spokes.where("members > 2")
+        .join(hubs, "place", "left")
+        .select("bucket", "place", F.coalesce("hub", "place").alias("hub"))
     )
     rest = _pairs_still_apart(stage(labelled), texts, similarity, stage)
     return first.drop("centre").unionByName(minhash.verified(rest, texts, similarity, stage))

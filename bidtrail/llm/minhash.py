@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import Stage, lookup
+from bidtrail.llm.text import has_word, lines
 
 PLACE = ["doc_id", "line_no"]
 SKETCH_WORDS = 32
@@ -24,7 +25,7 @@ class Similarity(NamedTuple):
     """Lines are alike from a Jaccard ``threshold`` on their sets of ``shingle`` characters.
 
     They are compared if one of ``bands`` bands of ``rows`` MinHash values agrees. With the
-    defaults that finds about 98 in 100 pairs at the threshold, and nearly all from 0.9 upwards.
+    defaults that finds 97 in 100 pairs just above the threshold, and more of the closer ones.
     """
 
     threshold: float = 0.8
@@ -37,54 +38,73 @@ def place() -> Column:
     return F.struct(*PLACE).alias("place")
 
 
-def signatures(lines: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Each distinct ``line`` at its first place, with its ``copies`` and its bands' ``buckets``.
+def lines_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``line`` at each of a document's ``places``. No other document is split."""
+    split = docs.select("doc_id", "text").join(wanted, "doc_id").withColumn("lines", lines("text"))
+    picked = F.transform("places", lambda at: at.withField("line", F.col("lines")[at.line_no]))
+    # Reading the lines in a condition too keeps Spark from splitting the text once for each place.
+    return split.select("doc_id", F.inline(F.when(F.size("lines") > 0, picked)))
+
+
+def per_document(places: DataFrame) -> DataFrame:
+    """Rows with a place, gathered as the ``places`` of each doc_id."""
+    rest = F.struct(*places.drop("doc_id").columns)
+    return places.groupBy("doc_id").agg(F.collect_list(rest).alias("places"))
+
+
+def signatures(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """Each distinct line with a word: its first place, its ``copies``, its bands' ``buckets``.
 
     Only the low hashes of a line are aggregated, so many that a line of its length should fill its
     bins. A line that repeats itself has too few shingles for that, and is signed again with all.
     """
     # A 128-bit digest stands for the line, so that both groupings share one shuffle.
     digest = [F.xxhash64(F.lit(seed), "line").alias(f"digest_{seed}") for seed in (0, 1)]
-    distinct = lines.groupBy(*digest).agg(
+    found = docs.select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
+    worded = found.where(has_word(F.col("line")))
+    distinct = worded.groupBy(*digest).agg(
         F.min(F.struct(*PLACE, "line")).alias("first"), F.count("*").alias("copies")
     )
     firsts = distinct.select("digest_0", "digest_1", "copies", "first.*")
     signed = stage(_signed(firsts, similarity, _CONTENDERS_PER_BIN))
-    sparse = lookup(signed.where("sparse").select(*PLACE, "copies"))
-    again = stage(_signed(lines.join(sparse, PLACE), similarity, float("inf")))
+    sparse = lookup(per_document(signed.where("sparse").select(*PLACE, "copies")))
+    again = stage(_signed(lines_at(docs, sparse), similarity, float("inf")))
     return signed.where("NOT sparse").unionByName(again).drop("sparse")
 
 
-def _signed(lines: DataFrame, similarity: Similarity, contenders: float) -> DataFrame:
-    """The top bits of a shingle's hash choose a bin, and the others are its value there.
+def _signed(rows: DataFrame, similarity: Similarity, contenders: float) -> DataFrame:
+    """A shingle's hash chooses a row, its top bits a band's bin there, and the rest is its value.
 
-    Flipping the top bits brings one bin to the front, or its nearest neighbour if it is empty.
+    Flipping the top bits brings one bin of the row to the front, or its nearest neighbour if that
+    is empty. So a shingle is aggregated only into its own row, and a band takes a bin of each row.
     """
-    key, bins = lines.drop("line").columns, similarity.bands * similarity.rows
-    value_bits = 63 - (bins - 1).bit_length()
+    key, bins = rows.drop("line").columns, similarity.bands * similarity.rows
+    value_bits = 63 - (similarity.bands - 1).bit_length()
     # At four bytes to a character, a shingle can be cut out without counting from the start.
     width = 4 * similarity.shingle
     last = F.greatest(F.length("wide") - width + 1, F.lit(1))
     ceiling = F.least(4.0 * contenders * bins / last, F.lit(1.0)) * 2**value_bits
     shingle = F.substring("wide", F.col("at"), width)
     hashed = (
-        lines.select(*key, F.encode("line", "UTF-32").alias("wide"))
+        rows.select(*key, F.encode("line", "UTF-32").alias("wide"))
         .withColumn("ceiling", ceiling.cast("long"))
         .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(4))))
         .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 1))
         .where(f"(hash & {2**value_bits - 1}L) < ceiling OR at = 1")
     )
 
-    least = [f"min(hash ^ {n * 2**63 // bins >> value_bits << value_bits}L)" for n in range(bins)]
-    # A band takes bins that lie far apart, which draw different shingles even from a short line.
     bands = range(similarity.bands)
-    buckets = (f"xxhash64({', '.join(least[band :: len(bands)])}, {band})" for band in bands)
-    empty_bins = " + ".join(f"least({value} >> {value_bits}, 1)" for value in least)
+    least = hashed.groupBy(*key, F.expr(f"int(hash % {similarity.rows})")).agg(
+        *(F.expr(f"min(hash ^ {band << value_bits}L) AS least_{band}") for band in bands),
+        F.expr(f"min(ceiling) < {2**value_bits}L AS thinned"),
+    )
+    buckets = ", ".join(f"xxhash64(bit_xor(least_{band}), {band})" for band in bands)
+    filled = " + ".join(f"int(least_{band} < {2**value_bits}L)" for band in bands)
     return (
-        hashed.groupBy(*key)
+        least.groupBy(*key)
         .agg(
-            F.expr(f"array({', '.join(buckets)}) AS buckets"),
-            F.expr(f"{empty_bins} > {bins // 4} AND min(ceiling) < {2**value_bits}L AS sparse"),
+            F.expr(f"array({buckets}) AS buckets"),
+            F.expr(f"any(thinned) AND sum({filled}) < {0.75 * bins} AS sparse"),
         )
         .select(*PLACE, "copies", "buckets", "sparse")
     )
@@ -100,8 +120,10 @@ def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         texts.select("place.*", F.explode(_shingles("line", similarity)).alias("shingle"))
         .selectExpr(*PLACE, word, "shiftleft(1L, hash(shingle) & 63) AS bit")
+        .groupBy(*PLACE, "word")
+        .agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bit"))
         .groupBy(*PLACE)
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(flips)}) AS bits"))
+        .agg(F.sum("size").alias("size"), F.expr(f"array({', '.join(flips)}) AS bits"))
         .select(place(), "size", "bits")
     )
 

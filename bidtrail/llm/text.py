@@ -34,4 +34,5 @@ def lines(text: Column | str) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    # The first character mostly settles it, which spares decoding the text for the pattern.
+    return (F.ascii(text) > ord(" ")) | text.rlike(f"[^{WHITE_SPACE}]")

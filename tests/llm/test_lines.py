@@ -21,10 +21,8 @@ def jaccard(one, other):
 
 def buckets_of(spark, lines):
     distinct = sorted(set(lines))
-    rows = [(n, 0, line) for n, line in enumerate(distinct)]
     with working_tables(spark) as stage:
-        placed = spark.createDataFrame(rows, "doc_id long, line_no int, line string")
-        signed = signatures(placed, Similarity(), stage).collect()
+        signed = signatures(documents(spark, enumerate(distinct)), Similarity(), stage).collect()
     return {distinct[row.doc_id]: set(row.buckets) for row in signed}
 
 
@@ -69,6 +67,7 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*pair) < 0.85]
     buckets = buckets_of(spark, [line for pair in pairs for line in pair])
     recall = sum(bool(buckets[a] & buckets[b]) for a, b in pairs) / len(pairs)
+    print(f"recall {recall:.4f} of {len(pairs)} pairs")
     assert len(pairs) > 500 and recall >= 0.97
 
 
