@@ -155,7 +155,7 @@ class _Encoder:
     """Tokenises texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     # Word by word is used only if it gives this text the same ids as encoding it whole.
-    _PROBE = " It's  two\twords,\n\nor 3.5\r\nlines\x0bof\x0cté \u0301xt. (etc.) NO!? a; b#$%&*+-/:\" "
+    _PROBE = " It's  two\twords,\n\nor 3.5\r\nlines\x0bof\x0cté \u0301xt. (x.) NO!? b;#$%&*+-/:\" "
     _DIVIDER, _WORDS_PER_CALL = "~", 512
 
     def __init__(self, tokenizer: Tokenizer):

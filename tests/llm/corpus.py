@@ -28,7 +28,8 @@ def with_odd_rows(texts: list[str | None]) -> list[tuple[int | None, str | None]
     """The texts under ids from 0, then nulls, blanks, a long text, odd ids and repeated rows."""
     draw = random.Random(99)
     twice = prose(draw, 50)
-    odd = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï ☃ 😀 nbsp\u00a0joined\x00nul", prose(draw, 40_000)]
+    unusual = "Ünï ☃ 😀 nbsp\u00a0joined\x00nul"
+    odd = [None, "", " \t\r\n\x0b\x0c", "one", unusual, prose(draw, 40_000)]
     return [
         *enumerate([*texts, *odd]),
         (-(2**63), prose(draw, 45)),

@@ -45,7 +45,8 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, sample_folder):
 
 
 def test_each_reply_is_one_example_with_all_turns_before_it(spark):
-    said = [("system", "s"), ("user", "q1"), ("assistant", "a1"), ("assistant", "a2"), ("user", "q")]
+    said = [("system", "s"), ("user", "q1"), ("assistant", "a1"), ("assistant", "a2")]
+    said.append(("user", "unanswered"))
     turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)], TURNS)
     first, second = sorted(expand_replies(turns, task_examples=1).collect())
     assert first.text == "<s>system<|text|>s</s><s>user<|text|>q1</s><s>assistant<|text|>a1</s>"
@@ -58,8 +59,8 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark):
     parts = ["<", "\\", "/s>", "s>", "[", "INST]", "|text|>", "</s>", "$1", "\n"]
     texts = [("".join(draw.choices(parts, k=8)),) for _ in range(2_000)]
     escaped = template.escape(F.col("text"))
-    rows = spark.createDataFrame(texts, "text string")
-    for text, hidden, restored in rows.select("text", escaped, template.unescape(escaped)).collect():
+    rows = spark.createDataFrame(texts, ["text"]).select("*", escaped, template.unescape(escaped))
+    for text, hidden, restored in rows.collect():
         assert restored == text
         assert not any(control in hidden for control in ("<s>", "</s>", "<|text|>", "[INST]"))
 

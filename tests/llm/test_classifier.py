@@ -20,7 +20,8 @@ def test_descent_reaches_the_least_hinge_loss():
     best = np.append(*classifier.dual_coordinate_descent(examples, 4, cost=0.5, tolerance=1e-7))
 
     def objective(model):
-        return model @ model / 2 + 0.5 * np.maximum(1 - signs * (points @ model[:4] + model[4]), 0).sum()
+        margins = signs * (points @ model[:4] + model[4])
+        return model @ model / 2 + 0.5 * np.maximum(1 - margins, 0).sum()
 
     nearby = best + draw.normal(size=(2_000, 5)) * 0.01
     assert objective(best) <= min(map(objective, nearby)) + 1e-6
@@ -54,7 +55,8 @@ def test_ratios_count_every_labelled_row_and_scores_cover_whole_texts(spark):
     assert len(scored) == len(rows) and all(0 <= score <= 1 for _, score in scored)
     assert [dict(scored)[n] > 0.5 for n in range(60, 90)] == [n % 3 > 0 for n in range(60, 90)]
     long_text = " ".join([texts[1]] * 5_000)
-    clean, spoiled, null, empty = model.scores(pa.array([long_text, long_text + texts[0], None, ""]))
+    probes = pa.array([long_text, long_text + texts[0], None, ""])
+    clean, spoiled, null, empty = model.scores(probes)
     assert spoiled < clean and null == empty
 
 

@@ -6,7 +6,15 @@ from bidtrail.llm.frames import working_tables
 from bidtrail.llm.lines import dedup_lines
 from bidtrail.llm.minhash import Similarity, signatures
 from bidtrail.llm.union_find import union_find
-from tests.llm.corpus import by_id, documents, edited, least_reachable, prose, with_odd_rows
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    edited,
+    least_reachable,
+    prose,
+    with_odd_rows,
+    words_of,
+)
 
 
 @cache
@@ -36,7 +44,7 @@ def test_groups_are_those_of_verifying_every_pair_in_every_bucket(spark, no_broa
     texts += [*chain, "la " * 9, "la " * 4_000, "😀" * 9 + "\n" + "😀" * 30, "ok\nok!\nok\r"]
     rows = with_odd_rows(texts)
     split = {doc_id: text.split("\n") for doc_id, text in by_id(rows).items()}
-    lines = {(d, n): line for d in split for n, line in enumerate(split[d]) if line.encode().strip()}
+    lines = {(d, n): line for d in split for n, line in enumerate(split[d]) if words_of(line)}
 
     buckets = buckets_of(spark, lines.values())
     roots = least_reachable(

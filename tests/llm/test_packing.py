@@ -36,7 +36,8 @@ def test_sequences_hold_exactly_the_tokens_of_every_row(spark, name):
     draw = random.Random(1)
     texts = [prose(draw, draw.randrange(1, 200)) for _ in range(300)]
     texts += ["a ~ b~ c., d.. it's. 's, e,f. É. J\u030c,", "~"]
-    rows = with_odd_rows([*texts, "It's <|endoftext|>x ΟΔΟΣ e\u0301 \u0301\u2003İ\x85 12", "a " * 255])
+    texts += ["It's <|endoftext|>x ΟΔΟΣ e\u0301 \u0301\u2003İ\x85 12", "a " * 255]
+    rows = with_odd_rows(texts)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:

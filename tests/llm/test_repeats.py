@@ -26,7 +26,8 @@ def repetitive_rows():
     texts += [f"{prose(draw, 20)} {phrase} {prose(draw, 20)}" for _ in range(15)]
     texts += [edited(draw, passage, n % 3) for n in range(20)]
     texts += [" ".join(passage.split()[5 : 5 + n]) for n in (34, 35)]
-    texts += [passage.replace(" ", " \t"), passage[:60], passage[60:], "é" * 80 + "x", "ê" + "é" * 80]
+    texts += [passage.replace(" ", " \t"), passage[:60], passage[60:]]
+    texts += ["é" * 80 + "x", "ê" + "é" * 80]
     texts += [" ".join(draw.choices("ab", k=60)) for _ in range(20)]
     return with_odd_rows([*texts, f"{prose(draw, 33_000)} {passage}"])
 
@@ -57,7 +58,8 @@ def test_passages_equal_a_table_of_every_window(spark, no_broadcasts, options):
     assert sorted(row.doc_id for row in found) == list(words)
     for doc_id, n_words, spans, text in found:
         assert (n_words, spans) == (len(words[doc_id]), spans_of(removed[doc_id]))
-        assert words_of(text) == [w for n, w in enumerate(words[doc_id]) if n not in removed[doc_id]]
+        kept = [word for n, word in enumerate(words[doc_id]) if n not in removed[doc_id]]
+        assert words_of(text) == kept
         assert spans or text == by_id(rows)[doc_id]
 
 

@@ -24,7 +24,10 @@ def groups_of(prints, budget):
     return corpus.least_reachable(prints, links)
 
 
-@given(st.sets(st.frozensets(st.sampled_from([0, 1, 7, 30, 31, 62, 63])), min_size=1), st.integers(0, 4))
+@given(
+    st.sets(st.frozensets(st.sampled_from([0, 1, 7, 30, 31, 62, 63])), min_size=1),
+    st.integers(0, 4),
+)
 def test_trie_walk_finds_exactly_the_close_pairs(bit_sets, budget):
     paths = sorted(sum(1 << bit for bit in bits) for bits in bit_sets)
     walked = simhash.trie_self_join(np.array(paths, np.uint64), np.array([0, len(paths)]), budget)
