@@ -112,7 +112,8 @@ def test_latest_bids_follow_every_kind_of_change(spark, store):
     compared = derived.prices_to_compare(store, keyed_links(landed(link(4, 9.0))))
     assert "lot_prices" not in plan_of(compared) and compared.count() == 1
 
-    maintenance.repair_prices(store, landed(*early, link(3, 8.0), link(2, 8.0, landed_at=at(9_000))))
+    late = link(2, 8.0, landed_at=at(9_000))
+    maintenance.repair_prices(store, landed(*early, link(3, 8.0), late))
     assert_current()
     maintenance.compact_prices(store)
     assert_current()
