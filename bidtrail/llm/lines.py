@@ -17,7 +17,7 @@ from bidtrail.llm.union_find import union_find
 from bidtrail.operators.keyed import salted_join
 from bidtrail.sources.workspace import checkpoint
 
-# In a crowded bucket, a task takes about this many members and the strays to hold against them.
+# In a crowded bucket, a task holds about this many strays against this many members.
 _MEMBERS_PER_TILE = 256
 
 
@@ -114,19 +114,27 @@ def _pairs_still_apart(
     hubs = members.groupBy("bucket", "hub").count()
     divided = hubs.groupBy("bucket").agg(
         F.max(F.struct("count", "hub"))["hub"].alias("largest"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_TILE).alias("tiles"),
-        F.count("*").alias("hubs"),
+        F.ceil((F.sum("count") - F.max("count")) / _MEMBERS_PER_TILE).alias("tile_rows"),
+        F.ceil(F.sum("count") / _MEMBERS_PER_TILE).alias("tile_columns"),
     )
-    members = stage(salted_join(members, divided.where("hubs > 1"), ["bucket"], ["place"], salts=2))
+    divided = divided.where("tile_rows > 0")
+    members = stage(salted_join(members, divided, ["bucket"], ["place"], salts=2))
     sketches = stage(minhash.sketches(texts.join(members, "place", "left_semi"), similarity))
     members = members.join(sketches, "place").withColumn("stray", F.expr("hub != largest"))
-    strays = members.where("stray").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
-    everyone = members.withColumn("tile", F.pmod(F.xxhash64("place"), F.col("tiles")))
 
+    def dealt(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        own = f"pmod(xxhash64(place), {one_of}s) AS {one_of}"
+        tiles = rows.selectExpr("*", own, f"explode(sequence(0L, {all_of}s - 1)) AS {all_of}")
+        return tiles.repartition("bucket", "tile_row", "tile_column")
+
+    strays = dealt(members.where("stray"), "tile_row", "tile_column")
+    everyone = dealt(members, "tile_column", "tile_row")
     differing = " + ".join(f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(SKETCH_WORDS))
     share = (1 - similarity.threshold) / (1 + similarity.threshold)
-    promising = f"""a.bucket = b.bucket AND a.tile = b.tile AND a.hub != b.hub
-        AND (NOT b.stray OR a.place < b.place) AND {differing} < {share}D * (a.size + b.size) + 1"""
+    promising = f"""
+        a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
+        AND a.hub != b.hub AND (NOT b.stray OR a.place < b.place)
+        AND {differing} < {share}D * (a.size + b.size) + 1"""
     return (
         strays.alias("a")
         .join(everyone.alias("b"), F.expr(promising))

@@ -6,27 +6,30 @@ See Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Compone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.llm.frames import Stage
-from bidtrail.operators.keyed import salted_join
+from bidtrail.llm.frames import Stage, lookup
+
+# How many levels a link climbs in one pass.
+_CLIMBS = 3
 
 
 def union_find(links: DataFrame, stage: Stage) -> DataFrame:
     """For links (one, other) between different nodes: each ``node`` and its set's least ``root``.
 
     Roots get no row. In each pass every node hooks under its least neighbour, its parent. A link
-    to the parent then skips to the grandparent, which halves every path, and any other link moves
-    up to unite the two parents. A set is never gathered in one place.
+    to the parent then skips several ancestors, which compresses every path, and any other link
+    moves up at both ends to unite their ancestors. A set is never gathered in one place.
     """
     links = _downwards(links)
     while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = salted_join(links, parents, ["node"], ["root"], salts=2)
-        both = salted_join(hooked, parents.toDF("root", "above"), ["root"], ["node"], "left", 2)
-        is_hook = F.col("root") == F.col("parent")
-        moved = both.select(
-            F.when(is_hook, F.col("node")).otherwise(F.col("parent")).alias("one"),
-            F.coalesce("above", "root").alias("other"),
-            (is_hook & F.col("above").isNull()).alias("settled"),
+        parents = lookup(links.groupBy("node").agg(F.min("root").alias("parent")))
+        moved = links.join(parents, "node").selectExpr("*", "parent AS one", "root AS other")
+        for end in ("one", "other") * _CLIMBS:
+            above = moved.join(parents.toDF(end, "above"), end, "left")
+            moved = above.withColumn(end, F.coalesce("above", end)).drop("above")
+        moved = moved.selectExpr(
+            "if(root = parent, node, one) AS one",
+            "other",
+            "root = parent AND other = root AS settled",
         )
         moved = stage(moved.where("one != other").distinct())
         links = _downwards(moved)
