@@ -84,9 +84,11 @@ def pack(pieces: DataFrame, streams: int, capacity: int = 2048, open_bins: int =
     """
     draw = F.xxhash64("doc_id", "piece", "length")
     dealt = pieces.drop("sequence_id", "offset").select(
-        F.pmod(draw, F.lit(streams)).alias("stream"), draw.alias("turn"), F.struct("*").alias("row")
+        F.pmod(draw, F.lit(streams)).cast("int").alias("stream"),
+        draw.alias("turn"),
+        F.struct("*").alias("row"),
     )
-    queued = dealt.repartition(2 * streams, "stream").sortWithinPartitions("stream", "turn")
+    queued = dealt.repartitionById(streams, "stream").sortWithinPartitions("stream", "turn")
 
     def place(batches: Batches) -> Batches:
         current, bins = None, None
@@ -206,6 +208,9 @@ class _Encoder:
 def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Each text as the encodings of its words in a row."""
     split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    encoded = as_bytes(encode(words.dictionary).take(words.indices))
-    return binary_array(encoded.data, encoded.bounds[split.offsets.to_numpy()])
+    firsts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+    # The words take more memory than the texts themselves, and only their numbers are needed now.
+    del split
+    _, offsets, data = encode(words.dictionary).take(words.indices).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1)[firsts]
+    return binary_array(np.frombuffer(data or b"", np.uint8), bounds)
