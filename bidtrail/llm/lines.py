@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.llm import minhash
 from bidtrail.llm.frames import Stage, identified, just_texts, working_tables
-from bidtrail.llm.minhash import PLACE, SKETCH_WORDS, Similarity, place
+from bidtrail.llm.minhash import PLACE, SKETCH, Similarity, place
 from bidtrail.llm.text import has_word, lines, or_empty
 from bidtrail.llm.union_find import union_find
 from bidtrail.operators.keyed import salted_join
@@ -49,7 +49,9 @@ def _cleaned(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document as a ``row``, beside its ``lines``, the ``removed`` ones and the new text."""
     docs = identified(docs)
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    split = packed.join(_kept_lines(docs, similarity), "doc_id", "left").withColumns(
+    # Line numbers are small beside their texts, so hashing them spares sorting the documents.
+    kept = _kept_lines(docs, similarity).hint("shuffle_hash")
+    split = packed.join(kept, "doc_id", "left").withColumns(
         {"lines": lines("row.text"), "kept": F.coalesce("kept", F.array())}
     )
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
@@ -119,7 +121,7 @@ def _pairs_still_apart(
     )
     divided = divided.where("tile_rows > 0")
     members = stage(salted_join(members, divided, ["bucket"], ["place"], salts=2))
-    sketches = stage(minhash.sketches(texts.join(members, "place", "left_semi"), similarity))
+    sketches = minhash.sketches(texts.join(members, "place", "left_semi"), similarity, stage)
     members = members.join(sketches, "place").withColumn("stray", F.expr("hub != largest"))
 
     def dealt(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
@@ -129,7 +131,7 @@ def _pairs_still_apart(
 
     strays = dealt(members.where("stray"), "tile_row", "tile_column")
     everyone = dealt(members, "tile_column", "tile_row")
-    differing = " + ".join(f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(SKETCH_WORDS))
+    differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in SKETCH)
     share = (1 - similarity.threshold) / (1 + similarity.threshold)
     promising = f"""
         a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column

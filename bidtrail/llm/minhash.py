@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import Stage, lookup
 from bidtrail.llm.text import has_word, lines
+from bidtrail.session import settings
 
 PLACE = ["doc_id", "line_no"]
-SKETCH_WORDS = 32
+SKETCH = [f"bits_{word}" for word in range(32)]
+_DIGEST = ["digest_0", "digest_1"]
 # A bin's least hash is nearly always among the lowest few of a line.
 _CONTENDERS_PER_BIN = 3
+# With tasks of this size, the bins of all their lines fit in the aggregation's compiled hash map.
+_SIGNING_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+    # Buckets are nearly all distinct.
+    "parquet.enable.dictionary": "false",
+}
 
 
 class Similarity(NamedTuple):
@@ -59,26 +69,31 @@ def signatures(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFra
     bins. A line that repeats itself has too few shingles for that, and is signed again with all.
     """
     # A 128-bit digest stands for the line, so that both groupings share one shuffle.
-    digest = [F.xxhash64(F.lit(seed), "line").alias(f"digest_{seed}") for seed in (0, 1)]
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_DIGEST)]
     found = docs.select("doc_id", F.posexplode(lines("text")).alias("line_no", "line"))
     worded = found.where(has_word(F.col("line")))
     distinct = worded.groupBy(*digest).agg(
         F.min(F.struct(*PLACE, "line")).alias("first"), F.count("*").alias("copies")
     )
-    firsts = distinct.select("digest_0", "digest_1", "copies", "first.*")
-    signed = stage(_signed(firsts, similarity, _CONTENDERS_PER_BIN))
-    sparse = lookup(per_document(signed.where("sparse").select(*PLACE, "copies")))
-    again = stage(_signed(lines_at(docs, sparse), similarity, float("inf")))
+    firsts = distinct.select(*_DIGEST, "copies", "first.*")
+    with settings(docs.sparkSession, _SIGNING_SETTINGS):
+        signed = stage(_signed(firsts, _DIGEST, similarity, _CONTENDERS_PER_BIN))
+        sparse = lookup(per_document(signed.where("sparse").select(*PLACE, "copies")))
+        again = stage(_signed(lines_at(docs, sparse), PLACE, similarity, float("inf")))
     return signed.where("NOT sparse").unionByName(again).drop("sparse")
 
 
-def _signed(rows: DataFrame, similarity: Similarity, contenders: float) -> DataFrame:
+def _signed(
+    rows: DataFrame, key: list[str], similarity: Similarity, contenders: float
+) -> DataFrame:
     """A shingle's hash chooses a row, its top bits a band's bin there, and the rest is its value.
 
     Flipping the top bits brings one bin of the row to the front, or its nearest neighbour if that
     is empty. So a shingle is aggregated only into its own row, and a band takes a bin of each row.
+    The ``key`` names a line. It is hashed once for each shingle, so other columns are kept out.
     """
-    key, bins = rows.drop("line").columns, similarity.bands * similarity.rows
+    columns, bins = rows.drop("line").columns, similarity.bands * similarity.rows
+    carried = [F.min(name).alias(name) for name in columns if name not in key]
     value_bits = 63 - (similarity.bands - 1).bit_length()
     # At four bytes to a character, a shingle can be cut out without counting from the start.
     width = 4 * similarity.shingle
@@ -86,7 +101,7 @@ def _signed(rows: DataFrame, similarity: Similarity, contenders: float) -> DataF
     ceiling = F.least(4.0 * contenders * bins / last, F.lit(1.0)) * 2**value_bits
     shingle = F.substring("wide", F.col("at"), width)
     hashed = (
-        rows.select(*key, F.encode("line", "UTF-32").alias("wide"))
+        rows.select(*columns, F.encode("line", "UTF-32").alias("wide"))
         .withColumn("ceiling", ceiling.cast("long"))
         .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(4))))
         .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 1))
@@ -97,6 +112,7 @@ def _signed(rows: DataFrame, similarity: Similarity, contenders: float) -> DataF
     least = hashed.groupBy(*key, F.expr(f"int(hash % {similarity.rows})")).agg(
         *(F.expr(f"min(hash ^ {band << value_bits}L) AS least_{band}") for band in bands),
         F.expr(f"min(ceiling) < {2**value_bits}L AS thinned"),
+        *carried,
     )
     buckets = ", ".join(f"xxhash64(bit_xor(least_{band}), {band})" for band in bands)
     filled = " + ".join(f"int(least_{band} < {2**value_bits}L)" for band in bands)
@@ -105,39 +121,44 @@ def _signed(rows: DataFrame, similarity: Similarity, contenders: float) -> DataF
         .agg(
             F.expr(f"array({buckets}) AS buckets"),
             F.expr(f"any(thinned) AND sum({filled}) < {0.75 * bins} AS sparse"),
+            *carried,
         )
         .select(*PLACE, "copies", "buckets", "sparse")
     )
 
 
-def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def sketches(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Each line's number of shingles, and a bitmap in which each of them flips one bit.
 
-    Two bitmaps differ in no more bits than the lines differ in shingles.
+    Two bitmaps differ in no more bits than the lines differ in shingles. A bitmap is the ``SKETCH``
+    columns, which are never null: that keeps a comparison short enough for the JVM to compile it.
     """
-    word = f"pmod(shiftright(hash(shingle), 6), {SKETCH_WORDS}) AS word"
-    flips = (f"bit_xor(if(word = {n}, bit, 0L))" for n in range(SKETCH_WORDS))
-    return (
-        texts.select("place.*", F.explode(_shingles("line", similarity)).alias("shingle"))
+    word = f"pmod(shiftright(hash(shingle), 6), {len(SKETCH)}) AS word"
+    flips = (F.expr(f"bit_xor(if(word = {n}, bit, 0L)) AS {bits}") for n, bits in enumerate(SKETCH))
+    shingle = F.explode(F.array_distinct(_shingles("line", similarity))).alias("shingle")
+    stored = stage(
+        texts.select("place.*", shingle)
         .selectExpr(*PLACE, word, "shiftleft(1L, hash(shingle) & 63) AS bit")
         .groupBy(*PLACE, "word")
         .agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bit"))
         .groupBy(*PLACE)
-        .agg(F.sum("size").alias("size"), F.expr(f"array({', '.join(flips)}) AS bits"))
-        .select(place(), "size", "bits")
+        .agg(F.sum("size").alias("size"), *flips)
     )
+    return stored.select(place(), "size", *(F.zeroifnull(bits).alias(bits) for bits in SKETCH))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The pairs of places (one, other) whose exact Jaccard similarity reaches the threshold."""
     both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
-    sets = both.withColumns({side: _shingles(side, similarity) for side in "ab"})
+    cut = both.withColumns({side: _shingles(side, similarity) for side in "ab"})
+    # First occurrences keep their order, so a divider in the union also counts the first set.
+    sets = cut.withColumn("either", F.array_distinct(F.concat("a", F.lit([""]), "b")))
     # The sizes are stored before they are tested, or the test would cut the shingles again.
     sizes = stage(
         sets.select(
             *pairs.columns,
-            (F.size("a") + F.size("b")).alias("total"),
-            F.size(F.array_union("a", "b")).alias("united"),
+            (F.array_position("either", "") - 1 + F.size(F.array_distinct("b"))).alias("total"),
+            (F.size("either") - 1).alias("united"),
         )
     )
     jaccard = F.try_divide(F.col("total") - F.col("united"), F.col("united"))
@@ -145,5 +166,5 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage:
 
 
 def _shingles(line: str, similarity: Similarity) -> Column:
-    overlapping = F.lit(f"(?s)(?=(.{{{similarity.shingle}}}))")
-    return F.array_distinct(F.regexp_extract_all(line, overlapping, 1))
+    overlapping = F.lit(f"(?s)(?=({'.' * similarity.shingle}))")
+    return F.regexp_extract_all(line, overlapping, 1)
