@@ -57,7 +57,7 @@ def _cleaned(docs: DataFrame, similarity: Similarity) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     removed = F.filter(F.array_except(numbers, "kept"), lambda n: has_word(F.col("lines")[n]))
     staying = F.transform(F.array_except(numbers, "removed"), lambda n: F.col("lines")[n])
-    text = F.when(F.col("row.text").isNotNull(), F.array_join(staying, "\n"))
+    text = F.when(F.size("removed") > 0, F.array_join(staying, "\n")).otherwise(F.col("row.text"))
     return split.withColumn("removed", removed).withColumn("text", text)
 
 

@@ -7,6 +7,7 @@ Shingles are exploded and aggregated again within one task. Unlike the higher-or
 that is compiled code, and several times as fast.
 """
 
+import random
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -93,40 +94,55 @@ def _signed(
     The ``key`` names a line. It is hashed once for each shingle, so other columns are kept out.
     """
     columns, bins = rows.drop("line").columns, similarity.bands * similarity.rows
-    carried = [F.min(name).alias(name) for name in columns if name not in key]
+    carried = [name for name in [*columns, "ceiling"] if name not in key]
     value_bits = 63 - (similarity.bands - 1).bit_length()
-    # At four bytes to a character, a shingle can be cut out without counting from the start.
-    width = 4 * similarity.shingle
+    # At two bytes to a character, a shingle can be cut out without counting from the start. Emoji
+    # and others beyond U+FFFF count as two characters here, and as one when a pair is verified.
+    width = 2 * similarity.shingle
     last = F.greatest(F.length("wide") - width + 1, F.lit(1))
-    ceiling = F.least(4.0 * contenders * bins / last, F.lit(1.0)) * 2**value_bits
+    ceiling = F.least(2.0 * contenders * bins / last, F.lit(1.0)) * 2**value_bits
     shingle = F.substring("wide", F.col("at"), width)
     hashed = (
-        rows.select(*columns, F.encode("line", "UTF-32").alias("wide"))
+        rows.select(*columns, F.encode("line", "UTF-16LE").alias("wide"))
         .withColumn("ceiling", ceiling.cast("long"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(4))))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(2))))
         .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 1))
         .where(f"(hash & {2**value_bits - 1}L) < ceiling OR at = 1")
     )
 
     bands = range(similarity.bands)
-    least = hashed.groupBy(*key, F.expr(f"int(hash % {similarity.rows})")).agg(
+    least = hashed.groupBy(*key, F.expr(f"int(hash % {similarity.rows}) AS row")).agg(
         *(F.expr(f"min(hash ^ {band << value_bits}L) AS least_{band}") for band in bands),
-        F.expr(f"min(ceiling) < {2**value_bits}L AS thinned"),
-        *carried,
+        *(F.expr(f"min({name}) FILTER (WHERE at = 1) AS {name}") for name in carried),
     )
-    buckets = ", ".join(f"xxhash64(bit_xor(least_{band}), {band})" for band in bands)
+    buckets = ", ".join(f"xxhash64(bit_xor({_bin_of(band, similarity)}), {band})" for band in bands)
     filled = " + ".join(f"int(least_{band} < {2**value_bits}L)" for band in bands)
+    thinned = f"min(ceiling) < {2**value_bits}L"
     return (
         least.groupBy(*key)
         .agg(
             F.expr(f"array({buckets}) AS buckets"),
-            F.expr(f"any(thinned) AND sum({filled}) < {0.75 * bins} AS sparse"),
-            *carried,
+            F.expr(f"{thinned} AND sum({filled}) < {0.75 * bins} AS sparse"),
+            *(F.min(name).alias(name) for name in carried),
         )
         .select(*PLACE, "copies", "buckets", "sparse")
     )
 
 
+def _bin_of(band: int, similarity: Similarity) -> str:
+    """SQL for the value that a band takes from the current ``row``.
+
+    In a short line one shingle fills several neighbouring bins. Each row deals its bins in another
+    order, or two differing shingles would often spoil every band between them.
+    """
+    orders = (
+        random.Random(row).sample(range(similarity.bands), similarity.bands)
+        for row in range(similarity.rows)
+    )
+    cases = " ".join(f"WHEN {row} THEN least_{order[band]}" for row, order in enumerate(orders))
+    return f"CASE row {cases} END"
+
+
 def sketches(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Each line's number of shingles, and a bitmap in which each of them flips one bit.
 
@@ -153,18 +169,18 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage:
     cut = both.withColumns({side: _shingles(side, similarity) for side in "ab"})
     # First occurrences keep their order, so a divider in the union also counts the first set.
     sets = cut.withColumn("either", F.array_distinct(F.concat("a", F.lit([""]), "b")))
-    # The sizes are stored before they are tested, or the test would cut the shingles again.
-    sizes = stage(
-        sets.select(
-            *pairs.columns,
-            (F.array_position("either", "") - 1 + F.size(F.array_distinct("b"))).alias("total"),
-            (F.size("either") - 1).alias("united"),
-        )
-    )
-    jaccard = F.try_divide(F.col("total") - F.col("united"), F.col("united"))
-    return sizes.where(jaccard >= similarity.threshold).select(*pairs.columns)
+    in_a, united = F.array_position("either", "") - 1, F.size("either") - 1
+
+    def reaches(in_b: Column) -> Column:
+        return F.try_divide(in_a + in_b - united, united) >= similarity.threshold
+
+    # Counting repeats can only overstate the similarity, so a pair that fails with them is settled.
+    alike = reaches(F.size("b")) & reaches(F.size(F.array_distinct("b")))
+    # The verdicts are stored before they are tested, or the test would cut the shingles again.
+    return stage(sets.select(*pairs.columns, alike.alias("alike"))).where("alike").drop("alike")
 
 
 def _shingles(line: str, similarity: Similarity) -> Column:
-    overlapping = F.lit(f"(?s)(?=({'.' * similarity.shingle}))")
+    # An empty match would move on by one UTF-16 unit, which is the middle of an emoji.
+    overlapping = F.lit(f"(?s)(?=({'.' * similarity.shingle})).")
     return F.regexp_extract_all(line, overlapping, 1)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from bidtrail.llm.frames import working_tables
 from bidtrail.llm.lines import dedup_lines
-from bidtrail.llm.minhash import Similarity, signatures
+from bidtrail.llm.minhash import Similarity, signatures, verified
 from bidtrail.llm.union_find import union_find
 from tests.llm.corpus import (
     by_id,
@@ -79,6 +79,27 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     assert len(pairs) > 500 and recall >= 0.97
 
 
+def test_verification_is_exact_for_lines_that_repeat_themselves(spark):
+    draw = random.Random(11)
+    stock = "".join(draw.choices("ab😀é", k=40))
+    lines = [stock[:end] * times for end in range(20, 41) for times in (1, 2, 3)]
+    pairs = list(combinations(range(len(lines)), 2))
+    texts = spark.createDataFrame(list(enumerate(lines)), "place long, line string")
+    with working_tables(spark) as stage:
+        asked = spark.createDataFrame(pairs, "one long, other long")
+        found = verified(asked, texts, Similarity(), stage).collect()
+    assert sorted(found) == [(a, b) for a, b in pairs if jaccard(lines[a], lines[b]) >= 0.8]
+
+
+def test_banding_finds_near_copies_written_in_emoji(spark):
+    draw, emoji = random.Random(12), [chr(code) for code in range(0x1F600, 0x1F640)]
+    originals = ["".join(draw.choices(emoji, k=90)) for _ in range(300)]
+    pairs = [(line, f"{line[:45]}🚀{line[46:]}") for line in originals]
+    assert all(0.8 <= jaccard(*pair) < 0.85 for pair in pairs)
+    buckets = buckets_of(spark, [line for pair in pairs for line in pair])
+    assert sum(bool(buckets[a] & buckets[b]) for a, b in pairs) >= 0.97 * len(pairs)
+
+
 def test_union_find_gives_the_least_node_of_each_set(spark):
     draw = random.Random(10)
     path = draw.sample(range(100), 60)
