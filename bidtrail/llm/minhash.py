@@ -26,7 +26,6 @@ _CONTENDERS_PER_BIN = 3
 _SIGNING_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
-    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
     # Buckets are nearly all distinct.
     "parquet.enable.dictionary": "false",
 }
