@@ -20,6 +20,7 @@ from bidtrail.session import settings
 PLACE = ["doc_id", "line_no"]
 SKETCH = [f"bits_{word}" for word in range(32)]
 _DIGEST = ["digest_0", "digest_1"]
+_LONG_BYTES = 8
 # A bin's least hash is nearly always among the lowest few of a line.
 _CONTENDERS_PER_BIN = 3
 # With tasks of this size, the bins of all their lines fit in the aggregation's compiled hash map.
@@ -165,18 +166,53 @@ def sketches(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFram
 def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The pairs of places (one, other) whose exact Jaccard similarity reaches the threshold."""
     both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
-    cut = both.withColumns({side: _shingles(side, similarity) for side in "ab"})
+    packable = _is_packable("a", similarity) & _is_packable("b", similarity)
+    both = both.withColumn("packable", packable)
+    numbers = (F.when(F.col("packable"), _packed_shingles(side)) for side in "ab")
+    strings = (F.when(~F.col("packable"), _shingles(side, similarity)) for side in "ab")
+    in_no_line = F.lit("\n" * similarity.shingle)
+    both = _with_verdict(both, "by_numbers", *numbers, F.xxhash64(in_no_line), similarity)
+    both = _with_verdict(both, "by_strings", *strings, in_no_line, similarity)
+    alike = F.expr("if(packable, by_numbers, by_strings) AS alike")
+    # The verdicts are stored before they are tested, or the test would cut the shingles again.
+    return stage(both.select(*pairs.columns, alike)).where("alike").drop("alike")
+
+
+def _with_verdict(
+    pairs: DataFrame, name: str, of_a: Column, of_b: Column, divider: Column, similarity: Similarity
+) -> DataFrame:
+    """Add whether two arrays of shingles are alike as sets. The ``divider`` is in neither."""
+    cut = pairs.withColumns({"of_a": of_a, "of_b": of_b})
     # First occurrences keep their order, so a divider in the union also counts the first set.
-    sets = cut.withColumn("either", F.array_distinct(F.concat("a", F.lit([""]), "b")))
-    in_a, united = F.array_position("either", "") - 1, F.size("either") - 1
+    sets = cut.withColumn("either", F.array_distinct(F.concat("of_a", F.array(divider), "of_b")))
+    in_a, united = F.array_position("either", divider) - 1, F.size("either") - 1
 
     def reaches(in_b: Column) -> Column:
         return F.try_divide(in_a + in_b - united, united) >= similarity.threshold
 
     # Counting repeats can only overstate the similarity, so a pair that fails with them is settled.
-    alike = reaches(F.size("b")) & reaches(F.size(F.array_distinct("b")))
-    # The verdicts are stored before they are tested, or the test would cut the shingles again.
-    return stage(sets.select(*pairs.columns, alike.alias("alike"))).where("alike").drop("alike")
+    alike = reaches(F.size("of_b")) & reaches(F.size(F.array_distinct("of_b")))
+    return sets.select(*pairs.columns, alike.alias(name))
+
+
+def _is_packable(line: Column | str, similarity: Similarity) -> Column:
+    """Whether the line has shingles, and each fills a long at one byte to a character."""
+    narrow = F.rlike(line, F.lit(rf"\A[\x00-\xFF]{{{_LONG_BYTES},}}+\z"))
+    return F.lit(similarity.shingle == _LONG_BYTES) & narrow
+
+
+def _packed_shingles(line: str) -> Column:
+    """The shingles as numbers, whose sets are far cheaper than those of strings.
+
+    XXH64 is one-to-one on inputs of eight bytes, so different shingles get different numbers.
+    """
+
+    def cut(narrow: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(narrow) - _LONG_BYTES + 1)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(narrow, at, _LONG_BYTES)))
+
+    # As an argument the bytes are made once. As a column they would be copied for each shingle.
+    return F.transform(F.array(F.encode(line, "ISO-8859-1")), cut)[0]
 
 
 def _shingles(line: str, similarity: Similarity) -> Column:

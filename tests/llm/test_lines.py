@@ -2,6 +2,8 @@ import random
 from functools import cache
 from itertools import combinations
 
+import pytest
+
 from bidtrail.llm.frames import working_tables
 from bidtrail.llm.lines import dedup_lines
 from bidtrail.llm.minhash import Similarity, signatures, verified
@@ -18,13 +20,13 @@ from tests.llm.corpus import (
 
 
 @cache
-def shingles(line):
-    return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
+def shingles(line, size):
+    return {line[at : at + size] for at in range(max(len(line) - size + 1, 1))}
 
 
-def jaccard(one, other):
-    common = len(shingles(one) & shingles(other))
-    return common / (len(shingles(one)) + len(shingles(other)) - common)
+def jaccard(one, other, size=8):
+    common = len(shingles(one, size) & shingles(other, size))
+    return common / (len(shingles(one, size)) + len(shingles(other, size)) - common)
 
 
 def buckets_of(spark, lines):
@@ -79,16 +81,25 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     assert len(pairs) > 500 and recall >= 0.97
 
 
-def test_verification_is_exact_for_lines_that_repeat_themselves(spark):
-    draw = random.Random(11)
-    stock = "".join(draw.choices("ab😀é", k=40))
-    lines = [stock[:end] * times for end in range(20, 41) for times in (1, 2, 3)]
+def lines_in_mixed_alphabets():
+    """Lines that repeat themselves, within Latin-1, beyond it, and beyond it by one character."""
+    draw, lines = random.Random(11), []
+    for alphabet in ("ab😀é", "a\x00ÿé"):
+        stock = "".join(draw.choices(alphabet, k=40))
+        lines += [stock[:end] * times for end in (8, *range(20, 41, 2)) for times in (1, 2, 3)]
+        lines += [stock + last for last in "?ĀāЖ\r"]
+    return lines
+
+
+@pytest.mark.parametrize("size", [5, 8])
+def test_verification_is_exact_in_any_alphabet(spark, size):
+    lines = lines_in_mixed_alphabets()
     pairs = list(combinations(range(len(lines)), 2))
     texts = spark.createDataFrame(list(enumerate(lines)), "place long, line string")
     with working_tables(spark) as stage:
         asked = spark.createDataFrame(pairs, "one long, other long")
-        found = verified(asked, texts, Similarity(), stage).collect()
-    assert sorted(found) == [(a, b) for a, b in pairs if jaccard(lines[a], lines[b]) >= 0.8]
+        found = verified(asked, texts, Similarity(shingle=size), stage).collect()
+    assert sorted(found) == [(a, b) for a, b in pairs if jaccard(lines[a], lines[b], size) >= 0.8]
 
 
 def test_banding_finds_near_copies_written_in_emoji(spark):
