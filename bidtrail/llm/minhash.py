@@ -20,7 +20,7 @@ from bidtrail.session import settings
 PLACE = ["doc_id", "line_no"]
 SKETCH = [f"bits_{word}" for word in range(32)]
 _DIGEST = ["digest_0", "digest_1"]
-_LONG_BYTES = 8
+_LONG_BYTES, _ONE_BYTE_EACH = 8, "ISO-8859-1"
 # A bin's least hash is nearly always among the lowest few of a line.
 _CONTENDERS_PER_BIN = 3
 # With tasks of this size, the bins of all their lines fit in the aggregation's compiled hash map.
@@ -149,12 +149,12 @@ def sketches(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFram
     Two bitmaps differ in no more bits than the lines differ in shingles. A bitmap is the ``SKETCH``
     columns, which are never null: that keeps a comparison short enough for the JVM to compile it.
     """
-    word = f"pmod(shiftright(hash(shingle), 6), {len(SKETCH)}) AS word"
+    word = f"pmod(shiftright(shingle, 6), {len(SKETCH)}) AS word"
     flips = (F.expr(f"bit_xor(if(word = {n}, bit, 0L)) AS {bits}") for n, bits in enumerate(SKETCH))
-    shingle = F.explode(F.array_distinct(_shingles("line", similarity))).alias("shingle")
+    shingle = F.explode(_hash_of_each_distinct_shingle("line", similarity)).alias("shingle")
     stored = stage(
         texts.select("place.*", shingle)
-        .selectExpr(*PLACE, word, "shiftleft(1L, hash(shingle) & 63) AS bit")
+        .selectExpr(*PLACE, word, "shiftleft(1L, int(shingle & 63)) AS bit")
         .groupBy(*PLACE, "word")
         .agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bit"))
         .groupBy(*PLACE)
@@ -163,6 +163,17 @@ def sketches(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFram
     return stored.select(place(), "size", *(F.zeroifnull(bits).alias(bits) for bits in SKETCH))
 
 
+def _hash_of_each_distinct_shingle(line: str, similarity: Similarity) -> Column:
+    """A shingle gets the same hash whether or not the rest of its line can be packed."""
+
+    def hashed(shingle: Column) -> Column:
+        narrow = F.when(_is_packable(shingle, similarity), F.encode(shingle, _ONE_BYTE_EACH))
+        return F.xxhash64(narrow.otherwise(shingle.cast("binary")))
+
+    packed = F.when(_is_packable(line, similarity), F.array_distinct(_packed_shingles(line)))
+    return packed.otherwise(F.transform(F.array_distinct(_shingles(line, similarity)), hashed))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The pairs of places (one, other) whose exact Jaccard similarity reaches the threshold."""
     both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
@@ -212,7 +223,7 @@ def _packed_shingles(line: str) -> Column:
         return F.transform(starts, lambda at: F.xxhash64(F.substring(narrow, at, _LONG_BYTES)))
 
     # As an argument the bytes are made once. As a column they would be copied for each shingle.
-    return F.transform(F.array(F.encode(line, "ISO-8859-1")), cut)[0]
+    return F.transform(F.array(F.encode(line, _ONE_BYTE_EACH)), cut)[0]
 
 
 def _shingles(line: str, similarity: Similarity) -> Column:

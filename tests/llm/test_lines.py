@@ -6,7 +6,7 @@ import pytest
 
 from bidtrail.llm.frames import working_tables
 from bidtrail.llm.lines import dedup_lines
-from bidtrail.llm.minhash import Similarity, signatures, verified
+from bidtrail.llm.minhash import SKETCH, Similarity, signatures, sketches, verified
 from bidtrail.llm.union_find import union_find
 from tests.llm.corpus import (
     by_id,
@@ -102,6 +102,19 @@ def test_verification_is_exact_in_any_alphabet(spark, size):
     assert sorted(found) == [(a, b) for a, b in pairs if jaccard(lines[a], lines[b], size) >= 0.8]
 
 
+def test_sketches_differ_in_no_more_bits_than_lines_in_shingles(spark):
+    lines = lines_in_mixed_alphabets()
+    rows = [((doc_id, 0), line) for doc_id, line in enumerate(lines)]
+    texts = spark.createDataFrame(rows, "place struct<doc_id: long, line_no: int>, line string")
+    with working_tables(spark) as stage:
+        found = sketches(texts, Similarity(), stage).collect()
+    sketched = [(shingles(lines[row.place.doc_id], 8), row) for row in found]
+    assert len(found) == len(lines) and all(row.size == len(own) for own, row in sketched)
+    for (in_a, a), (in_b, b) in combinations(sketched, 2):
+        differing = sum(((a[bits] ^ b[bits]) % 2**64).bit_count() for bits in SKETCH)
+        assert differing <= len(in_a ^ in_b)
+
+
 def test_banding_finds_near_copies_written_in_emoji(spark):
     draw, emoji = random.Random(12), [chr(code) for code in range(0x1F600, 0x1F640)]
     originals = ["".join(draw.choices(emoji, k=90)) for _ in range(300)]
