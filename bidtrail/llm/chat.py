@@ -86,6 +86,24 @@ def expand_replies(
     examples together grow with the square of its length, so those of a long one are cut by many
     tasks, ``task_examples`` at a time.
     """
+    short, long = expand_by_length(
+        turns, template, keep_unanswered, train_on_turn_end, task_examples
+    )
+    return short.unionByName(long)
+
+
+def expand_by_length(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    keep_unanswered: bool = False,
+    train_on_turn_end: bool = True,
+    task_examples: int = 64,
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of ``expand_replies``: those of short conversations, and those of long ones.
+
+    The first are still partitioned by conv_id, which a union would hide from Spark. So a step that
+    groups each part by conv_id shuffles only the examples of long conversations.
+    """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     header = template.header(F.col("role"))
     piece = F.concat(header, template.escape(F.col("text")), F.lit(template.turn_end))
@@ -116,24 +134,25 @@ def expand_replies(
         F.array_join(pieces["piece"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(is_target, target))).alias("targets"),
     )
+    is_long = F.size("targets") > task_examples
+    blocks = _spread(conversations.where(is_long), task_examples)
+    return _examples(conversations.where(~is_long)), _examples(blocks)
+
+
+def _examples(conversations: DataFrame) -> DataFrame:
     return (
-        _spread(conversations, task_examples)
-        .select("conv_id", "transcript", F.inline("targets"))
-        .withColumn("text", F.left("transcript", end))
+        conversations.select("conv_id", "transcript", F.inline("targets"))
+        .withColumn("text", F.left("transcript", F.col("end")))
         .select("conv_id", "n_turns", "is_last", "text", "loss_start", "loss_end")
     )
 
 
 def _spread(conversations: DataFrame, task_examples: int) -> DataFrame:
-    """Deal the targets of long conversations out in blocks. The others stay where they are."""
-    is_long = F.size("targets") > task_examples
+    """Deal the targets of each conversation out in blocks."""
     firsts = F.sequence(F.lit(1), F.size("targets"), F.lit(task_examples))
-    blocks = (
-        conversations.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first"), task_examples))
+    blocks = conversations.withColumn("first", F.explode(firsts)).withColumn(
+        "targets", F.slice("targets", F.col("first"), task_examples)
     )
     # A stated number keeps Spark from merging these partitions, which are small but much work.
     tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.repartition(tasks, "conv_id", "first").drop("first")
-    return conversations.where(~is_long).unionByName(dealt)
+    return blocks.repartition(tasks, "conv_id", "first").drop("first")

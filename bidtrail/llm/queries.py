@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtrail.llm import packing, urls
-from bidtrail.llm.chat import ChatTemplate, expand_replies
+from bidtrail.llm.chat import ChatTemplate, expand_by_length
 from bidtrail.llm.classifier import fit_quality_model, quality_score
 from bidtrail.llm.decontamination import find_contamination
 from bidtrail.llm.frames import spread_texts
@@ -167,7 +167,11 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
     The digests equal those of the input exactly if formatting lost and confused nothing.
     """
-    examples = expand_replies(turns, template, keep_unanswered=True, train_on_turn_end=False)
+    short, long = expand_by_length(turns, template, keep_unanswered=True, train_on_turn_end=False)
+    return _read_back(short, template).unionByName(_read_back(long, template))
+
+
+def _read_back(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     trained = F.expr("substring(text, loss_start + 1, loss_end - loss_start)")
     parts = examples.select(
         "conv_id",
