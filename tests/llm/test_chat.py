@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bidtrail.llm.chat import ChatTemplate, expand_replies
+from bidtrail.llm.chat import ChatTemplate, expand_by_length, expand_replies
 from bidtrail.llm.queries import chat_round_trip
 from tests.helpers import read_rows
 
@@ -54,6 +54,13 @@ def test_each_reply_is_one_example_with_all_turns_before_it(spark):
     assert [e.text[e.loss_start : e.loss_end] for e in (first, second)] == ["a1</s>", "a2</s>"]
 
 
+def test_examples_of_short_conversations_are_grouped_without_another_shuffle(spark):
+    short, long = expand_by_length(spark.createDataFrame(MADE_UP, TURNS))
+    plan = short.groupBy("conv_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert long.groupBy("conv_id").count().collect() == [(-4, 150)]
+
+
 def test_escaping_hides_every_control_string_and_is_reversible(spark):
     draw, template = random.Random(7), ChatTemplate()
     parts = ["<", "\\", "/s>", "s>", "[", "INST]", "|text|>", "</s>", "$1", "\n"]
