@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -115,14 +115,19 @@ def scan(
     )
 
 
-def bands(rows: DataFrame, name: str) -> Column:
+def values_per_band(spark: SparkSession) -> int:
+    return int(spark.conf.get(BAND_SETTING, str(DEFAULT_VALUES_PER_BAND)))
+
+
+def bands(rows: DataFrame, name: str, at_most: float = math.inf) -> Column:
     """Chunks for a numeric column of unknown spread.
 
     Every band holds about equally many distinct values. A key that has one row per value, such
-    as one sighting per run, therefore has only that many rows in a band. This reads the column.
+    as one sighting per run, therefore has only that many rows in a band. This reads the column,
+    unless every key is known to have ``at_most`` so many values that one band will do.
     """
-    per_band = int(rows.sparkSession.conf.get(BAND_SETTING, str(DEFAULT_VALUES_PER_BAND)))
-    distinct = rows.agg(F.approx_count_distinct(name)).first()[0]
+    per_band = values_per_band(rows.sparkSession)
+    distinct = 1 if at_most <= per_band else rows.agg(F.approx_count_distinct(name)).first()[0]
     count = max(math.ceil(distinct / per_band), 1)
     shares = [band / count for band in range(1, count)]
     quantiles = F.percentile_approx(name, shares, 10_000 + 10 * count)
