@@ -1,6 +1,6 @@
 """NumPy views of Arrow texts, so that a task handles many documents in each operation."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +40,25 @@ class Units(NamedTuple):
         return np.searchsorted(self.bounds, units, side="right") - 1
 
 
+class Memo:
+    """A costly function from short texts to binary values, called only for texts it hasn't seen.
+
+    It stops learning at ``max_bytes``. Frequent texts turn up early, so those are the ones it has.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 * 2**20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._keys = self._values = pa.array([], pa.binary())
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        known = len(self._keys)
+        coded = pa.concat_arrays([self._keys.cast(keys.type), keys]).dictionary_encode()
+        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
+        if coded.dictionary.nbytes + values.nbytes <= self._max_bytes:
+            self._keys, self._values = coded.dictionary, values
+        return values.take(coded.indices[known:])
+
+
 def as_bytes(texts: pa.Array) -> Units:
     """The texts' UTF-8 bytes. Null has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -87,6 +106,12 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def joined(parts: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """The parts from each of the ``firsts`` up to the next, as one binary value."""
+    units = as_bytes(parts)
+    return binary_array(units.data, units.bounds[firsts])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the high bits of the result."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(_INVERSE_BASE)
@@ -106,11 +131,15 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Cut the rows into stretches of about ``size`` bytes. No text is cut."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+def slices_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut rows of these lengths into stretches of about ``size``. No row is cut."""
     cuts = np.flatnonzero(begins_run(bounds_of(lengths)[:-1] // size))
-    return (slice(*ends) for ends in pairwise([*cuts.tolist(), len(texts)]))
+    return (slice(*ends) for ends in pairwise([*cuts.tolist(), len(lengths)]))
+
+
+def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Cut the rows into stretches of about ``size`` bytes."""
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Batches:

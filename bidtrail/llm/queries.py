@@ -10,12 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidtrail.llm import packing, urls
+from bidtrail.llm import packing, sentence_pieces, urls
 from bidtrail.llm.chat import ChatTemplate, expand_by_length
 from bidtrail.llm.classifier import fit_quality_model, quality_score
+from bidtrail.llm.collocations import mine_collocations
 from bidtrail.llm.decontamination import find_contamination
 from bidtrail.llm.frames import spread_texts
 from bidtrail.llm.lines import dedup_lines
+from bidtrail.llm.prefix_trie import build_prefix_trie, ending_digests
 from bidtrail.llm.rules import apply_quality_rules
 from bidtrail.llm.simhash import near_duplicate_groups
 from bidtrail.llm.substrings import remove_repeated_passages
@@ -23,6 +25,7 @@ from bidtrail.llm.suffixes import remove_repeated_bytes
 from bidtrail.llm.text import words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 SITE_RULES = urls.site_rules(
     [
@@ -265,6 +268,48 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those seen ten times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its two parts, and ``n`` all words of the language.
+    """
+    docs = read_table(spark, folder, "documents")
+    mined = mine_collocations(docs, max_words=3, min_count=10, nested_percent=50, top=2000)
+    counts = "count AS a", "first_part AS l", "last_part AS r", "words AS n"
+    return mined.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def prefix_trie_report(turns: DataFrame, branches: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with a digest of the conversations that end there.
+
+    A byte of text stands in for a token.
+    """
+    trie = build_prefix_trie(turns, branches)
+    return trie.nodes.join(ending_digests(trie.endings), ["conv_id", "depth"], "left").selectExpr(
+        *["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"],
+        "saved_bytes AS saved_tokens",
+        "coalesce(digest, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def sentencepiece_round_trip(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Digests of each document's ids, and of the text that they decode to.
+
+    The model's folder defaults to ``TOKENIZER_DIR``.
+    """
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    vocabulary = sentence_pieces.load_vocabulary(model)
+    encoded = sentence_pieces.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return sentence_pieces.decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        _size("ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _size(array: str) -> Column:
     return F.size(array).cast("long")
 

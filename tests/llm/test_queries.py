@@ -16,6 +16,8 @@ OTHERS = [
     queries.substring_dedup,
     queries.url_filters,
     queries.suffix_array_dedup,
+    queries.phrase_collocations,
+    queries.sentencepiece_round_trip,
 ]
 
 
