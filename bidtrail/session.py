@@ -1,5 +1,6 @@
 """The Spark session that the jobs run in, and ways of keeping its cores busy."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,7 @@ SETTINGS = {
 
 # A task reads whole Parquet row groups, so a scan of less than this per core leaves cores idle.
 SMALL_BYTES_PER_CORE = 32 * 2**20
+_BYTES_PER_DEALT_TASK = 8 * 2**20
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,10 +43,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out evenly ahead of costly row work. A large one is left where it is."""
+    """Deal the rows of a few small files out evenly, ahead of costly row work.
+
+    Input with a file or a row group for every core is left where it is, so this only ever adds
+    tasks. Sizes are those of the scanned files, not the planner's estimate of the selected columns.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * SMALL_BYTES_PER_CORE else rows
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(scans.apply(n).stats().sizeInBytes() for n in range(scans.size()))
+    if size >= cores * SMALL_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(max(cores, math.ceil(size / _BYTES_PER_DEALT_TASK)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
