@@ -144,7 +144,10 @@ def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
 
 def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
     """The rows again, in batches with about ``size`` bytes of ``text``."""
-    return (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices_by_size(batch["text"], size))
+        # A worker outlives its task, and would sit on what Arrow's allocator has in reserve.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batches:

@@ -19,6 +19,8 @@ from bidtrail.llm.buffers import (
     Batches,
     as_words,
     begins_run,
+    binary_array,
+    bounds_of,
     by_text_size,
     gram_hashes,
     owners,
@@ -194,13 +196,23 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
 
 
 def _examples(sample: DataFrame, ratios: np.ndarray) -> list[Example]:
-    """The sampled documents as scaled vectors, one per id and in the order of the ids."""
+    """The sampled documents as scaled vectors, one per id and in the order of the ids.
+
+    The texts stay on the executors. A text has at most ``FEATURES`` features, however long it is.
+    """
+
+    def featurise(batches: Batches) -> Batches:
+        for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
+            doc, feature = ngram_indicators(batch["text"])
+            narrow = feature.astype(np.int32)
+            features = binary_array(narrow, bounds_of(np.bincount(doc)) * narrow.itemsize)
+            yield batch.drop_columns("text").append_column("features", features)
+
     once = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    vectors = once.mapInArrow(featurise, "doc_id long, label int, features binary").collect()
     examples = []
-    for batch in by_text_size(once.toArrow().sort_by("doc_id").to_batches(), _TEXT_BYTES_AT_ONCE):
-        doc, feature = ngram_indicators(batch["text"])
-        values = _scaled(doc, feature, ratios).astype(np.float32)
-        cuts = np.flatnonzero(begins_run(doc))[1:]
-        signs = [2 * label - 1 for label in batch["label"].to_pylist()]
-        examples += zip(signs, np.split(feature.astype(np.int32), cuts), np.split(values, cuts))
+    for _, label, features in sorted(vectors):
+        feature = np.frombuffer(features, np.int32)
+        values = _scaled(np.zeros_like(feature), feature, ratios).astype(np.float32)
+        examples.append((2 * label - 1, feature, values))
     return examples

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.llm.frames import identified, lookup, only_documents, working_tables
+from bidtrail.llm.frames import identified, lookup, without_documents, working_tables
 from bidtrail.llm.postings import PositionalIndex, find_phrases, frequencies_of, postings_of
 from bidtrail.llm.text import terms
 from bidtrail.sources.workspace import checkpoint
@@ -67,7 +67,8 @@ def search_index(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, with all their columns, in which no window of the benchmark occurs."""
     docs = identified(docs)
-    return only_documents(docs, find_contamination(docs, benchmark, window).where("size(hits) = 0"))
+    found = find_contamination(docs, benchmark, window)
+    return without_documents(docs, found.where("size(hits) > 0"))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -68,7 +68,10 @@ def spread_texts(docs: DataFrame) -> DataFrame:
     return across_all_cores(just_texts(docs))
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is among the chosen."""
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_id`` is not among the dropped.
+
+    While those are few enough to broadcast, no text moves.
+    """
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return packed.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    return packed.join(lookup(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")

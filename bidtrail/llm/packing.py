@@ -20,10 +20,12 @@ from tokenizers import Tokenizer
 
 from bidtrail.llm.buffers import (
     Batches,
+    Memo,
     as_bytes,
     binary_array,
     bounds_of,
     by_text_size,
+    joined,
     owners,
     ranges,
 )
@@ -31,7 +33,7 @@ from bidtrail.llm.frames import spread_texts
 
 TOKEN = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
 def cut_into_pieces(
@@ -41,8 +43,8 @@ def cut_into_pieces(
 
     Returns doc_id, piece (from 0), start (the document's tokens before it), length, and ids as
     little-endian unsigned 32-bit numbers. Every row counts, repeated ones and those without an id
-    too. A null or empty text is one piece that holds just ``end_id``. The file is one of the
-    ``tokenizers`` library; executors need no copy of it.
+    too. A null or empty text is one piece that holds just ``end_id``, and an empty table gives no
+    piece. The file is one of the ``tokenizers`` library; executors need no copy of it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
@@ -167,6 +169,7 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._divider = self._ids(self._DIVIDER)
+        self._remembered = Memo(self._in_bulk)
         probe = pa.array([self._PROBE])
         self._is_wordwise = len(self._divider) == 1 and self._wordwise(probe) == self._whole(probe)
 
@@ -186,7 +189,7 @@ class _Encoder:
         def of_words(words: pa.Array) -> pa.Array:
             # Without their closing punctuation, far fewer words are distinct.
             detached = pc.replace_substring_regex(words, r"([A-Za-z])([!-&(-/:;?]+)$", r"\1 \2")
-            return _by_distinct_words(detached, self._in_bulk)
+            return _by_distinct_words(detached, self._remembered)
 
         return _by_distinct_words(texts, of_words)
 
@@ -211,6 +214,4 @@ def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array])
     firsts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
     # The words take more memory than the texts themselves, and only their numbers are needed now.
     del split
-    _, offsets, data = encode(words.dictionary).take(words.indices).buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(words) + 1)[firsts]
-    return binary_array(np.frombuffer(data or b"", np.uint8), bounds)
+    return joined(encode(words.dictionary).take(words.indices), firsts)

@@ -21,8 +21,8 @@ from bidtrail.llm.frames import (
     Stage,
     identified,
     just_texts,
-    only_documents,
     spread_texts,
+    without_documents,
     working_tables,
 )
 from bidtrail.llm.text import ascii_lower, words
@@ -99,7 +99,7 @@ def drop_near_duplicates(
     """The document with the least doc_id of each group, with all its columns."""
     docs = identified(docs)
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return only_documents(docs, groups.where("doc_id = component_id"))
+    return without_documents(docs, groups.where("doc_id != component_id"))
 
 
 def trie_self_join(
