@@ -25,12 +25,13 @@ from bidtrail.llm.frames import (
     without_documents,
     working_tables,
 )
-from bidtrail.llm.text import ascii_lower, words
+from bidtrail.llm.text import ascii_lower, lines, words
 from bidtrail.operators.components import connected_components
 from bidtrail.operators.keyed import salted_join
 from bidtrail.sources.workspace import checkpoint
 
 BITS = 64
+TASK_LEAVES = 50_000
 _LEVELS_PER_PASS = 4
 _LEAVES_AT_ONCE = 10_000
 _NODE_PAIRS_AT_ONCE = 2**16
@@ -62,13 +63,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, task_leaves: int = 50_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, task_leaves: int = TASK_LEAVES
 ) -> DataFrame:
     """Per document: doc_id, fingerprint and ``component_id``, the least doc_id that it can reach.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Texts of
     any length count whole; those without words all have fingerprint 0 and link like any other.
-    Rows without a doc_id are left out, and of rows that share one the greatest text counts.
+    Rows without a doc_id are left out, and of rows that share one the greatest text counts. An
+    empty table gives no rows.
     """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance, task_leaves)
 
@@ -94,14 +96,31 @@ def group_fingerprints(marked: DataFrame, max_distance: int, task_leaves: int) -
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, uncut: DataFrame | None = None
 ) -> DataFrame:
-    """The document with the least doc_id of each group, with all its columns."""
+    """The document with the least doc_id of each group, with all its columns.
+
+    Line dedup leaves of a near copy only its edited lines, which resemble nothing any more. Given
+    the ``uncut`` documents, such remnants go first, by the fingerprints of their whole texts. An
+    uncut text counts only if it holds every line of the document that has its doc_id.
+    """
     docs = identified(docs)
+    if uncut is not None:
+        marked = fingerprints(uncut, shingle_words).join(_cut_from(docs, uncut), "doc_id", "semi")
+        groups = group_fingerprints(marked, max_distance, TASK_LEAVES)
+        docs = without_documents(docs, groups.where("doc_id != component_id"))
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return without_documents(docs, groups.where("doc_id != component_id"))
 
 
+def _cut_from(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The ids of the documents all of whose lines are lines of their uncut texts."""
+    digests = F.transform(lines("text"), lambda line: F.xxhash64(line))
+    left = docs.select("doc_id", digests.alias("left"))
+    whole = identified(just_texts(uncut)).select("doc_id", digests.alias("whole"))
+    return left.join(whole, "doc_id").where("size(array_except(left, whole)) = 0").select("doc_id")
+
+
 def trie_self_join(
     paths: np.ndarray, bounds: np.ndarray, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

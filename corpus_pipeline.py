@@ -6,6 +6,8 @@ All stages but the last return the columns that they were given.
 
 A null text is scored, compared and packed as an empty one. From the second stage on, rows without
 a doc_id are gone and a repeated doc_id is one document. An empty table passes through as empty.
+Every stage takes a text whole, however long; only packing cuts it. Of equal documents the least
+doc_id stays. Further columns, whatever their names, pass unchanged up to packing, which drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +37,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose fingerprints are linked, keep that with the least doc_id."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Of the documents whose fingerprints are linked, keep that with the least doc_id.
+
+    The stage before has cut the shared lines out of near copies. So the documents that it kept are
+    compared twice: with their texts as they were, and as they are now.
+    """
+    uncut = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2, uncut=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

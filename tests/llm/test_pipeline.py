@@ -22,8 +22,12 @@ def folder(spark, tmp_path):
         essay.replace(" ", "  "),
         f"{prose(draw, 60)} {item}",
     ]
+    # A near copy of many lines, whose one line of its own is all that line dedup leaves of it.
+    report = "\n".join(prose(draw, 60) for _ in range(150))
+    near_copies = [(100, report), (101, f"{report}\n{prose(draw, 8)}")]
+    rows = with_odd_rows(texts) + near_copies
     tables = {
-        "documents": documents(spark, with_odd_rows(texts)).withColumn("n_chars", F.lit(0)),
+        "documents": documents(spark, rows).withColumn("n_chars", F.lit(0)),
         "labels": spark.range(40).selectExpr("id AS doc_id", "int(id < 30) AS quality"),
         "benchmark": spark.createDataFrame([(0, item)], "item_id long, text string"),
     }
@@ -47,6 +51,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(n_chars == len(text) for text, n_chars in texts.values() if text)
 
 
+def test_a_run_drops_a_near_copy_of_many_lines_whole(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, folder).where("doc_id = 101").count()
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
+    assert packed & {*range(46), 100, 101} == {*range(30), 40, 41, 43, 100}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     for name in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{folder}/{name}.parquet")

@@ -59,3 +59,10 @@ def test_splitting_crowded_subtrees_loses_no_link(spark, no_broadcasts, budget,
     marked = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
     found = simhash.group_fingerprints(marked, budget, task_leaves).collect()
     assert {r.doc_id: r.component_id for r in found} == groups_of(dict(enumerate(values)), budget)
+
+
+def test_an_uncut_text_counts_only_for_a_document_that_was_cut_from_it(spark):
+    uncut = corpus.documents(spark, enumerate(["shared line\nown line"] * 3))
+    docs = corpus.documents(spark, enumerate(["shared line", "own line", "another text", "no past"]))
+    kept = simhash.drop_near_duplicates(docs, uncut=uncut)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
