@@ -52,6 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("sync", commands.sync, *cycle)
     add("--checkpoint", metavar="FOLDER", help="where progress is kept; needed without --once")
     add("--feed", action="store_true", help="record each run's rows for publish --changes")
+    add("--absorb-late", action="store_true", help="let a stream work late pages in")
+    add("--max-files", type=_number(1), metavar="N", help="per batch; implies --absorb-late")
+    add("--max-bytes", type=_number(1), metavar="N", help="per batch, in place of --max-files")
 
     command("serve", commands.serve, *cycle, _fetch_arguments, _copies_argument)
     add = command("fetch-sales", commands.fetch_sales, _fetch_arguments, _copies_argument)
@@ -91,15 +94,19 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("purge", commands.purge)
     add("--aid", type=_sale_id, action="append", required=True, metavar="ID")
 
-    add = command("publish", commands.publish_tables)
+    add = command("publish", commands.publish_tables, _database_arguments)
+    add("--changes", action="store_true", help="send only the changes recorded since sync --feed")
+    command("replicate", commands.replicate_store, _database_arguments)
+    return parser
+
+
+def _database_arguments(add: Callable) -> None:
     add("--url", required=True, help="JDBC address")
     add("--driver-class", required=True, metavar="CLASS")
     add("--options", type=_json_object, default={}, metavar="JSON", help="JDBC properties")
     add("--target-catalog", metavar="NAME")
     add("--target-schema", default=DEFAULT_SCHEMA, metavar="NAME")
     add("--connections", type=_number(1), default=8, help="per table")
-    add("--changes", action="store_true", help="send only the unsent part of the change feed")
-    return parser
 
 
 def _store_arguments(add: Callable) -> None:

@@ -5,6 +5,7 @@ import logging
 import time
 from argparse import Namespace
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from bidtrail.models import behaviour, listing, price_index
 from bidtrail.operators import prices
 from bidtrail.operators.pages import parse_pages
 from bidtrail.plans import crawl, derived, imports, listings, maintenance, publish, records
+from bidtrail.plans.options import SyncOptions
+from bidtrail.plans.replicate import publish_changes, replicate
+from bidtrail.plans.run_log import RUN_LOG
 from bidtrail.plans.service import Service
-from bidtrail.plans.sync import RUN_LOG, SyncOptions, sync_folder
+from bidtrail.plans.sync import sync_folder
 from bidtrail.reports import audits, bidding, changes, estimates, groups, market
 from bidtrail.reports import crawl as crawl_reports
 from bidtrail.sources import legacy, web
@@ -118,7 +122,8 @@ def crawl_site(spark: SparkSession, args: Namespace) -> None:
     fetch = web.http_fetcher(args.connections)
 
     def cycle(run: DataFrame) -> None:
-        known = store.lots.read().limit(0) if args.all_details else store.lots.published()
+        store.reopen()
+        known = store.lots.read().where(F.lit(not args.all_details))
         crawl.crawl(run, fetch, known, args.pages, options, args.page_size)
 
     _at_intervals(spark, args, cycle)
@@ -176,15 +181,19 @@ def sync(spark: SparkSession, args: Namespace) -> int:
     """Apply landed pages to the store, once or continuously."""
     if not (args.once or args.checkpoint):
         raise SystemExit("a continuous sync needs --checkpoint")
-    store, options = _open_store(spark, args), _sync_options(spark, args)
-    run_log = store.table(RUN_LOG)
-    failed_before = checkpoint(run_log.read().where("failed").select("run_id"))
+    limits = args.max_files, args.max_bytes
+    if any(limits) and not args.checkpoint:
+        raise SystemExit("a limit on a batch's size needs --checkpoint")
+    store = _open_store(spark, args)
+    options = replace(_sync_options(spark, args), feed=args.feed, absorb_late=args.absorb_late)
+    failed_before = checkpoint(store.table(RUN_LOG).read().where("failed").select("run_id"))
     if args.checkpoint:
-        schedule = Schedule(args.checkpoint, args.interval_seconds, args.once)
+        schedule = Schedule(args.checkpoint, args.interval_seconds, args.once, *limits)
         keep_syncing(store, args.pages, schedule, options)
     else:
         sync_folder(store, args.pages, options)
         derived.refresh_live_view(store)
+    run_log = store.table(RUN_LOG)
     failed = run_log.read().where("failed").join(failed_before, "run_id", "left_anti").count()
     if failed:
         log.error("%d runs failed; %s has the reasons", failed, run_log.name)
@@ -267,13 +276,26 @@ def vacuum(spark: SparkSession, args: Namespace) -> None:
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Delete sales together with their lots and prices."""
+    """Delete sales from every table, so that no late or replayed page brings them back."""
     maintenance.purge_sales(_open_store(spark, args), _sale_ids(spark, args.aid))
 
 
 def publish_tables(spark: SparkSession, args: Namespace) -> None:
     """Write the three main tables to an outside SQL database."""
-    store = _open_store(spark, args)
+    store, database = _open_store(spark, args), _open_database(spark, args)
+    if args.changes:
+        publish_changes(store, database)
+    else:
+        tables = store.sales.published(), store.lots.published(), store.prices.published()
+        publish.publish(database, *tables)
+
+
+def replicate_store(spark: SparkSession, args: Namespace) -> None:
+    """Make an outside SQL database equal to the store, sending only what has changed."""
+    replicate(_open_store(spark, args), _open_database(spark, args))
+
+
+def _open_database(spark: SparkSession, args: Namespace) -> Database:
     settings = DatabaseSettings(
         args.url,
         args.driver_class,
@@ -282,11 +304,7 @@ def publish_tables(spark: SparkSession, args: Namespace) -> None:
         args.target_schema,
         args.connections,
     )
-    if args.changes:
-        publish.publish_changes(store, Database(spark, settings))
-    else:
-        tables = store.sales.published(), store.lots.published(), store.prices.published()
-        publish.publish(Database(spark, settings), *tables)
+    return Database(spark, settings)
 
 
 def _open_store(spark: SparkSession, args: Namespace, export: Dataset | None = None) -> Store:

@@ -18,6 +18,7 @@ from bidtrail.schemas import DETAIL_KEY, LOT, LOT_KEY
 # The details that a lot holds, as a set of bits.
 NOTHING, DESCRIPTION, IMAGES = 0, 1, 2
 COMPLETE = DESCRIPTION | IMAGES
+DETAILS_HELD_SQL = f"nvl2(description, {DESCRIPTION}, 0) + nvl2(lot_images, {IMAGES}, 0)"
 
 
 def details_held(column: Callable[[str], Column] = F.col) -> Column:
@@ -27,8 +28,9 @@ def details_held(column: Callable[[str], Column] = F.col) -> Column:
 
 
 def detail_state(stored: DataFrame, *extra: Column) -> DataFrame:
-    """Each stored lot's key and the details it holds, without the long texts themselves."""
-    return stored.select(*LOT_KEY, details_held().alias("stored"), *extra)
+    """Each lot's key and the details it holds. The store has that as a column of its own."""
+    held = F.col("details_held") if "details_held" in stored.columns else details_held()
+    return stored.select(*LOT_KEY, held.alias("stored"), *extra)
 
 
 def enrich(links: DataFrame, details: DataFrame) -> DataFrame:

@@ -4,24 +4,23 @@ Price rows are stamped in whole seconds, so one second can hold several bids of
 in the library the highest of them counts, null being the lowest.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.bids import TOLERANCE, bid_changed
 from bidtrail.functions.times import WEEK, period, time_literal
+from bidtrail.operators.extent import Extent, extent_of
 from bidtrail.operators.keyed import last_per, salted_join
 from bidtrail.operators.sequences import Step, bands, max_before, position, previous, scan, versions
 from bidtrail.schemas import LOT, LOT_KEY
-from bidtrail.session import concurrently
-from bidtrail.sources.workspace import checkpoint
 
 # What the price history needs to know of a lot link.
 LINK_COLUMNS = [*LOT_KEY, "run_id", "page_pos", "current_bid", "scraped_at"]
-# So many of a lot's tiny steps are gone through in one row.
-_STEPS_AT_ONCE = 1_000
+_OBSERVATION = ["run_id", "recorded", "bid", "scraped_at"]
 
 
 def latest_bids(prices: DataFrame) -> DataFrame:
@@ -65,11 +64,22 @@ def _week() -> Column:
     return period(F.col("scraped_at"), WEEK)
 
 
-def price_changes(links: DataFrame, history: DataFrame) -> DataFrame:
+def extent_of_bids(links: DataFrame) -> Extent:
+    """All that has to be known of links before their changes can be planned, in one pass."""
+    return extent_of(links, flag=_may_drift())
+
+
+def _may_drift() -> Column:
+    # From 4 upwards neighbouring doubles are well over the tolerance apart.
+    return F.expr("abs(current_bid) < 4 AND current_bid != round(current_bid, 12)")
+
+
+def price_changes(links: DataFrame, history: DataFrame, extent: Extent | None = None) -> DataFrame:
     """The rows to append to ``history`` so that it records every change of bid among the links.
 
     Each lot's last link in a run gives its bid in that run. Rows of ``history`` take part in run
-    order, those without a run first, so rows that are already there never come out again.
+    order, those without a run first, so rows that are already there never come out again. Given the
+    links' :func:`extent_of_bids`, this only builds a plan.
     """
     bid = F.col("current_bid")
     seen = links.select(*LOT_KEY, "run_id", "page_pos", bid.alias("bid"), "scraped_at")
@@ -78,16 +88,13 @@ def price_changes(links: DataFrame, history: DataFrame) -> DataFrame:
     observed = last_per(turns, [*LOT_KEY, "run_id"], "recorded", "page_pos", "scraped_at", "bid")
     observed = observed.drop("page_pos")
 
-    # From 4 upwards neighbouring doubles are well over the tolerance apart.
-    drifting = links.where((F.abs(bid) < 4) & (bid != F.round(bid, 12))).select(*LOT_KEY)
-    chunk, any_drifting = concurrently(
-        links.sparkSession, lambda: bands(links, "run_id"), drifting.count
-    )
-    if any_drifting:
+    extent = extent or extent_of_bids(links)
+    chunk = bands(links, "run_id", at_most=extent.most_runs)
+    if extent.is_flagged:
+        drifting = links.where(_may_drift()).select(*LOT_KEY)
         steady = _without_drift(observed.join(drifting, LOT_KEY, "left_semi"), chunk)
         observed = observed.join(drifting, LOT_KEY, "left_anti").unionByName(steady)
-    before = previous("run_id", "recorded", "bid", "scraped_at")
-    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=before)
+    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=previous(*_OBSERVATION))
     changed = F.col("recorded").isNull() & bid_changed(F.col("bid"), F.col("before.bid"))
     return compared.where(changed).select(
         *LOT, "run_id", "bid", F.col("before.bid").alias("previous_bid"), "scraped_at"
@@ -99,53 +106,38 @@ def _without_drift(observed: DataFrame, chunk: Column) -> DataFrame:
 
     A bid is compared with the last *recorded* one, which such steps leave behind. A step of more
     than twice the tolerance is recorded whatever came before, so only the stretch of tiny steps
-    after it has to be gone through in order. A long stretch goes block by block, each starting from
-    what the block before it recorded last.
+    after it has to be gone through in order. A task streams through it, remembering one bid.
     """
     bid, before = F.col("bid"), F.col("before.bid")
-    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=previous("bid"))
-    moves = compared.where(F.col("recorded") | ~bid.eqNullSafe(before))
-    numbered = checkpoint(scan(moves, LOT_KEY, ["run_id"], chunk, at=position()))
+    compared = scan(observed, LOT_KEY, ["run_id"], chunk, before=previous(*_OBSERVATION))
     certain = F.coalesce("recorded", F.abs(bid - before) > 2 * TOLERANCE, F.lit(True))
-    opens = F.when(certain, F.col("at"))
-    placed = scan(numbered, LOT_KEY, ["run_id"], chunk, opened=max_before(opens))
-    stretch = F.coalesce(opens, "opened")
-    steps = checkpoint(
-        placed.select(
-            *LOT_KEY,
-            stretch.alias("stretch"),
-            F.struct("run_id", "recorded", "bid", "scraped_at").alias("step"),
-            F.floor((F.col("at") - stretch) / _STEPS_AT_ONCE).alias("block"),
-        )
-    )
+    moves = compared.where(F.col("recorded") | ~bid.eqNullSafe(before))
+    moves = moves.withColumn("opens", certain).drop("before")
+    opener = F.when(F.col("opens"), F.struct(*_OBSERVATION))
+    placed = scan(moves, LOT_KEY, ["run_id"], chunk, opened=max_before(opener))
+    stretches = placed.repartition(*LOT_KEY, F.coalesce(opener, "opened")["run_id"]).drop("opened")
 
-    def record(kept: Column, step: Column) -> Column:
-        changed = bid_changed(step["bid"], F.element_at(kept, -1)["bid"])
-        return F.when(changed, F.concat(kept, F.array(step))).otherwise(kept)
+    def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            kept = []
+            for opens, amount in zip(batch["opens"].to_pylist(), batch["bid"].to_pylist()):
+                kept.append(opens or abs(amount - last) > TOLERANCE)
+                last = amount if kept[-1] else last
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
-    key, found, carried = [*LOT_KEY, "stretch"], [], steps.drop("block").limit(0)
-    for block in range((steps.agg(F.max("block")).first()[0] or 0) + 1):
-        some = steps.where(F.col("block") == block).drop("block").unionByName(carried)
-        lists = some.groupBy(*key).agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        kept = F.aggregate("steps", F.slice("steps", 1, 1), record).alias("kept")
-        done = checkpoint(lists.select(*key, kept))
-        carried = done.select(*key, F.element_at("kept", -1).alias("step"))
-        found.append(done.select(*LOT_KEY, F.inline("kept")))
-    return reduce(DataFrame.unionByName, found).distinct()
+    in_order = stretches.sortWithinPartitions(*LOT_KEY, "run_id")
+    return in_order.mapInArrow(recorded, in_order.schema).drop("opens")
 
 
-def price_corrections(
-    links: DataFrame, history: DataFrame, visits: DataFrame | None = None
-) -> DataFrame:
+def price_corrections(links: DataFrame, history: DataFrame) -> DataFrame:
     """The rows to 'add' to or 'withdraw' from ``history`` for it to agree with the links.
 
-    ``links`` must hold all records of its lots from some run onwards. ``visits`` names the lots and
-    runs whose rows are in question, by default those of the links.
+    ``links`` must hold all records of its lots from some run onwards.
     """
     visit = [*LOT_KEY, "run_id"]
     row = [*LOT, "run_id", "bid", "scraped_at"]
-    visits = links if visits is None else visits
-    visited = visits.select(*visit, F.lit(True).alias("visited")).distinct()
+    visited = links.select(*visit, F.lit(True).alias("visited")).distinct()
     marked = salted_join(history, visited, visit, ["scraped_at"], "left", salts=2)
     due = price_changes(links, marked.where(F.col("visited").isNull()))
     balance = (

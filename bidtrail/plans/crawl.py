@@ -16,11 +16,12 @@ from bidtrail import schemas, site
 from bidtrail.functions import urls
 from bidtrail.functions.times import seconds_between, time_literal, utc_now
 from bidtrail.operators import documents, sales
+from bidtrail.operators.extent import extent_of
 from bidtrail.operators.keyed import last_per
 from bidtrail.operators.lots import COMPLETE, detail_state
 from bidtrail.operators.pages import fetch_failure, lot_rows, parse_pages, sale_rows
 from bidtrail.plans.listings import export_documents
-from bidtrail.plans.sync import SyncOptions
+from bidtrail.plans.options import SyncOptions
 from bidtrail.schemas import LOT_DETAIL, LOT_KEY, LOT_LIST, SALE_LIST
 from bidtrail.sources.folders import read_pages
 from bidtrail.sources.web import COPY_KEY, Fetcher
@@ -72,7 +73,8 @@ def crawl(
     wanted_sales = eligible.select("run_id", F.col("plain_id").alias("auction_id"))
     lot_lists = _lot_lists(fetch, wanted_sales, runs, base_url, page_size)
 
-    complete = detail_state(stored_lots).where(F.col("stored") == COMPLETE)
+    theirs = stored_lots.where(extent_of(wanted_sales).covers())
+    complete = detail_state(theirs).where(F.col("stored") == COMPLETE)
     links = sales.stamped_links(listings, parse_pages(lot_lists, base_url))
     details = _details(fetch, links.join(complete, LOT_KEY, "left_anti"), runs, base_url)
     return _land(sale_lists.unionByName(lot_lists).unionByName(details), landing_folder)

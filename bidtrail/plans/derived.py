@@ -4,6 +4,7 @@ The latest bids and the live view each note which changes of the main tables the
 needs one first takes in the changes since then, so no crash between two writes can leave it wrong.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from bidtrail import schemas
 from bidtrail.operators import live
+from bidtrail.operators.extent import Extent, extent_of
 from bidtrail.operators.lots import detail_worklist
-from bidtrail.operators.prices import latest_bids
+from bidtrail.operators.prices import extent_of_bids, latest_bids, price_changes
 from bidtrail.operators.sightings import keyed_links
 from bidtrail.schemas import DOUBLE, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
+from bidtrail.session import concurrently
 from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
 from bidtrail.sources.tables import Table
@@ -47,7 +50,7 @@ def lot_latest(store: Store) -> Table:
         latest.merge(_as_latest(written), _newest)
     else:
         lots = written.select(*LOT_KEY)
-        latest.swap(lots, _newest(_as_latest(prices.read().join(lots, LOT_KEY, "left_semi"))))
+        latest.swap(lots, _newest(_as_latest(prices.around(lots, LOT_KEY))))
     latest.mark(prices=prices.change)
     return latest
 
@@ -65,21 +68,26 @@ def _newest(rows: DataFrame) -> DataFrame:
     return newest.select(*LOT_KEY, "latest.*", "last_run")
 
 
-def prices_to_compare(store: Store, links: DataFrame) -> DataFrame:
-    """The price rows that the links' bids have to be compared with.
+def new_prices(store: Store, links: DataFrame) -> DataFrame:
+    """The rows that the links add to the price table. Planning them takes one pass over the links."""
+    extent, _ = concurrently(store.spark, lambda: extent_of_bids(links), lambda: lot_latest(store))
+    return price_changes(links, prices_to_compare(store, links, extent), extent)
 
-    That is one row per lot from ``lot_latest``. The history itself is read only for lots that have
-    a row from one of the links' runs or a later one, as they do when runs are delivered again.
+
+def prices_to_compare(store: Store, links: DataFrame, extent: Extent | None = None) -> DataFrame:
+    """At least the price rows that the links' bids have to be compared with.
+
+    That is one row per lot of their sales, from ``lot_latest``. The history itself is read only for
+    lots that have a row from one of the links' runs or a later one, as when runs are delivered again.
     """
+    extent = extent or extent_of(links)
+    known = lot_latest(store).within(extent).select(*LOT_KEY, "last_run.*")
+    if extent.follows(store.prices.last_run):
+        return known
     first_runs = links.groupBy(*LOT_KEY).agg(F.min("run_id").alias("first_run_id"))
-    known = lot_latest(store).read().select(*LOT_KEY, "last_run.*").join(first_runs, LOT_KEY)
-    overlaps = F.coalesce(F.col("run_id") >= F.col("first_run_id"), F.lit(False))
-    known = checkpoint(known.withColumn("met", overlaps))
-    last_rows = known.where("NOT met").drop("met", "first_run_id")
-    if not known.where("met").count():
-        return last_rows
-    histories = store.prices.read().join(known.where("met"), LOT_KEY, "left_semi")
-    return last_rows.unionByName(histories)
+    met = checkpoint(known.join(first_runs, LOT_KEY).where("run_id >= first_run_id"))
+    histories = store.prices.around(met, LOT_KEY)
+    return known.join(met, LOT_KEY, "left_anti").unionByName(histories)
 
 
 def write_live_view(store: Store, sales: DataFrame, lots: DataFrame, prices: DataFrame) -> None:
@@ -89,31 +97,45 @@ def write_live_view(store: Store, sales: DataFrame, lots: DataFrame, prices: Dat
 
 def refresh_live_view(store: Store, whole: bool = False) -> None:
     """Rewrite the view's rows of the lots whose sale, listing or price changed, or all of them."""
-    view, sales, lots = store.table(LIVE_VIEW), store.sales.read(), store.lots.read()
+    view = store.table(LIVE_VIEW)
     sources = {"sales": store.sales, "lots": store.lots, "prices": store.prices}
     changes = {name: table.change for name, table in sources.items()}
     if view.marks == changes and not whole:
         return
-    latest = lot_latest(store).read()
-    new_sales, new_lots, new_prices = written = [
+    inputs = store.sales, store.lots, lot_latest(store)
+    written = [
         table.written_since(view.marks.get(name), table.layout.key or LOT_KEY)
         for name, table in sources.items()
     ]
     if whole or any(rows is None for rows in written):
-        view.replace(live.with_bids(sales, lots, latest))
+        view.replace(live.with_bids(*(table.read() for table in inputs)))
     else:
-        relisted = store.sales.around(new_sales)
-        shown = view.read().join(new_sales, "auction_id", "left_semi")
-        restated = lots.join(live.restated_sales(shown, relisted), "auction_id", "left_semi")
-        ended = shown.join(relisted.where("is_live"), "auction_id", "left_anti")
-        leaving = _lot_keys(ended, new_lots.where("is_removal"))
-        # Written out, the keys have a known size, so Spark broadcasts them if they are few.
-        with staged(store.spark, _lot_keys(restated, new_lots, new_prices)) as touched:
-            theirs = (rows.join(touched, LOT_KEY, "left_semi") for rows in (lots, latest))
-            view.swap(leaving, live.with_bids(store.sales.around(touched), *theirs))
+        _refresh_touched(view, inputs, *written)
     view.mark(**changes)
 
 
+def _refresh_touched(
+    view: Table,
+    inputs: Sequence[Table],
+    new_sales: DataFrame,
+    new_lots: DataFrame,
+    new_prices: DataFrame,
+) -> None:
+    """Fold written and removed rows into the view. Of each table, only their sales are read."""
+    sale_ids = (rows.select("auction_id") for rows in (new_sales, new_lots, new_prices))
+    extent = extent_of(reduce(DataFrame.union, sale_ids))
+    sales, lots, latest = (table.within(extent) for table in inputs)
+    relisted = sales.join(new_sales, "auction_id", "left_semi")
+    shown = view.within(extent).join(new_sales, "auction_id", "left_semi")
+    restated = lots.join(live.restated_sales(shown, relisted), "auction_id", "left_semi")
+    ended = shown.join(relisted.where("is_live"), "auction_id", "left_anti")
+    leaving = _lot_keys(ended, new_lots.where("is_removal"))
+    # Written out, the keys have a known size, so Spark broadcasts them if they are few.
+    with staged(view.spark, _lot_keys(restated, new_lots, new_prices)) as touched:
+        theirs = (rows.join(touched, LOT_KEY, "left_semi") for rows in (lots, latest))
+        view.swap(leaving, live.with_bids(sales, *theirs))
+
+
 def _lot_keys(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(*LOT_KEY) for rows in tables)).distinct()
 

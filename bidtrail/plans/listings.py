@@ -14,6 +14,7 @@ from bidtrail.operators import pages as page_ops
 from bidtrail.operators.lots import newest_lots
 from bidtrail.operators.sales import look_up_sellers, newest_listings
 from bidtrail.plans import quarantine
+from bidtrail.plans.purges import without_purged
 from bidtrail.schemas import LISTING_KEY, LOT_DETAIL, LOT_LIST, SALE_LIST, SALES
 from bidtrail.session import concurrently
 from bidtrail.sources.folders import read_pages
@@ -25,7 +26,8 @@ log = logging.getLogger(__name__)
 
 def upsert_listings(store: Store, listings: DataFrame) -> int:
     """Let each sale's newest listing replace its stored row, and return the number of sales."""
-    return store.sales.merge(listings.select(*SALES.names, *LISTING_KEY), newest_listings)
+    rows = without_purged(store, listings).select(*SALES.names, *LISTING_KEY)
+    return store.sales.merge(rows, newest_listings)
 
 
 def sales_to_table(store: Store, pages_folder: str, base_url: str = site.BASE_URL) -> int:
@@ -50,7 +52,7 @@ def lots_to_table(
     A lot list whose sale is unlisted or has no seller is set aside whole before any lot changes.
     """
     store.create_main_tables()
-    pages = _of_sale(read_pages(store.spark, pages_folder), sale_id)
+    pages = without_purged(store, _of_sale(read_pages(store.spark, pages_folder), sale_id))
     with staged(store.spark, page_ops.parse_pages(pages, base_url)) as parsed:
         lot_lists = look_up_sellers(
             page_ops.filled_pages(parsed, LOT_LIST), page_ops.sale_rows(parsed), "fetch_id"

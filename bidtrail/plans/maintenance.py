@@ -1,6 +1,8 @@
 """Occasional rewrites of the store: purging, repairing, compacting and vacuuming."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,44 +10,74 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators import lots, prices, sightings
 from bidtrail.operators.keyed import salted_join
-from bidtrail.plans import records
+from bidtrail.plans import catalogue, records
 from bidtrail.plans.derived import LIVE_VIEW, LOT_LATEST
-from bidtrail.plans.feed import FEED
+from bidtrail.plans.ledger import LEDGER
+from bidtrail.plans.purges import record_purge, without_purged
+from bidtrail.plans.replicate import trim_change_log
+from bidtrail.plans.run_log import RUN_LOG
 from bidtrail.schemas import LOT_KEY
 from bidtrail.session import concurrently
-from bidtrail.sources.store import Store
+from bidtrail.sources.layout import Layout
+from bidtrail.sources.store import MAIN_TABLES, Store
 from bidtrail.sources.tables import Table
 from bidtrail.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def _tables_with_sales(store: Store) -> list[Table]:
-    derived = filter(store.has, (LIVE_VIEW, LOT_LATEST, FEED))
-    return [store.sales, store.lots, store.prices, *map(store.table, derived)]
-
-
 def purge_sales(store: Store, sale_ids: DataFrame) -> dict[str, int]:
-    """Delete sales with their lots and prices, and return the rows deleted from each table.
+    """Delete sales from every table for good, and return the rows deleted from each.
 
-    Readers no longer see them, but they stay in the tables' files until :func:`vacuum`.
+    The purge is recorded first, with the last run that the store knows, and no later job takes in
+    what those runs said about these sales. A purge that broke off is just made again. The rows stay
+    in the tables' files, unseen, until :func:`vacuum`.
     """
-    tables = _tables_with_sales(store)
-    doomed = sale_ids.select("auction_id")
-    counts = concurrently(store.spark, *(partial(table.delete, doomed) for table in tables))
+    store.create_main_tables()
+    store.begin_step()
+    doomed = checkpoint(sale_ids.select("auction_id").dropna().distinct())
+    known = (table.last_run for table in _existing(store, *MAIN_TABLES, LEDGER, RUN_LOG))
+    record_purge(store, doomed, max((run for run in known if run is not None), default=None))
+
+    def delete(table: Table) -> int:
+        under_both_ids = doomed.withColumn("printed_id", F.col("auction_id"))
+        return table.delete(under_both_ids if table.layout is LEDGER else doomed)
+
+    tables = _existing(store, *catalogue.OF_SALES)
+    with _followers_kept_current(store):
+        counts = concurrently(store.spark, *(partial(delete, table) for table in tables))
     deleted = {table.layout.name: count for table, count in zip(tables, counts)}
     log.info("rows deleted: %s", deleted)
     return deleted
 
 
+@contextmanager
+def _followers_kept_current(store: Store) -> Iterator[None]:
+    """A table that was up to date with another, and lost the same sales, needn't be rebuilt."""
+    sources = {"sales": store.sales, "lots": store.lots, "prices": store.prices}
+    sources |= {"ledger": table for table in _existing(store, LEDGER)}
+    before = {name: table.change for name, table in sources.items()}
+    yield
+    for follower in _existing(store, LIVE_VIEW, LOT_LATEST, RUN_LOG):
+        current = [name for name, _ in follower.marks.items() & before.items()]
+        follower.mark(**{name: sources[name].change for name in current})
+
+
+def _existing(store: Store, *layouts: Layout) -> list[Table]:
+    return [store.table(layout) for layout in layouts if store.has(layout)]
+
+
 def vacuum(store: Store, grace_seconds: float | None = None) -> list[str]:
-    """Rewrite the tables without replaced and purged rows, and free files after the grace period.
+    """Rewrite all tables without replaced and purged rows, and free files after the grace period.
 
-    Readers see no change. This process drops only partitions that it wrote itself. It returns the
-    statements that drop the others, for the store's owner to run. A rewrite starts the grace period
-    of the files that it replaces, so those are freed by a later call.
+    Readers see no change, except that the change log loses the steps that no database waits for.
+    This process drops only partitions that it wrote itself. It returns the statements that drop the
+    others, for the store's owner to run. A rewrite starts the grace period of the files that it
+    replaces, so those are freed by a later call.
     """
-    work = [partial(table.vacuum, grace_seconds) for table in _tables_with_sales(store)]
+    trim_change_log(store)
+    tables = _existing(store, *catalogue.OF_SALES, *catalogue.OTHERS)
+    work = [partial(table.vacuum, grace_seconds) for table in tables]
     return [statement for found in concurrently(store.spark, *work) for statement in found]
 
 
@@ -53,9 +85,11 @@ def merge_split_lots(store: Store) -> None:
     """Keep one row of each lot that is stored under several sellers, and join up its prices.
 
     The lots come first and the prices follow their lot, so a broken-off repair is just run again.
+    A merged row is no longer what any run wrote, so a sync never sets it back.
     """
+    store.begin_step()
     lot = ["lot_id", "auction_id"]
-    merged = lots.merged_lots(store.lots.read(), store.sales.read())
+    merged = lots.merged_lots(store.lots.read().drop("origin", "base_run"), store.sales.read())
     store.lots.swap(merged.select(*lot).limit(0), merged)
 
     history = store.prices.read()
@@ -81,6 +115,7 @@ def repair_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
     Records that came in time are applied first, if they haven't been yet. After that only lots with
     a late record are looked at again. Returns the corrections that were made.
     """
+    lot_sightings = without_purged(store, lot_sightings)
     records.append_prices(store, lot_sightings.where(~sightings.landed_late()))
     links = sightings.keyed_links(lot_sightings)
     late_lots = links.where(sightings.landed_late()).select(*LOT_KEY).distinct()

@@ -11,7 +11,9 @@ from bidtrail.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-PAGES = Layout("quarantined_pages", columns(schemas.RAW_PAGES, reason=TEXT), ["fetch_id"])
+PAGES = Layout(
+    "quarantined_pages", columns(schemas.RAW_PAGES, reason=TEXT), ["fetch_id"], cluster="run_id"
+)
 LOT_RECORDS = Layout(
     "quarantined_lot_records",
     columns(schemas.LOT_SIGHTINGS, reason=TEXT),

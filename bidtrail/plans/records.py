@@ -1,6 +1,6 @@
 """Jobs for crawlers that land parsed records instead of pages.
 
-Every job can be repeated without further effect.
+Every job can be repeated without further effect, and leaves out records that a purge covers.
 """
 
 from collections.abc import Callable
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators import lots, sightings
-from bidtrail.operators.prices import price_changes
+from bidtrail.operators.extent import extent_of
 from bidtrail.operators.sales import look_up_sellers
 from bidtrail.plans import quarantine
-from bidtrail.plans.derived import prices_to_compare
+from bidtrail.plans.derived import new_prices
 from bidtrail.plans.listings import upsert_listings
+from bidtrail.plans.purges import without_purged
 from bidtrail.session import concurrently
 from bidtrail.sources.store import Store
 from bidtrail.sources.workspace import checkpoint
@@ -29,7 +30,7 @@ def insert_new_lots(store: Store, lot_sightings: DataFrame, detail_sightings: Da
     details = sightings.successful_details(detail_sightings)
 
     def unknown(links: DataFrame) -> DataFrame:
-        return lots.new_lots(links, details, store.lots.read())
+        return lots.new_lots(links, details, store.lots.within(extent_of(links)))
 
     return store.lots.append(_after_key_check(store, lot_sightings, unknown))
 
@@ -46,7 +47,7 @@ def merge_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFra
     details = sightings.successful_details(detail_sightings)
 
     def changes(links: DataFrame) -> DataFrame:
-        return lots.lot_changes(links, details, store.lots.read())
+        return lots.lot_changes(links, details, store.lots.within(extent_of(links)))
 
     return store.lots.upsert(_after_key_check(store, lot_sightings, changes))
 
@@ -56,9 +57,7 @@ def append_prices(store: Store, lot_sightings: DataFrame) -> DataFrame:
 
     Returns the appended rows, each with the ``previous_bid`` that it follows.
     """
-    changes = _after_key_check(
-        store, lot_sightings, lambda links: price_changes(links, prices_to_compare(store, links))
-    )
+    changes = _after_key_check(store, lot_sightings, lambda links: new_prices(store, links))
     store.prices.append(changes)
     return changes
 
@@ -68,7 +67,8 @@ def resolve_sellers(store: Store, lot_sightings: DataFrame, sale_sightings: Data
 
     Returns all these records with their ``outcome``. Resolved ones can go to the jobs above.
     """
-    records = checkpoint(look_up_sellers(_sellerless(lot_sightings), sale_sightings, "page_pos"))
+    sellerless = _sellerless(without_purged(store, lot_sightings))
+    records = checkpoint(look_up_sellers(sellerless, sale_sightings, "page_pos"))
     unresolved = records.withColumnRenamed("outcome", "reason").where(F.col("reason") != "resolved")
     quarantine.set_aside(store, quarantine.LOT_RECORDS, unresolved)
     return records
@@ -86,6 +86,7 @@ def _after_key_check(
     Parquet can't enforce a required column, so the records without a seller are set aside here,
     before any main table changes.
     """
+    lot_sightings = without_purged(store, lot_sightings)
     rejected = _sellerless(lot_sightings).withColumn("reason", F.lit("no_seller"))
     rows, _ = concurrently(
         store.spark,

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from bidtrail import site
 from bidtrail.plans import crawl
 from bidtrail.plans.feed import FEED
-from bidtrail.plans.sync import COUNTERS, RUN_LOG, SyncOptions, sync_pages
+from bidtrail.plans.options import SyncOptions
+from bidtrail.plans.run_log import COUNTERS, RUN_LOG
+from bidtrail.plans.sync import sync_pages
 from bidtrail.schemas import LONG, LOT_DETAIL, TIME, columns
 from bidtrail.sources import web
 from bidtrail.sources.layout import Layout
@@ -86,9 +88,9 @@ def _cycle_report(store: Store, pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("started_at"),
         F.count_if(F.col("page_kind") == LOT_DETAIL).alias("detail_requests"),
     )
-    first_run = pages.agg(F.min("run_id")).first()[0]
-    written = store.table(FEED).read().where(F.col("run_id") >= first_run)
+    runs = extent_of(pages, "run_id")
+    written, logged = (store.table(layout).within(runs) for layout in (FEED, RUN_LOG))
     replaced = written.where("table_name = 'lots' AND action = 'replace'")
     refreshed = replaced.groupBy("run_id").agg(F.count("*").alias("lots_refreshed"))
-    report = fetched.join(store.table(RUN_LOG).read(), "run_id").join(refreshed, "run_id", "left")
+    report = fetched.join(logged, "run_id").join(refreshed, "run_id", "left")
     return report.fillna(0, [*COUNTERS, "lots_refreshed"])

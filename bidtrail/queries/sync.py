@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.plans import derived, listings
-from bidtrail.plans.sync import SyncOptions, backfill_lots, sync_folder
+from bidtrail.plans.options import SyncOptions
+from bidtrail.plans.sync import backfill_lots, sync_folder
 from bidtrail.queries.shared_sql import PRICED_LOTS
 from bidtrail.sources.folders import Dataset
 from bidtrail.sources.store import Store

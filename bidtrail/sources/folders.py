@@ -14,13 +14,22 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_folder(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files: int | None = None,
+    max_bytes: int | None = None,
+) -> DataFrame:
     """The rows of a landing folder as they arrive.
 
     A micro-batch takes every file that has appeared since the last one. A run that lands as one
-    file, or as one renamed folder, therefore never straddles two micro-batches.
+    file, or as one renamed folder, therefore never straddles two micro-batches. With one of the two
+    limits it takes only the oldest files, one at least, and then a run may.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
+    given = {name: limit for name, limit in limits.items() if limit is not None}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **given).parquet(path)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What a table holds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 class Layout:
     """The name, columns and key of a table.
 
-    ``bookkeeping`` columns are stored for the jobs and hidden from readers. Files are sorted by the
-    key, or by ``order`` in a table that has none.
+    ``bookkeeping`` columns are stored for the jobs and hidden from readers. Those in ``generated``
+    are filled on every write by their SQL. Rows that agree in the ``cluster`` column go to the same
+    file, and files are sorted by ``order``. Both default to what suits lookups by the key.
     """
 
     name: str
@@ -19,3 +20,13 @@ class Layout:
     key: Sequence[str] = ()
     bookkeeping: StructType = field(default_factory=StructType)
     order: Sequence[str] = ()
+    cluster: str | None = None
+    generated: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def clustered_by(self) -> str | None:
+        return self.cluster or next((n for n in ("run_id", "auction_id") if n in self.key), None)
+
+    @property
+    def sorted_by(self) -> Sequence[str]:
+        return self.order or list(dict.fromkeys(filter(None, [self.clustered_by, *self.key])))

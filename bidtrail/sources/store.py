@@ -2,13 +2,17 @@
 
 import threading
 import uuid
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from bidtrail import schemas
-from bidtrail.schemas import LONG, LOT_KEY, columns
+from bidtrail.operators.lots import DETAILS_HELD_SQL
+from bidtrail.schemas import INT, LONG, LOT_KEY, columns
 from bidtrail.session import concurrently
+from bidtrail.sources.change_log import CHANGE_LOG, ChangeLog
 from bidtrail.sources.folders import Dataset
 from bidtrail.sources.layout import Layout
 from bidtrail.sources.tables import Table, location_clause, quoted
@@ -16,14 +20,39 @@ from bidtrail.sources.workspace import new_folder, qualified
 
 DEFAULT_SCHEMA = "public"
 
+
+def _with_origin(row: StructType, key: Sequence[str], **stamps: DataType) -> StructType:
+    origin = columns(StructType([field for field in row if field.name not in key]), **stamps)
+    return columns(**stamps, base_run=LONG, origin=origin)
+
+
 # run_id names the run that wrote a row and first_run_id the run that inserted a lot. They let
 # a run be applied again without effect. Both are null in rows that came from elsewhere.
-SALES = Layout("sales", schemas.SALES, ["auction_id"], columns(run_id=LONG))
-LOTS = Layout("lots", schemas.LOTS, LOT_KEY, columns(run_id=LONG, first_run_id=LONG))
-PRICES = Layout("lot_prices", schemas.LOT_PRICES, [], columns(run_id=LONG), order=LOT_KEY)
+# In a row that a sync wrote, base_run is set: the row is what the runs from there on made of its
+# origin, the row that was there before, if any. That lets late pages undo what those runs did.
+SALES = Layout(
+    "sales", schemas.SALES, ["auction_id"], _with_origin(schemas.SALES, ["auction_id"], run_id=LONG)
+)
+# Incomplete lots come first in each file, so a scan for them skips the long texts of all others.
+LOTS = Layout(
+    "lots",
+    schemas.LOTS,
+    LOT_KEY,
+    columns(_with_origin(schemas.LOTS, LOT_KEY, run_id=LONG, first_run_id=LONG), details_held=INT),
+    order=["details_held", "auction_id", "lot_id"],
+    generated={"details_held": DETAILS_HELD_SQL},
+)
+PRICES = Layout(
+    "lot_prices",
+    schemas.LOT_PRICES,
+    bookkeeping=columns(run_id=LONG),
+    order=["auction_id", "lot_id"],
+    cluster="auction_id",
+)
 MAIN_TABLES = (LOTS, PRICES, SALES)
 # What the main tables are called in an export.
 _EXPORTED_AS = {SALES.name: "stored_sales", LOTS.name: "lots", PRICES.name: "lot_prices"}
+_LOGGED_AS = dict(zip((SALES.name, LOTS.name, PRICES.name), schemas.MAIN_ROWS))
 
 
 class Store:
@@ -47,7 +76,8 @@ class Store:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} {place}")
 
         self._tables: dict[str, Table] = {}
-        self._opening = threading.Lock()
+        self._change_log: ChangeLog | None = None
+        self._opening = threading.RLock()
         self._export = export
 
     @classmethod
@@ -77,18 +107,37 @@ class Store:
         """Open a table of this store, creating it if it is missing."""
         with self._opening:
             if layout.name not in self._tables:
-                self._tables[layout.name] = Table(
-                    self.spark, self.namespace, layout, self._export_of(layout)
-                )
+                export, witness = self._export_of(layout), partial(self._witness, layout)
+                opened = Table(self.spark, self.namespace, layout, export, witness)
+                self._tables[layout.name] = opened
             return self._tables[layout.name]
 
     def reopen(self) -> None:
         """Read the tables' state afresh, as is needed after a fault or another writer."""
         with self._opening:
             self._tables.clear()
+            self._change_log = None
 
     def has(self, layout: Layout) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{quoted(layout.name)}")
+        name = f"{self.namespace}.{quoted(layout.name)}"
+        return layout.name in self._tables or self.spark.catalog.tableExists(name)
+
+    def start_change_log(self) -> ChangeLog:
+        """From now on, log every change of the main tables, whichever job or process makes it."""
+        with self._opening:
+            if self._change_log is None:
+                tables = dict(zip(schemas.MAIN_ROWS, (self.sales, self.lots, self.prices)))
+                self._change_log = ChangeLog(self.table(CHANGE_LOG), tables)
+            return self._change_log
+
+    def change_log(self) -> ChangeLog | None:
+        """The change log, if it has been started."""
+        return self.start_change_log() if self.has(CHANGE_LOG) else None
+
+    def begin_step(self) -> None:
+        """Let the change log show the next write of each main table as one step."""
+        if changes := self.change_log():
+            changes.begin_step()
 
     def load(
         self,
@@ -101,6 +150,10 @@ class Store:
         loads = [partial(table.replace, rows) for table, rows in given if rows is not None]
         concurrently(self.spark, *loads)
 
+    def _witness(self, layout: Layout) -> Callable[[DataFrame, DataFrame], None] | None:
+        changes = self.change_log() if layout.name in _LOGGED_AS else None
+        return changes and partial(changes.record, _LOGGED_AS[layout.name])
+
     def _export_of(self, layout: Layout) -> str | None:
         if self._export is None or layout.name not in _EXPORTED_AS:
             return None

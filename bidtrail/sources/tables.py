@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidtrail import schemas
+from bidtrail.operators.extent import Extent, extent_of
 from bidtrail.sources.layout import Layout
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_600
 # With this many deltas, the newer ones are merged before the next is written.
 MAX_DELTAS = 16
+# Row groups and pages are what a lookup by key skips, so they are smaller than Parquet's defaults.
+_FILE_OPTIONS = "OPTIONS ('parquet.block.size' 16777216, 'parquet.page.row.count.limit' 2000)"
 _STATE = "bidtrail.state"
 _EXPORT = 0
 # Per data table, the versions that this process wrote. It never removes any others.
@@ -52,6 +55,7 @@ class _Delta(NamedTuple):
     rows: int
     replaces: Sequence[str]
     written_at: float
+    last_run: int | None = None
 
 
 class Table:
@@ -61,13 +65,19 @@ class Table:
     ever read.
 
     ``change`` counts the table's changes. A table that is derived from others keeps in ``marks``
-    which of their changes it has taken in.
+    which of their changes it has taken in. ``witness`` may give a function to tell of each change
+    just before it shows, with the rows that it replaces and those that it writes.
     """
 
     def __init__(
-        self, spark: SparkSession, namespace: str, layout: Layout, export: str | None = None
+        self,
+        spark: SparkSession,
+        namespace: str,
+        layout: Layout,
+        export: str | None = None,
+        witness: Callable[[], Callable[[DataFrame, DataFrame], None] | None] = lambda: None,
     ):
-        self.spark, self.layout = spark, layout
+        self.spark, self.layout, self._witness = spark, layout, witness
         self.name, self._data, self._export = (
             f"{namespace}.{quoted(layout.name + suffix)}" for suffix in ("", "_data", "_export")
         )
@@ -81,6 +91,11 @@ class Table:
     def change(self) -> int:
         return self._deltas[-1].change if self._deltas else 0
 
+    @property
+    def last_run(self) -> int | None:
+        """No row has a greater run_id. Nothing is read to find that out."""
+        return max((d.last_run for d in self._deltas if d.last_run is not None), default=None)
+
     def published(self) -> DataFrame:
         """The table as its readers see it now, with what other processes have written."""
         self.spark.catalog.refreshTable(self._data)
@@ -94,10 +109,14 @@ class Table:
         """Every row in the table's own files, replaced and removed ones too."""
         return self.spark.table(self._data)
 
-    def around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of the given rows."""
-        key = list(self.layout.key)
-        return self.read().join(rows.select(*key).distinct(), key, "left_semi")
+    def within(self, extent: Extent) -> DataFrame:
+        """At least the rows of an extent's keys. The parts of the files that lack them are skipped."""
+        return self.read().where(extent.covers())
+
+    def around(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of the given rows on a key, by default the table's."""
+        keys = rows.select(*(key or self.layout.key))
+        return self._near(keys).join(keys.distinct(), keys.columns, "left_semi")
 
     def written_since(self, change: int | None, key: Sequence[str]) -> DataFrame | None:
         """At least the rows written after a change, and with ``is_removal`` the keys removed.
@@ -127,7 +146,8 @@ class Table:
         """Add the rows whose key the table lacks, and return their number."""
         if self._deltas:
             same_key = " AND ".join(f"given.{name} <=> stored.{name}" for name in self.layout.key)
-            rows = rows.alias("given").join(self.read().alias("stored"), F.expr(same_key), "anti")
+            stored = self._near(rows).alias("stored")
+            rows = rows.alias("given").join(stored, F.expr(same_key), "left_anti")
         return self.append(rows)
 
     def upsert(self, rows: DataFrame) -> int:
@@ -144,7 +164,7 @@ class Table:
 
     def delete(self, keys: DataFrame) -> int:
         """Hide the rows that match ``keys`` on all its columns, and return their number."""
-        doomed = self.read().join(keys, keys.columns, "left_semi").count()
+        doomed = self.around(keys, keys.columns).count()
         if doomed:
             self._add(self._removals(keys), keys.columns)
         return doomed
@@ -152,6 +172,8 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole content of the table, and return their number."""
         delta = self._insert(self._conform(rows), (), self.change + 1)
+        if tell := self._witness():
+            tell(self.read(), self._raw([delta]))
         self._commit([delta], self.marks)
         return delta.rows
 
@@ -166,12 +188,21 @@ class Table:
             self._merge_deltas(0)
         return self._drop_unused(grace_seconds)
 
+    def _near(self, rows: DataFrame) -> DataFrame:
+        cluster = self.layout.clustered_by
+        can_skip = self._deltas and cluster in rows.columns
+        return self.within(extent_of(rows.select(cluster), cluster)) if can_skip else self.read()
+
     def _add(self, rows: DataFrame, replaces: Sequence[str]) -> int:
         if len(self._deltas) >= MAX_DELTAS:
             self._merge_deltas(self._first_small_delta())
             self._drop_unused(None)
         delta = self._insert(rows, replaces, self.change + 1)
         if delta.rows:
+            if tell := self._witness():
+                written = self._raw([delta])
+                replaced = self.around(written, replaces) if replaces else written.limit(0)
+                tell(replaced, written.where("NOT is_removal"))
             self._commit([*self._deltas, delta], self.marks)
         log.info("%d rows written to %s", delta.rows, self.name)
         return delta.rows
@@ -216,7 +247,8 @@ class Table:
         self._deltas, self.marks = [_Delta(_EXPORT, 1, 0, [], 0)] if export else [], {}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._data} ({self._stored.toDDL()}, is_removal BOOLEAN) "
-            f"USING parquet PARTITIONED BY (version BIGINT) {_state_clause(self._deltas, {})}"
+            f"USING parquet {_FILE_OPTIONS} PARTITIONED BY (version BIGINT) "
+            + _state_clause(self._deltas, {})
         )
         if export:
             self.spark.sql(
@@ -250,7 +282,7 @@ class Table:
         shown = f"{_among(deltas)} AND NOT is_removal"
         rows = f"SELECT {names}, version FROM {self._data} WHERE {shown}"
         if deltas and deltas[0].version == _EXPORT:
-            exported = ", ".join(_or_null(self._stored, self.layout.schema.names))
+            exported = ", ".join(self._filled(()))
             rows += f" UNION ALL SELECT {exported}, {_EXPORT} FROM {self._export}"
         query = f"SELECT {wanted} FROM ({rows}) AS stored"
         for columns, some in _by_replaced_columns(deltas[1:]).items():
@@ -262,9 +294,13 @@ class Table:
         return query
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The stored columns in order. Bookkeeping columns that the rows lack are null."""
-        given = [*self.layout.schema.names, *rows.columns]
-        return rows.selectExpr(*_or_null(self._stored, given), "false AS is_removal")
+        return rows.selectExpr(*self._filled(rows.columns), "false AS is_removal")
+
+    def _filled(self, given: Sequence[str]) -> list[str]:
+        """The stored columns in order. Bookkeeping is generated, or else null unless given."""
+        plain = _or_null(self._stored, [*self.layout.schema.names, *given])
+        made = {name: f"{sql} AS {name}" for name, sql in self.layout.generated.items()}
+        return [made.get(name, column) for name, column in zip(self._stored.names, plain)]
 
     def _removals(self, keys: DataFrame) -> DataFrame:
         columns = _or_null(self._stored, keys.columns)
@@ -275,13 +311,15 @@ class Table:
         taken = [0, *_written_here[self._data], *(delta.version for delta in self._deltas)]
         version = max(time.time_ns() // 1_000, max(taken) + 1)
         _written_here[self._data].add(version)
-        if order := self.layout.key or self.layout.order:
-            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        if order := self.layout.sorted_by:
+            dealt = rows.hint("rebalance", self.layout.clustered_by or order[0])
+            rows = dealt.sortWithinPartitions(*order)
+        written, run = Observation(), "run_id" if "run_id" in self._stored.names else "bigint(NULL)"
+        counted = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({run}) AS run"))
         counted.selectExpr("*", f"{version} AS version").write.insertInto(self._data)
         self.spark.catalog.refreshTable(self._data)
-        return _Delta(version, change, written.get["rows"], list(replaces), time.time())
+        seen = written.get
+        return _Delta(version, change, seen["rows"], list(replaces), time.time(), seen["run"])
 
 
 def _by_replaced_columns(deltas: Sequence[_Delta]) -> dict[tuple[str, ...], list[_Delta]]:

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidtrail.functions.bids import change_kind
 from bidtrail.functions.times import from_instant, plus_seconds
-from bidtrail.operators.keyed import last_per
-from bidtrail.operators.prices import LINK_COLUMNS, price_changes
 from bidtrail.operators.sightings import has_seller, keyed_links
-from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, LOT_PRICES, TEXT, TIME, columns
+from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
 from bidtrail.session import cached
 from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
+from bidtrail.streaming.last_bid import bid_changes
 from bidtrail.streaming.runner import Schedule, start, with_event_time
 
 BID_EVENTS = Layout(
@@ -22,7 +21,6 @@ BID_EVENTS = Layout(
     columns(LOT_IDS, run_id=LONG, kind=TEXT, bid=DOUBLE, previous_bid=DOUBLE, scraped_at=TIME),
     [*LOT_KEY, "run_id"],
 )
-LAST_EVENTS = Layout("last_bid_events", columns(LOT_PRICES, run_id=LONG), LOT_KEY)
 
 BID_BOARD = Layout(
     "bid_board",
@@ -62,23 +60,18 @@ BIDDING_BURSTS = Layout("bidding_bursts", _SPAN, [*LOT_KEY, "started_at"])
 def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Append an event to ``bid_events`` whenever a lot's bid changes. Runs must arrive in order.
 
-    Each lot's last event is remembered in a keyed table, so the history is never consulted.
+    Each lot's last bid is in the stream's own state, so no table is consulted for it. Of the events,
+    only those of the batch's runs are read, in case the batch has been written once before.
     """
-    events, memory = store.table(BID_EVENTS), store.table(LAST_EVENTS)
-
-    def apply_batch(links: DataFrame, _: int) -> None:
-        remembered = memory.around(links)
-        # Runs up to a lot's last event are settled, however often they are delivered.
-        settled = remembered.select(*LOT_KEY, F.col("run_id").alias("settled_run_id"))
-        is_news = F.coalesce(F.col("run_id") > F.col("settled_run_id"), F.lit(True))
-        found = price_changes(links, remembered).join(settled, LOT_KEY, "left").where(is_news)
-        kind = change_kind(F.col("bid"), F.col("previous_bid"))
-        with cached(found) as changes:
-            # The memory moves on last, so a batch that broke off finds the same changes again.
-            events.append_missing(changes.withColumn("kind", kind))
-            memory.upsert(last_per(changes, LOT_KEY, "run_id"))
-
-    return start(keyed_links(lot_sightings).select(*LINK_COLUMNS), apply_batch, schedule)
+    events = store.table(BID_EVENTS)
+
+    def apply_batch(changes: DataFrame, _: int) -> None:
+        with cached(changes):
+            events.append_missing(changes)
+
+    kind = change_kind(F.col("bid"), F.col("previous_bid"))
+    changes = bid_changes(keyed_links(lot_sightings)).withColumn("kind", kind)
+    return start(changes, apply_batch, schedule)
 
 
 def start_bid_board(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:

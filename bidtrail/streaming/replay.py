@@ -18,16 +18,17 @@ DELIVERIES_SETTING, DEFAULT_DELIVERIES = "spark.bidtrail.replayDeliveries", 2
 class Replay:
     """Lands all rows of a table, unchanged, in a new folder in deliveries of about equal size.
 
-    Deliveries follow the ``order`` column, and rows that agree in it arrive together.
+    Deliveries follow the ``order`` column, and rows that agree in it arrive together. The session's
+    setting, if any, overrides their number.
     """
 
-    def __init__(self, rows: DataFrame, order: str):
+    def __init__(self, rows: DataFrame, order: str, deliveries: int = DEFAULT_DELIVERIES):
         self._spark = spark = rows.sparkSession
         self._root = workspace.new_folder(spark, "replay")
         self.folder = f"{self._root}/landing"
         self._schema = rows.schema
 
-        count = int(spark.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
+        count = int(spark.conf.get(DELIVERIES_SETTING, str(deliveries)))
         self.waiting = [f"delivery-{number}" for number in range(count)]
         writes = [
             partial(part.write.parquet, f"{self._root}/{name}")
@@ -39,9 +40,9 @@ class Replay:
     def stream(self) -> DataFrame:
         return stream_folder(self._spark, self.folder, self._schema)
 
-    def schedule(self, once: bool = False) -> Schedule:
+    def schedule(self, once: bool = False, max_bytes: int | None = None) -> Schedule:
         """A schedule that takes each delivery as soon as it lands."""
-        return Schedule(f"{self._root}/progress", interval_seconds=0, once=once)
+        return Schedule(f"{self._root}/progress", 0, once, max_bytes=max_bytes)
 
     def deliver(self) -> None:
         """Land the next delivery."""

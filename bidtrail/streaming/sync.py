@@ -1,15 +1,21 @@
 """The continuous sync, and the refresh of the live view."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bidtrail import schemas
 from bidtrail.operators import live
 from bidtrail.plans.derived import live_view, refresh_live_view
+from bidtrail.plans.options import SyncOptions
 from bidtrail.plans.service import until_done
-from bidtrail.plans.sync import SyncOptions, sync_pages
+from bidtrail.plans.sync import sync_pages
 from bidtrail.sources.folders import stream_folder
 from bidtrail.sources.store import Store
+from bidtrail.sources.workspace import staged
+from bidtrail.streaming import progress
 from bidtrail.streaming.runner import DEFAULT_INTERVAL_SECONDS, Schedule, start
 
 VIEW_INTERVAL_SECONDS = 15
@@ -22,23 +28,37 @@ def start_sync(
 
     Failed runs, sales and pages are recorded and the stream goes on. A fault of the store itself
     stops it without saving the batch's progress, so that a restart applies the batch again.
+
+    Pages of a run that an earlier batch applied are set aside, unless the options say to absorb
+    them. With a limit on a batch's size they always are absorbed, because the limit may cut through
+    a run. A backlog then gives the same tables in many small batches as in one.
     """
     store.create_main_tables()
-
-    def apply_batch(pages: DataFrame, batch_id: int) -> None:
-        sync_pages(store, pages, options, batch=f"{schedule.checkpoint}#{batch_id}")
+    limits = schedule.max_files, schedule.max_bytes
+    absorbs = options.absorb_late or any(limits)
+
+    def apply_batch(landed: DataFrame, batch_id: int) -> None:
+        batch = None if absorbs else f"{schedule.checkpoint}#{batch_id}"
+        # A micro-batch is read whole by every step. From a copy each reads only its own columns.
+        with staged(store.spark, landed) as pages:
+            sync_pages(store, pages, options, batch)
         refresh_live_view(store)
 
-    landing = stream_folder(store.spark, landing_folder, schemas.RAW_PAGES)
-    return start(landing, apply_batch, schedule)
+    landing = stream_folder(store.spark, landing_folder, schemas.RAW_PAGES, *limits)
+    return start(progress.observed(landing, schedule.checkpoint), apply_batch, schedule)
 
 
 def keep_syncing(
-    store: Store, landing_folder: str, schedule: Schedule, options: SyncOptions = SyncOptions()
+    store: Store,
+    landing_folder: str,
+    schedule: Schedule,
+    options: SyncOptions = SyncOptions(),
+    report: Callable[[progress.BatchFigures], object] | None = None,
 ) -> None:
     """Run the sync, and after any fault resume it from its saved progress one interval later.
 
-    With ``schedule.once`` a fault is raised instead.
+    With ``schedule.once`` a fault is raised instead. The figures of each batch go to ``report``, by
+    default to the log.
     """
 
     def run(store: Store) -> None:
@@ -46,7 +66,9 @@ def keep_syncing(
 
     interval = schedule.interval_seconds
     pause = DEFAULT_INTERVAL_SECONDS if interval is None else interval
-    until_done(run, store, pause, attempts=1 if schedule.once else None)
+    report = report or partial(progress.log_figures, interval_seconds=pause)
+    with progress.reporting(store.spark, schedule.checkpoint, report):
+        until_done(run, store, pause, attempts=1 if schedule.once else None)
 
 
 def start_view_refresh(store: Store, prices: DataFrame, schedule: Schedule) -> StreamingQuery:

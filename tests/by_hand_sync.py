@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 from bidtrail import schemas
-from bidtrail.plans.sync import COUNTERS
+from bidtrail.plans.run_log import COUNTERS
 from tests.by_hand_pages import chosen_pages
 from tests.helpers import read_rows
 
@@ -114,6 +114,13 @@ class HandStore:
             self.runs.append(outcome | {name: counts[name] for name in COUNTERS})
         return self
 
+    def purge(self, sale_ids):
+        self.sales = {key: sale for key, sale in self.sales.items() if key not in sale_ids}
+        self.lots = {key: lot for key, lot in self.lots.items() if key[1] not in sale_ids}
+        self.bids = {key: bid for key, bid in self.bids.items() if key[1] not in sale_ids}
+        self.prices = [price for price in self.prices if price["auction_id"] not in sale_ids]
+        return self
+
     def live_view(self):
         latest = latest_prices(self.prices)
         return [
@@ -139,3 +146,19 @@ def links_of(chosen, run_id, auction_id, seller):
         details = chosen.get((run_id, "lot_detail", auction_id, row["lot_id"]), {}).get("rows")
         pairs.append((link, details[0] if details else None))
     return pairs
+
+
+def feed_by_hand(store, pages):
+    """Apply the pages run by run, and list every row that each run writes."""
+    feed = []
+    for run_id in sorted({page["run_id"] for page in pages}):
+        before, priced = {"sales": dict(store.sales), "lots": dict(store.lots)}, len(store.prices)
+        store.apply_pages([page for page in pages if page["run_id"] == run_id])
+        written = [("prices", "append", row) for row in store.prices[priced:]] + [
+            (name, "replace" if key in old else "insert", row)
+            for name, old in before.items()
+            for key, row in getattr(store, name).items()
+            if old.get(key) is not row
+        ]
+        feed += [row | {"run_id": run_id, "table_name": t, "action": a} for t, a, row in written]
+    return feed

@@ -176,3 +176,17 @@ def test_odd_bidding_outscores_ordinary_bidding(spark):
     ranked = scores.orderBy(scores.score.desc()).collect()
     assert [row.main_reason for row in ranked] == [*behaviour.SIGN_WEIGHTS, None]
     assert all(row.lot_id == str(row.main_reason) for row in ranked) and ranked[-1].score == 0
+
+
+def test_suspicion_scores_rank_the_lots_that_people_objected_to_first(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scored = rows_of(estimates.suspicious_bid_scores(spark, folder))
+    scores = {key_of(row): row["score"] for row in scored}
+    reviews = [r for r in read_rows(folder, "bid_reviews") if r["verdict"] and key_of(r) in scores]
+    fine, odd = (
+        np.array([scores[key_of(r)] for r in reviews if (r["verdict"] == "fine") == is_fine])
+        for is_fine in (True, False)
+    )
+    area_under_curve = (np.sign(odd[:, np.newaxis] - fine).mean() + 1) / 2
+    print(f"area under the curve {area_under_curve:.3f} on {len(odd)} objections")
+    assert len(odd) > 100 and area_under_curve >= 0.75
