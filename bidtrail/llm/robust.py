@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import lookup
@@ -21,46 +21,57 @@ from bidtrail.operators.keyed import first_per
 
 # Shells per unit of log(1 + squared distance). The shell on the edge of the support counts in part.
 _SHELLS_PER_LOG = 32
+# A variance below this share of the squared floor is rounding noise.
+_NEGLIGIBLE = 1e-6
 _FIT = ["peers", "start"]
 
 
+def plain_spreads(points: DataFrame, dimensions: int) -> list[float]:
+    """Each coordinate's standard deviation over all rows, or 1 if it never varies."""
+    spreads = points.agg(*(F.expr(f"stddev_pop(x[{i}])") for i in range(dimensions))).first()
+    return [spread if spread and spread > 1e-9 else 1.0 for spread in spreads]
+
+
 def fit_mcd(
     points: DataFrame, floors: Sequence[float], support: float = 0.75, tolerance: float = 0.01
 ) -> DataFrame:
     """The robust centre and scatter of the vectors ``x`` in each group that ``peers`` names.
 
     They are those of the share ``support`` of its rows whose covariance has the least determinant
-    that the steps find. ``floors`` gives each coordinate a positive standard deviation that is
-    added to the scatter, so that a coordinate which is constant in most rows leaves it regular.
+    that the steps find. A row with a ``weight`` is taken to scatter in inverse proportion to it.
+    A coordinate that is constant in the support has no spread to be measured by. Only then does it
+    get the positive standard deviation that ``floors`` gives it.
 
     Each group is fitted from two starts, its plain covariance and the floors alone, until its log
     determinant falls by no more than ``tolerance``. Returns peers, ``size``, ``centre``, the
-    scatter's Cholesky ``factor`` (lower triangle, row by row) and ``log_det``.
+    scatter's Cholesky ``factor`` (lower triangle, row by row), ``log_det`` and the mean ``moments``.
     """
-    sums = [F.count("*").alias("n")]
-    sums += [F.expr(f"sum(x[{i}]) AS s{i}") for i in range(len(floors))]
-    sums += [F.expr(f"sum(x[{i}] * x[{j}]) AS s{i}_{j}") for i, j in _cells(len(floors))]
-    # The nearest rows of a normal group vary less than all of them, by this factor.
-    edge = chi_square_quantile(support, len(floors))
-    widening = support / chi_square_cdf(edge, len(floors) + 2)
+    sums = _sums(points, len(floors))
+    starts = points.groupBy("peers").agg(*sums.values())
+    no_prior = f"array_repeat(0D, {len(sums)}) AS prior"
+    starts = starts.selectExpr("*", "n AS size", no_prior, "explode(array(0, 1)) AS start")
+    return _concentrate(points, _estimates(starts, floors, "start"), floors, support, tolerance)
+
+
+def fit_mcd_within(
+    points: DataFrame,
+    parents: DataFrame,
+    floors: Sequence[float],
+    prior_rows: float,
+    support: float = 0.75,
+    tolerance: float = 0.01,
+) -> DataFrame:
+    """As :func:`fit_mcd`, for groups that each lie within the ``parent`` that their rows name.
 
-    whole = points.groupBy("peers").agg(*sums)
-    starts = whole.selectExpr("*", "n AS size", "explode(array(0, 1)) AS start")
-    moving = lookup(_estimates(starts.withColumn("before", F.lit(math.inf)), floors, "start"))
-    # A start isn't the scatter of any subset, so its determinant is no mark to beat.
-    moving, settled = moving.withColumn("log_det", F.lit(math.inf)), []
-    while True:
-        shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
-        shells = with_distance(points.join(moving, "peers"), len(floors)).groupBy(
-            *_FIT, "size", F.col("log_det").alias("before"), shell
-        )
-        step = lookup(_estimates(_inner_sums(shells.agg(*sums), support), floors, f"{widening}D"))
-        gains = F.col("log_det") < F.col("before") - tolerance
-        settled.append(step.where(~gains))
-        moving = step.where(gains)
-        if not moving.count():
-            best = first_per(reduce(DataFrame.unionByName, settled), ["peers"], "log_det", "start")
-            return best.select("peers", "size", "centre", "factor", "log_det")
+    A group starts from its parent's fit, and in every step that fit counts as ``prior_rows`` more
+    rows of its support. So a small group is measured mostly like its parent and a large one mostly
+    by itself, by one rule at every size.
+    """
+    prior = F.transform("moments", lambda moment: moment * prior_rows).alias("prior")
+    inherited = parents.select(F.col("peers").alias("parent"), "centre", "factor", prior)
+    groups = points.groupBy("peers", "parent").agg(F.count("*").alias("size"))
+    starts = groups.join(inherited, "parent").withColumn("start", F.lit(0))
+    return _concentrate(points, starts, floors, support, tolerance)
 
 
 def with_distance(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -70,7 +81,8 @@ def with_distance(rows: DataFrame, dimensions: int) -> DataFrame:
     for i, name in enumerate(names):
         explained = "".join(f" - {factor[i, j]} * z{j}" for j in range(i))
         rows = rows.selectExpr("*", f"(x[{i}] - centre[{i}]{explained}) / {factor[i, i]} AS {name}")
-    return rows.withColumn("distance", F.expr(" + ".join(f"{z} * {z}" for z in names))).drop(*names)
+    squares = " + ".join(f"{z} * {z}" for z in names)
+    return rows.withColumn("distance", F.expr(f"{_weight(rows)} * ({squares})")).drop(*names)
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -95,37 +107,78 @@ def _cells(dimensions: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dimensions) for j in range(i + 1)]
 
 
+def _weight(rows: DataFrame) -> str:
+    return "weight" if "weight" in rows.columns else "1D"
+
+
+def _moments(dimensions: int) -> dict[str, str]:
+    """The products that are summed with the rows' weights, by the names of their sums."""
+    firsts = {f"s{i}": f"x[{i}]" for i in range(dimensions)}
+    return {"w": "1D"} | firsts | {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _cells(dimensions)}
+
+
+def _sums(points: DataFrame, dimensions: int) -> dict[str, Column]:
+    weighted = {name: f"{_weight(points)} * {term}" for name, term in _moments(dimensions).items()}
+    return {name: F.expr(f"sum({term}) AS {name}") for name, term in ({"n": "1"} | weighted).items()}
+
+
+def _concentrate(
+    points: DataFrame, starts: DataFrame, floors: Sequence[float], support: float, tolerance: float
+) -> DataFrame:
+    """Take steps from each start for as long as they gain, and keep each group's best."""
+    sums = _sums(points, len(floors))
+    # The nearest rows of a normal group vary less than all of them, by this factor.
+    widening = support / chi_square_cdf(chi_square_quantile(support, len(floors)), len(floors) + 2)
+    with_prior = {name: F.expr(f"{name} + prior[{n}]") for n, name in enumerate(sums)}
+    # A start isn't the scatter of any subset, so its determinant is no mark to beat.
+    moving, steps = lookup(starts).withColumn("log_det", F.lit(math.inf)), []
+    while not steps or moving.count():
+        shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
+        measured = with_distance(points.join(moving, "peers"), len(floors))
+        inner = _inner_sums(measured.groupBy(*_FIT, "size", shell).agg(*sums.values()), support)
+        before = moving.select(*_FIT, "prior", F.col("log_det").alias("before"))
+        pooled = inner.join(before, _FIT).withColumns(with_prior)
+        steps.append(lookup(_estimates(pooled, floors, f"{widening}D", "before")))
+        moving = steps[-1].where(F.col("log_det") < F.col("before") - tolerance)
+    best = first_per(reduce(DataFrame.unionByName, steps), ["peers"], "log_det", "start")
+    return best.select("peers", "size", "centre", "factor", "log_det", "moments")
+
+
 def _inner_sums(shells: DataFrame, support: float) -> DataFrame:
     """The moments of the nearest rows of each fit."""
-    key = [*_FIT, "size", "before"]
+    key = [*_FIT, "size"]
     inside = F.sum("n").over(Window.partitionBy(*_FIT).orderBy("shell")) - F.col("n")
-    weight = F.least((F.ceil(F.col("size") * support) - inside) / F.col("n"), F.lit(1.0))
+    share = F.least((F.ceil(F.col("size") * support) - inside) / F.col("n"), F.lit(1.0))
     moments = [name for name in shells.columns if name not in [*key, "shell"]]
     return (
-        shells.withColumn("weight", weight)
-        .where("weight > 0")
+        shells.withColumn("share", share)
+        .where("share > 0")
         .groupBy(*key)
-        .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in moments))
+        .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in moments))
     )
 
 
-def _estimates(sums: DataFrame, floors: Sequence[float], scale: str) -> DataFrame:
-    """From moments: the centre, and the factor of ``scale`` times the covariance plus floors."""
+def _estimates(sums: DataFrame, floors: Sequence[float], scale: str, *carried: str) -> DataFrame:
+    """From moments: the centre, and the factor of ``scale`` times the covariance."""
+
+    def covariance(i: int, j: int) -> str:
+        return f"{scale} * (s{i}_{j} - s{i} * s{j} / w) / n"
 
     def residual(i: int, j: int) -> str:
-        explained = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-        return f"({scale} * (s{i}_{j} / n - s{i} * s{j} / n / n){explained})"
+        return f"({covariance(i, j)}{''.join(f' - l{i}_{k} * l{j}_{k}' for k in range(j))})"
 
     axes = range(len(floors))
     for j, floor in enumerate(floors):
-        root = f"sqrt(greatest({residual(j, j)}, 0D) + {floor**2}D)"
+        noise = f"{_NEGLIGIBLE * floor**2}D"
+        own = f"greatest({residual(j, j)}, {noise})"
+        root = f"if({covariance(j, j)} > {noise}, sqrt({own}), {floor}D)"
         below = [f"{residual(i, j)} / {root} AS l{i}_{j}" for i in axes[j + 1 :]]
-        sums = sums.selectExpr("*", f"{root} AS l{j}_{j}", *below)
+        # The determinant leaves the floors out, or a step that finds a constant would seem to lose.
+        sums = sums.selectExpr("*", f"ln({own}) AS log_{j}", f"{root} AS l{j}_{j}", *below)
     return sums.selectExpr(
-        *_FIT,
-        "size",
-        "before",
-        f"array({', '.join(f's{i} / n' for i in axes)}) AS centre",
+        *[*_FIT, "size", "prior", *carried],
+        f"array({', '.join(f's{i} / w' for i in axes)}) AS centre",
         f"array({', '.join(f'l{i}_{j}' for i, j in _cells(len(floors)))}) AS factor",
-        f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in axes)}) AS log_det",
+        f"{' + '.join(f'log_{i}' for i in axes)} AS log_det",
+        f"array(1D, {', '.join(f'{name} / n' for name in _moments(len(floors)))}) AS moments",
     )

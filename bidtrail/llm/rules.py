@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import lookup
-from bidtrail.llm.robust import chi_square_quantile, fit_mcd, with_distance
+from bidtrail.llm.robust import (
+    chi_square_quantile,
+    fit_mcd,
+    fit_mcd_within,
+    plain_spreads,
+    with_distance,
+)
 from bidtrail.llm.text import has_word, lines, or_empty, words
 from bidtrail.session import across_all_cores
 from bidtrail.sources.workspace import checkpoint
@@ -19,17 +25,17 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 
-# The statistics, made roughly normal, each with the standard deviation that is always allowed.
-# Lengths are on a log scale and shares under the arcsine root. Text length is left out, because a
-# long document is no worse than a short one.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.08,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.20,
-    "ln(n_distinct_words) / ln(n_words)": 0.04,
-}
+# Distinct words are counted in equal stretches of at most so many, because any vocabulary runs out
+# and a long document is no worse than a short one.
+VOCABULARY_STRETCH = 1_000
+
+# The statistics, made roughly normal: lengths on a log scale and shares under the arcsine root.
+FEATURES = [
+    "ln(word_chars / n_words)",
+    "asin(sqrt(n_symbols / word_chars))",
+    "asin(sqrt(n_capitals / word_chars))",
+    "ln(n_distinct_words / n_stretches) / ln(n_words / n_stretches)",
+]
 
 
 def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
@@ -47,6 +53,7 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     shifted = [F.slice("words", first + 1, count) for first in range(REPEAT_WINDOW)]
     # Words hold no spaces, so the printed form of a window is unambiguous.
     windowed = split.withColumn("windows", F.arrays_zip(*shifted).cast("array<string>"))
+    stretches = F.greatest(F.ceil(F.size("words") / VOCABULARY_STRETCH), F.lit(1))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -55,52 +62,63 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("windows")),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_stretches": stretches,
+        "n_distinct_words": _distinct_words(stretches),
     }
     return windowed.select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
 def apply_quality_rules(
-    docs: DataFrame, false_alarms: float = 1e-3, support: float = 0.75, min_peers: int = 60
+    docs: DataFrame, false_alarms: float = 1e-3, support: float = 0.75, prior_rows: float = 100
 ) -> DataFrame:
     """Per row: doc_id, lang, source, its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules if it has under 20 words or over 30% of them in repeats. The others
     are fitted, and kept unless their squared Mahalanobis ``distance`` is one that only the share
-    ``false_alarms`` of normal vectors reach. Up to ``1 - support`` of the peers may be junk.
+    ``false_alarms`` of normal vectors reach. Up to ``1 - support`` of the peers may be junk. The
+    statistics of a short text are noisier, so it is allowed more scatter.
+
+    Each document is judged by the fit of its own language and source. That fit counts its language's
+    as ``prior_rows`` more documents, which in turn counts that of the whole corpus.
 
-    A document with fewer than ``min_peers`` in its language and source is held against its whole
-    language, or failing that the whole corpus. If that is too small too, it is kept and has no
-    distance. Null is a language or source like any other and a null text is empty. Every row
-    counts, repeated ones and those without an id too, and equal rows get equal verdicts.
+    Null is a language or source like any other and a null text is empty. Texts count whole. Every
+    row counts, repeated ones and those without an id too, equal rows get equal verdicts, and an
+    empty table gives no rows.
     """
     named = ["doc_id", "lang", "source"]
     counted = text_statistics(across_all_cores(docs.select(*named, "text")), *named)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     counted = checkpoint(counted).withColumn("base_failed", F.expr(failed))
-    vectors = counted.withColumns(
-        {
-            "x": F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))"),
-            "circles": F.array(_circle("lang", "source"), _circle("lang"), F.lit("")),
-        }
+    # In a text of the usual length, chance and the text's own nature count as equally large causes.
+    usual = counted.where("NOT base_failed").agg(F.expr("exp(avg(ln(n_words)))")).first()[0] or 1
+    vectors = counted.selectExpr(
+        "*",
+        f"if(base_failed, NULL, array({', '.join(FEATURES)})) AS x",
+        f"n_words / (n_words + {usual}D) AS weight",
     )
 
-    points = vectors.where("NOT base_failed").withColumn("peers", F.explode("circles"))
-    fits = fit_mcd(points.select("peers", "x"), list(FEATURES.values()), support)
-    nearest = (
-        vectors.select("circles")
-        .distinct()
-        .select("circles", F.posexplode("circles").alias("width", "peers"))
-        .join(fits.where(F.col("size") >= min_peers), "peers")
-        .groupBy("circles")
-        .agg(F.min_by(F.struct("centre", "factor"), "width").alias("fit"))
-    )
-    measured = with_distance(
-        vectors.join(lookup(nearest.select("circles", "fit.*")), "circles", "left"), len(FEATURES)
-    )
-    outlying = F.col("distance") > chi_square_quantile(1 - false_alarms, len(FEATURES))
-    kept = ~F.col("base_failed") & ~F.coalesce(outlying, F.lit(False))
-    return measured.select(*counted.columns, "distance", kept.alias("kept"))
+    def points(*alike_in: str) -> DataFrame:
+        circles = {"peers": _circle(*alike_in), "parent": _circle(*alike_in[:-1])}
+        return vectors.where("NOT base_failed").withColumns(circles).select(*circles, "x", "weight")
+
+    floors = plain_spreads(points(), len(FEATURES))
+    fits = fit_mcd(points(), floors, support)
+    for alike_in in (["lang"], ["lang", "source"]):
+        fits = fit_mcd_within(points(*alike_in), fits, floors, prior_rows, support)
+    own_fit = lookup(fits.select("peers", "centre", "factor"))
+    placed = vectors.withColumn("peers", _circle("lang", "source")).join(own_fit, "peers", "left")
+    within = F.col("distance") <= chi_square_quantile(1 - false_alarms, len(FEATURES))
+    kept = (~F.col("base_failed") & within).alias("kept")
+    return with_distance(placed, len(FEATURES)).select(*counted.columns, "distance", kept)
+
+
+def _distinct_words(stretches: Column) -> Column:
+    length = F.ceil(F.size("words") / stretches)
+
+    def add(total: Column, stretch: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice("words", stretch * length + 1, length)))
+
+    return F.aggregate(F.sequence(F.lit(0), stretches - 1), F.lit(0), add)
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -132,4 +150,4 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _circle(*columns: str) -> Column:
     """A name for the documents that agree in these columns."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+    return F.to_json(F.array(F.lit(""), *(F.col(name).cast("string") for name in columns)))

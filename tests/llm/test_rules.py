@@ -1,13 +1,16 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
 from bidtrail.llm.robust import chi_square_cdf, chi_square_quantile, fit_mcd, with_distance
 from bidtrail.llm.rules import apply_quality_rules, text_statistics
-from tests.llm.corpus import documents, prose, with_odd_rows, words_of
+from tests.helpers import read_rows
+from tests.llm.corpus import VOCABULARY, documents, prose, with_odd_rows, words_of
 
 
 def counted(text):
@@ -72,3 +75,86 @@ def test_a_document_is_held_against_its_own_language_and_source(spark):
     assert kept & set(range(100, 800)) == usual
     assert {0, None, 9_000} <= kept
     assert {row.doc_id for row in found if row.base_failed} == {1, 2, 3, 4, 5, 702, 703, 9_001}
+
+
+def vector(text):
+    words = words_of(text)
+    n_words, chars, symbols, _, repeats = counted(text)
+    if n_words < 20 or 100 * repeats > 30 * n_words:
+        return None
+    stretches = math.ceil(n_words / 1000)
+    length = math.ceil(n_words / stretches)
+    distinct = sum(len(set(words[at : at + length])) for at in range(0, n_words, length))
+    shares = np.arcsin(np.sqrt([symbols / chars, sum(map(str.isupper, text)) / chars]))
+    richness = math.log(distinct / stretches, n_words / stretches)
+    return n_words, math.log(chars / n_words), *shares, richness
+
+
+def distances_by_sorting(vectors, groups):
+    """The same nested fits in NumPy, each step taking exactly the nearest three quarters."""
+    lengths, x = vectors[:, 0], vectors[:, 1:]
+    weights, lifted = lengths / (lengths + np.exp(np.log(lengths).mean())), np.insert(x, 0, 1, 1)
+    floors, widening = x.var(axis=0), 0.75 / chi_square_cdf(chi_square_quantile(0.75, 4), 6)
+
+    def estimate(moments, floor=1.0):
+        centre = moments[0, 1:] / moments[0, 0]
+        scatter = widening * (moments[1:, 1:] - np.outer(centre, moments[0, 1:]))
+        return centre, scatter + np.diag(floor * floors * (np.diag(scatter) <= 1e-6 * floors))
+
+    def distances(rows, centre, scatter):
+        away = x[rows] - centre
+        return weights[rows] * (away * np.linalg.solve(scatter, away.T).T).sum(axis=1)
+
+    def fit(rows, start, prior=0, prior_rows=0):
+        steps = [(math.inf, None)]
+        while len(steps) < 2 or steps[-1][0] < steps[-2][0] - 0.01:
+            near = rows[np.argsort(distances(rows, *start))[: math.ceil(0.75 * len(rows))]]
+            sums = lifted[near].T * weights[near] @ lifted[near] + prior_rows * prior
+            moments = sums / (len(near) + prior_rows)
+            steps.append((np.linalg.slogdet(estimate(moments, 1e-6)[1])[1], moments))
+            start = estimate(moments)
+        return min(steps, key=itemgetter(0))
+
+    everyone, found = np.arange(len(x)), np.zeros(len(x))
+    centre, plain = estimate(lifted.T * weights @ lifted / len(x))
+    starts = (centre, np.diag(floors)), (centre, plain)
+    _, corpus = min((fit(everyone, start) for start in starts), key=itemgetter(0))
+    for group in np.unique(groups, axis=0):
+        moments = corpus
+        for rows in (everyone[groups[:, 0] == group[0]], everyone[(groups == group).all(axis=1)]):
+            _, moments = fit(rows, estimate(moments), moments, 100)
+        found[rows] = distances(rows, *estimate(moments))
+    return found
+
+
+def test_verdicts_equal_those_of_numpy_in_large_and_small_groups(spark, sample_folder):
+    docs = read_rows(sample_folder, "documents")
+    rows = [(d["doc_id"], d["text"], d["lang"], d["source"] * (d["doc_id"] % 2)) for d in docs]
+    fitted = [(row, found) for row in rows if (found := vector(row[1]))]
+    groups = np.array([row[2:] for row, _ in fitted])
+    sizes = np.unique(groups, axis=0, return_counts=True)[1]
+    expected = distances_by_sorting(np.array([found for _, found in fitted]), groups)
+
+    found = {row.doc_id: row for row in apply_quality_rules(documents(spark, rows)).collect()}
+    judged = [found[row[0]] for row, _ in fitted]
+    assert sizes.min() == 1 and sizes.max() > 200
+    assert [row.kept for row in judged] == list(expected <= chi_square_quantile(0.999, 4))
+    np.testing.assert_allclose([row.distance for row in judged], expected, rtol=0.1, atol=0.1)
+
+
+def test_a_text_is_rejected_that_only_the_fitted_correlation_reveals(spark):
+    draw = random.Random(15)
+
+    def text(long_words, capitals):
+        """In these made-up texts, long words go together with capitals."""
+        words = draw.sample([word for word in VOCABULARY if len(word) == 3], 200)
+        words[:long_words] = [word * 2 for word in words[:long_words]]
+        return " ".join([*map(str.capitalize, words[:capitals]), *words[capitals:]])
+
+    usual = [(share, share + draw.randint(-4, 4)) for share in draw.choices(range(40, 160), k=300)]
+    texts = [text(*shares) for shares in [*usual, (70, 130), (70, 70), (130, 130)]]
+    judged = apply_quality_rules(documents(spark, enumerate(texts)))
+    verdicts = dict(judged.select("doc_id", "kept").collect())
+    assert [verdicts[n] for n in (300, 301, 302)] == [False, True, True]
+    *peers, odd = map(vector, texts[:301])
+    assert (abs(odd - np.mean(peers, axis=0)) <= 2 * np.std(peers, axis=0) + 1e-9).all()
