@@ -2,8 +2,9 @@
 
 Equal lines are merged first. Distinct lines meet in a bucket if a band of their MinHash signatures
 agrees. Each member of a bucket is verified against the bucket's most frequent line, which joins
-most near copies with one comparison each. Those that this leaves apart are held against every other
-member, so the groups are exactly those of verifying all pairs in every bucket.
+most near copies with one comparison each. Those that this leaves apart try a few promising partners,
+and then every promising member that is still in another group. So the groups are exactly those of
+verifying all pairs in every bucket.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from bidtrail.sources.workspace import checkpoint
 
 # In a crowded bucket, a task holds about this many strays against this many members.
 _MEMBERS_PER_TILE = 256
+_FIRST_PARTNERS = 3
 
 
 def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -28,7 +30,7 @@ def dedup_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     ``text``. Lines end at \\n and are compared whole, as they are. Blank lines always stay, and a
     line shorter than a shingle only matches its copies. A null text stays null, and like an empty
     one has no lines. Rows without a doc_id are left out, and of rows that share one the greatest
-    text counts.
+    text counts. An empty table gives no rows.
     """
     cleaned = _cleaned(just_texts(docs), similarity)
     n_lines = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0)
@@ -101,18 +103,26 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, stage:
         .join(hubs, "place", "left")
         .select("bucket", "place", F.coalesce("hub", "place").alias("hub"))
     )
-    rest = _pairs_still_apart(stage(labelled), texts, similarity, stage)
-    return first.drop("centre").unionByName(minhash.verified(rest, texts, similarity, stage))
-
-
-def _pairs_still_apart(
+    divided = _divided_buckets(stage(labelled), texts, similarity, stage)
+    tried = stage(_a_few_partners(_promising_pairs(divided.where("stray"), divided, similarity)))
+    second = minhash.verified(_each_once(tried), texts, similarity, stage)
+    links, unfinished = first.drop("centre").unionByName(second), tried.where("has_others")
+    if not unfinished.count():
+        return links
+
+    # A few random links each join up a crowd of near copies, and then its other pairs are moot.
+    united = union_find(links, stage)
+    relabelled = divided.join(united.toDF("hub", "root"), "hub", "left")
+    relabelled = stage(relabelled.withColumn("hub", F.coalesce("root", "hub")))
+    strays = relabelled.join(unfinished.selectExpr("one AS place"), "place", "left_semi")
+    rest = _each_once(_promising_pairs(strays.where("stray"), relabelled, similarity))
+    return united.toDF("one", "other").union(minhash.verified(rest, texts, similarity, stage))
+
+
+def _divided_buckets(
     members: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage
 ) -> DataFrame:
-    """The pairs of a bucket with different hubs, but for those that provably aren't alike.
-
-    One of the two is a stray, outside the bucket's largest hub. Sketches are compared inside the
-    join, so only promising pairs ever become rows.
-    """
+    """The members of buckets with several hubs, sketched. Those outside the largest are strays."""
     hubs = members.groupBy("bucket", "hub").count()
     divided = hubs.groupBy("bucket").agg(
         F.max(F.struct("count", "hub"))["hub"].alias("largest"),
@@ -122,15 +132,20 @@ def _pairs_still_apart(
     divided = divided.where("tile_rows > 0")
     members = stage(salted_join(members, divided, ["bucket"], ["place"], salts=2))
     sketches = minhash.sketches(texts.join(members, "place", "left_semi"), similarity, stage)
-    members = members.join(sketches, "place").withColumn("stray", F.expr("hub != largest"))
+    return members.join(sketches, "place").withColumn("stray", F.expr("hub != largest"))
+
+
+def _promising_pairs(strays: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each stray, ``one``, with the ``other`` members of its buckets that have another hub.
+
+    Sketches are compared inside the join, so pairs that provably aren't alike never become rows.
+    """
 
     def dealt(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
         own = f"pmod(xxhash64(place), {one_of}s) AS {one_of}"
         tiles = rows.selectExpr("*", own, f"explode(sequence(0L, {all_of}s - 1)) AS {all_of}")
         return tiles.repartition("bucket", "tile_row", "tile_column")
 
-    strays = dealt(members.where("stray"), "tile_row", "tile_column")
-    everyone = dealt(members, "tile_column", "tile_row")
     differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in SKETCH)
     share = (1 - similarity.threshold) / (1 + similarity.threshold)
     promising = f"""
@@ -138,8 +153,21 @@ def _pairs_still_apart(
         AND a.hub != b.hub AND (NOT b.stray OR a.place < b.place)
         AND {differing} < {share}D * (a.size + b.size) + 1"""
     return (
-        strays.alias("a")
-        .join(everyone.alias("b"), F.expr(promising))
-        .selectExpr("least(a.place, b.place) AS one", "greatest(a.place, b.place) AS other")
-        .distinct()
+        dealt(strays, "tile_row", "tile_column")
+        .alias("a")
+        .join(dealt(members, "tile_column", "tile_row").alias("b"), F.expr(promising))
+        .selectExpr("a.place AS one", "b.place AS other")
+    )
+
+
+def _a_few_partners(pairs: DataFrame) -> DataFrame:
+    """A few of each stray's pairs, drawn by hash as they leave the join, and if it ``has_others``."""
+    drawn = pairs.withColumn("draw", F.xxhash64("one", "other"))
+    return drawn.groupBy("one", F.pmod("draw", F.lit(_FIRST_PARTNERS)).alias("lot")).agg(
+        F.struct(*(F.min_by(f"other.{name}", "draw").alias(name) for name in PLACE)).alias("other"),
+        F.expr("min(draw) != max(draw) AS has_others"),
     )
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()

@@ -69,6 +69,33 @@ def test_groups_are_those_of_verifying_every_pair_in_every_bucket(spark, no_broa
     assert found[len(texts)].text is None
 
 
+def crowd(size):
+    """Near copies of one line, many of them just above or below the threshold."""
+    draw = random.Random(13)
+    stock = prose(draw, 60)
+    return [edited(draw, stock, 1 + n % 3) for n in range(size)]
+
+
+def test_verified_pairs_grow_with_a_crowd_of_near_copies_not_with_its_square(spark, monkeypatch):
+    def counting(pairs, *arguments):
+        counts[-1] += pairs.count()
+        return verified(pairs, *arguments)
+
+    counts, kept = [], []
+    monkeypatch.setattr("bidtrail.llm.minhash.verified", counting)
+    for size in (1_000, 8_000):
+        counts.append(0)
+        found = dedup_lines(documents(spark, enumerate(crowd(size))))
+        kept.append({row.doc_id for row in found.where("size(removed) = 0").collect()})
+    print(f"verified pairs: {counts}")
+    assert counts[1] < 12 * counts[0]
+
+    lines = crowd(1_000)
+    alike = [(a, b) for a, b in combinations(range(1_000), 2) if jaccard(lines[a], lines[b]) >= 0.8]
+    firsts = set(least_reachable(range(1_000), alike).values())
+    assert firsts <= kept[0] and 1_000 - len(kept[0]) >= 0.98 * (1_000 - len(firsts))
+
+
 def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     draw = random.Random(9)
     originals = [prose(draw, length) for length in (15, 25, 60, 300) for _ in range(400)]
