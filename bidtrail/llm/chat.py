@@ -84,7 +84,7 @@ def expand_replies(
 
     The last example holds its whole conversation, so a conversation has to fit in a row. Its
     examples together grow with the square of its length, so those of a long one are cut by many
-    tasks, ``task_examples`` at a time.
+    tasks, ``task_examples`` at a time. An empty table gives no rows.
     """
     short, long = expand_by_length(
         turns, template, keep_unanswered, train_on_turn_end, task_examples

@@ -26,7 +26,7 @@ def remove_repeated_passages(
     Returns per document: doc_id, n_words, ``spans`` (the maximal removed ranges of words, from 0,
     end excluded) and ``text``, in which a removed word takes the white space after it along. A null
     text is empty. Rows without a doc_id are left out, and of rows that share one the greatest text
-    counts, so a repeated row doesn't erase itself.
+    counts, so a repeated row doesn't erase itself. An empty table gives no rows.
     """
     winnowing = Winnowing(as_words, min_words, min(seed_words, min_words))
     return remove_repeats(docs, winnowing, _unmatched_windows, task_contexts).select(

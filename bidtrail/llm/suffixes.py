@@ -28,7 +28,7 @@ def remove_repeated_bytes(
     Returns per document: doc_id, n_bytes, ``spans`` (the maximal removed ranges of bytes, from 0,
     end excluded), the ``kept`` bytes, and these as ``text``, with U+FFFD for what is left of a
     character that a cut runs through. A null text is empty. Rows without a doc_id are left out,
-    and of rows that share one the greatest text counts.
+    and of rows that share one the greatest text counts. An empty table gives no rows.
     """
     winnowing = Winnowing(as_bytes, min_bytes, min(anchor_bytes, min_bytes))
     return remove_repeats(docs, winnowing, _first_occurrences, task_contexts).select(

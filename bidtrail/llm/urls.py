@@ -60,7 +60,8 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[Rule], default: str = ALLO
 
     Columns of those four names are replaced. Every row is read whole and on its own, and none is
     dropped. Where no rule matches, rule is null and the verdict is ``default``. A null or malformed
-    address counts as the empty one. The automaton's size depends on the rules alone.
+    address counts as the empty one. The automaton's size depends on the rules alone. An empty
+    table gives no rows.
     """
     automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
     outcomes = pa.array(

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -35,6 +36,46 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     assert list(alone[0]) == list(alone[5]) and list(alone[1]) == list(alone[2])
 
 
+def ngrams_by_hand(text):
+    """A text's features as tuples of its words and shapes, without any hashing."""
+
+    def kind(byte):
+        plain = bytes([byte])
+        letter = "A" if plain.isupper() else "a" if plain.islower() or byte > 127 else None
+        return "0" if plain.isdigit() else letter or plain
+
+    words = text.encode().split()
+    shapes = [(kind(w[0]), kind(w[-1]), w == before) for before, w in zip([None, *words], words)]
+    return {int(math.log2(len(words) + 1))} | {
+        tuple(tokens[at : at + size])
+        for tokens, longest in ((words, 2), (shapes, 3))
+        for size in range(1, longest + 1)
+        for at in range(len(tokens) - size + 1)
+    }
+
+
+def test_scores_equal_a_dense_solution_on_plainly_counted_ngrams(spark):
+    draw = random.Random(3)
+    # Made-up junk: a varying share of the words is shouted.
+    texts = [prose(draw, 8).replace(" ", "!! A", n % 2 * draw.randint(1, 4)) for n in range(40)]
+    taught, signs = range(30), np.array([1, -1] * 15)
+    features = list(set().union(*map(ngrams_by_hand, texts[:30])))
+    present = np.array([[f in held for f in features] for held in map(ngrams_by_hand, texts)])
+    good, bad = (present[:30][signs == sign].sum(axis=0) for sign in (1, -1))
+    shares = [(count + 1) / (count.sum() + classifier.FEATURES) for count in (good, bad)]
+    scaled = present * np.log(shares[0] / shares[1])
+    points = np.insert(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), 0, 1, axis=1)
+    signed, duals = points[:30] * signs[:, np.newaxis], np.zeros(30)
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - gram @ duals) / np.trace(gram), 0, 10)
+
+    labels = labels_of(spark, [(n, 1 - n % 2) for n in taught])
+    model = classifier.fit_quality_model(documents(spark, enumerate(texts)), labels)
+    expected = 1 / (1 + np.exp(-3 * points @ (duals @ signed)))
+    np.testing.assert_allclose(model.scores(pa.array(texts)), expected, atol=0.03)
+
+
 def test_ratios_count_every_labelled_row_and_scores_cover_whole_texts(spark):
     draw = random.Random(2)
     # Made-up junk: ordinary words strung together with bars.

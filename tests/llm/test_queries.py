@@ -1,12 +1,19 @@
 """The operators with their production settings, on the sample tables and on empty ones."""
 
+import hashlib
+import os
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from bidtrail.llm import queries
 from tests.helpers import assert_same_rows, read_rows, run_sql
+from tests.llm.test_repeats import removed_places, spans_of
+from tests.llm.test_simhash import fingerprint
 
 NATIVE = [queries.benchmark_decontamination, queries.line_dedup, queries.quality_rules]
 OTHERS = [
@@ -26,6 +33,16 @@ def quality(sample_folder):
     return {row["doc_id"]: row["quality"] for row in read_rows(sample_folder, "labels")}
 
 
+@pytest.fixture(scope="module")
+def small_folder(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def texts(small_folder):
+    return {row["doc_id"]: row["text"] for row in read_rows(small_folder, "documents")}
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -46,6 +63,41 @@ def test_classifier_is_right_on_labels_that_it_never_saw(spark, sample_folder, q
     assert sum(row.predicted == quality[row.doc_id] for row in unseen) >= 0.95 * len(unseen)
 
 
+def test_held_out_labels_change_no_score(spark, small_folder, tmp_path):
+    labels = read_rows(small_folder, "labels")
+    held_out = [row for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
+    for row in held_out:
+        row["quality"] = 1 - row["quality"]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{small_folder}/documents.parquet")
+    true, flipped = (queries.quality_classifier(spark, str(f)) for f in (small_folder, tmp_path))
+    assert held_out and sorted(true.collect()) == sorted(flipped.collect())
+
+
+def test_checksums_are_those_of_each_pieces_tokens(spark, small_folder, texts):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    found = queries.best_fit_packing(spark, small_folder).collect()
+    assert {row.doc_id for row in found} == texts.keys()
+    for row in found:
+        ids = [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.start :][:2048], "<u4"))
+
+
+def test_fingerprints_are_sixteen_hex_digits(spark, small_folder, texts):
+    found = queries.simhash_near_dedup(spark, small_folder).select("doc_id", "fingerprint")
+    assert dict(found.collect()) == {n: f"{fingerprint(text):016x}" for n, text in texts.items()}
+
+
+def test_counts_and_digests_of_the_removed_bytes(spark, small_folder, texts):
+    data = {doc_id: text.encode() for doc_id, text in texts.items()}
+    removed, expected = removed_places(dict(sorted(data.items())), 100, spare_first=True), []
+    for doc_id, own in data.items():
+        gone = removed[doc_id]
+        digest = hashlib.sha256(bytes(b for at, b in enumerate(own) if at not in gone)).hexdigest()
+        expected.append((doc_id, len(own), len(gone), len(spans_of(gone)), digest))
+    assert sorted(queries.suffix_array_dedup(spark, small_folder).collect()) == sorted(expected)
+
+
 def test_rules_keep_good_documents_and_reject_junk(spark, sample_folder, quality):
     found = queries.quality_rules(spark, sample_folder).where("NOT base_failed").collect()
     good, junk = ([r.kept for r in found if quality.get(r.doc_id) == label] for label in (1, 0))
