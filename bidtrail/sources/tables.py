@@ -32,7 +32,9 @@ GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.bidtrail.versionGraceSeconds", 3_6
 # With this many deltas, the newer ones are merged before the next is written.
 MAX_DELTAS = 16
 # Row groups and pages are what a lookup by key skips, so they are smaller than Parquet's defaults.
-_FILE_OPTIONS = "OPTIONS ('parquet.block.size' 16777216, 'parquet.page.row.count.limit' 2000)"
+_FILE_OPTIONS = """OPTIONS (
+    'parquet.block.size' 16777216, 'parquet.page.row.count.limit' 2000,
+    'parquet.bloom.filter.enabled#{cluster}' true, 'parquet.bloom.filter.adaptive.enabled' true)"""
 _STATE = "bidtrail.state"
 _EXPORT = 0
 # Per data table, the versions that this process wrote. It never removes any others.
@@ -171,7 +173,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole content of the table, and return their number."""
-        delta = self._insert(self._conform(rows), (), self.change + 1)
+        delta = self._insert(self._in_ranges(self._conform(rows)), (), self.change + 1)
         if tell := self._witness():
             tell(self.read(), self._raw([delta]))
         self._commit([delta], self.marks)
@@ -197,7 +199,7 @@ class Table:
         if len(self._deltas) >= MAX_DELTAS:
             self._merge_deltas(self._first_small_delta())
             self._drop_unused(None)
-        delta = self._insert(rows, replaces, self.change + 1)
+        delta = self._insert(self._clustered(rows), replaces, self.change + 1)
         if delta.rows:
             if tell := self._witness():
                 written = self._raw([delta])
@@ -220,11 +222,11 @@ class Table:
     def _merge_deltas(self, first: int) -> None:
         """Replace the newest deltas by the keys that they hide and the rows that they show."""
         older, newer = self._deltas[:first], self._deltas[first:]
-        hidden = [
-            self._insert(self._removals(self._raw(some).select(*names)), names, self.change)
-            for names, some in _by_replaced_columns(newer if older else []).items()
-        ]
-        shown = self._conform(self.spark.sql(self._query(self._stored, newer)))
+        hidden = []
+        for names, some in _by_replaced_columns(newer if older else []).items():
+            keys = self._removals(self._raw(some).select(*names))
+            hidden.append(self._insert(self._clustered(keys), names, self.change))
+        shown = self._in_ranges(self._conform(self.spark.sql(self._query(self._stored, newer))))
         self._commit([*older, *hidden, self._insert(shown, (), self.change)], self.marks)
 
     def _drop_unused(self, grace_seconds: float | None) -> list[str]:
@@ -247,8 +249,8 @@ class Table:
         self._deltas, self.marks = [_Delta(_EXPORT, 1, 0, [], 0)] if export else [], {}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._data} ({self._stored.toDDL()}, is_removal BOOLEAN) "
-            f"USING parquet {_FILE_OPTIONS} PARTITIONED BY (version BIGINT) "
-            + _state_clause(self._deltas, {})
+            f"USING parquet {_FILE_OPTIONS.format(cluster=self.layout.clustered_by)} "
+            f"PARTITIONED BY (version BIGINT) {_state_clause(self._deltas, {})}"
         )
         if export:
             self.spark.sql(
@@ -306,14 +308,23 @@ class Table:
         columns = _or_null(self._stored, keys.columns)
         return keys.distinct().selectExpr(*columns, "true AS is_removal")
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Sorted files of even size, of which a lookup skips the others by their Bloom filters."""
+        if not (order := self.layout.sorted_by):
+            return rows
+        dealt = rows.hint("rebalance", self.layout.clustered_by or order[0])
+        return dealt.sortWithinPartitions(*order)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Files that don't overlap. That takes a sampling pass, so it is kept for bulk writes."""
+        order = self.layout.sorted_by
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+
     def _insert(self, rows: DataFrame, replaces: Sequence[str], change: int) -> _Delta:
-        """Write a new partition, in files of even size that are sorted for skipping by key."""
+        """Write a new partition."""
         taken = [0, *_written_here[self._data], *(delta.version for delta in self._deltas)]
         version = max(time.time_ns() // 1_000, max(taken) + 1)
         _written_here[self._data].add(version)
-        if order := self.layout.sorted_by:
-            dealt = rows.hint("rebalance", self.layout.clustered_by or order[0])
-            rows = dealt.sortWithinPartitions(*order)
         written, run = Observation(), "run_id" if "run_id" in self._stored.names else "bigint(NULL)"
         counted = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({run}) AS run"))
         counted.selectExpr("*", f"{version} AS version").write.insertInto(self._data)

@@ -81,7 +81,8 @@ def test_corrected_and_withdrawn_prices_reach_the_database(spark, store, databas
         sent = publish_changes(store, database)
         assert_equal(database, store)
     assert history(store) == [(1, 120), (2, 150)]
-    assert sent == {"sales": 0, "lots": 0, "lot_prices": 4}
+    # The lot is sent because the retried page gives it another time.
+    assert sent == {"sales": 0, "lots": 1, "lot_prices": 4}
 
 
 def test_the_database_follows_every_job_through_broken_sends(spark, store, database, monkeypatch):
