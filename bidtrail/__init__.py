@@ -1,3 +1,3 @@
 """Online-sale listings and bid histories on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

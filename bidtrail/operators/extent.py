@@ -2,7 +2,8 @@
 
 A join with the batch's keys gives the right rows, but only after reading all the others. Tables are
 written in key order, so a few ranges around the keys, pushed into the scan, leave every other row
-group and page unread. However many keys there are, a bounded summary of them is all that is fetched.
+group and page unread. However many keys there are, a bounded summary of them is all that is
+fetched.
 """
 
 import heapq

@@ -69,7 +69,7 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def new_prices(store: Store, links: DataFrame) -> DataFrame:
-    """The rows that the links add to the price table. Planning them takes one pass over the links."""
+    """The rows that the links add to the price table. Planning them reads the links once."""
     extent, _ = concurrently(store.spark, lambda: extent_of_bids(links), lambda: lot_latest(store))
     return price_changes(links, prices_to_compare(store, links, extent), extent)
 
@@ -78,7 +78,8 @@ def prices_to_compare(store: Store, links: DataFrame, extent: Extent | None = No
     """At least the price rows that the links' bids have to be compared with.
 
     That is one row per lot of their sales, from ``lot_latest``. The history itself is read only for
-    lots that have a row from one of the links' runs or a later one, as when runs are delivered again.
+    lots that have a row from one of the links' runs or a later one, as when runs are delivered
+    again.
     """
     extent = extent or extent_of(links)
     known = lot_latest(store).within(extent).select(*LOT_KEY, "last_run.*")

@@ -32,9 +32,9 @@ def replicate(store: Store, database: Database, fill: bool = True) -> dict[str,
     """Send what the database hasn't got, and return per table how many rows it put or deleted.
 
     On first use the outside tables are created and made equal to the store's, and the store begins
-    to log its changes. Later sends read only the unsent steps of that log. Without ``fill`` the first
-    send is the log from its start, for a database that has the earlier rows or doesn't want them. A
-    table is filled anew if it was dropped, or needs steps that have been trimmed.
+    to log its changes. Later sends read only the unsent steps of that log. Without ``fill`` the
+    first send is the log from its start, for a database that has the earlier rows or doesn't want
+    them. A table is filled anew if it was dropped, or needs steps that have been trimmed.
     """
     changes, progress = store.start_change_log(), store.table(PROGRESS)
     target = _name_of(database)
@@ -74,7 +74,7 @@ def trim_change_log(store: Store) -> None:
 
 
 def _final_states(entries: DataFrame, layout: Layout) -> DataFrame:
-    """Each outside row that the entries touch, and whether it ``is_gone`` after the last of them."""
+    """Each outside row that the entries touch, and whether it ``is_gone`` after the last one."""
     names = layout.schema.names
     if layout.key:
         last = last_per(entries, layout.key, "step", "delta")

@@ -69,7 +69,7 @@ LOT_PRICES = columns(LOT_IDS, bid=DOUBLE, scraped_at=TIME)
 
 # The main tables as the feed and the change log name them, and the columns of all three together.
 MAIN_ROWS = {"sales": SALES, "lots": LOTS, "prices": LOT_PRICES}
-ANY_MAIN_ROW = columns(**{field.name: field.dataType for row in MAIN_ROWS.values() for field in row})
+ANY_MAIN_ROW = columns(**{each.name: each.dataType for row in MAIN_ROWS.values() for each in row})
 
 # What a lot list shows of one lot.
 LINK = columns(

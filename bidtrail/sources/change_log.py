@@ -1,8 +1,9 @@
 """The change log: every row that enters or leaves a main table, whole, signed and in sequence.
 
 ``delta`` is the number of copies of a row that a step adds, or if negative withdraws. So a changed
-lot is its old row with -1 and its new row with 1, and an equal rewrite is nothing. Adding up the log
-through any step, on top of the tables as they were when it began, gives the tables after that step.
+lot is its old row with -1 and its new row with 1, and an equal rewrite is nothing. Adding up the
+log through any step, on top of the tables as they were when it began, gives the tables after that
+step.
 
 A step holds at most one write of each table. Its entries are stored just before that write shows,
 and count only once it has: a job that dies in between leaves nothing that a reader sees.
@@ -14,10 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail import schemas
 from bidtrail.functions.times import time_literal
 from bidtrail.operators.extent import extent_of
-from bidtrail.schemas import INT, LONG, TEXT, columns
+from bidtrail.schemas import ANY_MAIN_ROW, INT, LONG, TEXT, columns
 from bidtrail.sources.layout import Layout
 from bidtrail.sources.tables import Table
 from bidtrail.sources.workspace import checkpoint
@@ -25,7 +25,7 @@ from bidtrail.sources.workspace import checkpoint
 # ``copies`` is how many equal rows the table holds after the step. Only price rows can repeat.
 CHANGE_LOG = Layout(
     "change_log",
-    columns(columns(step=INT, table_name=TEXT, delta=LONG, copies=LONG), schemas.ANY_MAIN_ROW),
+    columns(columns(step=INT, table_name=TEXT, delta=LONG, copies=LONG), ANY_MAIN_ROW),
     order=["step", "table_name", "auction_id"],
     cluster="auction_id",
 )
@@ -40,7 +40,7 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The entries of all writes that have shown."""
-        shown = (f"table_name = '{name}' AND step <= {self.last_step(name)}" for name in self.tables)
+        shown = (f"table_name = '{n}' AND step <= {self.last_step(n)}" for n in self.tables)
         return self._entries.read().where(" OR ".join(shown))
 
     def since(self, name: str, step: int) -> DataFrame | None:
@@ -70,7 +70,7 @@ class ChangeLog:
             intent = {"step": step, f"{name}_step": step, f"{name}_change": table.change + 1}
             self._entries.mark(**intent)
             stamps = f"{step} AS step", f"'{name}' AS table_name"
-            absent = (f"NULL AS {n}" for n in schemas.ANY_MAIN_ROW.names if n not in changes.columns)
+            absent = (f"NULL AS {n}" for n in ANY_MAIN_ROW.names if n not in changes.columns)
             self._entries.append(changes.selectExpr("*", *stamps, *absent))
 
     def trim(self, steps: Mapping[str, int]) -> None:

@@ -112,11 +112,11 @@ class Table:
         return self.spark.table(self._data)
 
     def within(self, extent: Extent) -> DataFrame:
-        """At least the rows of an extent's keys. The parts of the files that lack them are skipped."""
+        """At least the rows of an extent's keys. Parts of files that lack them are skipped."""
         return self.read().where(extent.covers())
 
     def around(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with one of the given rows on a key, by default the table's."""
+        """The stored rows that agree with a given row on a key, by default the table's."""
         keys = rows.select(*(key or self.layout.key))
         return self._near(keys).join(keys.distinct(), keys.columns, "left_semi")
 

@@ -60,8 +60,8 @@ BIDDING_BURSTS = Layout("bidding_bursts", _SPAN, [*LOT_KEY, "started_at"])
 def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Append an event to ``bid_events`` whenever a lot's bid changes. Runs must arrive in order.
 
-    Each lot's last bid is in the stream's own state, so no table is consulted for it. Of the events,
-    only those of the batch's runs are read, in case the batch has been written once before.
+    Each lot's last bid is in the stream's own state, so no table is consulted for it. Of the
+    events, only those of the batch's runs are read, in case the batch has been written once before.
     """
     events = store.table(BID_EVENTS)
 

@@ -30,7 +30,8 @@ class Schedule:
 
     A batch starts every ``interval_seconds``, or as soon as the last one ends if that took longer.
     ``None`` takes the job's own default. With ``once`` the stream stops when the input is used up.
-    A job that opens its own landing folder lets at most ``max_files`` or ``max_bytes`` into a batch.
+    A job that opens its own landing folder lets at most ``max_files`` or ``max_bytes`` into a
+    batch.
     """
 
     checkpoint: str

@@ -54,7 +54,7 @@ def test_each_step_is_the_difference_between_two_stores_made_by_hand(spark, awkw
     shown = found.columns[3:]
 
     def copies(store):
-        tables = {"sales": store.sales.values(), "lots": store.lots.values(), "prices": store.prices}
+        tables = dict(sales=store.sales.values(), lots=store.lots.values(), prices=store.prices)
         return Counter(repr([t, *map(row.get, shown)]) for t in tables for row in tables[t])
 
     pages, lists = (read_rows(awkward_folder, name) for name in ("raw_pages", "chosen_sales"))
@@ -63,7 +63,8 @@ def test_each_step_is_the_difference_between_two_stores_made_by_hand(spark, awkw
         store = HandStore.of_folder(awkward_folder)
         states.append(copies(store.apply_pages([p for p in pages if p["landed_at"] < moment])))
     states.append(copies(merge_by_hand(store)))
-    states.append(copies(store.purge({r["auction_id"] for r in lists if r["list_name"] == "purge"})))
+    doomed = {row["auction_id"] for row in lists if row["list_name"] == "purge"}
+    states.append(copies(store.purge(doomed)))
 
     entries, replayed = found.collect(), states[0]
     assert all(entry.delta for entry in entries) and {e.step for e in entries} == {1, 2, 3, 4, 5}
