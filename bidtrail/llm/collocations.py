@@ -68,7 +68,8 @@ def score_phrases(counts: DataFrame, nested_percent: int) -> DataFrame:
         cuts = cuts.withColumn("part", words).join(known, ["lang", "part"])
     exact = "CAST({} AS DECIMAL(38, 0))".format
     score = f"{exact('count')} * count * {SCALE} div ({exact('first_part')} * last_part) AS score"
-    rated = cuts.selectExpr(*_PHRASE, "count", f"struct({score}, cut, first_part, last_part) AS cut")
+    rating = f"struct({score}, cut, first_part, last_part) AS cut"
+    rated = cuts.selectExpr(*_PHRASE, "count", rating)
 
     # Whatever contains a phrase is at most as frequent as one of its extensions by a single word.
     for name, core in {"left": _part(2, size), "right": _part(1, size - 1)}.items():

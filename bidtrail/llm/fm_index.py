@@ -22,7 +22,7 @@ _HALF, _LOW_HALF = 32, 2**32 - 1
 
 
 class Grams(NamedTuple):
-    """N-grams of one length, a column each: their ``words``, and per side their interval's start."""
+    """N-grams of one length, a column each: the ``words``, and per side the interval's start."""
 
     words: np.ndarray
     starts: np.ndarray
@@ -41,7 +41,8 @@ class BidirectionalIndex:
 
     def levels(self) -> Iterator[Grams]:
         """Every distinct n-gram once, by length. They grow from the middle, on alternate sides."""
-        grams = Grams(np.empty((0, 1), np.int32), np.zeros((2, 1), np.int32), np.array([self._size]))
+        no_words = np.empty((0, 1), np.int32)
+        grams = Grams(no_words, np.zeros((2, 1), np.int32), np.array([self._size]))
         for length in range(self.depth):
             grams = self.extend(grams, RIGHT if length % 2 else LEFT)
             yield grams

@@ -2,9 +2,9 @@
 
 Equal lines are merged first. Distinct lines meet in a bucket if a band of their MinHash signatures
 agrees. Each member of a bucket is verified against the bucket's most frequent line, which joins
-most near copies with one comparison each. Those that this leaves apart try a few promising partners,
-and then every promising member that is still in another group. So the groups are exactly those of
-verifying all pairs in every bucket.
+most near copies with one comparison each. Those that this leaves apart try a few promising
+partners, and then every promising member that is still in another group. So the groups are exactly
+those of verifying all pairs in every bucket.
 """
 
 from pyspark.sql import DataFrame
@@ -161,7 +161,7 @@ def _promising_pairs(strays: DataFrame, members: DataFrame, similarity: Similari
 
 
 def _a_few_partners(pairs: DataFrame) -> DataFrame:
-    """A few of each stray's pairs, drawn by hash as they leave the join, and if it ``has_others``."""
+    """A few pairs per stray, drawn by hash as they leave the join, and if it ``has_others``."""
     drawn = pairs.withColumn("draw", F.xxhash64("one", "other"))
     return drawn.groupBy("one", F.pmod("draw", F.lit(_FIRST_PARTNERS)).alias("lot")).agg(
         F.struct(*(F.min_by(f"other.{name}", "draw").alias(name) for name in PLACE)).alias("other"),

@@ -1,4 +1,4 @@
-"""Fingerprints of sequences that can be put together without the sequences. Built-in functions only.
+"""Fingerprints of sequences that combine without the sequences. Built-in functions only.
 
 See Karp and Rabin, "Efficient Randomized Pattern-Matching Algorithms" (1987). An element with the
 hash x is the matrix [[B, x], [0, 1]] modulo a prime, and a sequence is the product of its elements'

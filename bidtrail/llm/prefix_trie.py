@@ -2,9 +2,9 @@
 
 A conversation may *branch* from a base: it begins with the base's first turns, its head, in place
 of its own. No rebuilt conversation is ever put together. Each turn is stored once, and each prefix
-is a fingerprint with a reference to its last turn. Fingerprints form a monoid, so that of a head and
-that of some own turns give that of both. Prefixes with equal fingerprints become one node once the
-stored turns have shown them to be equal.
+is a fingerprint with a reference to its last turn. Fingerprints form a monoid, so that of a head
+and that of some own turns give that of both. Prefixes with equal fingerprints become one node once
+the stored turns have shown them to be equal.
 
 The number of steps doesn't depend on the depth of the trie. Work along a conversation runs in
 chunks and work on a node is aggregated before it is shuffled, so either may be of any size.
@@ -51,8 +51,8 @@ def build_prefix_trie(
 ) -> PrefixTrie:
     """The trie of the conversations in ``turns`` (conv_id, turn, role, text), from a textless root.
 
-    A row of ``branches`` (conv_id, base_id, head_turns) replaces that many of a conversation's first
-    turns by as many of the base's own, or by as many as the base has. Of several rows for one
+    A row of ``branches`` (conv_id, base_id, head_turns) replaces that many of a conversation's
+    first turns by as many of the base's own, or by as many as the base has. Of several rows for one
     conversation the least counts, and one for a conversation without turns is ignored.
 
     Turns go by ``turn``, null first, then by role and text; a repeated row is one more turn. A null
@@ -111,7 +111,7 @@ def _stored_turns(turns: DataFrame) -> DataFrame:
 
 
 def _plans(stored: DataFrame, branches: DataFrame | None) -> DataFrame:
-    """Per conversation: its base, how many turns it has ``borrowed`` and ``skipped``, its length."""
+    """Per conversation: its base, the turns it has ``borrowed`` and ``skipped``, its length."""
     sizes = stored.where("place = 0").selectExpr("source_id AS conv_id", "n_turns")
     if branches is None:
         branches = sizes.selectExpr("conv_id", "conv_id AS base_id", "0 AS head_turns")
@@ -128,7 +128,7 @@ def _plans(stored: DataFrame, branches: DataFrame | None) -> DataFrame:
 
 
 def _paths(stored: DataFrame, plans: DataFrame, monoid: Monoid, stage: Stage) -> DataFrame:
-    """A row for each prefix of each rebuilt conversation: its ``node``, ``parent`` and last turn."""
+    """Each prefix of each rebuilt conversation: its ``node``, ``parent`` and last turn."""
     products = stage(_running_products(stored, plans, monoid))
     bases = plans.withColumn("source_id", F.col("base_id"))
     roots = plans.select("conv_id", "length", monoid.empty().alias("node"))

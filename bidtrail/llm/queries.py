@@ -269,7 +269,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each language's 2,000 most cohesive phrases of two or three words, among those seen ten times.
+    """Each language's 2,000 most cohesive phrases of two or three words, seen ten times or more.
 
     ``a`` counts the phrase, ``l`` and ``r`` its two parts, and ``n`` all words of the language.
     """

@@ -44,7 +44,8 @@ def fit_mcd(
 
     Each group is fitted from two starts, its plain covariance and the floors alone, until its log
     determinant falls by no more than ``tolerance``. Returns peers, ``size``, ``centre``, the
-    scatter's Cholesky ``factor`` (lower triangle, row by row), ``log_det`` and the mean ``moments``.
+    scatter's Cholesky ``factor`` (lower triangle, row by row), ``log_det`` and the mean
+    ``moments``.
     """
     sums = _sums(points, len(floors))
     starts = points.groupBy("peers").agg(*sums.values())
@@ -119,7 +120,8 @@ def _moments(dimensions: int) -> dict[str, str]:
 
 def _sums(points: DataFrame, dimensions: int) -> dict[str, Column]:
     weighted = {name: f"{_weight(points)} * {term}" for name, term in _moments(dimensions).items()}
-    return {name: F.expr(f"sum({term}) AS {name}") for name, term in ({"n": "1"} | weighted).items()}
+    terms = {"n": "1"} | weighted
+    return {name: F.expr(f"sum({term}) AS {name}") for name, term in terms.items()}
 
 
 def _concentrate(

@@ -78,8 +78,8 @@ def apply_quality_rules(
     ``false_alarms`` of normal vectors reach. Up to ``1 - support`` of the peers may be junk. The
     statistics of a short text are noisier, so it is allowed more scatter.
 
-    Each document is judged by the fit of its own language and source. That fit counts its language's
-    as ``prior_rows`` more documents, which in turn counts that of the whole corpus.
+    Each document is judged by the fit of its own language and source. That fit counts its
+    language's as ``prior_rows`` more documents, which in turn counts that of the whole corpus.
 
     Null is a language or source like any other and a null text is empty. Texts count whole. Every
     row counts, repeated ones and those without an id too, equal rows get equal verdicts, and an

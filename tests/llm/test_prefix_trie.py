@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from bidtrail.llm.monoid import Monoid

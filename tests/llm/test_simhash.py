@@ -63,6 +63,6 @@ def test_splitting_crowded_subtrees_loses_no_link(spark, no_broadcasts, budget,
 
 def test_an_uncut_text_counts_only_for_a_document_that_was_cut_from_it(spark):
     uncut = corpus.documents(spark, enumerate(["shared line\nown line"] * 3))
-    docs = corpus.documents(spark, enumerate(["shared line", "own line", "another text", "no past"]))
+    docs = corpus.documents(spark, enumerate(["shared line", "own line", "other text", "no past"]))
     kept = simhash.drop_near_duplicates(docs, uncut=uncut)
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
