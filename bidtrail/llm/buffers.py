@@ -146,8 +146,13 @@ def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
     """The rows again, in batches with about ``size`` bytes of ``text``."""
     for batch in batches:
         yield from (batch[rows] for rows in slices_by_size(batch["text"], size))
-        # A worker outlives its task, and would sit on what Arrow's allocator has in reserve.
-        pa.default_memory_pool().release_unused()
+        release_spare_memory()
+
+
+def release_spare_memory() -> None:
+    """A process outlives its task, and would sit on what Arrow and malloc keep in reserve."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batches:

@@ -24,6 +24,7 @@ from bidtrail.llm.buffers import (
     by_text_size,
     gram_hashes,
     owners,
+    release_spare_memory,
     scramble,
     slices_by_size,
 )
@@ -77,7 +78,7 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` (doc_id, label) marks with 0 or 1.
 
     The log-count ratios are counted by Spark over all of them. The weights are fitted in one
-    process, on a sample drawn by hash: at most ``max_rows`` documents, and fewer if so many would
+    task, on a sample drawn by hash: at most ``max_rows`` documents, and fewer if so many would
     be expected to hold more than ``max_indicators`` n-grams. Only texts enter the model.
 
     Null ids, other labels and ids with both labels teach nothing. A repeated label counts once and
@@ -92,16 +93,14 @@ def fit_quality_model(
         .where("label = highest")
     )
     known = lookup(agreed.select("doc_id", "label"))
-    counts = _class_counts(spread_texts(docs).join(known, "doc_id"))
-    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
-    ratios = np.where(counts.any(axis=0), np.log(shares[1] / shares[0]), 0).astype(np.float32)
+    ratios, indicators = _log_count_ratios(spread_texts(docs).join(known, "doc_id"), smoothing)
+    release_spare_memory()
 
     present = docs.select("doc_id").join(known, "doc_id").distinct()
-    affordable = max_indicators * present.count() // max(int(counts.sum()), 1)
+    affordable = max_indicators * present.count() // max(indicators, 1)
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max(1, min(max_rows, affordable)))
-    examples = _examples(just_texts(docs).join(lookup(drawn), "doc_id"), ratios)
-    weights, bias = dual_coordinate_descent(examples, FEATURES, cost)
-    return QualityModel(ratios, weights.astype(np.float32), bias)
+    sample = just_texts(docs).join(lookup(drawn), "doc_id")
+    return QualityModel(ratios, *_fit_weights(sample, ratios, cost))
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column | str) -> Column:
@@ -177,6 +176,14 @@ def _scaled(doc: np.ndarray, feature: np.ndarray, ratios: np.ndarray) -> np.ndar
     return values / np.sqrt(np.bincount(doc, values * values) + 1e-12)[doc]
 
 
+def _log_count_ratios(labelled: DataFrame, smoothing: float) -> tuple[np.ndarray, int]:
+    """Each feature's ratio, and how many indicators the texts have in all."""
+    counts = _class_counts(labelled)
+    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
+    ratios = np.where(counts.any(axis=0), np.log(shares[1] / shares[0]), 0)
+    return ratios.astype(np.float32), int(counts.sum())
+
+
 def _class_counts(labelled: DataFrame) -> np.ndarray:
     """For each label and feature, the number of texts that have both."""
 
@@ -195,10 +202,10 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
     return counts.reshape(2, FEATURES)
 
 
-def _examples(sample: DataFrame, ratios: np.ndarray) -> list[Example]:
-    """The sampled documents as scaled vectors, one per id and in the order of the ids.
+def _fit_weights(sample: DataFrame, ratios: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """Featurise the sampled documents where they lie, one per id, and descend in a single task.
 
-    The texts stay on the executors. A text has at most ``FEATURES`` features, however long it is.
+    Only the weights come back. A text has at most ``FEATURES`` features, however long it is.
     """
 
     def featurise(batches: Batches) -> Batches:
@@ -208,11 +215,20 @@ def _examples(sample: DataFrame, ratios: np.ndarray) -> list[Example]:
             features = binary_array(narrow, bounds_of(np.bincount(doc)) * narrow.itemsize)
             yield batch.drop_columns("text").append_column("features", features)
 
-    once = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    vectors = once.mapInArrow(featurise, "doc_id long, label int, features binary").collect()
-    examples = []
-    for _, label, features in sorted(vectors):
-        feature = np.frombuffer(features, np.int32)
+    def example(label: pa.Scalar, features: pa.Scalar) -> Example:
+        feature = np.frombuffer(features.as_buffer(), np.int32)
         values = _scaled(np.zeros_like(feature), feature, ratios).astype(np.float32)
-        examples.append((2 * label - 1, feature, values))
-    return examples
+        return 2 * label.as_py() - 1, feature, values
+
+    def descend(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(batch["label"], batch["features"]))
+        weights, bias = dual_coordinate_descent([example(*row) for row in rows], FEATURES, cost)
+        release_spare_memory()
+        yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
+
+    once = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    vectors = once.mapInArrow(featurise, "doc_id long, label int, features binary")
+    in_order = vectors.repartition(1).sortWithinPartitions("doc_id")
+    for weights, bias in in_order.mapInArrow(descend, "weights binary, bias double").collect():
+        return np.frombuffer(weights, np.float32), bias
+    return np.zeros(FEATURES, np.float32), 0.0
