@@ -3,12 +3,13 @@
 Most n-grams occur once, so there are more of them than words, and as rows they would take several
 times the corpus to shuffle. They travel in compressed blocks instead, one per shard and bucket. A
 shard never writes more than a few hundred blocks: where a corpus needs more buckets, each is summed
-in parts and split again, as in a radix sort. So no task holds more than about one shard's n-grams,
+in parts and split again, as in a radix sort. So no task holds more than two shards' n-grams or so,
 and the commonest phrase reaches its last task as a few hundred partial counts.
 """
 
 import math
 import string
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -41,6 +42,7 @@ _LOWER_CASE = np.frombuffer(
 )
 # A key is each word with a space after it, then this, which is in no word, and the language.
 _BEFORE_LANG = b"\n"
+_SHARDS_PER_BUCKET = 2
 _BLOCKS = "bucket long, block binary"
 _BLOCK_COLUMNS = ["keys", "lengths", "buckets", "counts"]
 
@@ -71,7 +73,7 @@ def count_ngrams(
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = docs.select(lang.cast("binary").alias("lang"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / shard_bytes), 1)
+    buckets = max(math.ceil(size / shard_bytes / _SHARDS_PER_BUCKET), 1)
     # How many of the final buckets each bucket of the current pass stands for.
     width = 1
     while buckets > width * fan_out:
@@ -81,20 +83,22 @@ def count_ngrams(
         for shard in by_text_size(batches, shard_bytes):
             yield from _blocks(_shard_counts(shard, max_words, buckets), width).to_batches()
 
-    def total(group: pa.Table) -> pa.Table:
-        keys, _, counts = _summed(group["block"])
-        return pa.table({"key": keys, "count": counts}).filter(counts >= min_count)
+    def total(batches: Batches) -> Batches:
+        if received := [block for batch in batches for block in batch["block"]]:
+            keys, _, counts = _summed(received)
+            yield pa.record_batch({"key": keys, "count": counts}).filter(counts >= min_count)
 
     blocks = across_all_cores(texts).mapInArrow(partial(count, width=width), _BLOCKS)
     while width > 1:
         blocks, width = _split_further(blocks, width, width // fan_out), width // fan_out
-    totals = blocks.groupBy("bucket").applyInArrow(total, "key binary, count long")
+    one_per_task = blocks.repartitionById(buckets, F.col("bucket").cast("int"))
+    totals = one_per_task.mapInArrow(total, "key binary, count long")
     key = F.split(F.col("key").cast("string"), _BEFORE_LANG.decode(), 2)
     return totals.select(key[1].alias("lang"), F.rtrim(key[0]).alias("phrase"), "count")
 
 
 def _split_further(blocks: DataFrame, width: int, narrower: int) -> DataFrame:
-    """Sum each bucket in parts of a shard's size, and deal each sum out to narrower buckets."""
+    """Sum each bucket in parts as large as a final one, and deal the sums to narrower buckets."""
 
     def split(group: pa.Table) -> pa.Table:
         return _blocks(_summed(group["block"]), narrower)
@@ -172,7 +176,7 @@ def _blocks(counts: _Counts, width: int) -> pa.Table:
     return pa.table({"bucket": buckets[firsts[:-1]] // width, "block": blocks})
 
 
-def _summed(blocks: pa.ChunkedArray) -> _Counts:
+def _summed(blocks: Iterable[pa.Scalar]) -> _Counts:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     rows = [pa.ipc.open_stream(b.as_buffer(), options=options).read_next_batch() for b in blocks]
     data = np.concatenate([np.frombuffer(row[0][0].as_buffer(), np.uint8) for row in rows])
