@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators import lots, sightings
-from bidtrail.operators.extent import extent_of
 from bidtrail.operators.sales import look_up_sellers
 from bidtrail.plans import quarantine
 from bidtrail.plans.derived import new_prices
@@ -30,7 +29,7 @@ def insert_new_lots(store: Store, lot_sightings: DataFrame, detail_sightings: Da
     details = sightings.successful_details(detail_sightings)
 
     def unknown(links: DataFrame) -> DataFrame:
-        return lots.new_lots(links, details, store.lots.within(extent_of(links)))
+        return lots.new_lots(links, details, store.lots.near(links))
 
     return store.lots.append(_after_key_check(store, lot_sightings, unknown))
 
@@ -47,7 +46,7 @@ def merge_lots(store: Store, lot_sightings: DataFrame, detail_sightings: DataFra
     details = sightings.successful_details(detail_sightings)
 
     def changes(links: DataFrame) -> DataFrame:
-        return lots.lot_changes(links, details, store.lots.within(extent_of(links)))
+        return lots.lot_changes(links, details, store.lots.near(links))
 
     return store.lots.upsert(_after_key_check(store, lot_sightings, changes))
 

@@ -147,7 +147,7 @@ class Store:
     ) -> None:
         """Replace the content of the given main tables by a copy of the rows."""
         given = [(self.sales, sales), (self.lots, lots), (self.prices, prices)]
-        loads = [partial(table.replace, rows) for table, rows in given if rows is not None]
+        loads = [partial(t.replace, rows, in_ranges=True) for t, rows in given if rows is not None]
         concurrently(self.spark, *loads)
 
     def _witness(self, layout: Layout) -> Callable[[DataFrame, DataFrame], None] | None:

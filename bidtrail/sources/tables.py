@@ -115,10 +115,19 @@ class Table:
         """At least the rows of an extent's keys. Parts of files that lack them are skipped."""
         return self.read().where(extent.covers())
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with a given row in the table's cluster column.
+
+        An adopted export is in no order, so on its own it isn't worth a pass over the given rows.
+        """
+        cluster = self.layout.clustered_by
+        can_skip = cluster in rows.columns and any(d.version != _EXPORT for d in self._deltas)
+        return self.within(extent_of(rows.select(cluster), cluster)) if can_skip else self.read()
+
     def around(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with a given row on a key, by default the table's."""
         keys = rows.select(*(key or self.layout.key))
-        return self._near(keys).join(keys.distinct(), keys.columns, "left_semi")
+        return self.near(keys).join(keys.distinct(), keys.columns, "left_semi")
 
     def written_since(self, change: int | None, key: Sequence[str]) -> DataFrame | None:
         """At least the rows written after a change, and with ``is_removal`` the keys removed.
@@ -148,7 +157,7 @@ class Table:
         """Add the rows whose key the table lacks, and return their number."""
         if self._deltas:
             same_key = " AND ".join(f"given.{name} <=> stored.{name}" for name in self.layout.key)
-            stored = self._near(rows).alias("stored")
+            stored = self.near(rows).alias("stored")
             rows = rows.alias("given").join(stored, F.expr(same_key), "left_anti")
         return self.append(rows)
 
@@ -171,9 +180,10 @@ class Table:
             self._add(self._removals(keys), keys.columns)
         return doomed
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> int:
         """Make the rows the whole content of the table, and return their number."""
-        delta = self._insert(self._in_ranges(self._conform(rows)), (), self.change + 1)
+        arranged = self._in_ranges if in_ranges else self._clustered
+        delta = self._insert(arranged(self._conform(rows)), (), self.change + 1)
         if tell := self._witness():
             tell(self.read(), self._raw([delta]))
         self._commit([delta], self.marks)
@@ -190,11 +200,6 @@ class Table:
             self._merge_deltas(0)
         return self._drop_unused(grace_seconds)
 
-    def _near(self, rows: DataFrame) -> DataFrame:
-        cluster = self.layout.clustered_by
-        can_skip = self._deltas and cluster in rows.columns
-        return self.within(extent_of(rows.select(cluster), cluster)) if can_skip else self.read()
-
     def _add(self, rows: DataFrame, replaces: Sequence[str]) -> int:
         if len(self._deltas) >= MAX_DELTAS:
             self._merge_deltas(self._first_small_delta())
@@ -316,7 +321,7 @@ class Table:
         return dealt.sortWithinPartitions(*order)
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Files that don't overlap. That takes a sampling pass, so it is kept for bulk writes."""
+        """Files that don't overlap. That takes a sampling pass, so it is for rows at rest."""
         order = self.layout.sorted_by
         return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
 
