@@ -199,10 +199,10 @@ def _are_truly_equal(groups: DataFrame, paths: DataFrame, stored: DataFrame) ->
     By induction on the depth they are then equal. Members that refer to the very same stored turn
     need no look at it, and a stored turn is referred to from two groups at most.
     """
-    in_doubt = paths.select("node", *_TURN).join(groups.where("has_two_turns"), "node", "left_semi")
-    content = F.struct("role", "text")
+    # No step by node may follow the first join, or Spark couldn't split a crowded node there.
+    references, content = paths.select("node", *_TURN).distinct(), F.struct("role", "text")
     compared = (
-        in_doubt.distinct()
+        references.join(groups.where("has_two_turns"), "node", "left_semi")
         .join(stored, _TURN)
         .groupBy("node")
         .agg((F.min(content) != F.max(content)).alias("differs"))
