@@ -20,6 +20,8 @@ from bidtrail.sources.workspace import checkpoint
 
 # In a crowded bucket, a task holds about this many strays against this many members.
 _MEMBERS_PER_TILE = 256
+# Up to so many pairs per member of a bucket are cheaper to verify than to make moot.
+_PAIRS_PER_MEMBER = 2
 _FIRST_PARTNERS = 3
 
 
@@ -104,19 +106,30 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, stage:
         .select("bucket", "place", F.coalesce("hub", "place").alias("hub"))
     )
     divided = _divided_buckets(stage(labelled), texts, similarity, stage)
-    tried = stage(_a_few_partners(_promising_pairs(divided.where("stray"), divided, similarity)))
-    second = minhash.verified(_each_once(tried), texts, similarity, stage)
-    links, unfinished = first.drop("centre").unionByName(second), tried.where("has_others")
-    if not unfinished.count():
-        return links
+    return _with_strays_linked(first.drop("centre"), divided, texts, similarity, stage)
 
-    # A few random links each join up a crowd of near copies, and then its other pairs are moot.
-    united = union_find(links, stage)
-    relabelled = divided.join(united.toDF("hub", "root"), "hub", "left")
-    relabelled = stage(relabelled.withColumn("hub", F.coalesce("root", "hub")))
-    strays = relabelled.join(unfinished.selectExpr("one AS place"), "place", "left_semi")
-    rest = _each_once(_promising_pairs(strays.where("stray"), relabelled, similarity))
-    return united.toDF("one", "other").union(minhash.verified(rest, texts, similarity, stage))
+
+def _with_strays_linked(
+    links: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage
+) -> DataFrame:
+    """The links, with enough verified pairs of strays to connect all that those pairs connect.
+
+    In a crowd of near copies such pairs far outnumber the lines. A few random ones per stray then
+    join up the crowd first, which makes nearly all its other pairs moot.
+    """
+    drawn = stage(_a_few_partners(_promising_pairs(members.where("stray"), members, similarity)))
+    unfinished, due = drawn.where("has_others"), drawn.select("one", "other")
+    others = unfinished.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+    if others > _PAIRS_PER_MEMBER * members.count():
+        tried = minhash.verified(_each_once(due), texts, similarity, stage)
+        united = union_find(links.unionByName(tried), stage)
+        relabelled = members.join(united.toDF("hub", "root"), "hub", "left")
+        members = stage(relabelled.withColumn("hub", F.coalesce("root", "hub")))
+        links, due = united.toDF("one", "other"), due.limit(0)
+    if others:
+        strays = members.where("stray").join(unfinished.selectExpr("one AS place"), "place", "semi")
+        due = due.union(_promising_pairs(strays, members, similarity))
+    return links.unionByName(minhash.verified(_each_once(due), texts, similarity, stage))
 
 
 def _divided_buckets(
@@ -166,6 +179,7 @@ def _a_few_partners(pairs: DataFrame) -> DataFrame:
     return drawn.groupBy("one", F.pmod("draw", F.lit(_FIRST_PARTNERS)).alias("lot")).agg(
         F.struct(*(F.min_by(f"other.{name}", "draw").alias(name) for name in PLACE)).alias("other"),
         F.expr("min(draw) != max(draw) AS has_others"),
+        F.count("*").alias("pairs"),
     )
 
 
