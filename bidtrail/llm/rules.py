@@ -150,4 +150,6 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _circle(*columns: str) -> Column:
     """A name for the documents that agree in these columns."""
-    return F.to_json(F.array(F.lit(""), *(F.col(name).cast("string") for name in columns)))
+    # The whole corpus is named by an empty column. A join on a literal would become a cross join.
+    everyone = F.expr("left(string(base_failed), 0)")
+    return F.to_json(F.array(everyone, *(F.col(name).cast("string") for name in columns)))
