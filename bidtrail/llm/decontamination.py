@@ -1,6 +1,6 @@
 """Finding passages of benchmark items in training documents, by positional index search."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.llm.frames import identified, lookup, without_documents, working_tables
@@ -15,7 +15,8 @@ def find_contamination(
     """Index the documents for the benchmark's terms, and report as ``search_index`` does.
 
     Rows without a doc_id are left out, and of rows that share one the greatest text counts. A null
-    text has no words. Texts of any length are searched whole.
+    text has no words. Texts of any length are searched whole. No documents give no rows, and an
+    empty benchmark gives no hits.
     """
     vocabulary = benchmark.select(F.explode(terms("text")).alias("term"))
     with working_tables(docs.sparkSession) as stage:
@@ -29,12 +30,12 @@ def search_index(
 ) -> DataFrame:
     """Search for every ``window`` consecutive words of each ``benchmark`` item (item_id, text).
 
-    A shorter item is one window, and one without words has none. ``slop`` admits near occurrences
-    as in ``postings.find_phrases``.
+    A shorter item is one window, and one without words has none.
 
-    Returns per document: doc_id, n_words, ``hits`` (the positions of the words inside an
+    Returns per document: doc_id, n_words, ``hits`` (the positions of the words inside an exact
     occurrence, from 0) and ``item_ids`` (as sorted strings, each once). An item without an id
-    causes hits but isn't listed.
+    causes hits but isn't listed. ``near_hits`` and ``near_item_ids`` also count the occurrences
+    whose words are up to ``slop`` places off, as in ``postings.find_phrases``.
     """
     with working_tables(benchmark.sparkSession) as stage:
         windows = stage(_windows(benchmark, window))
@@ -44,24 +45,23 @@ def search_index(
             "phrase_id", "item_id", F.size("terms").alias("size")
         )
         covered = F.sequence("start", F.col("start") + F.col("size") - 1)
+        is_exact = F.col("drift") == 0
         per_document = (
             find_phrases(index, phrases, slop)
             .join(lookup(items), "phrase_id")
             .groupBy("doc_id")
             .agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hits"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+                _all_positions(F.when(is_exact, covered)).alias("hits"),
+                F.sort_array(F.collect_set(F.when(is_exact, F.col("item_id")))).alias("item_ids"),
+                _all_positions(covered).alias("near_hits"),
+                F.sort_array(F.collect_set("item_id")).alias("near_item_ids"),
             )
         )
         # A near occurrence may reach past either end of its document.
-        hits = F.filter("hits", lambda position: (position >= 0) & (position < F.col("n_words")))
-        report = index.lengths.join(per_document, "doc_id", "left").select(
-            "doc_id",
-            "n_words",
-            F.coalesce(hits, F.array()).alias("hits"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-        )
-        return checkpoint(report)
+        inside = F.filter("near_hits", lambda at: (at >= 0) & (at < F.col("n_words")))
+        report = index.lengths.join(per_document, "doc_id", "left").withColumn("near_hits", inside)
+        lists = per_document.drop("doc_id").columns
+        return checkpoint(report.withColumns({n: F.coalesce(n, F.array()) for n in lists}))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -71,6 +71,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return without_documents(docs, found.where("size(hits) > 0"))
 
 
+def _all_positions(covered: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered))))
+
+
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), terms("text").alias("words"))
     last = F.greatest(F.size("words") - window + 1, F.lit(1))

@@ -102,25 +102,54 @@ WITH texts AS (
     FROM (SELECT id, item_id, unnest(range(start, start + size)) AS place
           FROM passages JOIN windows USING (size, phrase))
     GROUP BY id
+), postings AS (
+    SELECT id, unnest(words) AS term, generate_subscripts(words, 1) AS place
+    FROM texts WHERE NOT is_item
+), probes AS (
+    SELECT phrase, size, unnest(string_split(phrase, ' ')) AS term, unnest(range(size)) AS shift
+    FROM (SELECT DISTINCT phrase, size FROM windows)
+), rarest AS (
+    SELECT phrase, term, shift
+    FROM probes JOIN (SELECT term, count(*) AS frequency FROM postings GROUP BY term) USING (term)
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY frequency, shift) = 1
+), near AS (
+    SELECT id, phrase, start, size
+    FROM (SELECT phrase, id, place - shift AS start FROM rarest JOIN postings USING (term))
+    JOIN probes USING (phrase) JOIN postings USING (id, term)
+    WHERE abs(place - start - shift) <= 1
+    GROUP BY ALL HAVING count(DISTINCT shift) = size
+), near_hits AS (
+    SELECT id, count(DISTINCT place) AS n_near_hit, count(DISTINCT item_id) AS n_near_items
+    FROM (SELECT id, item_id, unnest(range(start, start + size)) AS place
+          FROM near JOIN windows USING (size, phrase))
+    SEMI JOIN postings USING (id, place)
+    GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
-       hits.id IS NOT NULL AS contaminated
-FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+       hits.id IS NOT NULL AS contaminated,
+       coalesce(n_near_hit, 0) AS n_near_hit, coalesce(n_near_items, 0) AS n_near_items
+FROM texts LEFT JOIN hits USING (id) LEFT JOIN near_hits USING (id) WHERE NOT is_item
 """
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten consecutive words of a benchmark item."""
+    """How many words of each document lie in ten consecutive words of a benchmark item.
+
+    The ``n_near`` counts also take passages whose words are up to one place off, as after a word
+    was put in or two were swapped. Those are for review, and don't make a document contaminated.
+    """
     tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return find_contamination(*tables, window=10).select(
+    return find_contamination(*tables, window=10, slop=1).select(
         "doc_id",
         "n_words",
         _size("hits").alias("n_hit"),
         _size("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
+        _size("near_hits").alias("n_near_hit"),
+        _size("near_item_ids").alias("n_near_items"),
     )
 
 

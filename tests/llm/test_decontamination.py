@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from bidtrail.llm.decontamination import find_contamination
 from bidtrail.llm.postings import find_phrases, write_index
@@ -22,6 +23,19 @@ def scanned(text, items, window):
     return len(words), sorted(hits), sorted(str(item_id) for item_id in found - {None})
 
 
+def scanned_nearly(words, items, window, frequency):
+    hits, found = set(), set()
+    for item_id, item in items:
+        for phrase in (item[at : at + window] for at in range(max(len(item) - window + 1, 1))):
+            rarest = min(range(len(phrase)), key=lambda at: frequency[phrase[at]])
+            for start in (at - rarest for at, word in enumerate(words) if word == phrase[rarest]):
+                placed = enumerate(phrase, start)
+                if all(term in words[max(at - 1, 0) : max(at + 2, 0)] for at, term in placed):
+                    hits.update(range(max(start, 0), min(start + len(phrase), len(words))))
+                    found.add(str(item_id))
+    return sorted(hits), sorted(found)
+
+
 def test_index_search_equals_a_scan_of_every_window(spark, no_broadcasts):
     draw = random.Random(3)
     long, other, nameless = prose(draw, 30), prose(draw, 12), prose(draw, 10)
@@ -39,9 +53,27 @@ def test_index_search_equals_a_scan_of_every_window(spark, no_broadcasts):
     rows = with_odd_rows(texts)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     report = find_contamination(documents(spark, rows), benchmark).collect()
-    assert sorted(map(tuple, report)) == [
+    assert sorted(row[:4] for row in report) == [
         (doc_id, *scanned(text, items, 10)) for doc_id, text in by_id(rows).items()
     ]
+    assert all((row.near_hits, row.near_item_ids) == (row.hits, row.item_ids) for row in report)
+
+
+def test_one_search_tells_near_occurrences_from_exact_ones(spark):
+    draw = random.Random(5)
+    items = [(1, "p q r s t"), (2, "a b c d e a"), (3, "e e b")]
+    edited = ["p q r s t", "p q x r s t", "p q s r t", "p q x x r s t", "q p r s t"]
+    texts = edited + [" ".join(draw.choices("abcde", k=draw.randrange(40))) for _ in range(60)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark, window=5, slop=1)
+    report, frequency = sorted(found.collect()), Counter(" ".join(texts).split())
+    split = [(item_id, item.split()) for item_id, item in items]
+    assert report == [
+        (n, *scanned(text, items, 5), *scanned_nearly(text.split(), split, 5, frequency))
+        for n, text in enumerate(texts)
+    ]
+    verdicts = [(row.item_ids, row.near_item_ids) for row in report[:4]]
+    assert verdicts == [(["1"], ["1"]), ([], ["1"]), ([], ["1"]), ([], [])]
 
 
 def test_a_stored_index_gives_exact_and_near_occurrences(spark, tmp_path):
