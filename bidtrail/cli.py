@@ -91,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-split-lots", commands.merge_split_lots)
     add = command("vacuum", commands.vacuum)
     add("--grace-seconds", type=_number(0), metavar="N", help="default: one hour")
+    add = command("seal", commands.seal)
+    add("--before", type=datetime.fromisoformat, required=True, help="UTC time of fetching")
     add = command("purge", commands.purge)
     add("--aid", type=_sale_id, action="append", required=True, metavar="ID")
 

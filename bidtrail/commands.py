@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bidtrail.models import behaviour, listing, price_index
 from bidtrail.operators import prices
 from bidtrail.operators.pages import parse_pages
-from bidtrail.plans import crawl, derived, imports, listings, maintenance, publish, records
+from bidtrail.plans import crawl, derived, imports, listings, maintenance, publish, records, seals
 from bidtrail.plans.options import SyncOptions
 from bidtrail.plans.replicate import publish_changes, replicate
 from bidtrail.plans.run_log import RUN_LOG
@@ -275,6 +275,12 @@ def vacuum(spark: SparkSession, args: Namespace) -> None:
         print(f"{statement};")
 
 
+def seal(spark: SparkSession, args: Namespace) -> None:
+    """Make old runs final and drop their parsed pages. Their late pages are then set aside."""
+    store = _open_store(spark, args)
+    maintenance.seal_runs(store, seals.last_run_before(store, args.before))
+
+
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete sales from every table, so that no late or replayed page brings them back."""
     maintenance.purge_sales(_open_store(spark, args), _sale_ids(spark, args.aid))

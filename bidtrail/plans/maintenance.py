@@ -1,4 +1,4 @@
-"""Occasional rewrites of the store: purging, repairing, compacting and vacuuming."""
+"""Occasional rewrites of the store: purging, sealing, repairing, compacting and vacuuming."""
 
 import logging
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators import lots, prices, sightings
 from bidtrail.operators.keyed import salted_join
-from bidtrail.plans import catalogue, records
+from bidtrail.plans import catalogue, records, seals
 from bidtrail.plans.derived import LIVE_VIEW, LOT_LATEST
 from bidtrail.plans.ledger import LEDGER
 from bidtrail.plans.purges import record_purge, without_purged
@@ -51,9 +51,23 @@ def purge_sales(store: Store, sale_ids: DataFrame) -> dict[str, int]:
     return deleted
 
 
+def seal_runs(store: Store, through: int | None) -> int:
+    """Make the runs up to one final, and return the number of entries that leave the ledger.
+
+    No reader sees a change, and the change log gets no entry. None seals nothing. The entries stay
+    in the ledger's files, unseen, until :func:`vacuum`.
+    """
+    if through is None:
+        return 0
+    with _followers_kept_current(store):
+        dropped = seals.seal(store, through)
+    log.info("sealed through run %s: %d entries dropped", seals.sealed_through(store), dropped)
+    return dropped
+
+
 @contextmanager
 def _followers_kept_current(store: Store) -> Iterator[None]:
-    """A table that was up to date with another, and lost the same sales, needn't be rebuilt."""
+    """A table that was up to date with another, and changes alike, needn't be rebuilt."""
     sources = {"sales": store.sales, "lots": store.lots, "prices": store.prices}
     sources |= {"ledger": table for table in _existing(store, LEDGER)}
     before = {name: table.change for name, table in sources.items()}
