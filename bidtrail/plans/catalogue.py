@@ -31,6 +31,17 @@ OF_SALES = (
     monitors.SILENT_SALES,
     monitors.LAST_SEEN,
 )
+# Tables that show how far the syncs, record jobs and streams have got.
+WITH_APPLIED_RUNS = (
+    SALES,
+    LOTS,
+    PRICES,
+    ledger.LEDGER,
+    run_log.RUN_LOG,
+    bids.BID_EVENTS,
+    bids.BID_BOARD,
+    monitors.DETAIL_MATCHES,
+)
 # The first two name purged sales on purpose: one to keep them out, one to tell outside databases.
 OTHERS = (
     purges.PURGES,

@@ -19,7 +19,7 @@ from bidtrail.plans.run_log import RUN_LOG
 from bidtrail.schemas import LOT_KEY
 from bidtrail.session import concurrently
 from bidtrail.sources.layout import Layout
-from bidtrail.sources.store import MAIN_TABLES, Store
+from bidtrail.sources.store import Store
 from bidtrail.sources.tables import Table
 from bidtrail.sources.workspace import checkpoint
 
@@ -36,7 +36,7 @@ def purge_sales(store: Store, sale_ids: DataFrame) -> dict[str, int]:
     store.create_main_tables()
     store.begin_step()
     doomed = checkpoint(sale_ids.select("auction_id").dropna().distinct())
-    known = (table.last_run for table in _existing(store, *MAIN_TABLES, LEDGER, RUN_LOG))
+    known = (table.last_run for table in _existing(store, *catalogue.WITH_APPLIED_RUNS))
     record_purge(store, doomed, max((run for run in known if run is not None), default=None))
 
     def delete(table: Table) -> int:

@@ -13,6 +13,7 @@ from bidtrail.sources.layout import Layout
 from bidtrail.sources.store import Store
 
 PURGES = Layout("purged_sales", columns(auction_id=TEXT, last_run_id=LONG), ["auction_id"])
+_BEFORE_ALL_RUNS = -(2**63)
 
 
 def record_purge(store: Store, sale_ids: DataFrame, last_run_id: int | None) -> None:
@@ -22,6 +23,15 @@ def record_purge(store: Store, sale_ids: DataFrame, last_run_id: int | None) ->
     store.table(PURGES).merge(entries, lambda rows: rows.groupBy("auction_id").agg(furthest))
 
 
+def with_purged_through(store: Store, rows: DataFrame) -> DataFrame:
+    """Add the last run that a purge of the row's sale covers, for a stream with state to forget."""
+    never = F.lit(_BEFORE_ALL_RUNS)
+    if not store.has(PURGES):
+        return rows.withColumn("purged_through", never)
+    joined = rows.join(store.table(PURGES).read(), "auction_id", "left")
+    return joined.select(*rows.columns, F.coalesce("last_run_id", never).alias("purged_through"))
+
+
 def without_purged(store: Store, rows: DataFrame, sale: Column | None = None) -> DataFrame:
     """The rows whose run and ``sale``, by default their auction_id, no purge covers."""
     if not store.has(PURGES):

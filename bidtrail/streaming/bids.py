@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidtrail.functions.bids import change_kind
 from bidtrail.functions.times import from_instant, plus_seconds
 from bidtrail.operators.sightings import has_seller, keyed_links
+from bidtrail.plans.purges import with_purged_through, without_purged
 from bidtrail.schemas import DOUBLE, INT, LONG, LOT_IDS, LOT_KEY, TEXT, TIME, columns
 from bidtrail.session import cached
 from bidtrail.sources.layout import Layout
@@ -62,6 +63,7 @@ def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule)
 
     Each lot's last bid is in the stream's own state, so no table is consulted for it. Of the
     events, only those of the batch's runs are read, in case the batch has been written once before.
+    The lots of a sale that was purged before this start begin again without a bid.
     """
     events = store.table(BID_EVENTS)
 
@@ -70,8 +72,8 @@ def start_bid_events(store: Store, lot_sightings: DataFrame, schedule: Schedule)
             events.append_missing(changes)
 
     kind = change_kind(F.col("bid"), F.col("previous_bid"))
-    changes = bid_changes(keyed_links(lot_sightings)).withColumn("kind", kind)
-    return start(changes, apply_batch, schedule)
+    changes = bid_changes(with_purged_through(store, keyed_links(lot_sightings)))
+    return start(changes.withColumn("kind", kind), apply_batch, schedule)
 
 
 def start_bid_board(store: Store, lot_sightings: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -94,7 +96,7 @@ def start_bid_board(store: Store, lot_sightings: DataFrame, schedule: Schedule)
         .withColumns({"peak_bid": F.col("current_bid"), "first_seen_at": F.col("seen_at")})
         .select(*BID_BOARD.schema.names, "page_pos")
     )
-    return start(entries, lambda rows, _: board.merge(rows, fold), schedule)
+    return start(entries, lambda rows, _: board.merge(without_purged(store, rows), fold), schedule)
 
 
 def start_sale_activity(
@@ -167,8 +169,7 @@ def start_bidding_bursts(
         with cached(changed):
             slots.upsert(changed)
             lots = changed.select(*LOT_KEY)
-            theirs = slots.read().join(lots, LOT_KEY, "left_semi")
-            joined = _join_up(theirs, max_pause_seconds)
+            joined = _join_up(slots.around(lots, LOT_KEY), max_pause_seconds)
             bursts.swap(lots, joined.where(F.col("points") >= min_points))
 
     return start(summaries, apply_batch, schedule, "update")

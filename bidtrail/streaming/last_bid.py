@@ -20,7 +20,9 @@ def bid_changes(links: DataFrame) -> DataFrame:
 
     Runs up to a lot's last change are settled, however often they are delivered. A batch touches
     the state of its own lots only, and a task holds one value per run of one lot, however many
-    links there are. A lot is never forgotten.
+    links there are.
+
+    Runs up to the links' ``purged_through`` are settled too, and a bid from one is forgotten.
     """
 
     def follow(
@@ -28,8 +30,10 @@ def bid_changes(links: DataFrame) -> DataFrame:
     ) -> Iterator[pd.DataFrame]:
         # pandas shows a null bid as NaN, and turns it back on the way out.
         settled, last = state.getOption or (-math.inf, math.nan)
-        sightings, changes = {}, []
+        sightings, changes, is_purged = {}, [], False
         for portion in portions:
+            if settled <= (purged_through := int(portion["purged_through"].iat[0])):
+                settled, last, is_purged = purged_through, math.nan, state.exists
             names = "run_id", "page_pos", "current_bid", "scraped_at"
             for run_id, *link in zip(*(portion[name].to_numpy() for name in names)):
                 if run_id > settled and link[0] >= sightings.get(run_id, link)[0]:
@@ -41,7 +45,9 @@ def bid_changes(links: DataFrame) -> DataFrame:
         if changes:
             state.update((settled, last))
             yield pd.DataFrame(changes, columns=_CHANGES.names)
+        elif is_purged:
+            state.remove()
 
-    by_lot = links.select(*LINK_COLUMNS).groupBy(*LOT)
+    by_lot = links.select(*LINK_COLUMNS, "purged_through").groupBy(*LOT)
     never = GroupStateTimeout.NoTimeout
     return by_lot.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)

@@ -1,5 +1,7 @@
 """Streams that watch the crawl: fetch health, missing details and sales gone silent."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from bidtrail.functions.times import HOUR, from_instant, period, plus_seconds, t
 from bidtrail.operators.keyed import last_per
 from bidtrail.operators.pages import fetch_failure, has_detail
 from bidtrail.operators.sightings import landed_late
+from bidtrail.plans.purges import without_purged
 from bidtrail.schemas import DETAIL_KEY, FLAG, INT, LINK_KEY, LONG, TEXT, TIME, columns
 from bidtrail.session import cached
 from bidtrail.sources.layout import Layout
@@ -121,7 +124,7 @@ def start_detail_matches(
 
     def apply_batch(rows: DataFrame, _: int) -> None:
         with cached(rows):
-            matches.merge(rows, prefer_match)
+            matches.merge(without_purged(store, rows), prefer_match)
 
     return start(entries.select(*DETAIL_MATCHES.schema.names), apply_batch, schedule)
 
@@ -141,10 +144,12 @@ def start_silent_sales(
         if newest is None:
             return
         now, overdue = time_literal(newest), plus_seconds(F.col("seen_at"), silence_seconds)
-        remembered = memory.read()
-        arrived = _periods(sightings.withColumn("since", F.col("seen_at")), silence_seconds)
-        falling_silent = remembered.where(F.col("is_live") & ~F.col("reported") & (overdue < now))
-        known = remembered.join(arrived, "auction_id", "left_semi").unionByName(falling_silent)
+        spans = without_purged(store, sightings).withColumn("since", F.col("seen_at"))
+        arrived = _periods(spans, silence_seconds)
+        # Unlike ``overdue``, a plain comparison lets the scan skip the sales seen lately.
+        long_unseen = F.col("seen_at") < time_literal(newest - timedelta(seconds=silence_seconds))
+        falling_silent = memory.read().where(F.col("is_live") & ~F.col("reported") & long_unseen)
+        known = memory.around(arrived).unionByName(falling_silent)
 
         silent = F.col("is_live") & (overdue < F.coalesce("resumed_at", now))
         judged = _pauses(known, arrived, silence_seconds).withColumn("reported", silent)
@@ -153,7 +158,8 @@ def start_silent_sales(
             alerts.upsert(pauses.where("reported").withColumnRenamed("seen_at", "last_seen_at"))
             memory.upsert(pauses.where(F.col("resumed_at").isNull()))
 
-    return start(sale_sightings.select("auction_id", "seen_at", "is_live"), apply_batch, schedule)
+    records = sale_sightings.select("run_id", "auction_id", "seen_at", "is_live")
+    return start(records, apply_batch, schedule)
 
 
 def _periods(spans: DataFrame, silence_seconds: int) -> DataFrame:

@@ -4,6 +4,8 @@ import importlib
 import pkgutil
 from datetime import datetime
 
+import pytest
+
 from bidtrail import plans, schemas, sources, streaming
 from bidtrail.plans import catalogue, maintenance, quarantine, records
 from bidtrail.plans.options import SyncOptions
@@ -11,9 +13,12 @@ from bidtrail.plans.purges import PURGES
 from bidtrail.plans.sync import backfill_lots
 from bidtrail.queries import resync
 from bidtrail.sources.change_log import CHANGE_LOG
+from bidtrail.sources.folders import stream_folder
 from bidtrail.sources.layout import Layout
+from bidtrail.streaming import bids, monitors
+from bidtrail.streaming.runner import Schedule
 from tests.by_hand_sync import HandStore
-from tests.helpers import assert_same_rows, frame, read_rows
+from tests.helpers import assert_same_rows, at, frame, read_rows
 from tests.made_up import detail_body, detail_page, link, lot_card, lot_list, sale_item, sale_list
 from tests.test_resync import run_with_bid, sync
 from tests.test_sync import assert_tables_are
@@ -24,6 +29,23 @@ def purge(store, *sale_ids):
     return maintenance.purge_sales(store, frame(store.spark, schemas.CHOSEN_SALES, rows))
 
 
+@pytest.fixture
+def stream(store, tmp_path):
+    """Land made-up records, and resume a streaming job until it has used them up."""
+
+    def run(job, *inputs):
+        landed = []
+        for number, (schema, rows) in enumerate(inputs):
+            folder = str(tmp_path / str(number))
+            frame(store.spark, schema, rows).write.parquet(folder, mode="append")
+            landed.append(stream_folder(store.spark, folder, schema))
+        query = job(store, *landed, Schedule(str(tmp_path / "progress"), once=True))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
 def test_the_catalogue_misses_no_table():
     modules = [
         importlib.import_module(found.name)
@@ -74,6 +96,54 @@ def test_the_other_jobs_honour_a_purge_too(spark, store):
     assert records.append_prices(store, links).select("run_id", "bid").collect() == [(2, 5.0)]
 
 
+def test_the_bid_stream_forgets_a_purged_sales_bids(store, stream):
+    def land(*links):
+        query = stream(bids.start_bid_events, (schemas.LOT_SIGHTINGS, links))
+        return query.lastProgress.stateOperators[0].numRowsRemoved
+
+    land(link(1, 5.0), link(1, 9.0, lot_id="2"), link(3, 5.0, auction_id="8"))
+    purge(store, "7")
+    late = link(2, 6.0), link(2, 1.0, lot_id="2")
+    assert land(*late, link(4, 5.0), link(4, 7.0, auction_id="8")) == 1
+    events = store.table(bids.BID_EVENTS).read()
+    assert sorted(events.select("auction_id", "run_id", "bid", "previous_bid").collect()) == [
+        ("7", 4, 5.0, None),
+        ("8", 3, 5.0, None),
+        ("8", 4, 7.0, 5.0),
+    ]
+
+
+def test_the_board_takes_a_purged_sale_back_only_from_later_runs(store, stream):
+    stream(bids.start_bid_board, (schemas.LOT_SIGHTINGS, [link(2, 50.0)]))
+    purge(store, "7")
+    links = [link(1, 90.0), link(2, 1.0, lot_id="2"), link(3, 5.0), link(1, 4.0, auction_id="8")]
+    stream(bids.start_bid_board, (schemas.LOT_SIGHTINGS, links))
+    board = store.table(bids.BID_BOARD).read().select("auction_id", "peak_bid", "first_seen_at")
+    assert sorted(board.collect()) == [("7", 5.0, at(180)), ("8", 4.0, at(60))]
+
+
+def test_a_late_detail_finds_no_purged_lot_to_match(store, stream):
+    def land(links, details):
+        inputs = (schemas.LOT_SIGHTINGS, links), (schemas.DETAIL_SIGHTINGS, details)
+        stream(monitors.start_detail_matches, *inputs)
+
+    both = [link(1, auction_id=sale, description="Text", lot_images=[]) for sale in "78"]
+    land(both, [])
+    purge(store, "7")
+    land([], both)
+    matches = store.table(monitors.DETAIL_MATCHES).read()
+    assert matches.select("auction_id", "status").collect() == [("8", "ok")]
+
+
+def test_a_purged_sale_raises_no_alert(spark, store, stream):
+    seen = [link(1, auction_id=sale, is_live=True) for sale in "78"]
+    records.upsert_sales(store, frame(spark, schemas.SALE_SIGHTINGS, seen))
+    purge(store, "7")
+    next_day = link(1_500, auction_id="9", is_live=True)
+    stream(monitors.start_silent_sales, (schemas.SALE_SIGHTINGS, [*seen, next_day]))
+    assert store.table(monitors.SILENT_SALES).read().collect() == [("8", at(60), None)]
+
+
 def test_a_purge_within_the_sample_week(spark, sample_folder):
     pages = read_rows(sample_folder, "raw_pages")
     chosen = {row["auction_id"] for row in read_rows(sample_folder, "chosen_sales")}
