@@ -29,11 +29,12 @@ from bidtrail.llm.buffers import (
     owners,
     ranges,
 )
-from bidtrail.llm.frames import spread_texts
+from bidtrail.llm.frames import just_texts, spread_texts
 
 TOKEN = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
+_TEXT_BYTES_PER_TOKEN = 4
 
 
 def cut_into_pieces(
@@ -71,9 +72,15 @@ def cut_into_pieces(
     return spread_texts(docs).mapInArrow(cut, _PIECES)
 
 
-def streams_for(docs: DataFrame, documents_per_stream: int = 16_384) -> int:
-    """How many streams to pack side by side. It follows the data, not the size of the cluster."""
-    return max(1, math.ceil(docs.count() / documents_per_stream))
+def streams_for(docs: DataFrame, tokens_per_stream: int = 2**23) -> int:
+    """How many streams to pack side by side. It follows the data, not the size of the cluster.
+
+    Tokens are estimated from the bytes of all texts, plus an end id each, so a stream is about as
+    long for a few books as for many short notes. An empty table gets one stream.
+    """
+    tokens = F.zeroifnull(F.octet_length("text")) / _TEXT_BYTES_PER_TOKEN + 1
+    total = just_texts(docs).agg(F.sum(tokens)).first()[0] or 0
+    return max(1, math.ceil(total / tokens_per_stream))
 
 
 def pack(pieces: DataFrame, streams: int, capacity: int = 2048, open_bins: int = 1024) -> DataFrame:

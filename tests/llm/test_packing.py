@@ -31,6 +31,14 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         packing.OpenBins(20, 2).place(21)
 
 
+def test_streams_follow_the_amount_of_text_however_it_is_divided(spark):
+    def streams(texts):
+        return packing.streams_for(documents(spark, list(enumerate(texts))), 1_000)
+
+    assert streams(["x" * 39_996]) == streams(["é" * 18] * 1_000) == 10
+    assert streams([None, ""] * 1_001) == 3 and streams([]) == 1
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_every_row(spark, name):
     draw = random.Random(1)
