@@ -49,14 +49,14 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("crawl", commands.crawl_site, *cycle, _fetch_arguments)
     add("--all-details", action="store_true", help="also fetch the details of complete lots")
 
-    add = command("sync", commands.sync, *cycle)
+    add = command("sync", commands.sync, *cycle, _upkeep_arguments)
     add("--checkpoint", metavar="FOLDER", help="where progress is kept; needed without --once")
     add("--feed", action="store_true", help="record each run's rows for publish --changes")
     add("--absorb-late", action="store_true", help="let a stream work late pages in")
     add("--max-files", type=_number(1), metavar="N", help="per batch; implies --absorb-late")
     add("--max-bytes", type=_number(1), metavar="N", help="per batch, in place of --max-files")
 
-    command("serve", commands.serve, *cycle, _fetch_arguments, _copies_argument)
+    command("serve", commands.serve, *cycle, _fetch_arguments, _copies_argument, _upkeep_arguments)
     add = command("fetch-sales", commands.fetch_sales, _fetch_arguments, _copies_argument)
     add("--aid", type=_sale_id, action="append", required=True, metavar="ID")
     add("--json", required=True, metavar="FOLDER", help="a new folder for the documents")
@@ -85,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--moment", type=datetime.fromisoformat, help="UTC time, for reports that take one")
     add("--cutoff", type=datetime.fromisoformat, help="UTC time up to which a model learns")
     add("--terms", nargs="+", metavar="WORD", help="what to search for")
+    add("--at-step", type=_number(0), metavar="N", help="read the tables as of this logged step")
 
     command("refresh-view", commands.refresh_view)
     command("compact", commands.compact)
@@ -99,9 +100,20 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("publish", commands.publish_tables, _database_arguments)
     add("--changes", action="store_true", help="send only the changes recorded since sync --feed")
     command("replicate", commands.replicate_store, _database_arguments)
+    add = command("verify-replica", commands.verify_replica, _database_arguments)
+    add("--mend", action="store_true", help="also put right what differs")
     return parser
 
 
+def _upkeep_arguments(add: Callable) -> None:
+    add("--seal-after-hours", type=_number(1), metavar="N", help="make older runs final")
+    add("--replica-url", metavar="URL", help="send each batch's changes to this JDBC address")
+    add("--replica-driver-class", metavar="CLASS")
+    add("--replica-options", type=_json_object, default={}, metavar="JSON", help="JDBC properties")
+    add("--replica-catalog", metavar="NAME")
+    add("--replica-schema", default=DEFAULT_SCHEMA, metavar="NAME")
+
+
 def _database_arguments(add: Callable) -> None:
     add("--url", required=True, help="JDBC address")
     add("--driver-class", required=True, metavar="CLASS")

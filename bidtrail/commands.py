@@ -6,6 +6,7 @@ import time
 from argparse import Namespace
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from bidtrail.models import behaviour, listing, price_index
 from bidtrail.operators import prices
 from bidtrail.operators.pages import parse_pages
 from bidtrail.plans import crawl, derived, imports, listings, maintenance, publish, records, seals
+from bidtrail.plans.history import HistoryError, logged_steps, tables_at
 from bidtrail.plans.options import SyncOptions
-from bidtrail.plans.replicate import publish_changes, replicate
+from bidtrail.plans.replicate import publish_changes, reconcile, replica_drift, replicate
 from bidtrail.plans.run_log import RUN_LOG
 from bidtrail.plans.service import Service
-from bidtrail.plans.sync import sync_folder
+from bidtrail.plans.sync import sync_pages
+from bidtrail.plans.upkeep import Upkeep
 from bidtrail.reports import audits, bidding, changes, estimates, groups, market
 from bidtrail.reports import crawl as crawl_reports
 from bidtrail.sources import legacy, web
 from bidtrail.sources.database import Database, DatabaseSettings
-from bidtrail.sources.folders import Dataset
+from bidtrail.sources.folders import Dataset, read_pages
 from bidtrail.sources.store import MAIN_TABLES, Store
 from bidtrail.sources.workspace import checkpoint
 from bidtrail.streaming import bids, monitors
@@ -100,6 +103,7 @@ REPORTS = {
     "no-bid-risk": listing.predict_no_bid_risk,
     "timing-clusters": behaviour.timing_clusters,
     "suspicious-bids": behaviour.suspicion_scores,
+    "logged-steps": logged_steps,
 }
 
 
@@ -132,7 +136,8 @@ def crawl_site(spark: SparkSession, args: Namespace) -> None:
 def serve(spark: SparkSession, args: Namespace) -> int:
     """Crawl and sync in one process, once or at an interval."""
     store, options = _open_store(spark, args), _sync_options(spark, args)
-    service = Service(store, args.pages, options, args.page_size, attempts=3 if args.once else None)
+    attempts, upkeep = 3 if args.once else None, _upkeep(spark, args)
+    service = Service(store, args.pages, options, args.page_size, attempts=attempts, upkeep=upkeep)
 
     def served(failed_runs: int) -> int:
         derived.refresh_live_view(store)
@@ -184,15 +189,17 @@ def sync(spark: SparkSession, args: Namespace) -> int:
     limits = args.max_files, args.max_bytes
     if any(limits) and not args.checkpoint:
         raise SystemExit("a limit on a batch's size needs --checkpoint")
-    store = _open_store(spark, args)
+    upkeep, store = _upkeep(spark, args), _open_store(spark, args)
     options = replace(_sync_options(spark, args), feed=args.feed, absorb_late=args.absorb_late)
     failed_before = checkpoint(store.table(RUN_LOG).read().where("failed").select("run_id"))
     if args.checkpoint:
         schedule = Schedule(args.checkpoint, args.interval_seconds, args.once, *limits)
-        keep_syncing(store, args.pages, schedule, options)
+        keep_syncing(store, args.pages, schedule, options, upkeep=upkeep)
     else:
-        sync_folder(store, args.pages, options)
+        pages = read_pages(spark, args.pages)
+        sync_pages(store, pages, options)
         derived.refresh_live_view(store)
+        upkeep.after_sync(store, pages)
     run_log = store.table(RUN_LOG)
     failed = run_log.read().where("failed").join(failed_before, "run_id", "left_anti").count()
     if failed:
@@ -205,7 +212,7 @@ def list_sales(spark: SparkSession, args: Namespace) -> None:
     if args.json:
         listings.sales_to_json(spark, args.pages, args.json, args.base_url)
     else:
-        listings.sales_to_table(_open_store(spark, args), args.pages, args.base_url)
+        listings.sales_to_table(_open_for_step(spark, args), args.pages, args.base_url)
 
 
 def list_lots(spark: SparkSession, args: Namespace) -> None:
@@ -213,12 +220,12 @@ def list_lots(spark: SparkSession, args: Namespace) -> None:
     if args.json:
         listings.lots_to_json(spark, args.pages, args.json, args.aid, args.base_url)
     else:
-        listings.lots_to_table(_open_store(spark, args), args.pages, args.aid, args.base_url)
+        listings.lots_to_table(_open_for_step(spark, args), args.pages, args.aid, args.base_url)
 
 
 def apply_input(spark: SparkSession, args: Namespace) -> None:
     """Change the store by parsed records or a text export."""
-    _call(INPUT_JOBS[args.job], {"store": _open_store(spark, args)}, Dataset(spark, args.input))
+    _call(INPUT_JOBS[args.job], {"store": _open_for_step(spark, args)}, Dataset(spark, args.input))
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -236,16 +243,14 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or model over the store and any landed input."""
     store = _open_store(spark, args)
-    given = {
-        "store": store,
-        "sales": store.sales.published(),
-        "lots": store.lots.published(),
-        "prices": store.prices.published(),
-        "moment": args.moment,
-        "cutoff": args.cutoff,
-        "terms": args.terms,
-    }
-    result = _call(REPORTS[args.job], given, args.input and Dataset(spark, args.input))
+    given = {"store": store, "moment": args.moment, "cutoff": args.cutoff, "terms": args.terms}
+    if args.at_step is not None and "store" in inspect.signature(REPORTS[args.job]).parameters:
+        raise SystemExit("this report reads the store as it is now, so it takes no --at-step")
+    try:
+        given |= tables_at(store, args.at_step)._asdict()
+        result = _call(REPORTS[args.job], given, args.input and Dataset(spark, args.input))
+    except HistoryError as error:
+        raise SystemExit(str(error)) from None
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -301,6 +306,27 @@ def replicate_store(spark: SparkSession, args: Namespace) -> None:
     replicate(_open_store(spark, args), _open_database(spark, args))
 
 
+def verify_replica(spark: SparkSession, args: Namespace) -> int:
+    """Compare an outside SQL database with the store, row by row. Fails if it is left different."""
+    compare = reconcile if args.mend else replica_drift
+    drift = compare(_open_store(spark, args), _open_database(spark, args))
+    counts = sorted(drift.groupBy("table_name", "problem").count().collect())
+    for table, problem, rows in counts:
+        print(f"{table}: {rows} {problem}")
+    return 1 if counts and not args.mend else 0
+
+
+def _upkeep(spark: SparkSession, args: Namespace) -> Upkeep:
+    open_for = args.seal_after_hours and timedelta(hours=args.seal_after_hours)
+    address = args.replica_url, args.replica_driver_class
+    if not any(address):
+        return Upkeep(None, open_for)
+    if not all(address):
+        raise SystemExit("a replica needs both --replica-url and --replica-driver-class")
+    target = args.replica_options, args.replica_catalog, args.replica_schema
+    return Upkeep(Database(spark, DatabaseSettings(*address, *target)), open_for)
+
+
 def _open_database(spark: SparkSession, args: Namespace) -> Database:
     settings = DatabaseSettings(
         args.url,
@@ -317,6 +343,13 @@ def _open_store(spark: SparkSession, args: Namespace, export: Dataset | None = N
     return Store(spark, args.schema, args.catalog, args.location, export)
 
 
+def _open_for_step(spark: SparkSession, args: Namespace) -> Store:
+    """The store, with the next writes kept apart from the last job's in its change log."""
+    store = _open_store(spark, args)
+    store.begin_step()
+    return store
+
+
 def _sale_ids(spark: SparkSession, ids: list[str]) -> DataFrame:
     return spark.createDataFrame([(sale_id,) for sale_id in ids], "auction_id string")
 

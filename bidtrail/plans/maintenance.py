@@ -118,6 +118,7 @@ def compact_prices(store: Store, history: DataFrame | None = None) -> int:
     This also merges the small files that appends leave. Returns the number of rows kept.
     """
     history = store.prices.read() if history is None else history
+    store.begin_step()
     kept = store.prices.replace(prices.compacted(history))
     log.info("%d rows kept in %s", kept, store.prices.name)
     return kept

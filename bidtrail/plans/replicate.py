@@ -7,7 +7,7 @@ broke off, or is repeated, loses and doubles nothing, even if the store has move
 
 import hashlib
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from bidtrail.schemas import INT, TEXT, columns
 from bidtrail.session import concurrently
 from bidtrail.sources.database import Database
 from bidtrail.sources.layout import Layout
-from bidtrail.sources.store import Store
+from bidtrail.sources.store import MAIN_TABLES, Store
+from bidtrail.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,34 @@ def publish_changes(store: Store, database: Database) -> dict[str, int]:
     return replicate(store, database, fill=False)
 
 
+def replica_drift(store: Store, database: Database) -> DataFrame:
+    """Every row in which the database differs from the store, unsent changes included.
+
+    The log knows only what the store did. This reads both sides whole, so it also finds what was
+    edited in the database or lost when that was restored from a backup. Nothing is sent.
+    """
+    found = (
+        publish.differences(database, layout, store.table(layout).published()).select(
+            F.lit(layout.name).alias("table_name"), "*"
+        )
+        for layout in MAIN_TABLES
+    )
+    return reduce(DataFrame.union, found)
+
+
+def reconcile(store: Store, database: Database) -> DataFrame:
+    """Replicate, then undo what still differs. Returns that drift as it was before the mending."""
+    replicate(store, database)
+    drift = checkpoint(replica_drift(store, database))
+
+    def mend(layout: Layout) -> None:
+        if not (found := drift.where(F.col("table_name") == layout.name)).isEmpty():
+            publish.mend_table(database, layout, store.table(layout).published(), found)
+
+    concurrently(store.spark, *(partial(mend, layout) for layout in MAIN_TABLES))
+    return drift
+
+
 def trim_change_log(store: Store) -> None:
     """Drop the steps that every known database has received. With none known, that is all."""
     if (changes := store.change_log()) is None:

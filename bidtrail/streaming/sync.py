@@ -12,6 +12,7 @@ from bidtrail.plans.derived import live_view, refresh_live_view
 from bidtrail.plans.options import SyncOptions
 from bidtrail.plans.service import until_done
 from bidtrail.plans.sync import sync_pages
+from bidtrail.plans.upkeep import Upkeep
 from bidtrail.sources.folders import stream_folder
 from bidtrail.sources.store import Store
 from bidtrail.sources.workspace import staged
@@ -22,12 +23,17 @@ VIEW_INTERVAL_SECONDS = 15
 
 
 def start_sync(
-    store: Store, landing_folder: str, schedule: Schedule, options: SyncOptions = SyncOptions()
+    store: Store,
+    landing_folder: str,
+    schedule: Schedule,
+    options: SyncOptions = SyncOptions(),
+    upkeep: Upkeep = Upkeep(),
 ) -> StreamingQuery:
     """Apply runs to the store as they land, and keep the live view current.
 
     Failed runs, sales and pages are recorded and the stream goes on. A fault of the store itself
-    stops it without saving the batch's progress, so that a restart applies the batch again.
+    stops it without saving the batch's progress, so that a restart applies the batch again. The
+    ``upkeep`` is part of each batch, so the same holds for a fault of its replica.
 
     Pages of a run that an earlier batch applied are set aside, unless the options say to absorb
     them. With a limit on a batch's size they always are absorbed, because the limit may cut through
@@ -42,7 +48,8 @@ def start_sync(
         # A micro-batch is read whole by every step. From a copy each reads only its own columns.
         with staged(store.spark, landed) as pages:
             sync_pages(store, pages, options, batch)
-        refresh_live_view(store)
+            refresh_live_view(store)
+            upkeep.after_sync(store, pages)
 
     landing = stream_folder(store.spark, landing_folder, schemas.RAW_PAGES, *limits)
     return start(progress.observed(landing, schedule.checkpoint), apply_batch, schedule)
@@ -54,6 +61,7 @@ def keep_syncing(
     schedule: Schedule,
     options: SyncOptions = SyncOptions(),
     report: Callable[[progress.BatchFigures], object] | None = None,
+    upkeep: Upkeep = Upkeep(),
 ) -> None:
     """Run the sync, and after any fault resume it from its saved progress one interval later.
 
@@ -62,7 +70,7 @@ def keep_syncing(
     """
 
     def run(store: Store) -> None:
-        start_sync(store, landing_folder, schedule, options).awaitTermination()
+        start_sync(store, landing_folder, schedule, options, upkeep).awaitTermination()
 
     interval = schedule.interval_seconds
     pause = DEFAULT_INTERVAL_SECONDS if interval is None else interval

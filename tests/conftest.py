@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from bidtrail.session import build_session
+from bidtrail.sources.database import EMBEDDED_CLASS, Database, DatabaseSettings, embedded_url
 from bidtrail.sources.store import Store
 from tests import awkward
 
@@ -45,6 +47,12 @@ def store(spark):
     return Store.scratch(spark)
 
 
+@pytest.fixture
+def database(spark):
+    settings = DatabaseSettings(embedded_url(uuid.uuid4().hex), EMBEDDED_CLASS, connections=2)
+    return Database(spark, settings)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

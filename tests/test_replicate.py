@@ -1,6 +1,5 @@
 """The change log, and an in-memory database that follows the store by it."""
 
-import uuid
 from collections import Counter
 from datetime import datetime
 
@@ -13,7 +12,6 @@ from bidtrail.plans.publish import PublishError, read_published
 from bidtrail.plans.replicate import publish_changes, replicate
 from bidtrail.plans.sync import sync_pages
 from bidtrail.queries import resync
-from bidtrail.sources.database import EMBEDDED_CLASS, Database, DatabaseSettings, embedded_url
 from bidtrail.sources.tables import Table
 from tests.by_hand_sync import HandStore, key_of
 from tests.helpers import assert_same_rows, at, frame, read_rows, rows_of
@@ -23,12 +21,6 @@ from tests.test_resync import history, run_with_bid
 from tests.test_sync import break_writes_to
 
 
-@pytest.fixture
-def database(spark):
-    settings = DatabaseSettings(embedded_url(uuid.uuid4().hex), EMBEDDED_CLASS, connections=2)
-    return Database(spark, settings)
-
-
 def assert_equal(database, store):
     for table in (store.sales, store.lots, store.prices):
         assert_same_rows(read_published(database, table.layout.name), rows_of(table.published()))
