@@ -137,7 +137,9 @@ def serve(spark: SparkSession, args: Namespace) -> int:
     """Crawl and sync in one process, once or at an interval."""
     store, options = _open_store(spark, args), _sync_options(spark, args)
     attempts, upkeep = 3 if args.once else None, _upkeep(spark, args)
-    service = Service(store, args.pages, options, args.page_size, attempts=attempts, upkeep=upkeep)
+    service = Service(
+        store, args.pages, options, args.page_size, attempts=attempts, after_sync=upkeep.after_sync
+    )
 
     def served(failed_runs: int) -> int:
         derived.refresh_live_view(store)

@@ -17,7 +17,6 @@ from bidtrail.plans.feed import FEED
 from bidtrail.plans.options import SyncOptions
 from bidtrail.plans.run_log import COUNTERS, RUN_LOG
 from bidtrail.plans.sync import sync_pages
-from bidtrail.plans.upkeep import Upkeep
 from bidtrail.schemas import LONG, LOT_DETAIL, TIME, columns
 from bidtrail.sources import web
 from bidtrail.sources.layout import Layout
@@ -52,7 +51,10 @@ def until_done(
 
 @dataclass(frozen=True)
 class Service:
-    """Cycles on one store. A step that fails is tried ``attempts`` times, or until it succeeds."""
+    """Cycles on one store. A step that fails is tried ``attempts`` times, or until it succeeds.
+
+    ``after_sync`` is given the store and each cycle's pages, as part of the step that applies them.
+    """
 
     store: Store
     landing_folder: str
@@ -60,7 +62,7 @@ class Service:
     page_size: int = site.DEFAULT_PAGE_SIZE
     pause_seconds: float = 5
     attempts: int | None = None
-    upkeep: Upkeep = Upkeep()
+    after_sync: Callable[[Store, DataFrame], object] = lambda store, pages: None
 
     def cycle(self, runs: DataFrame, fetch: web.Fetcher) -> int:
         """Crawl and apply the runs, note them in ``crawl_cycles``, and return how many failed."""
@@ -72,7 +74,7 @@ class Service:
         def apply(store: Store) -> int:
             sync_pages(store, pages, replace(self.options, feed=True))
             store.table(CYCLES).upsert(_cycle_report(store, pages))
-            self.upkeep.after_sync(store, pages)
+            self.after_sync(store, pages)
             return store.table(CYCLES).around(pages).where("failed").count()
 
         pages = until_done(fetch_and_land, self.store, self.pause_seconds, self.attempts)
