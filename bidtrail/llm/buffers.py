@@ -51,12 +51,18 @@ class Memo:
         self._keys = self._values = pa.array([], pa.binary())
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys.cast(keys.type), keys]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + values.nbytes <= self._max_bytes:
-            self._keys, self._values = coded.dictionary, values
-        return values.take(coded.indices[known:])
+        known, asked = self._keys.cast(keys.type), keys.dictionary_encode()
+        # The known texts far outnumber the asked ones, so the hash table is built on the latter.
+        found = pc.index_in(known, value_set=asked.dictionary).fill_null(-1).to_numpy()
+        hits, slots = np.flatnonzero(found >= 0), np.full(len(asked.dictionary), -1)
+        slots[found[hits]] = hits
+        misses = np.flatnonzero(slots < 0)
+        slots[misses] = len(known) + np.arange(len(misses))
+        new = asked.dictionary.take(misses)
+        values = pa.concat_arrays([self._values, self._compute(new)])
+        if known.nbytes + new.nbytes + values.nbytes <= self._max_bytes:
+            self._keys, self._values = pa.concat_arrays([known, new]), values
+        return values.take(pa.array(slots).take(asked.indices))
 
 
 def as_bytes(texts: pa.Array) -> Units:
