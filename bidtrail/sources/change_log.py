@@ -58,10 +58,18 @@ class ChangeLog:
         """Let the next writes open a new step, which takes a number even if none follows."""
         self._entries.mark(step=self._mark("step") + 1)
 
-    def record(self, name: str, replaced: DataFrame, written: DataFrame) -> None:
-        """Note a write of which the table shows nothing yet."""
+    def record(self, name: str, replaced: DataFrame, written: DataFrame, all_copies: bool) -> None:
+        """Note a write of which the table shows nothing yet.
+
+        If it replaces ``all_copies`` of the rows that it touches, just the written ones remain, and
+        the table needn't be read to count them.
+        """
         table = self.tables[name]
-        changes = _with_copies(_net(replaced, written, table.layout.schema.names), table)
+        changes = _net(replaced, written, table.layout.schema.names)
+        if table.layout.key:
+            changes = changes.withColumn("copies", F.greatest("delta", F.lit(0)))
+        elif not all_copies:
+            changes = _with_copies(changes.drop("copies"), table)
         with self._writing:
             last = self._mark(f"{name}_step")
             if self._broke_off(name):
@@ -93,17 +101,16 @@ class ChangeLog:
 
 def _net(replaced: DataFrame, written: DataFrame, names: Sequence[str]) -> DataFrame:
     signed = replaced.selectExpr(*names, "-1L delta").union(written.selectExpr(*names, "1L"))
-    return signed.groupBy(*names).agg(F.sum("delta").alias("delta")).where("delta != 0")
+    totals = F.expr("sum(delta) AS delta"), F.expr("count_if(delta > 0) AS copies")
+    return signed.groupBy(*names).agg(*totals).where("delta != 0")
 
 
 def _with_copies(changes: DataFrame, table: Table) -> DataFrame:
-    if table.layout.key:
-        return changes.withColumn("copies", F.greatest("delta", F.lit(0)))
     changes, names = checkpoint(changes), table.layout.schema.names
     oldest = changes.agg(F.min("scraped_at")).first()[0]
     # Most changes are new rows, and then this filter skips the whole history.
     recent = F.lit(False) if oldest is None else F.col("scraped_at") >= time_literal(oldest)
-    held = table.within(extent_of(changes)).where(recent).select(*names)
+    held = table.read().where(recent & extent_of(changes).covers()).select(*names)
     counted = changes.unionByName(held, allowMissingColumns=True).groupBy(*names)
     totals = F.expr("sum(delta) AS delta"), F.expr("sum(coalesce(delta, 1)) AS copies")
     return counted.agg(*totals).where("delta IS NOT NULL")

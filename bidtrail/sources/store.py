@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from bidtrail.session import concurrently
 from bidtrail.sources.change_log import CHANGE_LOG, ChangeLog
 from bidtrail.sources.folders import Dataset
 from bidtrail.sources.layout import Layout
-from bidtrail.sources.tables import Table, location_clause, quoted
+from bidtrail.sources.tables import Table, Witness, location_clause, quoted
 from bidtrail.sources.workspace import new_folder, qualified
 
 DEFAULT_SCHEMA = "public"
@@ -150,7 +150,7 @@ class Store:
         loads = [partial(t.replace, rows, in_ranges=True) for t, rows in given if rows is not None]
         concurrently(self.spark, *loads)
 
-    def _witness(self, layout: Layout) -> Callable[[DataFrame, DataFrame], None] | None:
+    def _witness(self, layout: Layout) -> Witness | None:
         changes = self.change_log() if layout.name in _LOGGED_AS else None
         return changes and partial(changes.record, _LOGGED_AS[layout.name])
 

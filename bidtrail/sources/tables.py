@@ -40,6 +40,8 @@ _EXPORT = 0
 # Per data table, the versions that this process wrote. It never removes any others.
 _written_here: defaultdict[str, set[int]] = defaultdict(set)
 
+Witness = Callable[[DataFrame, DataFrame, bool], None]
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -68,7 +70,8 @@ class Table:
 
     ``change`` counts the table's changes. A table that is derived from others keeps in ``marks``
     which of their changes it has taken in. ``witness`` may give a function to tell of each change
-    just before it shows, with the rows that it replaces and those that it writes.
+    just before it shows, with the rows that it replaces, those that it writes, and whether the
+    replaced ones include every stored row that equals one of either.
     """
 
     def __init__(
@@ -77,7 +80,7 @@ class Table:
         namespace: str,
         layout: Layout,
         export: str | None = None,
-        witness: Callable[[], Callable[[DataFrame, DataFrame], None] | None] = lambda: None,
+        witness: Callable[[], Witness | None] = lambda: None,
     ):
         self.spark, self.layout, self._witness = spark, layout, witness
         self.name, self._data, self._export = (
@@ -185,7 +188,7 @@ class Table:
         arranged = self._in_ranges if in_ranges else self._clustered
         delta = self._insert(arranged(self._conform(rows)), (), self.change + 1)
         if tell := self._witness():
-            tell(self.read(), self._raw([delta]))
+            tell(self.read(), self._raw([delta]), True)
         self._commit([delta], self.marks)
         return delta.rows
 
@@ -209,7 +212,8 @@ class Table:
             if tell := self._witness():
                 written = self._raw([delta])
                 replaced = self.around(written, replaces) if replaces else written.limit(0)
-                tell(replaced, written.where("NOT is_removal"))
+                by_content = bool(replaces) and set(replaces) <= set(self.layout.schema.names)
+                tell(replaced, written.where("NOT is_removal"), by_content)
             self._commit([*self._deltas, delta], self.marks)
         log.info("%d rows written to %s", delta.rows, self.name)
         return delta.rows

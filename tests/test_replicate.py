@@ -137,3 +137,15 @@ def test_a_database_that_needs_trimmed_steps_is_filled_anew(spark, store, databa
     database.execute(f'ALTER TABLE {database.qualified("lots")} DROP COLUMN "title"')
     with pytest.raises(PublishError, match="table lots"):
         replicate(store, database)
+
+
+def test_copies_of_wholly_replaced_prices_are_counted_from_the_write(spark, store, monkeypatch):
+    held = [price(0, 5.0)] * 3 + [price(0, 5.0, auctioneer="Elm")] * 2
+    held += [price(1, None, auction_id="8")] * 2
+    store.load(None, frame(spark, schemas.LOTS, [lot()]), frame(spark, schemas.LOT_PRICES, held))
+    changes = store.start_change_log()
+    monkeypatch.delattr("bidtrail.sources.change_log._with_copies")
+    maintenance.merge_split_lots(store)
+    purge(store, "8")
+    logged = changes.read().select("step", "auctioneer", "bid", "delta", "copies").collect()
+    assert sorted(logged) == [(1, "Ash", 5, 2, 5), (1, "Elm", 5, -2, 0), (2, "Ash", None, -2, 0)]
