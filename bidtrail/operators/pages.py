@@ -15,7 +15,7 @@ from bidtrail.functions.text import clean_markup, clean_text, null_if_empty
 from bidtrail.functions.times import whole_seconds
 from bidtrail.operators.keyed import last_per, maybe_among
 from bidtrail.schemas import LOT_DETAIL, LOT_LIST, REQUEST_KEY, SALE_LIST
-from bidtrail.session import across_all_cores
+from bidtrail.session import across_all_cores, prefer_small_arrow_batches
 from bidtrail.sources.page_fields import page_fields
 from bidtrail.sources.workspace import checkpoint
 
@@ -64,6 +64,7 @@ def parse_pages(pages: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     Pages are parsed where they are read and chosen afterwards. That parses the few superseded
     retries for nothing, and in return no page body has to be shuffled.
     """
+    prefer_small_arrow_batches(pages.sparkSession)
     usable = across_all_cores(pages.where(is_usable()))
     read = usable.withColumn("raw", page_fields(F.col("page_kind"), F.col("html")))
     cleaned = read.select("fetch_id", *REQUEST_KEY, "fetched_at", *_content(base_url))

@@ -2,9 +2,11 @@
 
 import json
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from bidtrail.operators.documents import LOT_FIELDS
 from bidtrail.plans import listings, quarantine
 from bidtrail.queries import pages, sync
 from bidtrail.reports.crawl import WATCHED_FIELDS
+from bidtrail.session import ARROW_BATCH_SETTING, settings
+from bidtrail.sources import page_fields
 from tests import made_up
 from tests.by_hand_pages import chosen_pages
 from tests.by_hand_sync import HandStore, key_of, links_of, lot_row, only
@@ -224,3 +228,34 @@ def test_json_listing_of_one_sale_writes_documents_and_rejections(spark, landing
     listings.lots_to_json(spark, landing, str(tmp_path / "out"), sale_id="7")
     assert [document["auction_id"] for document in written("documents")] == ["7"]
     assert [(page["run_id"], page["reason"]) for page in written("rejected")] == [(2, "no_lots")]
+
+
+def test_a_tenfold_batch_of_pages_takes_no_more_python_objects():
+    peaks = []
+    for count in (100, 1_000):
+        texts = [f"{n} {'x' * 10_000}" for n in range(count)]
+        bodies = pa.array([None, *map(made_up.detail_body, texts)])
+        kinds = pa.array([schemas.LOT_DETAIL] * len(bodies))
+        tracemalloc.start()
+        fields = page_fields._read_batch(kinds, bodies)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert fields.field("description").to_pylist() == [None, *texts]
+    assert peaks[1] < 2 * peaks[0]
+
+
+def test_pages_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, monkeypatch):
+    def batch_size(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
+        return pa.array([{"description": str(bodies.nbytes)}] * len(kinds), fields)
+
+    def largest_batch():
+        parsed = page_ops.parse_pages(frame(spark, schemas.RAW_PAGES, landed).coalesce(1))
+        return parsed.selectExpr("max(bigint(description))").first()[0]
+
+    fields = page_fields.to_arrow_type(page_fields.PAGE_FIELDS)
+    landed = [made_up.detail_page(1, "7", str(n), "x" * 2**15) for n in range(300)]
+    monkeypatch.setattr(page_fields, "_read_batch", batch_size)
+    monkeypatch.setattr("bidtrail.session.SMALL_BYTES_PER_CORE", 1)
+    assert largest_batch() < 3 * 2**20
+    with settings(spark, {ARROW_BATCH_SETTING: "32m"}):
+        assert largest_batch() > 9 * 2**20
