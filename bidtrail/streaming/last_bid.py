@@ -1,53 +1,67 @@
 """Changes of bid in a stream of lot links, with each lot's last bid kept in Spark's state store."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from bidtrail.functions.bids import TOLERANCE
 from bidtrail.operators.prices import LINK_COLUMNS
 from bidtrail.schemas import DOUBLE, LONG, LOT, LOT_IDS, TIME, columns
 
+# Part of a stream's saved state: one that resumes must use the number that it started with.
+SHARDS = 4_096
+
 _CHANGES = columns(LOT_IDS, run_id=LONG, bid=DOUBLE, previous_bid=DOUBLE, scraped_at=TIME)
-_STATE = columns(run_id=LONG, bid=DOUBLE)
+_STATE = columns(lots=ArrayType(columns(LOT_IDS, run_id=LONG, bid=DOUBLE)))
+_SIGHTING = ["run_id", "page_pos", "current_bid", "scraped_at", "purged_through"]
+# pandas shows a null bid as NaN, and turns it back on the way out.
+_UNSEEN = (-math.inf, math.nan)
 
 
 def bid_changes(links: DataFrame) -> DataFrame:
     """A row for each run in which a lot's last link shows another bid than the one last emitted.
 
-    Runs up to a lot's last change are settled, however often they are delivered. A batch touches
-    the state of its own lots only, and a task holds one value per run of one lot, however many
-    links there are.
+    Runs up to a lot's last change are settled, however often they are delivered. Runs up to the
+    links' ``purged_through`` are settled too, and a bid from one is forgotten.
 
-    Runs up to the links' ``purged_through`` are settled too, and a bid from one is forgotten.
+    Handing a group to Python costs far more than following one lot, so lots are hashed into
+    ``SHARDS`` groups, each with one entry of state. A batch touches the shards of its own lots
+    only, and a task holds one value per lot and run of one shard, however many links there are.
     """
 
     def follow(
-        lot: tuple, portions: Iterable[pd.DataFrame], state: GroupState
+        _: tuple, portions: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        # pandas shows a null bid as NaN, and turns it back on the way out.
-        settled, last = state.getOption or (-math.inf, math.nan)
-        sightings, changes, is_purged = {}, [], False
+        saved = {tuple(lot): (run_id, bid) for *lot, run_id, bid in (state.getOption or [[]])[0]}
+        known, sightings, changes = dict(saved), defaultdict(dict), []
         for portion in portions:
-            if settled <= (purged_through := int(portion["purged_through"].iat[0])):
-                settled, last, is_purged = purged_through, math.nan, state.exists
-            names = "run_id", "page_pos", "current_bid", "scraped_at"
-            for run_id, *link in zip(*(portion[name].to_numpy() for name in names)):
-                if run_id > settled and link[0] >= sightings.get(run_id, link)[0]:
-                    sightings[run_id] = link
-        for run_id, (_, bid, scraped_at) in sorted(sightings.items()):
-            if abs(bid - last) > TOLERANCE or math.isnan(bid) != math.isnan(last):
-                changes.append((*lot, run_id, bid, last, scraped_at))
-                settled, last = int(run_id), float(bid)
+            lots = zip(*(portion[name].tolist() for name in LOT))
+            seen = zip(*(portion[name].to_numpy() for name in _SIGHTING))
+            for lot, (run_id, *link, purged_through) in zip(lots, seen):
+                if (settled := known.get(lot, _UNSEEN)[0]) <= purged_through:
+                    settled = purged_through
+                    known.pop(lot, None)
+                if run_id > settled and link[0] >= sightings[lot].get(run_id, link)[0]:
+                    sightings[lot][run_id] = link
+        for lot, runs in sightings.items():
+            last = known.get(lot, _UNSEEN)[1]
+            for run_id, (_, bid, scraped_at) in sorted(runs.items()):
+                if abs(bid - last) > TOLERANCE or math.isnan(bid) != math.isnan(last):
+                    changes.append((*lot, run_id, bid, last, scraped_at))
+                    last = float(bid)
+                    known[lot] = int(run_id), last
+        if changes or len(known) < len(saved):
+            state.update(([(*lot, *latest) for lot, latest in known.items()],))
         if changes:
-            state.update((settled, last))
             yield pd.DataFrame(changes, columns=_CHANGES.names)
-        elif is_purged:
-            state.remove()
 
-    by_lot = links.select(*LINK_COLUMNS, "purged_through").groupBy(*LOT)
+    shard = F.pmod(F.xxhash64(*LOT), F.lit(SHARDS)).alias("shard")
+    by_shard = links.select(shard, *LINK_COLUMNS, "purged_through").groupBy("shard")
     never = GroupStateTimeout.NoTimeout
-    return by_lot.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
+    return by_shard.applyInPandasWithState(follow, _CHANGES, _STATE, "append", never)
