@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.schemas import TEXT
+from bidtrail.sources.workspace import checkpoint
 
 MAX_RANGES = 24
 # With more keys than this, neighbours are merged on the executors before the ranges are chosen.
@@ -66,6 +67,8 @@ def extent_of(rows: DataFrame, key: str = "auction_id", flag: Column | None = No
         F.expr(f"approx_count_distinct({run}, 0.2) AS runs"),
         F.bool_or(F.lit(False) if flag is None else flag).alias("flagged"),
     )
+    # The more keys there are, the more often they are merged. The rows are still read only once.
+    keys = checkpoint(keys)
     groups, digits = keys.selectExpr("*", "low AS high"), 1
     while len(found := groups.limit(MAX_FETCHED + 1).collect()) > MAX_FETCHED:
         digits *= 2
