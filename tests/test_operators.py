@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bidtrail import schemas
 from bidtrail.operators import medians, sequences
 from bidtrail.operators.components import connected_components
+from bidtrail.operators.keyed import maybe_among
 from bidtrail.reports.bidding import retractions
 from bidtrail.reports.estimates import distinct_lots
 from bidtrail.schemas import DOUBLE, LONG, TEXT, columns
@@ -114,3 +115,10 @@ def test_recoveries_in_a_long_history_are_found_however_far_ahead(spark):
             expected[at(3_600 * hour)] = next((at(3_600 * h) for h in later), None)
     found = retractions(frame(spark, schemas.LOT_PRICES, history))
     assert dict(found.select("scraped_at", "recovered_at").collect()) == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 3_000])
+def test_a_bitmap_passes_all_of_its_values_and_few_others(spark, count):
+    rows = spark.range(30_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    passed = rows.where(maybe_among("key", rows.where(f"id < {count}")))
+    assert passed.where(f"id < {count}").count() == count and passed.count() < count + 600

@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 
 from bidtrail import schemas
-from bidtrail.operators.prices import latest_bids
+from bidtrail.operators.prices import latest_bids, price_changes
 from bidtrail.operators.sightings import keyed_links
-from bidtrail.plans import derived, maintenance, quarantine, records
+from bidtrail.plans import derived, ledger, maintenance, quarantine, records
 from bidtrail.plans.sync import RUN_LOG, SyncOptions, sync_pages
 from bidtrail.queries import service
 from bidtrail.sources.folders import Dataset
@@ -135,3 +135,19 @@ def test_one_run_writes_only_the_rows_that_it_changes(spark, data_root):
         changed, written = table.read().exceptAll(rows).count(), table.on_disk().count() - on_disk
         print(f"{table.layout.name}: {rows.count()} stored, {changed} changed, {written} written")
         assert 0 < written <= 3 * changed
+
+
+def test_late_pages_are_joined_with_the_ledger_only_if_it_knows_some(spark, store):
+    known, late = run_with_bid(2, "$5"), run_with_bid(1, "$4")
+    ledger.take_in(store, frame(spark, schemas.RAW_PAGES, known), SyncOptions())
+    all_new, mixed = (frame(spark, schemas.RAW_PAGES, pages) for pages in (late, known + late * 2))
+    assert ledger.unseen_pages(store, all_new, None, 1) is all_new
+    assert_same_rows(ledger.unseen_pages(store, mixed, None, 1), late * 2)
+
+
+def test_bids_of_few_runs_are_compared_without_a_join(spark, store):
+    seen = [link(run_id, bid) for run_id, bid in enumerate([5.0, 5.0, None, 6.0])]
+    links = keyed_links(frame(spark, schemas.LOT_SIGHTINGS, seen))
+    changes = price_changes(links, store.prices.read())
+    assert "Join" not in plan_of(changes)
+    assert sorted(changes.select("run_id", "bid").collect()) == [(0, 5), (2, None), (3, 6)]
