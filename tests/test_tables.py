@@ -7,14 +7,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bidtrail import schemas
-from bidtrail.plans import maintenance
+from bidtrail.plans import maintenance, quarantine
 from bidtrail.session import settings
 from bidtrail.sources import workspace
 from bidtrail.sources.folders import Dataset
 from bidtrail.sources.store import Store
 from bidtrail.sources.tables import GRACE_SETTING
-from tests.helpers import frame
-from tests.made_up import lot
+from tests.helpers import counting_reads, frame
+from tests.made_up import lot, sale_list
 
 
 def lots(spark, title, count=8):
@@ -128,3 +128,12 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
         path = rows.inputFiles()[0]
         assert workspace.shared_folder(spark) in path and rows.count() == 8
     assert not exists(path)
+
+
+def test_rejected_rows_are_found_once_and_kept_once(spark, store):
+    pages = [sale_list(run_id, reason="no_sales") for run_id in range(5)]
+    schema = quarantine.PAGES.schema
+    quarantine.set_aside(store, quarantine.PAGES, frame(spark, schema, pages[:2]))
+    rejected, reads = counting_reads(frame(spark, schema, pages))
+    assert quarantine.set_aside(store, quarantine.PAGES, rejected) == 3
+    assert reads.value == store.table(quarantine.PAGES).published().count() == 5
