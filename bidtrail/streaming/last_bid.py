@@ -56,7 +56,9 @@ def bid_changes(links: DataFrame) -> DataFrame:
                     changes.append((*lot, run_id, bid, last, scraped_at))
                     last = float(bid)
                     known[lot] = int(run_id), last
-        if changes or len(known) < len(saved):
+        if saved and not known:
+            state.remove()
+        elif changes or len(known) < len(saved):
             state.update(([(*lot, *latest) for lot, latest in known.items()],))
         if changes:
             yield pd.DataFrame(changes, columns=_CHANGES.names)
