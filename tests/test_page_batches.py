@@ -5,7 +5,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from bidtrail import schemas
-from bidtrail.queries import pages
+from bidtrail.queries import pages, sync
 from bidtrail.sources import page_fields
 from tests.helpers import arrow_table
 from tests.made_up import detail_body, detail_page, lot_card, lot_list, sale_item, sale_list
@@ -62,3 +62,9 @@ def test_field_fill_counts_every_page_in_small_batches(spark, folder, batch_size
     kinds = schemas.SALE_LIST, schemas.LOT_LIST, schemas.LOT_DETAIL
     assert set(counts) == {(kind, len(SALE_IDS)) for kind in kinds}
     assert_small_batches(batch_sizes)
+
+
+def test_sync_applies_every_page_in_small_batches(spark, folder, batch_sizes):
+    (run,) = sync.sync_once(spark, folder).collect()
+    assert run.sales_processed == run.lots_appended == run.lot_price_rows == len(SALE_IDS)
+    assert_small_batches(batch_sizes)
