@@ -68,3 +68,9 @@ def test_sync_applies_every_page_in_small_batches(spark, folder, batch_sizes):
     (run,) = sync.sync_once(spark, folder).collect()
     assert run.sales_processed == run.lots_appended == run.lot_price_rows == len(SALE_IDS)
     assert_small_batches(batch_sizes)
+
+
+def test_lot_listing_stores_every_page_in_small_batches(spark, folder, batch_sizes):
+    lots = sync.list_lots_to_table(spark, folder).select("auction_id", "description").collect()
+    assert sorted(lots) == [(sale, "Heavy") for sale in SALE_IDS]
+    assert_small_batches(batch_sizes)
