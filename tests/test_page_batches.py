@@ -74,3 +74,9 @@ def test_lot_listing_stores_every_page_in_small_batches(spark, folder, batch_siz
     lots = sync.list_lots_to_table(spark, folder).select("auction_id", "description").collect()
     assert sorted(lots) == [(sale, "Heavy") for sale in SALE_IDS]
     assert_small_batches(batch_sizes)
+
+
+def test_lot_extraction_reads_every_page_in_small_batches(spark, folder, batch_sizes):
+    lots = pages.extract_lots(spark, folder).select("auction_id", "current_bid").collect()
+    assert sorted(lots) == [(sale, 5.0) for sale in SALE_IDS]
+    assert_small_batches(batch_sizes)
